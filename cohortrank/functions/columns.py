@@ -1,5 +1,8 @@
 """Small helpers for building select lists and aggregates from SQL expressions."""
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,8 +13,13 @@ def quoted(name: str) -> str:
 
 
 def literal(text: str) -> str:
-    """A SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A SQL string literal, in which Spark will not expand ``${...}`` as a variable."""
+    return "'" + re.sub(r"([\\']|(?<=\$)\{)", r"\\\1", text) + "'"
+
+
+def double_array(values: Iterable[float]) -> str:
+    """A SQL array literal of doubles."""
+    return f"array({', '.join(f'{float(value)}D' for value in values)})"
 
 
 def named(**expressions: str) -> list[Column]:

@@ -15,8 +15,9 @@ NUMBER_OF_ANY_LENGTH = r"-?[0-9]++(?:\.[0-9]++)?"
 
 ASCII_WHITE_SPACE = " \t\n\v\f\r"
 
-# One RFC 4180 field and its comma. Possessive quantifiers keep long notes off the regex stack.
-_CSV_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
+# One RFC 4180 field and its comma; the group is the text inside any enclosing quotes. Possessive
+# quantifiers keep a long note off the regex engine's stack.
+_CSV_FIELD = r'\G"?+((?<=")(?:[^"]++|"")*+(?=")|(?<!")[^,]*+)"?,'
 
 
 def matches(text: str, pattern: str) -> str:
@@ -46,14 +47,16 @@ def strip_white_space(text: str) -> str:
 
 
 def csv_fields(line: str) -> str:
-    """The unquoted, untrimmed fields of one CSV line, as an array.
+    """The unquoted, untrimmed fields of one CSV line, as an array that ends at any broken quote.
 
     Unlike ``from_csv`` this keeps the number of fields, and so tells a blank field from one that
     the line lacks.
     """
     fields = f"regexp_extract_all(concat({line}, ','), {literal(_CSV_FIELD)}, 1)"
-    unquoted = """IF(f LIKE '"%"', replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""
-    return (
-        f"""IF(contains({line}, '"'), transform({fields}, f -> {unquoted}),"""
-        f" split({line}, ',', -1))"
-    )
+    # A line holds no line feed, so that can part the fields while their doubled quotes are undone.
+    # A lambda over the array would take the whole parse out of generated code.
+    undoubled = rf"""split(replace(array_join({fields}, '\n'), '""', '"'), '\n', -1)"""
+    return f"""
+        CASE WHEN NOT contains({line}, '"') THEN split({line}, ',', -1)
+             WHEN NOT contains({line}, '""') THEN {fields}
+             ELSE {undoubled} END"""

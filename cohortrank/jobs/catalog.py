@@ -16,7 +16,7 @@ from cohortrank.plans.ballots import IS_INDUCTION
 from cohortrank.plans.players import POSITION
 from cohortrank.rules import MAIN_RULES, CandidateRules
 from cohortrank.sources.schemas import DATASETS
-from cohortrank.sources.tables import RECORD_TABLES, table_path
+from cohortrank.sources.tables import RECORD_TABLES, read_table, table_path
 from cohortrank.storage.warehouse import Warehouse
 
 _CONTENDERS = f"""
@@ -38,7 +38,8 @@ WHERE {clears_bar("in_cohort", ":percentile")}
 def register_data_folder(warehouse: Warehouse, folder: str) -> None:
     """Name a data folder's four search inputs as tables of a database, without copying them."""
     for name, table in RECORD_TABLES.items():
-        warehouse.register(name, table_path(folder, table), DATASETS[name])
+        schema = read_table(warehouse.spark, folder, table).schema
+        warehouse.register(name, table_path(folder, table), schema)
 
 
 def search_catalog(
@@ -84,7 +85,9 @@ def _temporary_table(query: DataFrame, prefix: str) -> Iterator[str]:
 
 
 def _player_stats_query(rules: CandidateRules) -> str:
-    games = ", ".join(f"{sql} AS {name}" for name, sql in game_totals(rules.position_scheme).items())
+    games = ", ".join(
+        f"{sql} AS {name}" for name, sql in game_totals(rules.position_scheme).items()
+    )
     dated_by = "careers" if rules.last_season_from == "batting" else "positions"
     return f"""
         WITH weights AS (

@@ -80,8 +80,8 @@ def account_for_load(warehouse: Warehouse, datasets: Sequence[str] = tuple(DATAS
             for field in schema
             if isinstance(field.dataType, IntegralType)
         )
-        loaded = warehouse.table(name).selectExpr("file_name", literal(name), "'loaded'", nulls, integers)
-        lines = lines.union(loaded)
+        figures = named(dataset=literal(name), reason="'loaded'", nulls=nulls, integers=integers)
+        lines = lines.unionByName(warehouse.table(name).select("file_name", *figures))
     counts = {each: f"count_if(reason = '{each}')" for each in ("loaded", "skipped", *BAD_OUTCOMES)}
     totals = named(**counts, null_cells=total("nulls"), integer_sum=total("integers"))
     return lines.groupBy("file_name", "dataset").agg(*totals)
@@ -97,5 +97,6 @@ def validate_batting(batting: DataFrame, warehouse: Warehouse) -> DataFrame:
         "batting_valid": batting.columns,
         "batting_quarantine": [*batting.columns, "broken_rules"],
     }
-    warehouse.save_routed(with_broken_rules(batting).selectExpr("*", destination), "destination", tables)
+    routed = with_broken_rules(batting).selectExpr("*", destination)
+    warehouse.save_routed(routed, "destination", tables)
     return warehouse.table("batting_quarantine")

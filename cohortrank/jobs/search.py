@@ -48,7 +48,7 @@ def search_csv(
     appearances: str,
     output: str,
     rules: CandidateRules = MAIN_RULES,
-    multiline: bool = False,
+    multiline_notes: bool = False,
     single_file: bool = True,
 ) -> DataFrame:
     """Search four CSV inputs, publish the candidates as CSV and return them.
@@ -62,12 +62,13 @@ def search_csv(
         ballots=ballots,
         batting=batting,
         appearances=appearances,
-        multiline=multiline,
+        multiline_notes=multiline_notes,
     )
     players = player_careers(records, rules)
     records.create_views()
     player_stats(players).createOrReplaceTempView("player_stats")
-    return publish_candidates(find_candidates(players, rules), output, rules, single_file=single_file)
+    candidates = find_candidates(players, rules)
+    return publish_candidates(candidates, output, rules, single_file=single_file)
 
 
 def search_delivery(
@@ -83,7 +84,8 @@ def search_delivery(
     datasets = ("halloffame", "batting", "appearances")
     load_typed(delivery, warehouse, datasets)
     players = player_careers(Records(weights, *map(warehouse.table, datasets)), rules)
-    return publish_candidates(find_candidates(players, rules), output, rules, single_file=single_file)
+    candidates = find_candidates(players, rules)
+    return publish_candidates(candidates, output, rules, single_file=single_file)
 
 
 def search_text_lines(
@@ -94,7 +96,7 @@ def search_text_lines(
     ballots: str,
     output: str,
     rules: CandidateRules = MAIN_RULES,
-    multiline: bool = False,
+    multiline_notes: bool = False,
     mode: str = "errorifexists",
 ) -> DataFrame:
     """Search mixed text lines, with weights and ballots from CSV, and return the candidates.
@@ -108,8 +110,9 @@ def search_text_lines(
         rejected_lines(text).write.mode(mode).parquet(f"{output}/rejected")
 
     def search() -> DataFrame:
-        voted = read_csv(spark, ballots, BALLOTS, multiline=multiline)
-        players = line_players(tagged_records(text), voted, read_csv(spark, weights, WEIGHTS), rules)
+        voted = read_csv(spark, ballots, BALLOTS, multiline=multiline_notes)
+        seasons = read_csv(spark, weights, WEIGHTS)
+        players = line_players(tagged_records(text), voted, seasons, rules)
         candidates = formatted_candidates(players, rules)
         candidates.select("line").write.mode(mode).text(f"{output}/candidates")
         return candidates

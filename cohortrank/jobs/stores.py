@@ -53,7 +53,9 @@ class BattingStore:
             return
         known = self.ledger.read()
         winners = winning_changes(known.unionByName(changes.select(*known.columns)))
-        news, count = checkpoint_counted(winners.join(known.select("update_id"), "update_id", "anti"))
+        news, count = checkpoint_counted(
+            winners.join(known.select("update_id"), "update_id", "anti")
+        )
         if count:
             self.ledger.upsert(news, f"changes-{entries}")
 

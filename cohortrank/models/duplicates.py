@@ -26,10 +26,26 @@ def duplicate_career_groups(
     summary = named(
         group_id="min(playerid)", group_size="count(*)", group_inducted="count(induction_year) > 0"
     )
-    groups = members.join(inductions(ballots), "playerid", "left").groupBy("component").agg(*summary)
+    flagged = members.join(inductions(ballots), "playerid", "left")
+    groups = flagged.groupBy("component").agg(*summary)
     return join_lookup(members, groups, ["component"]).drop("component")
 
 
+def vet_candidates(candidates: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add each candidate's ``group_id``, if any, and a ``verdict`` on whether they are a new find.
+
+    It is 'inducted_alias' if another id of the same career is in the hall, 'shared_career' if
+    there are other ids but none is, and else 'sole_id'.
+    """
+    verdict = """
+        CASE WHEN group_id IS NULL THEN 'sole_id'
+             WHEN group_inducted THEN 'inducted_alias'
+             ELSE 'shared_career' END AS verdict"""
+    return candidates.join(groups, "playerid", "left").selectExpr(
+        *candidates.columns, "group_id", verdict
+    )
+
+
 def _links(batting: DataFrame, min_at_bats: int) -> DataFrame:
     """An edge from every holder of a shared stint to its smallest holder, rather than all pairs."""
     stints = (

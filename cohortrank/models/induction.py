@@ -25,7 +25,7 @@ def induction_probability(
     """Score every long, finished career by logistic regression on its playing record alone.
 
     Careers whose last year is divisible by ``hold_out_every`` are scored but not learned from, so
-    the model can be judged on them. Unless the training careers hold both outcomes, everybody
+    the model can be tested on them. Unless the training careers hold both outcomes, everybody
     gets the smoothed share of inductees among them.
     """
     examples, seen = checkpoint_measured(

@@ -1,4 +1,4 @@
-"""How much each league inflates wOBA, judged from the players who batted in several.
+"""How much each league inflates wOBA, estimated from the players who batted in several.
 
 A player's rate in a league is modelled as their ability times the league's factor. Abilities and
 factors are fitted in turn, each from the current values of the other.
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cohortrank.functions import woba
-from cohortrank.functions.columns import literal, named
+from cohortrank.functions.columns import double_array, literal, named
 from cohortrank.operators.joins import join_lookup
 from cohortrank.plans.careers import score_rows
 from cohortrank.rules import UNIDENTIFIED_PLAYER
@@ -66,7 +66,7 @@ def _fit_vector(cells: DataFrame, leagues: Sequence[Row], iterations: int) -> st
     points = np.array([row.points for row in leagues], dtype=float)
     factors = np.ones(len(leagues))
     for _ in range(iterations):
-        factor = _array(factors)
+        factor = double_array(factors)
         exposure = f"aggregate(cells, 0D, (sum, c) -> sum + c.denominator * {factor}[c.league])"
         surplus = f"sum(denominator * ability - points / {factor}[league])"
         surpluses = (
@@ -79,7 +79,7 @@ def _fit_vector(cells: DataFrame, leagues: Sequence[Row], iterations: int) -> st
         for number, value in surpluses.collect():
             expected[number] += value
         factors = points / expected
-    return f"{_array(factors)}[{league}]"
+    return f"{double_array(factors)}[{league}]"
 
 
 def _fit_table(cells: DataFrame, iterations: int) -> DataFrame:
@@ -89,9 +89,7 @@ def _fit_table(cells: DataFrame, iterations: int) -> DataFrame:
         by_player = join_lookup(cells, factors, ["lgid"]).groupBy("playerid")
         abilities = by_player.agg(*named(ability="sum(points) / sum(denominator * factor)"))
         by_league = join_lookup(cells, abilities, ["playerid"]).groupBy("lgid")
-        factors = checkpoint(by_league.agg(*named(factor="sum(points) / sum(denominator * ability)")))
+        factors = checkpoint(
+            by_league.agg(*named(factor="sum(points) / sum(denominator * ability)"))
+        )
     return factors
-
-
-def _array(values: np.ndarray) -> str:
-    return f"array({', '.join(f'{value}D' for value in values.tolist())})"

@@ -1,19 +1,14 @@
 """Hitting profiles of long careers: who hit like whom, and the styles that they fall into."""
 
-from functools import partial
-
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from cohortrank.concurrency import run_together
 from cohortrank.functions.columns import named
+from cohortrank.operators.kmeans import k_means
 from cohortrank.operators.neighbours import nearest_neighbours
 from cohortrank.plans.careers import career_counts
 from cohortrank.plans.players import with_induction
 from cohortrank.rules import MAIN_RULES, CandidateRules
-from cohortrank.storage.workspace import checkpoint, checkpoint_measured
+from cohortrank.storage.workspace import checkpoint
 
 # A profile is these events, each per at-bat.
 PROFILE = {
@@ -36,7 +31,9 @@ def similar_inductees(
 ) -> DataFrame:
     """For every long career outside the hall, the inductees with the nearest profiles."""
     profiles = hitting_profiles(batting, rules.min_at_bats)
-    flagged = checkpoint(with_induction(profiles, ballots, rules).withColumnRenamed("playerid", "id"))
+    flagged = checkpoint(
+        with_induction(profiles, ballots, rules).withColumnRenamed("playerid", "id")
+    )
     found = nearest_neighbours(
         flagged.where("NOT is_inducted"), flagged.where("in_cohort"), list(PROFILE), count
     )
@@ -44,42 +41,8 @@ def similar_inductees(
 
 
 def hitter_archetypes(
-    batting: DataFrame,
-    styles: int = 5,
-    min_at_bats: int = MAIN_RULES.min_at_bats,
-    starts: int = 3,
+    batting: DataFrame, styles: int = 5, min_at_bats: int = MAIN_RULES.min_at_bats
 ) -> DataFrame:
-    """Group long careers into hitting styles by k-means on their standardized profiles.
-
-    k-means can settle on a poor split, so the best of several starts is kept. ``distance`` is
-    measured to the mean of the group as it finally stands.
-    """
-    profiles, distinct = _standardized(hitting_profiles(batting, min_at_bats))
-    if distinct:
-        points = profiles.withColumn("features", array_to_vector(F.array(*PROFILE)))
-        learners = [
-            KMeans(k=styles, seed=seed, predictionCol="archetype", tol=0.02, maxIter=50)
-            for seed in range(starts)
-        ]
-        models = run_together(batting.sparkSession, [partial(each.fit, points) for each in learners])
-        grouped = min(models, key=lambda model: model.summary.trainingCost).transform(points)
-    else:
-        grouped = profiles.selectExpr("*", "0 AS archetype")
-
-    means = grouped.groupBy("archetype").agg(*named(**{f"mean_{p}": f"avg({p})" for p in PROFILE}))
-    distance = named(distance=f"sqrt({' + '.join(f'pow({p} - mean_{p}, 2)' for p in PROFILE)})")
-    beside_means = grouped.join(F.broadcast(means), "archetype")
-    return beside_means.select("playerid", "total_ab", "archetype", *distance)
-
-
-def _standardized(profiles: DataFrame) -> tuple[DataFrame, bool]:
-    """The profiles at mean 0 and deviation 1, and whether any two of them differ."""
-    measures = {f"mean_{name}": f"avg({name})" for name in PROFILE}
-    for name in PROFILE:
-        measures[f"spread_{name}"] = f"IF(min({name}) < max({name}), stddev_pop({name}), 0D)"
-    stored, found = checkpoint_measured(profiles, **measures)
-    varying = [name for name in PROFILE if found[f"spread_{name}"]]
-    scores = dict.fromkeys(PROFILE, "0D")
-    for name in varying:
-        scores[name] = f"({name} - {found[f'mean_{name}']}D) / {found[f'spread_{name}']}D"
-    return stored.select("playerid", "total_ab", *named(**scores)), bool(varying)
+    """Each long career's hitting style, and its standardized distance from that style's mean."""
+    grouped = k_means(hitting_profiles(batting, min_at_bats), list(PROFILE), "playerid", styles)
+    return grouped.selectExpr("playerid", "total_ab", "cluster AS archetype", "distance")

@@ -13,7 +13,9 @@ from cohortrank.functions import woba
 from cohortrank.functions.columns import floor_to, named, total
 
 _INPUTS = {
-    f"run_{weight.removeprefix('w')}": event.format(**{count: total(count) for count in woba.COUNTS})
+    f"run_{weight.removeprefix('w')}": event.format(
+        **{count: total(count) for count in woba.COUNTS}
+    )
     for weight, event in woba.EVENTS.items()
 }
 _VARIABLES = (*_INPUTS, "runs")

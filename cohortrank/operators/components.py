@@ -50,12 +50,9 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Each node's leader: of itself and its neighbours, the first in a pseudo-random order."""
-    source, target = (f"struct(xxhash64({seed}, {end}), {end} AS id)" for end in ("source", "target"))
-    return (
-        edges.selectExpr("explode(array(source, target)) AS node", f"least({source}, {target}) AS first")
-        .groupBy("node")
-        .agg(*named(leader="min(first).id"))
-    )
+    priorities = (f"struct(xxhash64({seed}, {end}), {end} AS id)" for end in ("source", "target"))
+    offers = named(node="explode(array(source, target))", first=f"least({', '.join(priorities)})")
+    return edges.select(*offers).groupBy("node").agg(*named(leader="min(first).id"))
 
 
 def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:

@@ -42,11 +42,10 @@ def join_lookup(
     if is_small:
         return _join(rows, F.broadcast(lookup), on, how)
 
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = F.when(F.xxhash64(*on).isin(_hot_key_hashes(rows, on)), salts).otherwise(1)
+    salts = _salts_per_key(rows, on)
     # Exact copies cannot be told apart by content, so a row's salt is its input partition.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % spread)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
+    salted = rows.selectExpr("*", f"spark_partition_id() % {salts} AS _salt")
+    copies = lookup.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
     return _join(salted, copies, [*on, "_salt"], how).drop("_salt")
 
 
@@ -54,9 +53,13 @@ def _looks_small(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= BROADCAST_BYTES.of(frame.sparkSession)
 
 
-def _hot_key_hashes(rows: DataFrame, on: Sequence[str]) -> list[int]:
-    sample = rows.select(*on).sample(_SAMPLE_FRACTION, seed=0)
-    return sample.select(F.xxhash64(*on).alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]
+def _salts_per_key(rows: DataFrame, on: Sequence[str]) -> str:
+    """An expression of the key: the number of shuffle partitions if it is hot, else 1."""
+    key = f"xxhash64({', '.join(on)})"
+    sample = rows.select(*on).sample(_SAMPLE_FRACTION, seed=0).selectExpr(f"{key} AS key")
+    hot = sample.freqItems(["key"], _HOT_SHARE).first()[0]
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return f"IF({key} IN ({', '.join(map(str, hot))}), {partitions}, 1)" if hot else "1"
 
 
 def _join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:

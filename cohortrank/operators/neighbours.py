@@ -10,7 +10,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -20,7 +19,7 @@ from cohortrank.limits import TASK_ROWS
 from cohortrank.operators.kdtree import KdTree, nearest
 from cohortrank.storage.workspace import checkpoint, checkpoint_counted
 
-# These two bound the collected sample and the broadcast tree. With more targets, cells grow.
+# These two bound the collected sample and the tree sent to tasks. Beyond them, cells grow.
 _MAX_CELLS = 2**16
 _SAMPLE_PER_CELL = 32
 
@@ -49,13 +48,13 @@ def nearest_neighbours(
     share = min(1.0, _SAMPLE_PER_CELL * cells / target_count)
     sample = targets.sample(share, seed=0).select(*features).toArrow()
     tree = KdTree(_points(sample, features), cells)
-    locate = partial(_with_cell, spark.sparkContext.broadcast(tree), features)
+    locate = partial(_with_cell, tree, features)
     located = StructType([*targets.schema.toNullable(), StructField("cell", LongType())])
     queries, targets = (checkpoint(side.mapInArrow(locate, located)) for side in (queries, targets))
     at_home = checkpoint(_search(queries, targets, features, count))
 
     _cover_cells(tree, targets, features)
-    visit = partial(_other_cells, spark.sparkContext.broadcast(tree), features)
+    visit = partial(_other_cells, tree, features)
     visits = checkpoint(at_home.where(f"place = {count:d}").mapInArrow(visit, located))
     place = "row_number() OVER (PARTITION BY id ORDER BY distance, neighbour) AS place"
     return (
@@ -66,7 +65,9 @@ def nearest_neighbours(
     )
 
 
-def _search(visits: DataFrame, targets: DataFrame, features: Sequence[str], count: int) -> DataFrame:
+def _search(
+    visits: DataFrame, targets: DataFrame, features: Sequence[str], count: int
+) -> DataFrame:
     """``count`` rows for each visit of a query to a cell, from the targets of that cell."""
     task_rows = TASK_ROWS.of(visits.sparkSession)
     shards = F.broadcast(visits.groupBy("cell").agg(*named(shards=f"ceil(count(*) / {task_rows})")))
@@ -79,12 +80,16 @@ def _search(visits: DataFrame, targets: DataFrame, features: Sequence[str], coun
     )
     coordinates = ", ".join(f"{feature} DOUBLE" for feature in features)
     schema = f"id STRING, {coordinates}, cell BIGINT, place INT, neighbour STRING, distance DOUBLE"
-    together = spread.groupBy("cell", "shard").cogroup(copied.groupBy("target_cell", "target_shard"))
-    return together.applyInArrow(lambda left, right: _search_cell(left, right, features, count), schema)
+    tasks = spread.groupBy("cell", "shard").cogroup(copied.groupBy("target_cell", "target_shard"))
+    return tasks.applyInArrow(
+        lambda left, right: _search_cell(left, right, features, count), schema
+    )
 
 
-def _search_cell(visits: pa.Table, targets: pa.Table, features: Sequence[str], count: int) -> pa.Table:
-    """Where the cell has too few targets, the last places have no neighbour and are infinitely far."""
+def _search_cell(
+    visits: pa.Table, targets: pa.Table, features: Sequence[str], count: int
+) -> pa.Table:
+    """If the cell has too few targets, the last places have no neighbour and lie at infinity."""
     index = np.full((len(visits), count), -1)
     distance = np.full((len(visits), count), np.inf)
     targets = targets.sort_by("neighbour")
@@ -111,18 +116,18 @@ def _cover_cells(tree: KdTree, targets: DataFrame, features: Sequence[str]) -> N
 
 
 def _with_cell(
-    tree: Broadcast, features: Sequence[str], batches: Iterator[pa.RecordBatch]
+    tree: KdTree, features: Sequence[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield batch.append_column("cell", pa.array(tree.value.leaf_of(_points(batch, features))))
+        yield batch.append_column("cell", pa.array(tree.leaf_of(_points(batch, features))))
 
 
 def _other_cells(
-    tree: Broadcast, features: Sequence[str], batches: Iterator[pa.RecordBatch]
+    tree: KdTree, features: Sequence[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """A visit to every further cell that may hold a target closer than the row's ``distance``."""
     for batch in batches:
-        row, cell = tree.value.leaves_within(_points(batch, features), batch["distance"].to_numpy())
+        row, cell = tree.leaves_within(_points(batch, features), batch["distance"].to_numpy())
         away = cell != batch["cell"].to_numpy()[row]
         visitors = batch.select(["id", *features]).take(row[away])
         yield visitors.append_column("cell", pa.array(cell[away]))

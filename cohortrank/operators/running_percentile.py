@@ -36,13 +36,14 @@ def _target_blocks(blocked: DataFrame, group: str, step: str, percentile: int) -
     steps = arrivals.groupBy(group).agg(*named(steps=f"collect_set({step})"))
     by_step = f"map_from_entries(collect_list(struct({step}, arrived)))"
     at_step = f"PARTITION BY {group}, {step}"
+    up_to_step = f"PARTITION BY {group}, _block ORDER BY {step}"
     return (
         arrivals.groupBy(group, "_block")
         .agg(*named(by_step=by_step))
         .join(steps, group)
         .selectExpr(group, "_block", "by_step", f"explode(steps) AS {step}")
         .selectExpr(group, "_block", step, f"coalesce(by_step[{step}], 0) AS arrived")
-        .selectExpr("*", f"sum(arrived) OVER (PARTITION BY {group}, _block ORDER BY {step}) AS held")
+        .selectExpr("*", f"sum(arrived) OVER ({up_to_step}) AS held")
         .selectExpr(
             "*",
             f"sum(arrived) OVER ({at_step}) AS joined",

@@ -121,7 +121,8 @@ def near_miss_players(
 ) -> DataFrame:
     """Players above the bar with exactly one obstacle: too recent, or just short of at-bats."""
     long_career = f"(total_ab > {rules.min_at_bats:d})"
-    near = f"NOT is_inducted AND total_ab > {near_at_bats:d} AND {is_retired(rules)} != {long_career}"
+    one_obstacle = f"{is_retired(rules)} != {long_career}"
+    near = f"NOT is_inducted AND total_ab > {near_at_bats:d} AND {one_obstacle}"
     field = at_searched_positions(players, rules).where(
         f"(in_cohort AND {is_retired(rules)}) OR ({near})"
     )

@@ -64,25 +64,29 @@ def batting_weighted_rows(batting: DataFrame, weights: DataFrame) -> DataFrame:
     return score_rows(batting, weights).select("playerid", "yearid", "ab", *terms)
 
 
-def era_adjusted_careers(batting: DataFrame, weights: DataFrame) -> DataFrame:
-    """Each career against the published averages of its own seasons.
+def careers_against_average(batting: DataFrame, weights: DataFrame) -> DataFrame:
+    """Career sums over the seasons that have a usable published average and scale.
 
-    ``woba_plus`` is 100 for an average hitter, and ``runs_above_average`` turns the difference
-    into runs by each season's scale. Seasons without a usable average or scale are left out.
+    ``average_points`` is what an average hitter would have made of the same chances, and ``runs``
+    the difference, turned into runs by each season's scale.
     """
     published = weights.where("woba > 0 AND wobascale > 0")
     average_points = "woba * coalesce(denominator, 0)"
     sums = named(
-        **woba.RATE_SUMS,
+        **CAREER_SUMS,
         average_points=f"sum({average_points})",
         runs=f"sum((coalesce(points, 0) - {average_points}) / wobascale)",
     )
+    return score_rows(batting, published, "woba", "wobascale").groupBy("playerid").agg(*sums)
+
+
+def era_adjusted_careers(batting: DataFrame, weights: DataFrame) -> DataFrame:
+    """Each career as ``woba_plus``, which is 100 for an average hitter, and as runs gained."""
     adjusted = named(
         woba_plus=ratio("100D * points", "average_points", undefined="NULL"),
         runs_above_average=f"IF(abs(runs) <= {_NEGLIGIBLE_RUNS}, 0D, runs)",
     )
-    rows = score_rows(batting, published, "woba", "wobascale")
-    return rows.groupBy("playerid").agg(*sums).select("playerid", "denominator", *adjusted)
+    return careers_against_average(batting, weights).select("playerid", "denominator", *adjusted)
 
 
 def career_counts(batting: DataFrame) -> DataFrame:

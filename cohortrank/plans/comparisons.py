@@ -9,14 +9,15 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from cohortrank.functions.columns import named
-from cohortrank.functions.ratios import fraction_key
+from cohortrank.functions.ratios import fraction_key, percentage
 from cohortrank.operators.cohort import clears_bar, sets_bar
 from cohortrank.operators.joins import join_lookup
 from cohortrank.plans.ballots import inductions
 from cohortrank.plans.candidates import CANDIDATE_COLUMNS, above_bar, contenders, rank_by_woba
-from cohortrank.plans.careers import MERGED_CAREER_SUMS, career_sums
+from cohortrank.plans.careers import MERGED_CAREER_SUMS, career_sums, careers_against_average
 from cohortrank.plans.corrections import new_rows, winning_changes
 from cohortrank.plans.players import POSITION, player_careers
+from cohortrank.plans.quality import with_broken_rules
 from cohortrank.rules import MAIN_RULES, PLAYER_CATEGORY_RULES, CandidateRules
 from cohortrank.sources.schemas import STINT_KEY
 from cohortrank.sources.tables import Records
@@ -69,8 +70,8 @@ def candidate_backtest(
     players = player_careers(then, rules, within=["as_of"])
     field = contenders(players, rules, retired=f"max_yearid < as_of - {waiting_years:d}")
     found = above_bar(rank_by_woba(field, "as_of"), rules)
-    later = inductions(_each(records.ballots, "as_of", as_of_years).where("yearid > as_of"), "as_of")
-    outcomes = later.withColumnRenamed("induction_year", "inducted_later")
+    later = _each(records.ballots, "as_of", as_of_years).where("yearid > as_of")
+    outcomes = inductions(later, "as_of").withColumnRenamed("induction_year", "inducted_later")
     return found.select("as_of", *CANDIDATE_COLUMNS).join(outcomes, ["as_of", "playerid"], "left")
 
 
@@ -108,11 +109,46 @@ def variant_disagreements(
     return listings.select("playerid", *columns).where("difference IS NOT NULL")
 
 
+def era_adjusted_candidates(records: Records, rules: CandidateRules = MAIN_RULES) -> DataFrame:
+    """The candidates when careers are ranked by ``woba_plus``, so that no era is favoured."""
+    careers = careers_against_average(records.batting, records.weights).selectExpr(
+        "playerid", "points", "average_points AS denominator", "total_ab", "max_yearid"
+    )
+    ranked = rank_by_woba(contenders(player_careers(records, rules, careers=careers), rules))
+    woba_plus = named(woba_plus=percentage("points", "denominator"))
+    return above_bar(ranked, rules).select("playerid", POSITION, *woba_plus, "percentage")
+
+
 def candidate_changes_after_updates(
     records: Records, changes: DataFrame, rules: CandidateRules = MAIN_RULES
 ) -> DataFrame:
     """Who joins or leaves the candidate list, or changes score, once corrections are applied."""
-    careers = _old_and_new_careers(records, changes)
+    changed = changes.select(*STINT_KEY).distinct().selectExpr("*", "'old' AS counts_in")
+    stored = join_lookup(records.batting, changed, STINT_KEY, "left").fillna({"counts_in": "both"})
+    added = new_rows(winning_changes(changes)).selectExpr("*", "'new' AS counts_in")
+    rows = stored.unionByName(added, allowMissingColumns=True)
+    return _candidate_changes(records._replace(batting=rows), rules)
+
+
+def candidate_changes_after_validation(
+    records: Records, rules: CandidateRules = MAIN_RULES
+) -> DataFrame:
+    """Who joins or leaves the list, or changes score, without the rows that break a rule."""
+    counts_in = "IF(size(broken_rules) = 0, 'both', 'old') AS counts_in"
+    rows = with_broken_rules(records.batting).selectExpr("*", counts_in)
+    return _candidate_changes(records._replace(batting=rows), rules)
+
+
+def _candidate_changes(records: Records, rules: CandidateRules) -> DataFrame:
+    """Compare two searches in one pass. A batting row ``counts_in`` 'old', 'new' or 'both'."""
+    sides = "explode(IF(counts_in = 'both', array('old', 'new'), array(counts_in))) AS side"
+    careers = (
+        career_sums(records.batting, records.weights, "counts_in")
+        .repartition("playerid")
+        .selectExpr("*", sides)
+        .groupBy("playerid", "side")
+        .agg(*named(**MERGED_CAREER_SUMS))
+    )
     field = contenders(player_careers(records, rules, careers=careers), rules)
     outcome = """
         CASE WHEN old IS NULL THEN 'added'
@@ -130,22 +166,6 @@ def candidate_changes_after_updates(
     return listings.select("playerid", *columns).where("outcome IS NOT NULL")
 
 
-def _old_and_new_careers(records: Records, changes: DataFrame) -> DataFrame:
-    """Career sums with ``side`` 'old' and 'new', from a single pass over batting."""
-    changed = changes.select(*STINT_KEY).distinct().selectExpr("*", "'old' AS counts_in")
-    stored = join_lookup(records.batting, changed, STINT_KEY, "left").fillna({"counts_in": "both"})
-    added = new_rows(winning_changes(changes)).selectExpr("*", "'new' AS counts_in")
-    rows = stored.unionByName(added, allowMissingColumns=True)
-    sides = "explode(IF(counts_in = 'both', array('old', 'new'), array(counts_in))) AS side"
-    return (
-        career_sums(rows, records.weights, "counts_in")
-        .repartition("playerid")
-        .selectExpr("*", sides)
-        .groupBy("playerid", "side")
-        .agg(*named(**MERGED_CAREER_SUMS))
-    )
-
-
 def _side_by_side(candidates: DataFrame, *sides: str) -> DataFrame:
     """One row per player, with a struct for each ``side`` that lists them and null for the rest."""
     share = fraction_key("cohort_rank", "cohort_size")

@@ -55,7 +55,7 @@ def with_position(
 def with_induction(
     players: DataFrame, ballots: DataFrame, rules: CandidateRules, within: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``induction_year``, ``is_inducted`` and ``in_cohort``, which obeys the rules' category."""
+    """Add ``induction_year``, ``is_inducted`` and, by the rules' category, ``in_cohort``."""
     category = rules.cohort_category
     counts = "true" if category is None else f"bool_or(category = {literal(category)})"
     inductees = inductions(ballots, *within, _counts=counts)

@@ -42,9 +42,12 @@ def rule_violations(checked: DataFrame) -> DataFrame:
 
 def repeated_keys(batting: DataFrame) -> DataFrame:
     """The stints filed more than once: their rows, versions, and at-bats added by exact copies."""
-    versions = batting.groupBy(*batting.columns).agg(*named(copies="count(*)"))
+    # Spark hashes and compares one struct much faster than eighteen separate keys.
+    values = ", ".join(quoted(column) for column in batting.columns if column not in STINT_KEY)
+    rows = batting.select(*STINT_KEY, *named(version=f"struct({values})"))
+    versions = rows.groupBy(*rows.columns).agg(*named(copies="count(*)"))
     measures = named(
-        row_count="sum(copies)", versions="count(*)", surplus_ab=total("(copies - 1) * ab")
+        row_count="sum(copies)", versions="count(*)", surplus_ab=total("(copies - 1) * version.ab")
     )
     return versions.groupBy(*STINT_KEY).agg(*measures).where("row_count > 1")
 
@@ -143,7 +146,7 @@ def cast_failures(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def field_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """For each field of named all-text tables: its missing, blank and distinct values and length."""
+    """Per field of named all-text tables: its missing, blank and distinct values, and length."""
     cells = (
         documents.unpivot([], None, "field", "value").selectExpr(f"{literal(name)} AS dataset", "*")
         for name, documents in tables.items()

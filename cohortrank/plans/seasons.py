@@ -115,7 +115,8 @@ def league_season_totals(batting: DataFrame, weights: DataFrame) -> DataFrame:
         **woba.RATE_SUMS,
     )
     totals = score_rows(batting, weights).rollup("yearid", "lgid").agg(*sums)
-    return totals.select("grain", "yearid", "lgid", "players", "denominator", *named(woba=woba.WOBA))
+    rate = named(woba=woba.WOBA)
+    return totals.select("grain", "yearid", "lgid", "players", "denominator", *rate)
 
 
 def team_seasons(batting: DataFrame, ballots: DataFrame, weights: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ def inducted_players(
 ) -> DataFrame:
     """Store the people who were inducted, once for each category."""
     inductees = ballots.inducted_players(read_table(spark, data_dir, "halloffame"))
-    return (warehouse or Warehouse(spark)).save("inducted_players", inductees.drop("induction_year"))
+    warehouse = warehouse or Warehouse(spark)
+    return warehouse.save("inducted_players", inductees.drop("induction_year"))
 
 
 INDUCTED_PLAYERS_SQL = """

@@ -8,12 +8,11 @@ from cohortrank.jobs.catalog import register_data_folder, search_catalog
 from cohortrank.plans import candidates, comparisons
 from cohortrank.plans.players import player_careers
 from cohortrank.queries import shared_sql
-from cohortrank.queries.careers import read_players
+from cohortrank.queries.defaults import new_report_path, read_players
 from cohortrank.queries.shared_sql import CAREERS, CORRECTED, PLAYERS, SEARCH, SEARCHED, quotient
 from cohortrank.rules import MAIN_RULES, PLAYER_CATEGORY_RULES, CandidateRules
 from cohortrank.sources.tables import read_records, read_table
 from cohortrank.storage.warehouse import Warehouse
-from cohortrank.storage.workspace import new_folder
 
 
 def hall_candidates(
@@ -34,8 +33,10 @@ def hall_candidates_catalog(
     """The same search as a SQL job over catalog tables, which also publishes a CSV file."""
     warehouse = Warehouse(spark, "cohortrank_records")
     register_data_folder(warehouse, data_dir)
-    output = output or f"{new_folder(spark, 'report')}/candidates.csv"
-    return search_catalog(spark, warehouse.database, output)
+    return search_catalog(spark, warehouse.database, output or new_report_path(spark))
+
+
+HALL_CANDIDATES_CATALOG_SQL = HALL_CANDIDATES_SQL
 
 
 def hall_candidates_player_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +54,8 @@ _PLAYER_CATEGORY_SEARCH = f"""
                ) AS as_player
         FROM careers
         JOIN positions USING (playerid)
-        JOIN (SELECT playerid, max(yearid) AS last_year FROM appearances GROUP BY 1) USING (playerid)
+        JOIN (SELECT playerid, max(yearid) AS last_year FROM appearances GROUP BY playerid)
+            USING (playerid)
     ), {shared_sql.search("last_year < 2017 AND most_played_position != 'p'", "as_player")}"""
 
 HALL_CANDIDATES_PLAYER_CATEGORY_SQL = f"""
@@ -75,6 +77,25 @@ FROM candidates
 """
 
 
+def era_adjusted_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The candidates by wOBA relative to the average of their own seasons."""
+    return comparisons.era_adjusted_candidates(read_records(spark, data_dir))
+
+
+ERA_ADJUSTED_CANDIDATES_SQL = f"""
+WITH {shared_sql.SCORED}, {shared_sql.positions()}, players AS (
+    SELECT *, {shared_sql.exact("n", "par")} AS rate, {quotient("100000 * n", "par")} AS woba,
+           {shared_sql.INDUCTED_FLAG} AS inducted
+    FROM (
+        SELECT playerid, sum(n) AS n, sum(round(1000 * average)::BIGINT * d) AS par,
+               sum(ab) AS total_ab, max(yearid) AS max_yearid
+        FROM scored WHERE average > 0 AND wobascale > 0 GROUP BY playerid
+    ) JOIN positions USING (playerid)
+), {shared_sql.search()}
+SELECT playerid, most_played_position, woba AS woba_plus, percentage FROM candidates
+"""
+
+
 def inductees_beaten_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every player, how many retired inductees of their position they out-hit."""
     return candidates.inductees_beaten_all(read_players(spark, data_dir))
@@ -101,7 +122,8 @@ WITH {SEARCH}, counts AS (
     SELECT most_played_position, count(*) AS players,
            count(*) FILTER (max_yearid < 2017) AS retired,
            count(*) FILTER (max_yearid < 2017 AND inducted = 'N') AS not_inducted,
-           count(*) FILTER (max_yearid < 2017 AND inducted = 'N' AND total_ab > 4000) AS long_careers,
+           count(*) FILTER (max_yearid < 2017 AND inducted = 'N' AND total_ab > 4000)
+               AS long_careers,
            count(*) FILTER (playerid IN (SELECT playerid FROM candidates)) AS candidates
     FROM players WHERE most_played_position IN {SEARCHED} GROUP BY most_played_position
 )
@@ -206,7 +228,8 @@ def _replay_sql(as_of: int) -> str:
     WITH {known}, {shared_sql.search(kept)}
     SELECT {as_of} AS as_of, playerid, most_played_position, woba, percentage,
            (SELECT min(yearid) FROM halloffame h
-            WHERE h.playerid = k.playerid AND h.inducted = 'Y' AND yearid > {as_of}) AS inducted_later
+            WHERE h.playerid = k.playerid AND h.inducted = 'Y' AND yearid > {as_of}
+           ) AS inducted_later
     FROM candidates k)"""
 
 
@@ -239,8 +262,7 @@ def candidate_changes_after_updates(spark: SparkSession, data_dir: str) -> DataF
     return comparisons.candidate_changes_after_updates(read_records(spark, data_dir), changes)
 
 
-CANDIDATE_CHANGES_AFTER_UPDATES_SQL = f"""
-WITH {CORRECTED}
+_CHANGES = f"""
 SELECT playerid,
        CASE WHEN o.woba IS NULL THEN 'added'
             WHEN c.woba IS NULL THEN 'removed'
@@ -253,3 +275,18 @@ FULL JOIN (
 ) c USING (playerid)
 WHERE outcome IS NOT NULL
 """
+
+CANDIDATE_CHANGES_AFTER_UPDATES_SQL = f"WITH {CORRECTED} {_CHANGES}"
+
+
+def candidate_changes_after_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who joins the candidates, leaves them or is scored anew without impossible batting rows."""
+    return comparisons.candidate_changes_after_validation(read_records(spark, data_dir))
+
+
+CANDIDATE_CHANGES_AFTER_VALIDATION_SQL = f"""
+WITH corrected AS (
+    FROM batting
+    WHERE h2b >= 0 AND h3b >= 0 AND hr >= 0 AND h BETWEEN h2b::BIGINT + h3b + hr AND ab
+      AND coalesce(ibb, 0) BETWEEN 0 AND bb AND coalesce(hbp, 0) >= 0 AND coalesce(sf, 0) >= 0
+) {_CHANGES}"""

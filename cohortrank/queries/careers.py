@@ -5,16 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortrank.plans import careers, players
+from cohortrank.queries.defaults import read_players
 from cohortrank.queries.shared_sql import CAREERS, PLAYERS, SCORED, quotient
-from cohortrank.sources.tables import read_records, read_table, read_tables
+from cohortrank.sources.tables import read_table, read_tables
 from cohortrank.storage.warehouse import Warehouse
 
 
-def read_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The players frame of a data folder, under the main rules."""
-    return players.player_careers(read_records(spark, data_dir))
-
-
 def career_woba(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's career wOBA, with every season weighted by its own coefficients."""
     return careers.career_woba(*read_tables(spark, data_dir, "batting", "woba_weights"))

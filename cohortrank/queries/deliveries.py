@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortrank.jobs.loading import account_for_load, load_documents, load_typed
 from cohortrank.jobs.search import search_delivery
+from cohortrank.jobs.staged import loaded_documents, search_documents
 from cohortrank.plans.quality import field_profiles
 from cohortrank.queries import documents, shared_sql
+from cohortrank.queries.defaults import new_report_path
 from cohortrank.queries.shared_sql import is_integer
 from cohortrank.sources.deliveries import infer_schemas, typed_records
 from cohortrank.sources.tables import read_table, read_tables
 from cohortrank.storage.warehouse import Warehouse
-from cohortrank.storage.workspace import new_folder
 
 DATABASE = "cohortrank_delivery"
 
@@ -58,13 +59,14 @@ _LOADED = f"""
         FROM typed JOIN outcomes USING (line_id) WHERE outcome = 'loaded'
     )"""
 
+_SPELLED = {"h2b": "2b", "h3b": "3b"}
+
 
 def _records_sql(dataset: str, texts: str, numbers: str) -> str:
     """The loaded lines of a dataset as rows, with the named text and integer columns."""
     kinds = dict.fromkeys(texts.split(), "VARCHAR") | dict.fromkeys(numbers.split(), "INT")
-    spelled = {"h2b": "2b", "h3b": "3b"}
     columns = ", ".join(
-        f"(max(cell) FILTER (name = '{spelled.get(name, name)}'))::{kind} AS {name}"
+        f"(max(cell) FILTER (name = '{_SPELLED.get(name, name)}'))::{kind} AS {name}"
         for name, kind in {"yearid": "BIGINT", **kinds}.items()
     )
     return f"""(
@@ -86,11 +88,11 @@ def load_csv_documents(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store the delivered files unchanged as all-text tables, and profile what was stored."""
-    delivery = read_table(spark, data_dir, "csv_lines")
-    return field_profiles(load_documents(delivery, warehouse or Warehouse(spark, documents.DATABASE)))
+    warehouse = warehouse or Warehouse(spark, documents.DATABASE)
+    return field_profiles(load_documents(read_table(spark, data_dir, "csv_lines"), warehouse))
 
 
-FIELD_PROFILES_SQL = f"""
+LOAD_CSV_DOCUMENTS_SQL = f"""
 WITH {_CELLS}
 SELECT dataset, field, count(*) AS documents, count(*) - count(cell) AS missing,
        count(*) FILTER (cell = '') AS blank, count(DISTINCT cell) AS distinct_values,
@@ -108,7 +110,7 @@ def csv_typed_load(
     return account_for_load(warehouse)
 
 
-LOAD_ACCOUNT_SQL = f"""
+CSV_TYPED_LOAD_SQL = f"""
 WITH {_LOADED}, counts AS (
     SELECT file_name, dataset, count(*) FILTER (outcome = 'loaded') AS loaded,
            count(*) FILTER (outcome = 'skipped') AS skipped,
@@ -143,7 +145,7 @@ def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_schemas(read_table(spark, data_dir, "csv_lines"))
 
 
-INFERRED_SCHEMAS_SQL = f"""
+CSV_INFER_SCHEMA_SQL = f"""
 WITH {_CELLS}, listed AS (
     SELECT file_name, unnest(names) AS field, generate_subscripts(names, 1)::INT AS ordinal
     FROM headers
@@ -171,7 +173,7 @@ def hall_candidates_raw_csv(
     return search_delivery(
         *read_tables(spark, data_dir, "csv_lines", "woba_weights"),
         warehouse=warehouse or Warehouse(spark, DATABASE),
-        output=output or f"{new_folder(spark, 'report')}/candidates.csv",
+        output=output or new_report_path(spark),
     )
 
 
@@ -180,3 +182,45 @@ WITH {_LOADED}, appeared AS {_APPEARANCES},
 {shared_sql.players(_BATTING, "appeared", _BALLOTS)}, {shared_sql.search()}
 SELECT playerid, most_played_position, woba, percentage FROM candidates
 """
+
+
+def hall_candidates_csv_documents(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """The document route from end to end: load all four datasets as text, and search in stages."""
+    warehouse = warehouse or Warehouse(spark, documents.DATABASE)
+    load_documents(read_table(spark, data_dir, "csv_lines"), warehouse)
+    output = output or new_report_path(spark)
+    return search_documents(loaded_documents(warehouse), warehouse=warehouse, output=output)
+
+
+def _documents_sql(dataset: str, **kinds: str) -> str:
+    """The non-empty lines of a dataset as rows, with the columns listed for each SQL type."""
+    columns = ", ".join(
+        f"TRY_CAST(max(cell) FILTER (lower(field) = '{_SPELLED.get(name, name)}') AS {kind}) {name}"
+        for kind, names in kinds.items()
+        for name in names.split()
+    )
+    return f"""(
+        SELECT {columns} FROM cells WHERE dataset = '{dataset}' AND NOT is_empty GROUP BY line_id
+    )"""
+
+
+HALL_CANDIDATES_CSV_DOCUMENTS_SQL = f"""
+WITH {_CELLS},
+batting_docs AS
+    {_documents_sql("batting", text="playerid yearid ab h h2b h3b hr bb ibb hbp sf")},
+appearances_docs AS
+    {_documents_sql("appearances", text="playerid g_c g_p g_1b g_2b g_3b g_ss g_dh g_of")},
+halloffame AS
+    {_documents_sql("halloffame", text="playerid inducted category", bigint="yearid")},
+woba_weights AS (
+    SELECT DISTINCT *, NULL AS woba, NULL AS wobascale
+    FROM {_documents_sql("woba", bigint="yearid", double="wbb whbp w1b w2b w3b whr")}
+    WHERE COLUMNS(*) IS NOT NULL
+)
+SELECT * FROM ({documents.HALL_CANDIDATES_STAGED_SQL})
+"""

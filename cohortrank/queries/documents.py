@@ -6,10 +6,10 @@ from cohortrank.jobs.staged import search_documents
 from cohortrank.plans import documents, quality
 from cohortrank.plans.ballots import inducted_players
 from cohortrank.queries import shared_sql
+from cohortrank.queries.defaults import new_report_path
 from cohortrank.queries.shared_sql import INDUCTED_FLAG, is_integer, lenient
 from cohortrank.sources.tables import Records, read_table, read_tables
 from cohortrank.storage.warehouse import Warehouse
-from cohortrank.storage.workspace import new_folder
 
 DATABASE = "cohortrank_documents"
 
@@ -117,7 +117,7 @@ def hall_candidates_staged(
     return search_documents(
         _read_documents(spark, data_dir),
         warehouse=warehouse or Warehouse(spark, DATABASE),
-        output=output or f"{new_folder(spark, 'report')}/candidates.csv",
+        output=output or new_report_path(spark),
     )
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortrank.models import duplicates, forecast, induction, leagues, profiles, run_weights
+from cohortrank.queries.candidates import HALL_CANDIDATES_SQL, hall_candidates
 from cohortrank.queries.shared_sql import INDUCTEES, SCORED, rates
 from cohortrank.sources.tables import read_records, read_table, read_tables
 
@@ -33,7 +34,7 @@ def fit_run_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def league_strength(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each league inflates wOBA, judged from the players who batted in several."""
+    """How much each league inflates wOBA, estimated from the players who batted in several."""
     return leagues.league_strength(*read_tables(spark, data_dir, "batting", "woba_weights"))
 
 
@@ -80,3 +81,17 @@ SELECT playerid, min(other) AS group_id, count(*) AS group_size,
        bool_or(other IN {INDUCTEES}) AS group_inducted
 FROM reached GROUP BY playerid
 """
+
+
+def vetted_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The candidates, marking those whose career also stands under another id, inducted or not."""
+    groups = duplicate_career_groups(spark, data_dir)
+    return duplicates.vet_candidates(hall_candidates(spark, data_dir), groups)
+
+
+VETTED_CANDIDATES_SQL = f"""
+SELECT c.*, group_id,
+       CASE group_inducted WHEN true THEN 'inducted_alias' WHEN false THEN 'shared_career'
+            ELSE 'sole_id' END AS verdict
+FROM ({HALL_CANDIDATES_SQL}) c LEFT JOIN ({DUPLICATE_CAREER_GROUPS_SQL}) USING (playerid)
+"""

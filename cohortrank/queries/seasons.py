@@ -93,7 +93,7 @@ def team_season_sql_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasons.team_seasons(*tables)
 
 
-TEAM_SEASONS_SQL = f"""
+TEAM_SEASON_SQL_FUNCTIONS_SQL = f"""
 WITH {SCORED}
 SELECT yearid, teamid, {quotient("sum(n)", "sum(d)")} AS woba, count(DISTINCT playerid) AS players,
        count(DISTINCT playerid) FILTER (honoured) AS inductees,

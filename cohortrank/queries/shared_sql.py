@@ -66,7 +66,8 @@ def positions(
     """``games``, with a row per key and position, and ``positions``, with each key's best."""
     counts = {label: outfield if label == "OF" else f"g_{label.lower()}" for label in tie_order}
     sums = " UNION ALL ".join(
-        f"SELECT {key}, '{label}' AS label, {order} AS tie, coalesce(sum({count}), 0)::BIGINT AS games"
+        f"SELECT {key}, '{label}' AS label, {order} AS tie,"
+        f" coalesce(sum({count}), 0)::BIGINT AS games"
         f" FROM {appearances} GROUP BY {key}"
         for order, (label, count) in enumerate(counts.items())
     )
@@ -115,7 +116,8 @@ def search(
         SELECT *, 100 * beaten / inductees AS percentage
         FROM (
             SELECT k.*, inductees, threshold,
-                   (SELECT count(*) FROM cohort c WHERE c.peers = k.peers AND c.rate < k.rate) AS beaten
+                   (SELECT count(*) FROM cohort c WHERE c.peers = k.peers AND c.rate < k.rate)
+                       AS beaten
             FROM kept k JOIN bars USING (peers)
             WHERE inducted = 'N' AND total_ab > 4000 AND rate > bar
         )

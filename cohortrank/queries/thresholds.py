@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortrank.plans import distributions, thresholds
-from cohortrank.queries.careers import read_players
+from cohortrank.queries.defaults import read_players
 from cohortrank.queries.shared_sql import PLAYERS, SEARCH
 
 

@@ -34,7 +34,7 @@ def batting_upsert(spark: SparkSession, data_dir: str, folder: str | None = None
     return store.read()
 
 
-CORRECTED_BATTING_SQL = f"WITH {CORRECTED} SELECT * FROM corrected"
+BATTING_UPSERT_SQL = f"WITH {CORRECTED} SELECT * FROM corrected"
 
 
 def career_refresh_new_seasons(
@@ -54,7 +54,7 @@ def career_refresh_new_seasons(
     return store.read()
 
 
-REFRESHED_CAREERS_SQL = f"""
+CAREER_REFRESH_NEW_SEASONS_SQL = f"""
 WITH {CAREERS}, early AS (
     SELECT playerid, {quotient("sum(n)", "sum(d)")} AS woba_before
     FROM scored WHERE yearid < 2017 GROUP BY playerid
@@ -73,7 +73,7 @@ def stream_career_woba(spark: SparkSession, data_dir: str, folder: str | None =
     ).catch_up()
 
 
-CURRENT_CAREERS_SQL = f"""
+STREAM_CAREER_WOBA_SQL = f"""
 WITH {CAREERS} SELECT playerid, woba, total_ab, max_yearid, row_count AS batting_rows FROM careers
 """
 
@@ -87,7 +87,7 @@ def stream_primary_position(
     ).catch_up()
 
 
-CURRENT_POSITIONS_SQL = f"""
+STREAM_PRIMARY_POSITION_SQL = f"""
 WITH {shared_sql.positions()}
 SELECT playerid, most_played_position, games AS position_games, max(yearid) AS last_year
 FROM positions JOIN appearances USING (playerid) GROUP BY ALL
@@ -103,7 +103,7 @@ def stream_ballot_candidates(
     return CandidateStream(records, folder or new_folder(spark, "candidates")).catch_up()
 
 
-CURRENT_CANDIDATES_SQL = f"""
+STREAM_BALLOT_CANDIDATES_SQL = f"""
 WITH {SEARCH} SELECT playerid, most_played_position, woba, threshold, percentage FROM candidates
 """
 
@@ -114,7 +114,7 @@ def stream_lines_ingest(spark: SparkSession, data_dir: str, folder: str | None =
     return LineIngest(lines, folder or new_folder(spark, "lines")).catch_up()
 
 
-LINE_COUNTS_SQL = f"""
+STREAM_LINES_INGEST_SQL = f"""
 WITH {ROUTED_LINES}
 SELECT route, yearid, count(*) AS line_count,
        sum(coalesce(ab, g_c + g_p + g_1b + g_2b + g_3b + g_ss + g_of + g_dh, 0))::BIGINT AS volume
@@ -131,7 +131,7 @@ def stream_batting_latest(
     ).catch_up()
 
 
-LATEST_CHANGES_SQL = f"""
+STREAM_BATTING_LATEST_SQL = f"""
 WITH {WINNERS}
 SELECT * EXCLUDE (update_id, issued_at, received_at, op, changes), update_id, op, changes
 FROM winners
@@ -147,7 +147,7 @@ def stream_update_activity(
     ).catch_up()
 
 
-UPDATE_ACTIVITY_SQL = """
+STREAM_UPDATE_ACTIVITY_SQL = """
 SELECT issued_at::DATE AS issue_date, op, count(*) AS changes,
        count(*) FILTER (received_at > issued_at + INTERVAL 1 HOUR) AS late_changes,
        floor(max(epoch_us(received_at) - epoch_us(issued_at)) / 1e6)::BIGINT AS max_delay_seconds,

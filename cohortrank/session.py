@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A load routes its rows to a handful of tables; with a writer for each it need not sort them.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
 }

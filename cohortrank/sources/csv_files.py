@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cohortrank.concurrency import run_together
-from cohortrank.sources.schemas import DATASETS, column_name
+from cohortrank.sources.schemas import APPEARANCES, BALLOTS, BATTING, WEIGHTS, column_name
 from cohortrank.sources.tables import Records
 
 # RFC 4180: a quote inside quotes is doubled, a backslash is plain text, and spaces are data.
@@ -17,6 +17,9 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Every file's header must agree with the schema, and every value that is read must fit its type.
+STRICT_CSV = {**CSV_DIALECT, "header": "true", "enforceSchema": "false", "mode": "FAILFAST"}
+
 
 def read_csv(
     spark: SparkSession, path: str, schema: StructType, *, multiline: bool = False
@@ -27,7 +30,7 @@ def read_csv(
     are dropped, and a blank is null. A value that does not fit its type fails the job that reads
     it. Set ``multiline`` if quoted text may hold line breaks; Spark then cannot split a file.
     """
-    options = {**CSV_DIALECT, "header": True, "multiLine": multiline}
+    options = {**STRICT_CSV, "multiLine": multiline}
     header = spark.read.options(**options).csv(path).columns
     names = [column_name(field) for field in header]
     types = {field.name: field.dataType for field in schema}
@@ -35,8 +38,7 @@ def read_csv(
         StructField(field, types.get(name, StringType()))
         for field, name in zip(header, names, strict=True)
     ]
-    reader = spark.read.options(**options, enforceSchema=False, mode="FAILFAST")
-    frame = reader.schema(StructType(layout)).csv(path).toDF(*names)
+    frame = spark.read.options(**options).schema(StructType(layout)).csv(path).toDF(*names)
     return frame.selectExpr(*(name for name in schema.names if name in names))
 
 
@@ -47,12 +49,16 @@ def read_csv_records(
     ballots: str,
     batting: str,
     appearances: str,
-    multiline: bool = False,
+    multiline_notes: bool = False,
 ) -> Records:
-    """Read the inputs of the candidate search from four CSV paths."""
-    paths = (weights, ballots, batting, appearances)
+    """Read the inputs of the candidate search from four CSV paths.
+
+    Set ``multiline_notes`` if the free text of a ballot may hold line breaks.
+    """
     reads = [
-        partial(read_csv, spark, path, schema, multiline=multiline)
-        for path, schema in zip(paths, DATASETS.values(), strict=True)
+        partial(read_csv, spark, weights, WEIGHTS),
+        partial(read_csv, spark, ballots, BALLOTS, multiline=multiline_notes),
+        partial(read_csv, spark, batting, BATTING),
+        partial(read_csv, spark, appearances, APPEARANCES),
     ]
     return Records(*run_together(spark, reads))

@@ -6,11 +6,12 @@ file is ever gathered in one place, however long it is.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, NumericType
 
+from cohortrank.concurrency import run_together
 from cohortrank.functions.columns import literal, named, once
 from cohortrank.functions.text import (
     DECIMAL,
@@ -32,27 +33,13 @@ MAX_FIELD_NAMES = 10_000
 
 
 def read_delivery(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """Read each dataset's file, folder or glob of CSV files as numbered lines.
-
-    Large files are read in parallel blocks. A line's number is its place in its block plus the
-    number of lines in the file's earlier blocks.
-    """
-    origin = ["_metadata.file_path AS file_name", "_metadata.file_block_start AS block"]
-    texts = [
-        spark.read.text(path).selectExpr(f"{literal(name)} AS dataset", *origin, "value AS line")
-        for name, path in paths.items()
+    """Read each dataset's file, folder or glob of CSV files as a delivery."""
+    numbered = run_together(spark, [partial(_numbered_lines, spark, p) for p in paths.values()])
+    tagged = [
+        lines.selectExpr(f"{literal(dataset)} AS dataset", "*")
+        for dataset, lines in zip(paths, numbered, strict=True)
     ]
-    text = reduce(DataFrame.unionByName, texts)
-    lines = checkpoint(text.selectExpr("*", "monotonically_increasing_id() AS serial"))
-    block = ["dataset", "file_name", "block"]
-    earlier = "sum(length) OVER (PARTITION BY dataset, file_name ORDER BY block) - length"
-    shifts = (
-        lines.groupBy(*block)
-        .agg(*named(length="count(*)", first="min(serial)"))
-        .selectExpr(*block, f"{earlier} - first + 1 AS shift")
-    )
-    numbered = join_lookup(lines, shifts, block)
-    return numbered.selectExpr("dataset", "file_name", "serial + shift AS line_no", "line")
+    return reduce(DataFrame.unionByName, tagged)
 
 
 def check_lines(delivery: DataFrame, dataset: str) -> DataFrame:
@@ -119,8 +106,8 @@ def text_documents(delivery: DataFrame, dataset: str, fields: Sequence[str]) ->
     A blank stays ``''``, a field that a short line lacks is null, and surplus fields are ignored.
     """
     lines = _with_values(delivery, dataset, [field.lower() for field in fields], aliases={})
-    columns = {field: f"_value_{index}" for index, field in enumerate(fields)}
-    return lines.where("line_no > 1 AND line != ''").select(*named(**columns))
+    values = (f"_value_{index}" for index in range(len(fields)))
+    return lines.where("line_no > 1 AND line != ''").selectExpr(*values).toDF(*fields)
 
 
 def infer_schemas(delivery: DataFrame) -> DataFrame:
@@ -165,6 +152,29 @@ def infer_schemas(delivery: DataFrame) -> DataFrame:
     )
 
 
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text files, read in parallel blocks, as ``file_name``, ``line_no`` and ``line``.
+
+    A line's number is its place in its block plus the lines in the file's earlier blocks.
+    """
+    lines = checkpoint(
+        spark.read.text(path).selectExpr(
+            "_metadata.file_path AS file_name",
+            "_metadata.file_block_start AS block",
+            "monotonically_increasing_id() AS serial",
+            "value AS line",
+        )
+    )
+    earlier = "sum(length) OVER (PARTITION BY file_name ORDER BY block) - length"
+    shifts = (
+        lines.groupBy("file_name", "block")
+        .agg(*named(length="count(*)", first="min(serial)"))
+        .selectExpr("file_name", "block", f"{earlier} - first + 1 AS shift")
+    )
+    numbered = join_lookup(lines, shifts, ["file_name", "block"])
+    return numbered.selectExpr("file_name", "serial + shift AS line_no", "line")
+
+
 def _headers(lines: DataFrame) -> DataFrame:
     return lines.where("line_no = 1").selectExpr(
         "dataset", "file_name", "line AS header", f"{csv_fields('line')} AS header_fields"

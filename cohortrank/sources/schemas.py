@@ -48,7 +48,9 @@ BALLOTS = _schema(
     (_INT, "ballots needed votes"),
     (_TEXT, "inducted category needed_note"),
 )
-_CHANGE = _schema((_LONG, "update_id"), (TimestampNTZType(), "issued_at received_at"), (_TEXT, "op"))
+_CHANGE = _schema(
+    (_LONG, "update_id"), (TimestampNTZType(), "issued_at received_at"), (_TEXT, "op")
+)
 BATTING_UPDATES = StructType([*_CHANGE, *BATTING])
 CSV_LINES = _schema(
     (_LONG, "line_id"), (_TEXT, "dataset file_name"), (_LONG, "line_no"), (_TEXT, "line")
@@ -74,8 +76,10 @@ TABLES = {
 # The four datasets of the candidate search, as deliveries, views and databases name them.
 DATASETS = {"woba": WEIGHTS, "halloffame": BALLOTS, "batting": BATTING, "appearances": APPEARANCES}
 
-# CSV header names, in lower case, that differ from their column's name.
-HEADER_ALIASES = {"2b": "h2b", "3b": "h3b", "r/pa": "r_pa", "r/w": "r_w", "season": "yearid"}
+# CSV headers spell columns in any case. These four they spell differently, and some files call
+# the year a season.
+HEADER_SPELLINGS = {"h2b": "2b", "h3b": "3b", "r_pa": "r/pa", "r_w": "r/w"}
+HEADER_ALIASES = {"season": "yearid"} | {field: name for name, field in HEADER_SPELLINGS.items()}
 
 
 def column_name(header_field: str) -> str:

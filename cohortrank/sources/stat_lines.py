@@ -92,4 +92,5 @@ def _field(name: str) -> str:
         for kind, layout in LAYOUTS.items()
         if name in layout
     )
-    return f"CAST(CASE route {cases} END AS {'STRING' if name == 'playerid' else 'BIGINT'}) AS {name}"
+    sql_type = "STRING" if name == "playerid" else "BIGINT"
+    return f"CAST(CASE route {cases} END AS {sql_type}) AS {name}"

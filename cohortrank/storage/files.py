@@ -17,7 +17,8 @@ class FileSystem:
         self._gateway = spark.sparkContext._gateway
         self._hadoop = self._gateway.jvm.org.apache.hadoop
         self._path = self._hadoop.fs.Path
-        self._fs = self._path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._fs = self._path(path).getFileSystem(settings)
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at the path."""
@@ -31,7 +32,10 @@ class FileSystem:
         """The sorted names in a folder; none if it does not exist."""
         if not self.exists(folder):
             return []
-        return sorted(item.getPath().getName() for item in self._fs.listStatus(self._path(folder)))
+        paths = self._hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._path(folder)))
+        # Joined in the JVM, because a stream's table has one entry for every batch so far.
+        listing = self._gateway.jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
     def write_text(self, path: str, text: str) -> None:
         """Create a small new file."""

@@ -37,7 +37,8 @@ def write_csv_report(
         raise IsADirectoryError(f"a report cannot replace the folder {path}")
     with files.staging_folder(beside=path) as staging:
         writer.csv(staging, mode="append", header=False)
-        parts = [f"{staging}/{name}" for name in files.names(staging) if name.startswith("part-")]
+        parts = [name for name in files.names(staging) if name.startswith("part-")]
+        parts.sort(key=lambda name: int(name.split("-")[1]))
         files.write_text(f"{staging}/header", ",".join(header.values()) + "\n")
-        files.concatenate([f"{staging}/header", *parts], f"{staging}/report")
+        files.concatenate([f"{staging}/{name}" for name in ("header", *parts)], f"{staging}/report")
         files.replace_file(f"{staging}/report", path)

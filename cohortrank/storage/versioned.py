@@ -13,20 +13,22 @@ from cohortrank.storage.workspace import unique_name
 
 _COMMIT = "commit"
 _LABEL = re.compile(r"[\w-]+", re.ASCII)
-_FOLDER = re.compile(rf"{_COMMIT}=(\d+)\.(full|delta)\.({_LABEL.pattern})\.[\w-]+")
 
 
 class _Commit(NamedTuple):
-    number: int
-    is_full: bool
+    number: str
+    kind: str
     label: str
-    path: str
+    attempt: str
+
+    def __str__(self) -> str:
+        return ".".join(self)
 
 
 class VersionedTable:
     """A table kept as one folder of Parquet files for each commit.
 
-    A commit counts once Spark has left its success marker, so a write that stops midway changes
+    A commit counts once its empty marker file exists, so a write that stops midway changes
     nothing. Each commit carries a label, such as a batch number or a delivery's name, and a label
     is applied only once, so a step can safely be repeated after a stop.
 
@@ -48,21 +50,31 @@ class VersionedTable:
         self.key = list(key)
         self.compact_every = compact_every
         self._files = FileSystem(spark, folder)
+        self._markers = f"{folder}/_commits"
 
     def labels(self) -> list[str]:
         """The labels committed so far, oldest first."""
-        return [commit.label for commit in self._commits()]
+        return list(dict.fromkeys(commit.label for commit in self._commits()))
 
     def read(self) -> DataFrame:
         """The table as of its latest commit."""
-        return self._read(_live(self._commits()))
+        paths = [self._path(commit) for commit in self._live()]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        if len(paths) == 1 or not self.key:
+            return self.spark.read.schema(self.schema).parquet(*paths)
+        schema = StructType([*self.schema, StructField(_COMMIT, StringType())])
+        rows = self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths)
+        values = [name for name in self.schema.names if name not in self.key]
+        newest = F.max(F.struct(_COMMIT, *values)).alias("newest")
+        merged = rows.groupBy(*self.key).agg(newest).select(*self.key, "newest.*")
+        return merged.select(*self.schema.names)
 
     def replace(self, frame: DataFrame, label: str) -> bool:
         """Make the frame the whole table. Returns False if the label was applied before."""
-        commits = self._commits()
-        if any(commit.label == label for commit in commits):
+        if label in self.labels():
             return False
-        self._write(frame, label, commits, is_full=True)
+        self._commit(frame, "full", label)
         return True
 
     def upsert(self, frame: DataFrame, label: str) -> bool:
@@ -70,57 +82,34 @@ class VersionedTable:
 
         The frame has at most one row per key. Returns False if the label was applied before.
         """
-        commits = self._commits()
-        if any(commit.label == label for commit in commits):
+        if label in self.labels():
             return False
-        commits.append(self._write(frame, label, commits, is_full=False))
-        if self.key and len(_live(commits)) > self.compact_every:
-            self._write(self._read(_live(commits)), label, commits, is_full=True)
+        self._commit(frame, "delta", label)
+        if self.key and len(self._live()) > self.compact_every:
+            self._commit(self.read(), "full", label)
         return True
 
     def obsolete_folders(self) -> list[str]:
-        """Folders older than the last whole copy, for a retention job to remove."""
-        live = _live(self._commits())
-        return [found.path for found in self._folders() if live and found.number < live[0].number]
-
-    def _folders(self) -> list[_Commit]:
-        names = (_FOLDER.fullmatch(name) for name in self._files.names(self.folder))
-        return [
-            _Commit(int(name[1]), name[2] == "full", name[3], f"{self.folder}/{name[0]}")
-            for name in names
-            if name
-        ]
+        """The folders before the last whole copy. Removing them loses neither rows nor labels."""
+        commits, live = self._commits(), self._live()
+        paths = (self._path(commit) for commit in commits if commit < live[0])
+        return [path for path in paths if self._files.exists(path)]
 
     def _commits(self) -> list[_Commit]:
-        return [found for found in self._folders() if self._files.exists(f"{found.path}/_SUCCESS")]
+        return [_Commit(*name.split(".")) for name in self._files.names(self._markers)]
 
-    def _read(self, commits: list[_Commit]) -> DataFrame:
-        if not commits:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        paths = [commit.path for commit in commits]
-        if len(paths) == 1 or not self.key:
-            return self.spark.read.schema(self.schema).parquet(*paths)
-        schema = StructType([*self.schema, StructField(_COMMIT, StringType())])
-        rows = self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths)
-        values = [name for name in self.schema.names if name not in self.key]
-        newest = F.max(F.struct(_COMMIT, *values)).alias("newest")
-        merged = rows.groupBy(*self.key).agg(newest).select(*self.key, "newest.*")
-        return merged.select(*self.schema.names)
+    def _live(self) -> list[_Commit]:
+        """The last whole copy and the changes after it."""
+        commits = self._commits()
+        copies = [index for index, commit in enumerate(commits) if commit.kind == "full"]
+        return commits[max(copies, default=0) :]
+
+    def _path(self, commit: _Commit) -> str:
+        return f"{self.folder}/{_COMMIT}={commit}"
 
-    def _write(
-        self, frame: DataFrame, label: str, earlier: list[_Commit], *, is_full: bool
-    ) -> _Commit:
+    def _commit(self, frame: DataFrame, kind: str, label: str) -> None:
         if not _LABEL.fullmatch(label):
             raise ValueError(f"a label consists of letters, digits, '_' and '-': {label!r}")
-        number = earlier[-1].number + 1 if earlier else 1
-        kind = "full" if is_full else "delta"
-        path = f"{self.folder}/{_COMMIT}={number:010d}.{kind}.{label}.{unique_name()}"
-        writer = frame.select(*self.schema.names).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
-        return _Commit(number, is_full, label, path)
-
-
-def _live(commits: list[_Commit]) -> list[_Commit]:
-    """The last whole copy and the changes after it."""
-    start = max((index for index, commit in enumerate(commits) if commit.is_full), default=0)
-    return commits[start:]
+        commit = _Commit(f"{len(self._commits()):010d}", kind, label, unique_name())
+        frame.selectExpr(*self.schema.names).write.parquet(self._path(commit))
+        self._files.write_text(f"{self._markers}/{commit}", "")

@@ -21,7 +21,9 @@ def career_woba_stream(batting: DataFrame, weights: DataFrame, folder: str) -> U
     """Keep every player's career wOBA current. The weights are fixed."""
     sums = named(**CAREER_SUMS, batting_rows="count(*)")
     careers = score_rows(batting, weights).groupBy("playerid").agg(*sums)
-    rates = careers.select("playerid", *named(woba=woba.WOBA), "total_ab", "max_yearid", "batting_rows")
+    rates = careers.select(
+        "playerid", *named(woba=woba.WOBA), "total_ab", "max_yearid", "batting_rows"
+    )
     return UpsertStream(rates, folder, ["playerid"])
 
 
@@ -41,13 +43,14 @@ def latest_change_stream(changes: DataFrame, folder: str) -> UpsertStream:
     A deletion stays on record, so that an older upsert cannot revive its stint.
     """
     winners = winning_changes(changes.dropDuplicates(["update_id"]), changes="count(*)")
-    return UpsertStream(winners.select(*BATTING.names, "update_id", "op", "changes"), folder, STINT_KEY)
+    latest = winners.select(*BATTING.names, "update_id", "op", "changes")
+    return UpsertStream(latest, folder, STINT_KEY)
 
 
 def update_activity_stream(
     changes: DataFrame, folder: str, late_after_seconds: int = 3600
 ) -> UpsertStream:
-    """Keep, by day of issue and operation, how many distinct changes came and how many came late."""
+    """Keep, by day of issue and operation, how many distinct changes came, and how many late."""
     delays = changes.selectExpr(
         *("update_id", "op", "yearid"),
         "CAST(issued_at AS DATE) AS issue_date",
@@ -60,4 +63,5 @@ def update_activity_stream(
         oldest_season="min(yearid)",
     )
     key = ["issue_date", "op"]
-    return UpsertStream(delays.dropDuplicates(["update_id"]).groupBy(*key).agg(*figures), folder, key)
+    activity = delays.dropDuplicates(["update_id"]).groupBy(*key).agg(*figures)
+    return UpsertStream(activity, folder, key)

@@ -31,12 +31,13 @@ class CandidateStream(StoredStream):
     """
 
     def __init__(self, records: Records, folder: str, rules: CandidateRules = MAIN_RULES) -> None:
-        won = records.ballots.where(IS_INDUCTION).select("playerid", "yearid", "category", "inducted")
+        key = ["playerid", "yearid", "category", "inducted"]
+        won = records.ballots.where(IS_INDUCTION).select(*key)
         super().__init__(won, folder)
         listing = StructType.fromDDL(
             f"playerid STRING, {POSITION} STRING, woba DOUBLE, threshold DOUBLE, percentage DOUBLE"
         )
-        self.inductees = VersionedTable(self.spark, f"{folder}/inductees", won.schema, won.columns)
+        self.inductees = VersionedTable(self.spark, f"{folder}/inductees", won.schema, key)
         self.candidates = VersionedTable(self.spark, f"{folder}/candidates", listing)
         self._records = records
         self._rules = rules
@@ -54,4 +55,5 @@ class CandidateStream(StoredStream):
     def _retired_players(self) -> DataFrame:
         careers = career_sums(self._records.batting, self._records.weights)
         players = with_position(careers, self._records.appearances, self._rules)
-        return checkpoint(at_searched_positions(players, self._rules).where(is_retired(self._rules)))
+        searched = at_searched_positions(players, self._rules)
+        return checkpoint(searched.where(is_retired(self._rules)))

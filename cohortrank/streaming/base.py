@@ -7,15 +7,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from cohortrank.sources.csv_files import CSV_DIALECT
+from cohortrank.sources.csv_files import STRICT_CSV
+from cohortrank.sources.schemas import HEADER_SPELLINGS
 from cohortrank.sources.stat_lines import TEXT_OPTIONS, name_lines
 from cohortrank.storage.files import FileSystem
 from cohortrank.storage.versioned import VersionedTable
 
-_FORMAT_OPTIONS = {"csv": {**CSV_DIALECT, "header": "true", "mode": "FAILFAST"}}
-
 # No row is ever too late, so state is never dropped. It therefore lives on disk, not on the heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -31,10 +30,16 @@ def arriving_files(
     """The files that arrive in a folder, or a single file, as a stream with a declared schema.
 
     ``options`` go to Spark's file source; ``maxFilesPerTrigger`` bounds the size of a batch.
+    A CSV file fails the stream unless its header lists the schema's columns in their order.
     """
-    reader = spark.readStream.format(file_format).schema(schema)
-    reader = reader.options(**{**_FORMAT_OPTIONS.get(file_format, {}), **options})
-    return reader.load(_watchable(spark, path))
+    layout = schema
+    if file_format == "csv":
+        options = {**STRICT_CSV, **options}
+        layout = StructType(
+            [StructField(HEADER_SPELLINGS.get(f.name, f.name), f.dataType) for f in schema]
+        )
+    reader = spark.readStream.format(file_format).schema(layout).options(**options)
+    return reader.load(_watchable(spark, path)).toDF(*schema.names)
 
 
 def arriving_lines(spark: SparkSession, path: str, **options: str) -> DataFrame:

@@ -30,8 +30,11 @@ class LineIngest(StoredStream):
     def store(self, batch: DataFrame, label: str) -> None:
         batch.persist()
         try:
-            parts = self._split(batch).items()
-            run_together(self.spark, [partial(self.tables[n].upsert, rows, label) for n, rows in parts])
+            appends = [
+                partial(self.tables[name].upsert, rows, label)
+                for name, rows in self._split(batch).items()
+            ]
+            run_together(self.spark, appends)
         finally:
             batch.unpersist()
 

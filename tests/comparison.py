@@ -21,7 +21,7 @@ def duck(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
 
 
 def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:
-    """Both hold the same rows equally often, in any order. Doubles may differ in the last digits."""
+    """Both hold the same rows equally often, in any order, up to the last digits of doubles."""
     found, wanted = _sorted_rows(actual), _sorted_rows(expected)
     for found_row, wanted_row in zip(found, wanted):
         assert _same(found_row, wanted_row), f"found {found_row}, expected {wanted_row}"
@@ -29,11 +29,19 @@ def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) ->
 
 
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str | Path) -> None:
-    """The frame has the columns and rows that DuckDB gives for the statement."""
+    """The frame has the columns and rows that DuckDB gives, and there are some."""
     with duck(data_dir) as connection:
         expected = connection.sql(sql)
-        assert frame.columns == expected.columns
-        assert_rows(frame, expected.fetchall())
+        columns, rows = expected.columns, expected.fetchall()
+    assert rows, "the data gives the statement nothing to return"
+    assert frame.columns == columns
+    assert_rows(frame, rows)
+
+
+def sql_rows(sql: str, data_dir: str | Path) -> list[tuple]:
+    """What DuckDB gives for a statement over a data folder."""
+    with duck(data_dir) as connection:
+        return connection.sql(sql).fetchall()
 
 
 def _sorted_rows(rows: DataFrame | Iterable) -> list:
