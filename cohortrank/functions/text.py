@@ -41,6 +41,15 @@ def integer_or_zero(text: str) -> str:
     return f"IF({matches(text, INTEGER)}, CAST({text} AS INT), 0)"
 
 
+def text_order(integer_text: str) -> str:
+    """A bigint that sorts as the text of an integer of up to 15 characters does: '999' > '2000'.
+
+    Spark has to sort all rows to find the greatest string of each group, but not for a number.
+    """
+    nibbles = f"translate({integer_text}, '-0123456789', '123456789ab')"
+    return f"CAST(conv(rpad({nibbles}, 15, '0'), 16, 10) AS BIGINT)"
+
+
 def strip_white_space(text: str) -> str:
     """The text without ASCII white space at either end."""
     return f"btrim({text}, {literal(ASCII_WHITE_SPACE)})"

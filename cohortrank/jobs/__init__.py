@@ -1 +1 @@
-"""Batch jobs that publish files or keep tables. Each can be run again after a stop."""
+"""Batch jobs that publish files or keep tables."""

@@ -1,17 +1,17 @@
 """Loading and validating inputs into named tables."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from cohortrank.concurrency import run_together
 from cohortrank.functions.columns import literal, named, total
 from cohortrank.plans.quality import with_broken_rules
 from cohortrank.sources.deliveries import BAD_OUTCOMES, check_lines, header_names, text_documents
 from cohortrank.sources.schemas import DATASETS
-from cohortrank.storage.warehouse import Warehouse
+from cohortrank.storage.warehouse import RoutedFiles, Warehouse
 
 QUARANTINE = "quarantine"
 SKIPPED = "skipped_lines"
@@ -44,25 +44,29 @@ def load_typed(
     file, number, text and reason. With ``strict`` a bad line fails the load instead, and the
     earlier tables stay.
     """
-    checked = reduce(
-        lambda top, rest: top.unionByName(rest, allowMissingColumns=True),
-        (check_lines(delivery, name) for name in datasets),
-    )
     failure = "raise_error(concat(outcome, ' in line ', line_no, ' of ', file_name))"
-    destination = f"""
-        CASE WHEN outcome = 'loaded' THEN dataset
-             WHEN outcome IN {BAD_OUTCOMES} THEN {failure if strict else literal(QUARANTINE)}
-             ELSE '{SKIPPED}' END"""
-    routed = checked.withColumns(
-        {
-            "destination": F.expr(destination),
-            "reason": F.expr("nullif(outcome, 'loaded')"),
-            "line": F.expr("IF(outcome = 'loaded', NULL, line)"),
-        }
+    routing = named(
+        line="IF(outcome = 'loaded', NULL, line)",
+        reason="nullif(outcome, 'loaded')",
+        destination=f"""
+            CASE WHEN outcome = 'loaded' THEN dataset
+                 WHEN outcome IN {BAD_OUTCOMES} THEN {failure if strict else literal(QUARANTINE)}
+                 ELSE '{SKIPPED}' END""",
     )
-    tables = {name: (*_ORIGIN, *DATASETS[name].names) for name in datasets}
-    tables |= {QUARANTINE: _SET_ASIDE, SKIPPED: _SET_ASIDE}
-    warehouse.save_routed(routed.drop("outcome"), "destination", tables)
+
+    def write(name: str) -> RoutedFiles:
+        rows = check_lines(delivery, name).select("dataset", *_columns(name), *routing)
+        return warehouse.write_routed(rows, "destination")
+
+    written = run_together(warehouse.spark, [partial(write, name) for name in datasets])
+    set_aside = [
+        files.rows.where(f"destination != '{name}'").select(*_SET_ASIDE, "destination")
+        for name, files in zip(datasets, written, strict=True)
+    ]
+    tables = {QUARANTINE: _SET_ASIDE, SKIPPED: _SET_ASIDE}
+    warehouse.save_routed(reduce(DataFrame.unionByName, set_aside), "destination", tables)
+    for name, files in zip(datasets, written, strict=True):
+        warehouse.register(name, *files.part(name, _columns(name)))
 
 
 def account_for_load(warehouse: Warehouse, datasets: Sequence[str] = tuple(DATASETS)) -> DataFrame:
@@ -100,3 +104,7 @@ def validate_batting(batting: DataFrame, warehouse: Warehouse) -> DataFrame:
     routed = with_broken_rules(batting).selectExpr("*", destination)
     warehouse.save_routed(routed, "destination", tables)
     return warehouse.table("batting_quarantine")
+
+
+def _columns(dataset: str) -> list[str]:
+    return [*_ORIGIN, *DATASETS[dataset].names]

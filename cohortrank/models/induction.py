@@ -47,9 +47,10 @@ def _examples(records: Records, rules: CandidateRules, hold_out_every: int) -> D
     sums = named(
         **CAREER_SUMS,
         **{count: total(count) for count in counts},
-        points_above_average=total("points - woba * denominator"),
+        points_above_average=total("points - average * denominator"),
     )
-    careers = score_rows(records.batting, records.weights, "woba").groupBy("playerid").agg(*sums)
+    rows = score_rows(records.batting, records.weights, average=woba.in_points("woba"))
+    careers = rows.groupBy("playerid").agg(*sums)
     players = at_searched_positions(player_careers(records, rules, careers=careers), rules)
     inputs = [
         woba.WOBA,

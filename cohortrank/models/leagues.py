@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from cohortrank.functions import woba
 from cohortrank.functions.columns import double_array, literal, named
+from cohortrank.limits import TASK_ROWS
 from cohortrank.operators.joins import join_lookup
 from cohortrank.plans.careers import score_rows
 from cohortrank.rules import UNIDENTIFIED_PLAYER
-from cohortrank.storage.workspace import checkpoint, checkpoint_measured
+from cohortrank.storage.workspace import checkpoint, checkpoint_counted, checkpoint_measured
 
 
 def league_strength(
@@ -52,17 +53,13 @@ def _fit_vector(cells: DataFrame, leagues: Sequence[Row], iterations: int) -> st
     """
     numbers = ", ".join(f"{literal(row.lgid)}, {number}" for number, row in enumerate(leagues))
     league = f"map({numbers})[lgid]"
-    movers = checkpoint(
-        cells.groupBy("playerid")
-        .agg(
-            *named(
-                career_points="sum(points)",
-                cells=f"collect_list(struct({league} AS league, points, denominator))",
-            )
-        )
-        .where("size(cells) > 1")
-        .drop("playerid")
+    career = named(
+        career_points="sum(points)",
+        cells=f"collect_list(struct({league} AS league, points, denominator))",
     )
+    careers = cells.groupBy("playerid").agg(*career)
+    movers, mover_count = checkpoint_counted(careers.where("size(cells) > 1").drop("playerid"))
+    movers = movers.coalesce(1 + mover_count // TASK_ROWS.of(cells.sparkSession))
     points = np.array([row.points for row in leagues], dtype=float)
     factors = np.ones(len(leagues))
     for _ in range(iterations):

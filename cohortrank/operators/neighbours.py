@@ -5,6 +5,7 @@ bounds how far its neighbours can be, and then visits only the other cells withi
 Neither side is broadcast, and a cell that draws many queries is served by several tasks.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from functools import partial
 
@@ -39,7 +40,7 @@ def nearest_neighbours(
     targets, target_count = checkpoint_counted(needed)
     queries = queries.select("id", *features)
 
-    cells = min(-(-target_count // TASK_ROWS.of(spark)), _MAX_CELLS)
+    cells = min(math.ceil(target_count / TASK_ROWS.of(spark)), _MAX_CELLS)
     if cells <= 1:
         queries, targets = (side.selectExpr("*", "0L AS cell") for side in (queries, targets))
         found = _search(queries, targets, features, count)

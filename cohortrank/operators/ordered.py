@@ -5,6 +5,7 @@ rows are cut into consecutive slices by a range shuffle instead. Each slice runs
 then takes in what the other slices of its group add, which is one small row per slice.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
@@ -64,8 +65,9 @@ def with_running(
         windows = {name: each.over(each.value, group, order) for name, each in aggregates.items()}
         return stored.select("*", *named(**windows))
 
+    enough = max(math.ceil(row_count / TASK_ROWS.of(spark)), spark.sparkContext.defaultParallelism)
+    slice_count = min(enough, int(spark.conf.get("spark.sql.shuffle.partitions")))
     # Range bounds come from a sample. The checkpoint fixes them for both readers below.
-    slice_count = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranges = stored.repartitionByRange(slice_count, *group, *order)
     sliced = checkpoint(ranges.withColumn("_slice", F.spark_partition_id()))
     piece = [*group, "_slice"]

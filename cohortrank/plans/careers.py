@@ -29,16 +29,19 @@ MERGED_CAREER_SUMS = {
 _NEGLIGIBLE_RUNS = 1e-9
 
 
-def weights_in_points(weights: DataFrame, *constants: str) -> DataFrame:
-    """Each season's six weights, and any further constants, in points and ready to be joined."""
-    columns = {name: woba.in_points(name) for name in (*woba.EVENTS, *constants)}
-    return broadcast_if_small(weights.select("yearid", *named(**columns)))
+def weights_in_points(weights: DataFrame, **per_season: str) -> DataFrame:
+    """Each season's six weights in points, and any further expressions, ready to be joined."""
+    points = {name: woba.in_points(name) for name in woba.EVENTS}
+    return broadcast_if_small(weights.select("yearid", *named(**points, **per_season)))
 
 
-def score_rows(batting: DataFrame, weights: DataFrame, *constants: str) -> DataFrame:
-    """The batting rows whose season has weights, with their ``points`` and ``denominator``."""
+def score_rows(batting: DataFrame, weights: DataFrame, **per_season: str) -> DataFrame:
+    """The batting rows whose season has weights, with their ``points`` and ``denominator``.
+
+    ``per_season`` are further columns to compute from the weights and carry along.
+    """
     terms = named(points=woba.ROW_POINTS, denominator=woba.ROW_DENOMINATOR)
-    return batting.join(weights_in_points(weights, *constants), "yearid").select("*", *terms)
+    return batting.join(weights_in_points(weights, **per_season), "yearid").select("*", *terms)
 
 
 def career_sums(batting: DataFrame, weights: DataFrame, *within: str) -> DataFrame:
@@ -71,13 +74,14 @@ def careers_against_average(batting: DataFrame, weights: DataFrame) -> DataFrame
     the difference, turned into runs by each season's scale.
     """
     published = weights.where("woba > 0 AND wobascale > 0")
-    average_points = "woba * coalesce(denominator, 0)"
+    constants = {"average": woba.in_points("woba"), "scale": woba.in_points("wobascale")}
+    average_points = "average * coalesce(denominator, 0)"
     sums = named(
         **CAREER_SUMS,
         average_points=f"sum({average_points})",
-        runs=f"sum((coalesce(points, 0) - {average_points}) / wobascale)",
+        runs=f"sum((coalesce(points, 0) - {average_points}) / scale)",
     )
-    return score_rows(batting, published, "woba", "wobascale").groupBy("playerid").agg(*sums)
+    return score_rows(batting, published, **constants).groupBy("playerid").agg(*sums)
 
 
 def era_adjusted_careers(batting: DataFrame, weights: DataFrame) -> DataFrame:

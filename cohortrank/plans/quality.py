@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cohortrank.functions import woba
 from cohortrank.functions.columns import literal, named, quoted, total, yes_no
@@ -147,19 +148,26 @@ def cast_failures(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def field_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per field of named all-text tables: its missing, blank and distinct values, and length."""
-    cells = (
-        documents.unpivot([], None, "field", "value").selectExpr(f"{literal(name)} AS dataset", "*")
-        for name, documents in tables.items()
-    )
-    profile = named(
-        documents="sum(copies)",
-        missing="sum(IF(value IS NULL, copies, 0))",
-        blank="sum(IF(value = '', copies, 0))",
-        distinct_values="count(value)",
-        total_chars=total("copies * length(value)"),
-    )
-    values = _stack(*cells).groupBy("dataset", "field", "value").agg(*named(copies="count(*)"))
-    return values.groupBy("dataset", "field").agg(*profile)
+    figures = {
+        "documents": "sum(copies)",
+        "missing": "sum(IF(value IS NULL, copies, 0))",
+        "blank": "sum(IF(value = '', copies, 0))",
+        "distinct_values": "count(value)",
+        "total_chars": total("copies * length(value)"),
+    }
+
+    def profile(name: str, documents: DataFrame) -> DataFrame:
+        field = F.get(F.lit(documents.columns), "place")
+        return (
+            documents.selectExpr("posexplode(array(*)) AS (place, value)")
+            .groupBy("place", "value")
+            .agg(*named(copies="count(*)"))
+            .groupBy("place")
+            .agg(*named(**figures))
+            .select(F.lit(name).alias("dataset"), field.alias("field"), *figures)
+        )
+
+    return _stack(*(profile(name, documents) for name, documents in tables.items()))
 
 
 def _stack(*frames: DataFrame) -> DataFrame:

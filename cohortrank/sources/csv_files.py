@@ -22,17 +22,21 @@ STRICT_CSV = {**CSV_DIALECT, "header": "true", "enforceSchema": "false", "mode":
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType, *, multiline: bool = False
+    spark: SparkSession, path: str, schema: StructType | None = None, *, multiline: bool = False
 ) -> DataFrame:
     """Read a file, folder or glob of CSV files, matching the header's names to the schema.
 
     The columns may come in any order, as long as all files agree. Those that the schema lacks
     are dropped, and a blank is null. A value that does not fit its type fails the job that reads
     it. Set ``multiline`` if quoted text may hold line breaks; Spark then cannot split a file.
+    Without a schema all columns are kept, and an extra pass over the files infers their types.
     """
     options = {**STRICT_CSV, "multiLine": multiline}
-    header = spark.read.options(**options).csv(path).columns
+    as_found = spark.read.options(**options, inferSchema=schema is None).csv(path)
+    header = as_found.columns
     names = [column_name(field) for field in header]
+    if schema is None:
+        return as_found.toDF(*names)
     types = {field.name: field.dataType for field in schema}
     layout = [
         StructField(field, types.get(name, StringType()))

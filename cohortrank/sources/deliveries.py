@@ -116,37 +116,32 @@ def infer_schemas(delivery: DataFrame) -> DataFrame:
     A field is ``int`` or ``double`` if it has values and all of them are such numbers, else
     ``string``. ``non_numeric`` shows how many values stand in the way of a numeric type.
     """
-    # The header line stays in, as null values, so that a file without data lists its fields too.
+    # Most lines have the same shape once runs of up to nine digits are cut to "0" and other text
+    # to "x". Shapes are counted first, so that only the few different ones are taken apart.
+    shape = r"regexp_replace(array_join(fields, '\n'), '[0-9]{1,9}', '0')"
+    shape = rf"regexp_replace({shape}, '[^-.0\n][^\n]*', 'x')"
+    # The header stays in and counts 0, so that a file without data lists its fields too.
     cells = (
         _split_beside(delivery, _headers(delivery))
         .where("line_no = 1 OR (line != header AND size(fields) = size(header_fields))")
-        .selectExpr("file_name", "line_no", "header_fields", "posexplode(fields) AS (place, text)")
-        .selectExpr(
-            "file_name",
-            "header_fields[place] AS field",
-            "place + 1 AS ordinal",
-            "IF(line_no = 1, NULL, text) AS value",
-        )
+        .groupBy("file_name", "header", *named(shape=shape))
+        .agg(*named(lines="count_if(line_no > 1)"))
+        .select("*", *named(names=csv_fields("header")))
+        .selectExpr("*", r"posexplode(split(shape, '\n', -1)) AS (place, value)")
     )
-    kind = f"""
-        CASE WHEN value IS NULL THEN NULL
-             WHEN value = '' THEN 'blank'
-             WHEN {matches("value", INTEGER)} THEN 'int'
-             WHEN {matches("value", NUMBER_OF_ANY_LENGTH)} THEN 'double'
-             ELSE 'text' END"""
+    is_number = matches("value", NUMBER_OF_ANY_LENGTH)
     counts = named(
-        blank="count_if(kind = 'blank')",
-        ints="count_if(kind = 'int')",
-        doubles="count_if(kind = 'double')",
-        non_numeric="count_if(kind = 'text')",
+        blank="sum(IF(value = '', lines, 0))",
+        ints="sum(IF(value IN ('0', '-0'), lines, 0))",
+        numbers=f"sum(IF({is_number}, lines, 0))",
+        non_numeric=f"sum(IF(value = '' OR {is_number}, 0, lines))",
     )
     inferred = """
-        CASE WHEN non_numeric > 0 OR ints + doubles = 0 THEN 'string'
-             WHEN doubles = 0 THEN 'int'
+        CASE WHEN non_numeric > 0 OR numbers = 0 THEN 'string'
+             WHEN numbers = ints THEN 'int'
              ELSE 'double' END AS inferred_type"""
     return (
-        cells.select("*", *named(kind=kind))
-        .groupBy("file_name", "field", "ordinal")
+        cells.groupBy("file_name", *named(field="names[place]", ordinal="place + 1"))
         .agg(*counts)
         .selectExpr("file_name", "field", "ordinal", inferred, "blank", "non_numeric")
     )

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -13,6 +14,19 @@ from cohortrank.storage.workspace import new_folder, unique_name
 DEFAULT_DATABASE = "cohortrank"
 
 
+class RoutedFiles(NamedTuple):
+    """Stored rows, in one folder for each value of their route column."""
+
+    location: str
+    route: str
+    rows: DataFrame
+
+    def part(self, value: str, columns: Sequence[str]) -> tuple[str, StructType]:
+        """The folder of one route, and the schema of the given columns."""
+        schema = StructType([self.rows.schema[column] for column in columns])
+        return f"{self.location}/{self.route}={value}", schema
+
+
 class Warehouse:
     """A catalog database whose tables are Parquet files under one folder.
 
@@ -54,16 +68,24 @@ class Warehouse:
 
         Column ``route`` names each row's table, and ``tables`` gives each table's columns.
         """
+        routed = self.write_routed(frame, route)
+        for name, columns in tables.items():
+            self.register(name, *routed.part(name, columns))
+
+    def write_routed(self, frame: DataFrame, route: str) -> RoutedFiles:
+        """Write a frame with one folder per value of ``route``, without naming any table yet."""
         location = f"{self.folder}/loads/{unique_name()}"
         frame.write.partitionBy(route).parquet(location)
-        for name, columns in tables.items():
-            schema = StructType([frame.schema[column] for column in columns])
-            self.register(name, f"{location}/{route}={name}", schema)
+        return RoutedFiles(location, route, self.spark.read.schema(frame.schema).parquet(location))
 
     def register(self, name: str, location: str, schema: StructType) -> None:
         """Give existing Parquet files a table name, without copying them."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self._qualified(name)}")
-        self.spark.catalog.createTable(self._qualified(name), location, "parquet", schema)
+        catalog, table = self.spark.catalog, self._qualified(name)
+        if catalog.tableExists(table):
+            if catalog.getTable(table).tableType != "EXTERNAL":
+                raise ValueError(f"{table} is not an external table; replacing it would destroy it")
+            self.spark.sql(f"DROP TABLE {table}")
+        catalog.createTable(table, location, "parquet", schema)
 
     def _qualified(self, name: str) -> str:
         return f"{quoted(self.database)}.{quoted(name)}"

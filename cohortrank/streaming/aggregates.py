@@ -4,6 +4,10 @@ They use the formulas of the batch plans and no watermark, since a season may be
 The order and batching of arrivals therefore never show in a result.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cohortrank.functions import woba
@@ -42,7 +46,7 @@ def latest_change_stream(changes: DataFrame, folder: str) -> UpsertStream:
 
     A deletion stays on record, so that an older upsert cannot revive its stint.
     """
-    winners = winning_changes(changes.dropDuplicates(["update_id"]), changes="count(*)")
+    winners = winning_changes(_each_change_once(changes), changes="count(*)")
     latest = winners.select(*BATTING.names, "update_id", "op", "changes")
     return UpsertStream(latest, folder, STINT_KEY)
 
@@ -63,5 +67,19 @@ def update_activity_stream(
         oldest_season="min(yearid)",
     )
     key = ["issue_date", "op"]
-    activity = delays.dropDuplicates(["update_id"]).groupBy(*key).agg(*figures)
+    activity = _each_change_once(delays).groupBy(*key).agg(*figures)
     return UpsertStream(activity, folder, key)
+
+
+def _each_change_once(changes: DataFrame) -> DataFrame:
+    """The stream without redeliveries.
+
+    A stream's ``dropDuplicates`` combines nothing before its shuffle, so a change that is resent
+    in a loop would flood one task. Copies are therefore thinned out where they are read.
+    """
+    return changes.mapInArrow(_without_copies, changes.schema).dropDuplicates(["update_id"])
+
+
+def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.take(np.unique(batch["update_id"].to_numpy(), return_index=True)[1])

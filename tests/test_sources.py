@@ -26,6 +26,13 @@ def test_csv_notes_may_span_lines_on_request(spark, tmp_path):
     assert_rows(read_csv(spark, path, BALLOTS, multiline=True), [("a", "two\nlines")])
 
 
+def test_csv_types_are_inferred_where_no_schema_is_given(spark, tmp_path):
+    (tmp_path / "any.csv").write_text("playerID,2B,Speed\na,1,2\nb,,2.5\n")
+    found = read_csv(spark, str(tmp_path / "any.csv"))
+    assert found.dtypes == [("playerid", "string"), ("h2b", "int"), ("speed", "double")]
+    assert_rows(found, [("a", 1, 2.0), ("b", None, 2.5)])
+
+
 def test_the_year_of_the_weights_may_be_called_season(spark, tmp_path):
     (tmp_path / "woba.csv").write_text("Season,wBB,R/PA\n2000,.7,0.1\n")
     weights = read_csv(spark, str(tmp_path / "woba.csv"), WEIGHTS)

@@ -115,6 +115,13 @@ def test_a_named_table_is_replaced_only_by_a_complete_one(spark, warehouse):
     assert_rows(first, [("old", 1)])
 
 
+def test_a_table_whose_files_the_catalog_owns_is_not_replaced(spark, warehouse):
+    spark.range(3).write.saveAsTable(f"{warehouse.database}.precious")
+    with pytest.raises(ValueError, match="not an external table"):
+        warehouse.save("precious", spark.range(1))
+    assert warehouse.table("precious").count() == 3
+
+
 def test_a_route_without_rows_gives_an_empty_table(spark, warehouse):
     rows = frame(spark, PAIRS, [("left", 1), ("left", 1)])
     warehouse.save_routed(rows, "key", {"left": ["value"], "right": ["value"]})
