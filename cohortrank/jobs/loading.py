@@ -66,7 +66,7 @@ def load_typed(
     tables = {QUARANTINE: _SET_ASIDE, SKIPPED: _SET_ASIDE}
     warehouse.save_routed(reduce(DataFrame.unionByName, set_aside), "destination", tables)
     for name, files in zip(datasets, written, strict=True):
-        warehouse.register(name, *files.part(name, _columns(name)))
+        warehouse.register_route(name, files, _columns(name))
 
 
 def account_for_load(warehouse: Warehouse, datasets: Sequence[str] = tuple(DATASETS)) -> DataFrame:

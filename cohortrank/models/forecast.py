@@ -5,17 +5,18 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
 from cohortrank.functions import woba
-from cohortrank.functions.columns import named
+from cohortrank.functions.columns import named, total
 from cohortrank.plans.seasons import season_sums
 from cohortrank.rules import MAIN_RULES, UNIDENTIFIED_PLAYER
 from cohortrank.storage.workspace import checkpoint_measured
 
-# The stretches of a player's past that the model looks at, as window frames over years.
-_STRETCHES = {
-    "last": "1 PRECEDING AND 1 PRECEDING",
-    "recent": "3 PRECEDING AND 1 PRECEDING",
-    "career": "UNBOUNDED PRECEDING AND 1 PRECEDING",
-}
+_CAREER = "PARTITION BY playerid ORDER BY yearid"
+
+# The stretches of a player's past that the model looks at, in years.
+_STRETCHES = {"last": 1, "recent": 3, "career": "UNBOUNDED"}
+
+# An id with more seasons than this is not one person, and must not pull on the fit.
+_LONGEST_CAREER = 25
 
 # A rate over this many chances is about half skill and half luck.
 _HALF_RELIABLE = 400
@@ -53,23 +54,34 @@ def next_season_forecast(
 
 
 def _cases(batting: DataFrame, weights: DataFrame, min_denominator: int) -> DataFrame:
-    career = "PARTITION BY playerid ORDER BY yearid"
-    history = {"experience": f"row_number() OVER ({career})"}
-    inputs = ["ln(experience)", "least(experience, 25)"]
-    for stretch, frame in _STRETCHES.items():
-        for column in ("points", "denominator"):
-            history[f"{stretch}_{column}"] = f"sum({column}) OVER ({career} RANGE BETWEEN {frame})"
-        # Beside its reliability, a discounted rate lets the fit choose the mean to regress to.
-        padded = f"(greatest({stretch}_denominator, 0) + {_HALF_RELIABLE})"
-        inputs += [f"{stretch}_points / {padded}", f"{stretch}_denominator / {padded}"]
-    columns = named(
-        previous_woba=f"last_points / ({woba.POINTS_PER_UNIT}D * last_denominator)",
-        actual_woba=woba.WOBA,
-        inputs=f"array({', '.join(inputs)})",
+    # A row that lacks a count has only half of its fraction, and says nothing about the player.
+    is_sound = "points IS NOT NULL AND denominator IS NOT NULL"
+    seasons = season_sums(
+        batting.where(f"playerid != '{UNIDENTIFIED_PLAYER}'"),
+        weights,
+        sound_points=total(f"IF({is_sound}, points, 0)"),
+        sound_chances=total(f"IF({is_sound}, denominator, 0)"),
     )
+    history = {
+        "experience": f"row_number() OVER ({_CAREER})",
+        "previous_woba": _sum_before(woba.WOBA, years=1),
+        "previous_denominator": _sum_before("denominator", years=1),
+    }
+    inputs = ["ln(experience)", f"least(experience, {_LONGEST_CAREER})"]
+    for stretch, years in _STRETCHES.items():
+        history[f"{stretch}_points"] = _sum_before("sound_points", years)
+        history[f"{stretch}_chances"] = _sum_before("sound_chances", years)
+        # Beside its reliability, a discounted rate lets the fit choose the mean to regress to.
+        padded = f"(abs({stretch}_chances) + {_HALF_RELIABLE})"
+        inputs += [f"{stretch}_points / {padded}", f"{stretch}_chances / {padded}"]
+    columns = named(actual_woba=woba.WOBA, inputs=f"array({', '.join(inputs)})")
     return (
-        season_sums(batting.where(f"playerid != '{UNIDENTIFIED_PLAYER}'"), weights)
-        .select("*", *named(**history))
-        .where(f"denominator >= {min_denominator:d} AND last_denominator >= {min_denominator:d}")
-        .select("playerid", "yearid", *columns)
+        seasons.select("*", *named(**history))
+        .where(f"denominator >= {min_denominator:d}")
+        .where(f"previous_denominator >= {min_denominator:d}")
+        .select("playerid", "yearid", "previous_woba", *columns)
     )
+
+
+def _sum_before(value: str, years: int | str) -> str:
+    return f"sum({value}) OVER ({_CAREER} RANGE BETWEEN {years} PRECEDING AND 1 PRECEDING)"

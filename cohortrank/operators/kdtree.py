@@ -2,7 +2,7 @@
 
 import numpy as np
 
-_LEAF_POINTS = 16
+_LEAF_POINTS = 32
 _QUERY_BLOCK = 256
 
 

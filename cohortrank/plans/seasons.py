@@ -18,9 +18,12 @@ from cohortrank.storage.workspace import checkpoint
 _CAREER = "PARTITION BY playerid ORDER BY yearid"
 
 
-def season_sums(batting: DataFrame, weights: DataFrame, *within: str) -> DataFrame:
-    """``stints``, ``total_ab``, ``points`` and ``denominator`` by player, season and ``within``."""
-    sums = named(stints="count(*)", total_ab=total("ab"), **woba.RATE_SUMS)
+def season_sums(batting: DataFrame, weights: DataFrame, *within: str, **more: str) -> DataFrame:
+    """``stints``, ``total_ab``, ``points`` and ``denominator`` by player, season and ``within``.
+
+    ``more`` are further aggregates of the scored rows.
+    """
+    sums = named(stints="count(*)", total_ab=total("ab"), **woba.RATE_SUMS, **more)
     return score_rows(batting, weights).groupBy("playerid", "yearid", *within).agg(*sums)
 
 
@@ -136,5 +139,5 @@ def team_seasons(batting: DataFrame, ballots: DataFrame, weights: DataFrame) ->
         FROM {{rosters}}
         GROUP BY yearid, teamid
         """,
-        rosters=flag_inductees(season_sums(batting, weights, "teamid"), ballots),
+        rosters=season_sums(flag_inductees(batting, ballots), weights, "teamid", "is_inducted"),
     )

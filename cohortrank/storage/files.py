@@ -20,6 +20,10 @@ class FileSystem:
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._path(path).getFileSystem(settings)
 
+    def absolute(self, path: str) -> str:
+        """The path in full, with its scheme."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at the path."""
         return self._fs.exists(self._path(path))
@@ -37,6 +41,10 @@ class FileSystem:
         listing = self._gateway.jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
         return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
+    def make_folder(self, path: str) -> None:
+        """Create a folder unless it exists."""
+        self._fs.mkdirs(self._path(path))
+
     def write_text(self, path: str, text: str) -> None:
         """Create a small new file."""
         with closing(self._fs.create(self._path(path), False)) as stream:
@@ -71,7 +79,7 @@ class FileSystem:
     @contextmanager
     def staging_folder(self, beside: str) -> Iterator[str]:
         """A new folder next to a path, which is removed again on leaving the block."""
-        parent = self._fs.makeQualified(self._path(beside)).getParent()
+        parent = self._path(self.absolute(beside)).getParent()
         folder = self._path(parent, f"_staging-{unique_name()}")
         self._fs.mkdirs(folder)
         try:

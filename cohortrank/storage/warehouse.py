@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from cohortrank.concurrency import run_together
 from cohortrank.functions.columns import literal, quoted
+from cohortrank.storage.files import FileSystem
 from cohortrank.storage.workspace import new_folder, unique_name
 
 DEFAULT_DATABASE = "cohortrank"
@@ -21,11 +22,6 @@ class RoutedFiles(NamedTuple):
     route: str
     rows: DataFrame
 
-    def part(self, value: str, columns: Sequence[str]) -> tuple[str, StructType]:
-        """The folder of one route, and the schema of the given columns."""
-        schema = StructType([self.rows.schema[column] for column in columns])
-        return f"{self.location}/{self.route}={value}", schema
-
 
 class Warehouse:
     """A catalog database whose tables are Parquet files under one folder.
@@ -40,7 +36,7 @@ class Warehouse:
     ) -> None:
         self.spark = spark
         self.database = database
-        self.folder = folder or new_folder(spark, "tables")
+        self.folder = self._absolute(folder or new_folder(spark, "tables"))
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {literal(self.folder)}"
         )
@@ -70,7 +66,7 @@ class Warehouse:
         """
         routed = self.write_routed(frame, route)
         for name, columns in tables.items():
-            self.register(name, *routed.part(name, columns))
+            self.register_route(name, routed, columns)
 
     def write_routed(self, frame: DataFrame, route: str) -> RoutedFiles:
         """Write a frame with one folder per value of ``route``, without naming any table yet."""
@@ -78,6 +74,12 @@ class Warehouse:
         frame.write.partitionBy(route).parquet(location)
         return RoutedFiles(location, route, self.spark.read.schema(frame.schema).parquet(location))
 
+    def register_route(self, name: str, routed: RoutedFiles, columns: Sequence[str]) -> None:
+        """Make the rows of one route, if any, the table of that name."""
+        location = f"{routed.location}/{routed.route}={name}"
+        FileSystem(self.spark, location).make_folder(location)
+        self.register(name, location, StructType([routed.rows.schema[each] for each in columns]))
+
     def register(self, name: str, location: str, schema: StructType) -> None:
         """Give existing Parquet files a table name, without copying them."""
         catalog, table = self.spark.catalog, self._qualified(name)
@@ -85,7 +87,11 @@ class Warehouse:
             if catalog.getTable(table).tableType != "EXTERNAL":
                 raise ValueError(f"{table} is not an external table; replacing it would destroy it")
             self.spark.sql(f"DROP TABLE {table}")
-        catalog.createTable(table, location, "parquet", schema)
+        catalog.createTable(table, self._absolute(location), "parquet", schema)
+
+    def _absolute(self, path: str) -> str:
+        # The catalog would resolve a relative path against its own folder, unlike Spark's writers.
+        return FileSystem(self.spark, path).absolute(path)
 
     def _qualified(self, name: str) -> str:
         return f"{quoted(self.database)}.{quoted(name)}"

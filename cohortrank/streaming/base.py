@@ -15,6 +15,9 @@ from cohortrank.sources.stat_lines import TEXT_OPTIONS, name_lines
 from cohortrank.storage.files import FileSystem
 from cohortrank.storage.versioned import VersionedTable
 
+# A long backlog is taken in several batches, so that a stop does not cost all of it.
+_SOURCE_DEFAULTS = {"maxFilesPerTrigger": "10000"}
+
 # No row is ever too late, so state is never dropped. It therefore lives on disk, not on the heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -32,9 +35,9 @@ def arriving_files(
     ``options`` go to Spark's file source; ``maxFilesPerTrigger`` bounds the size of a batch.
     A CSV file fails the stream unless its header lists the schema's columns in their order.
     """
-    layout = schema
+    layout, options = schema, _SOURCE_DEFAULTS | options
     if file_format == "csv":
-        options = {**STRICT_CSV, **options}
+        options = STRICT_CSV | options
         layout = StructType(
             [StructField(HEADER_SPELLINGS.get(f.name, f.name), f.dataType) for f in schema]
         )
@@ -44,7 +47,7 @@ def arriving_files(
 
 def arriving_lines(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """The text files that arrive in a folder, as a stream of ``file_name`` and ``line``."""
-    reader = spark.readStream.options(**{**TEXT_OPTIONS, **options})
+    reader = spark.readStream.options(**(_SOURCE_DEFAULTS | TEXT_OPTIONS | options))
     return name_lines(reader.text(_watchable(spark, path)))
 
 

@@ -58,6 +58,13 @@ def test_weights_beyond_the_limit_are_not_broadcast(spark, tiny_dir, as_large_da
     assert "Broadcast" not in plan
 
 
+def test_a_salted_join_still_reads_only_the_columns_it_needs(
+    spark, tiny_dir, as_large_data, plan_of
+):
+    plan = plan_of(seasons.team_season_sql_functions(spark, tiny_dir))
+    assert "_salt" in plan and "rbi" not in plan
+
+
 def test_the_shortlist_is_cut_before_it_is_shuffled(spark, tiny_dir, as_large_data, plan_of):
     assert "10, Partial" in plan_of(candidates.top_unballoted_candidates(spark, tiny_dir))
 
