@@ -67,7 +67,8 @@ def search_catalog(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def search_delivery(spark: SparkSession, args: argparse.Namespace) -> None:
     """Search CSV files that may be damaged, setting their bad lines aside."""
-    delivery, weights = _delivery(spark, args), read_csv(spark, args.weights, schemas.WEIGHTS)
+    delivery = _delivery(spark, args, ("ballots", "batting", "appearances"))
+    weights = read_csv(spark, args.weights, schemas.WEIGHTS)
     search.search_delivery(delivery, weights, warehouse=_warehouse(spark, args), **_report(args))
 
 
@@ -162,8 +163,10 @@ def _report(args: argparse.Namespace) -> dict:
     return {"output": args.output, "rules": _rules(args), "single_file": not args.parts}
 
 
-def _delivery(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return read_delivery(spark, {name: getattr(args, option) for option, name in _INPUTS.items()})
+def _delivery(
+    spark: SparkSession, args: argparse.Namespace, options: Sequence[str] = tuple(_INPUTS)
+) -> DataFrame:
+    return read_delivery(spark, {_INPUTS[option]: getattr(args, option) for option in options})
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:

@@ -76,14 +76,15 @@ class CareerStore:
     def initialize(self, batting: DataFrame, weights: DataFrame) -> None:
         """Store the careers so far, whose rates stay on record as ``woba_before``.
 
-        Does nothing if the store already holds anything.
+        Does nothing if that has been done.
         """
-        if not self.sums.labels():
-            careers = career_sums(batting, weights).select("*", *named(woba_before=woba.WOBA))
-            self.sums.replace(careers, _INITIAL)
+        careers = career_sums(batting, weights).select("*", *named(woba_before=woba.WOBA))
+        self.sums.replace(careers, _INITIAL)
 
     def add(self, delivery: str, batting: DataFrame, weights: DataFrame) -> None:
         """Add a named delivery of batting rows, writing only its players. A name counts once."""
+        if not self.sums.labels():
+            raise ValueError(f"no careers have been stored in {self.sums.folder} yet")
         added = career_sums(batting, weights).alias("added")
         merged = added.join(self.sums.read().alias("stored"), "playerid", "left").selectExpr(
             "playerid",

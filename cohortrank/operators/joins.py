@@ -6,7 +6,8 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortrank.limits import BROADCAST_BYTES, BROADCAST_ROWS
+from cohortrank.limits import BROADCAST_ROWS
+from cohortrank.operators.sizes import fits_broadcast
 from cohortrank.storage.workspace import checkpoint_counted
 
 # A key is hot if it holds this share of a sample of the rows. At most 1 / share keys can be.
@@ -14,14 +15,9 @@ _HOT_SHARE = 0.001
 _SAMPLE_FRACTION = 0.05
 
 
-def estimated_bytes(frame: DataFrame) -> int:
-    """Spark's estimate of a frame's size, from its files. An unknown size counts as huge."""
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Mark a frame for broadcast if it is estimated within the limit; else Spark shuffles it."""
-    return F.broadcast(frame) if _looks_small(frame) else frame
+    return F.broadcast(frame) if fits_broadcast(frame) else frame
 
 
 def join_lookup(
@@ -35,7 +31,7 @@ def join_lookup(
     Null keys match each other. A small lookup is broadcast, so the rows do not move. Beyond the
     limits both sides are shuffled, and each hot key is salted over all shuffle partitions.
     """
-    is_small = _looks_small(lookup)
+    is_small = fits_broadcast(lookup)
     if not is_small:
         lookup, row_count = checkpoint_counted(lookup)
         is_small = row_count <= BROADCAST_ROWS.of(rows.sparkSession)
@@ -49,10 +45,6 @@ def join_lookup(
     return _join(salted, copies, [*on, "_salt"], how).drop("_salt")
 
 
-def _looks_small(frame: DataFrame) -> bool:
-    return estimated_bytes(frame) <= BROADCAST_BYTES.of(frame.sparkSession)
-
-
 def _salts_per_key(rows: DataFrame, on: Sequence[str]) -> str:
     """An expression of the key: the number of shuffle partitions if it is hot, else 1."""
     key = f"xxhash64({', '.join(on)})"

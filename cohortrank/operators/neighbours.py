@@ -12,7 +12,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from cohortrank.functions.columns import named
@@ -24,6 +23,9 @@ from cohortrank.storage.workspace import checkpoint, checkpoint_counted
 _MAX_CELLS = 2**16
 _SAMPLE_PER_CELL = 32
 
+# Fewer visits than this are not worth a further copy of a cell's targets.
+_MIN_SHARD_ROWS = 2000
+
 
 def nearest_neighbours(
     queries: DataFrame, targets: DataFrame, features: Sequence[str], count: int
@@ -70,12 +72,11 @@ def _search(
     visits: DataFrame, targets: DataFrame, features: Sequence[str], count: int
 ) -> DataFrame:
     """``count`` rows for each visit of a query to a cell, from the targets of that cell."""
-    task_rows = TASK_ROWS.of(visits.sparkSession)
-    shards = F.broadcast(visits.groupBy("cell").agg(*named(shards=f"ceil(count(*) / {task_rows})")))
-    spread = visits.join(shards, "cell").select("*", *named(shard="pmod(xxhash64(id), shards)"))
-    copied = targets.join(shards, "cell").selectExpr(
+    shards = _shards_per_cell(visits)
+    spread = visits.select("*", *named(shard=f"pmod(xxhash64(id), {shards})"))
+    copied = targets.where(f"{shards} > 0").selectExpr(
         "cell AS target_cell",
-        "explode(sequence(0L, shards - 1)) AS target_shard",
+        f"explode(sequence(0L, {shards} - 1)) AS target_shard",
         "id AS neighbour",
         *(f"{feature} AS target_{feature}" for feature in features),
     )
@@ -87,6 +88,17 @@ def _search(
     )
 
 
+def _shards_per_cell(visits: DataFrame) -> str:
+    """An expression of ``cell``: among how many tasks its visits are to be shared out."""
+    spark = visits.sparkSession
+    counts = dict(visits.groupBy("cell").count().collect())
+    per_core = sum(counts.values()) / spark.sparkContext.defaultParallelism
+    shard_rows = min(max(per_core, _MIN_SHARD_ROWS), TASK_ROWS.of(spark))
+    cells = range(max(counts, default=0) + 1)
+    shards = ", ".join(str(math.ceil(counts.get(cell, 0) / shard_rows)) for cell in cells)
+    return f"get(array({shards}), CAST(cell AS INT))"
+
+
 def _search_cell(
     visits: pa.Table, targets: pa.Table, features: Sequence[str], count: int
 ) -> pa.Table:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortrank.operators.sizes import spread_if_small
 from cohortrank.plans.lines import formatted_candidates, line_players
 from cohortrank.plans.players import player_stats
 from cohortrank.queries import shared_sql
@@ -60,14 +61,14 @@ _PLAYERS = f"""
 
 def _read_line_players(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, *sides = read_tables(spark, data_dir, "stat_lines", "halloffame", "woba_weights")
-    return line_players(tagged_records(lines), *sides)
+    return line_players(tagged_records(spread_if_small(lines, "line_id")), *sides)
 
 
 def lines_tagged_records(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """The lines as typed batting and appearances records. Stores the rest as rejected_lines."""
-    lines = read_table(spark, data_dir, "stat_lines")
+    lines = spread_if_small(read_table(spark, data_dir, "stat_lines"), "line_id")
     (warehouse or Warehouse(spark)).save("rejected_lines", rejected_lines(lines))
     return tagged_records(lines)
 

@@ -22,6 +22,7 @@ from cohortrank.functions.text import (
     matches,
 )
 from cohortrank.operators.joins import join_lookup
+from cohortrank.operators.sizes import spread_if_small
 from cohortrank.sources.schemas import DATASETS, HEADER_ALIASES
 from cohortrank.storage.workspace import checkpoint
 
@@ -47,7 +48,8 @@ def check_lines(delivery: DataFrame, dataset: str) -> DataFrame:
 
     The outcome is the first that fits of ``header``, ``skipped`` (empty, or the header again),
     ``bad_shape`` (another number of fields than the header), ``bad_value`` (no player or year, or
-    a malformed number) and ``loaded``. Nothing is trimmed, and a blank becomes null.
+    a malformed number) and ``loaded``. Nothing is trimmed. A blank becomes null, and so does a
+    column that the header does not name.
     """
     schema = DATASETS[dataset]
     value = {name: f"_value_{index}" for index, name in enumerate(schema.names)}
@@ -178,7 +180,7 @@ def _headers(lines: DataFrame) -> DataFrame:
 
 def _split_beside(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Each line, split into ``fields``, beside the columns of its file's header."""
-    joined = join_lookup(lines, headers.drop("dataset"), ["file_name"])
+    joined = join_lookup(spread_if_small(lines, "line_no"), headers.drop("dataset"), ["file_name"])
     return joined.select("*", *named(fields=once(csv_fields("line"))))
 
 

@@ -15,8 +15,12 @@ from cohortrank.sources.stat_lines import TEXT_OPTIONS, name_lines
 from cohortrank.storage.files import FileSystem
 from cohortrank.storage.versioned import VersionedTable
 
-# A long backlog is taken in several batches, so that a stop does not cost all of it.
-_SOURCE_DEFAULTS = {"maxFilesPerTrigger": "10000"}
+_SOURCE_DEFAULTS = {
+    # A long backlog is taken in several batches, so that a stop does not cost all of it.
+    "maxFilesPerTrigger": "10000",
+    # Spark would pass over a file that was written a week before the newest one and moved in late.
+    "maxFileAge": "36500d",
+}
 
 # No row is ever too late, so state is never dropped. It therefore lives on disk, not on the heap.
 _STATE_DEFAULTS = {

@@ -33,6 +33,11 @@ def test_list_describes_every_query_in_one_line(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
 
 
+def test_the_readme_names_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"| `{name}` |" not in readme] == []
+
+
 def test_query(spark, hand_dir, tmp_path):
     run("query", "hall_candidates", data=hand_dir, output=tmp_path / "result")
     assert_rows(spark.read.parquet(str(tmp_path / "result")), CANDIDATES)

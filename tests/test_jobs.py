@@ -218,3 +218,13 @@ def test_a_delivery_of_seasons_counts_once(spark, odd_dir, tmp_path):
         CareerStore(spark, str(tmp_path)).add(name, batting.where(f"yearid {seasons}"), weights)
     store.initialize(batting, weights)
     assert_matches_sql(store.read(), updates.CAREER_REFRESH_NEW_SEASONS_SQL, odd_dir)
+
+
+def test_a_store_takes_no_changes_before_it_has_been_started(spark, tiny_dir, tmp_path):
+    batting, weights, changes = read_tables(
+        spark, tiny_dir, "batting", "woba_weights", "batting_updates"
+    )
+    with pytest.raises(ValueError, match="no batting"):
+        BattingStore(spark, str(tmp_path)).merge(changes)
+    with pytest.raises(ValueError, match="no careers"):
+        CareerStore(spark, str(tmp_path)).add("a", batting, weights)

@@ -10,6 +10,7 @@ from cohortrank.plans.players import player_careers
 from cohortrank.plans.positions import appearance_totals
 from cohortrank.queries import candidates, deliveries, lines, seasons
 from cohortrank.sources.tables import read_records, read_tables
+from cohortrank.storage.workspace import shared_folder
 from tests.builders import frame, session_settings, stint, table
 from tests.comparison import assert_rows
 
@@ -76,3 +77,13 @@ def test_sql_functions_run_inside_the_jvm(spark, tiny_dir, plan_of):
 def test_a_filter_on_parsed_lines_does_not_parse_them_again(spark, tiny_dir, plan_of):
     assert plan_of(deliveries.csv_typed_ballots(spark, tiny_dir)).count("RLIKE") == 1
     assert plan_of(lines.lines_player_stats(spark, tiny_dir)).count("RLIKE") == 2
+
+
+def test_a_search_rests_on_the_shared_folder_and_on_nothing_that_executors_hold(
+    spark, tiny_dir, as_large_data
+):
+    found = candidates.hall_candidates(spark, tiny_dir)
+    lineage = found.rdd.toDebugString().decode()
+    assert "ReliableCheckpointRDD" in lineage
+    assert "CachedPartitions" not in lineage and "FileScanRDD" not in lineage
+    assert shared_folder(spark) in spark.sparkContext.getCheckpointDir()

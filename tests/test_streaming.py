@@ -1,5 +1,6 @@
 """Streams give the batch result, however their rows arrive and wherever they are stopped."""
 
+import os
 import random
 
 import pyarrow.parquet as pq
@@ -113,6 +114,16 @@ def test_a_batch_writes_only_the_players_that_it_changes(spark, hand_dir, inbox,
     assert_rows(stream.read(), [("a", 0.1, 10, 2000, 1), ("b", 0.4, 20, 2001, 2)])
 
 
+def test_a_file_counts_however_long_ago_it_was_written(spark, inbox, tmp_path):
+    arrivals = arriving_files(spark, str(inbox), TABLES["appearances"])
+    stream = aggregates.primary_position_stream(arrivals, str(tmp_path / "stream"))
+    deliver(inbox, "appearances", [{"playerid": "a", "yearid": 2000, "g_c": 1}])
+    stream.catch_up()
+    deliver(inbox, "appearances", [{"playerid": "a", "yearid": 1990, "g_ss": 2}])
+    os.utime(inbox / "1.parquet", (10**9, 10**9))
+    assert_rows(stream.catch_up(), [("a", "SS", 2, 2000)])
+
+
 def test_new_inductees_leave_the_list_and_move_the_bar(spark, hand_dir, inbox, tmp_path):
     arrivals = arriving_files(spark, str(inbox), TABLES["halloffame"])
     records = read_records(spark, hand_dir)._replace(ballots=arrivals)
