@@ -41,6 +41,11 @@ def integer_or_zero(text: str) -> str:
     return f"IF({matches(text, INTEGER)}, CAST({text} AS INT), 0)"
 
 
+def number_or_null(text: str, pattern: str, sql_type: str) -> str:
+    """The text as a number of the given type if it matches the pattern."""
+    return f"IF({matches(text, pattern)}, CAST({text} AS {sql_type}), NULL)"
+
+
 def text_order(integer_text: str) -> str:
     """A bigint that sorts as the text of an integer of up to 15 characters does: '999' > '2000'.
 

@@ -97,24 +97,23 @@ def search_text_lines(
     output: str,
     rules: CandidateRules = MAIN_RULES,
     multiline_notes: bool = False,
-    mode: str = "errorifexists",
 ) -> DataFrame:
     """Search mixed text lines, with weights and ballots from CSV, and return the candidates.
 
     ``<output>/candidates`` gets their formatted lines as text, and ``<output>/rejected`` the
-    unreadable input lines with their file and reason. ``mode`` is Spark's save mode for both.
+    unreadable input lines with their file and reason. Neither folder may exist yet.
     """
     text = read_stat_lines(spark, lines)
 
     def set_rejects_aside() -> None:
-        rejected_lines(text).write.mode(mode).parquet(f"{output}/rejected")
+        rejected_lines(text).write.parquet(f"{output}/rejected")
 
     def search() -> DataFrame:
         voted = read_csv(spark, ballots, BALLOTS, multiline=multiline_notes)
         seasons = read_csv(spark, weights, WEIGHTS)
         players = line_players(tagged_records(text), voted, seasons, rules)
         candidates = formatted_candidates(players, rules)
-        candidates.select("line").write.mode(mode).text(f"{output}/candidates")
+        candidates.select("line").write.text(f"{output}/candidates")
         return candidates
 
     return run_together(spark, [search, set_rejects_aside])[0]

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from cohortrank.functions.columns import named
+from cohortrank.functions.text import DECIMAL, INTEGER, number_or_null
 from cohortrank.functions.woba import EVENTS
 from cohortrank.jobs.search import publish_candidates
 from cohortrank.plans import documents
@@ -17,14 +18,15 @@ def loaded_documents(warehouse: Warehouse) -> Records:
     """The tables of :func:`cohortrank.jobs.loading.load_documents` as inputs of the search.
 
     Columns get their usual names. Weights and ballot years become numbers; counts stay text.
+    A line of weights that is unreadable, or repeats another, is left out.
     """
     stored = catalog_records(warehouse.spark, warehouse.database)
     text = Records(*(table.toDF(*map(column_name, table.columns)) for table in stored))
-    year = "try_cast(yearid AS BIGINT)"
-    weights = named(yearid=year, **{name: f"try_cast({name} AS DOUBLE)" for name in EVENTS})
+    year = named(yearid=number_or_null("yearid", INTEGER, "BIGINT"))
+    weights = named(**{name: number_or_null(name, DECIMAL, "DOUBLE") for name in EVENTS})
     return text._replace(
-        weights=text.weights.select(*weights).dropna().distinct(),
-        ballots=text.ballots.select("playerid", *named(yearid=year), "inducted", "category"),
+        weights=text.weights.select(*year, *weights).dropna().distinct(),
+        ballots=text.ballots.select("playerid", *year, "inducted", "category"),
     )
 
 

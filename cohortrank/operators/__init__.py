@@ -1 +1,4 @@
-"""Building blocks that Spark lacks or that need care at scale. They know nothing of baseball."""
+"""Building blocks that Spark lacks or that need care at scale. They know nothing of baseball.
+
+Column names that are passed to them must be plain SQL identifiers.
+"""

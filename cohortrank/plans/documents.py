@@ -63,7 +63,8 @@ def player_stats(careers: DataFrame, positions: DataFrame, inductees: DataFrame)
     The inputs are those of :func:`career_woba`, :func:`player_position` and
     :func:`cohortrank.plans.ballots.inducted_players`.
     """
-    first = named(first="min(struct(induction_year, category IS NULL, category))")
+    nulls_last = "induction_year IS NULL, induction_year, category IS NULL, category"
+    first = named(first=f"min(struct({nulls_last}))")
     joined = careers.join(positions, "playerid", "left").join(
         inductees.groupBy("playerid").agg(*first), "playerid", "left"
     )

@@ -35,6 +35,8 @@ _CELLS = """
         FROM lines
     )"""
 
+_IS_DECIMAL = "regexp_full_match(cell, '-?[0-9]{1,9}([.][0-9]+)?')"
+
 _LOADED = f"""
     {_CELLS}, typed AS (
         SELECT *, lower(field) AS name,
@@ -44,7 +46,7 @@ _LOADED = f"""
                     ELSE 'int' END AS kind,
                CASE WHEN cell = '' THEN name NOT IN ('playerid', 'yearid')
                     WHEN kind = 'int' THEN {is_integer("cell")}
-                    WHEN kind = 'double' THEN regexp_full_match(cell, '-?[0-9]{{1,9}}([.][0-9]+)?')
+                    WHEN kind = 'double' THEN {_IS_DECIMAL}
                     ELSE true END AS sound
         FROM cells
     ), outcomes AS (
@@ -199,8 +201,10 @@ def hall_candidates_csv_documents(
 
 def _documents_sql(dataset: str, **kinds: str) -> str:
     """The non-empty lines of a dataset as rows, with the columns listed for each SQL type."""
+    readable = {"text": "true", "bigint": is_integer("cell"), "double": _IS_DECIMAL}
     columns = ", ".join(
-        f"TRY_CAST(max(cell) FILTER (lower(field) = '{_SPELLED.get(name, name)}') AS {kind}) {name}"
+        f"(max(cell) FILTER (lower(field) = '{_SPELLED.get(name, name)}' AND {readable[kind]}))"
+        f"::{kind} AS {name}"
         for kind, names in kinds.items()
         for name in names.split()
     )

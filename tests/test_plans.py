@@ -5,13 +5,15 @@ import re
 import numpy as np
 import pytest
 
+from cohortrank.plans import documents
+from cohortrank.plans.ballots import inducted_players
 from cohortrank.plans.careers import Rate, career_custom_rates, career_woba
 from cohortrank.plans.players import player_careers
 from cohortrank.plans.positions import appearance_totals
 from cohortrank.queries import candidates, deliveries, lines, seasons
 from cohortrank.sources.tables import read_records, read_tables
 from cohortrank.storage.workspace import shared_folder
-from tests.builders import frame, session_settings, stint, table
+from tests.builders import ballot, frame, session_settings, stint, table
 from tests.comparison import assert_rows
 
 
@@ -45,6 +47,18 @@ def test_a_new_count_column_is_summed_without_a_change(spark):
     }
 
 
+def test_an_induction_with_an_unreadable_year_is_not_taken_for_the_first(spark, hand_dir):
+    [weights] = read_tables(spark, hand_dir, "woba_weights")
+    batted = table(spark, "batting_docs", [{"playerid": "a", "yearid": "2000"}])
+    ballots = [ballot("a", "Y", "Manager", yearid=None), ballot("a", "Y", "Player")]
+    stats = documents.player_stats(
+        documents.career_woba(batted, weights),
+        documents.player_position(table(spark, "appearances_docs", [])),
+        inducted_players(table(spark, "halloffame", ballots)),
+    )
+    assert_rows(stats, [("a", None, "2000", 0, None, None, "Y", "Player", 0, 0)])
+
+
 def test_each_input_of_the_players_frame_is_pruned_and_shuffled_once(spark, tiny_dir, plan_of):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = plan_of(player_careers(read_records(spark, tiny_dir)))
