@@ -101,3 +101,12 @@ def test_a_search_rests_on_the_shared_folder_and_on_nothing_that_executors_hold(
     assert "ReliableCheckpointRDD" in lineage
     assert "CachedPartitions" not in lineage and "FileScanRDD" not in lineage
     assert shared_folder(spark) in spark.sparkContext.getCheckpointDir()
+
+
+@pytest.mark.parametrize("query", [candidates.nearest_inductees, seasons.team_season_sql_functions])
+def test_lost_shuffle_files_are_rebuilt_to_the_same_result(spark, odd_dir, as_large_data, query):
+    rows = query(spark, odd_dir).rdd
+    before = rows.collect()
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_rows(rows.collect(), before)
