@@ -20,8 +20,8 @@ class Limit:
         return int(spark.conf.get(self.setting, str(self.default)))
 
 
-# A join side is broadcast if Spark estimates it within the first limit, or if it was counted
-# and found within the second.
+# A join side is broadcast if Spark estimates it within the first limit, or if it was measured
+# and found within both.
 BROADCAST_BYTES = Limit("spark.cohortrank.broadcastBytes", 10 * 1024 * 1024)
 BROADCAST_ROWS = Limit("spark.cohortrank.broadcastRows", 500_000)
 

@@ -6,12 +6,14 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortrank.limits import BROADCAST_ROWS
-from cohortrank.operators.sizes import fits_broadcast
-from cohortrank.storage.workspace import checkpoint_counted
+from cohortrank.limits import BROADCAST_BYTES, BROADCAST_ROWS
+from cohortrank.operators.sizes import fits_broadcast, row_bytes
+from cohortrank.storage.workspace import checkpoint_measured
 
-# A key is hot if it holds this share of a sample of the rows. At most 1 / share keys can be.
+# A key is hot if it holds this share of a sample of the rows, and too many of them for that to be
+# chance. At most 1 / share keys can be.
 _HOT_SHARE = 0.001
+_HOT_SAMPLED_ROWS = 20
 _SAMPLE_FRACTION = 0.05
 
 
@@ -28,13 +30,18 @@ def join_lookup(
 ) -> DataFrame:
     """Join rows, many of which may share a key, to a lookup with one row per key.
 
-    Null keys match each other. A small lookup is broadcast, so the rows do not move. Beyond the
-    limits both sides are shuffled, and each hot key is salted over all shuffle partitions.
+    Null keys match each other. A lookup that is small in both rows and bytes is broadcast, so the
+    rows do not move. Beyond the limits both sides are shuffled, and each hot key is salted over
+    all shuffle partitions.
     """
+    spark = rows.sparkSession
     is_small = fits_broadcast(lookup)
     if not is_small:
-        lookup, row_count = checkpoint_counted(lookup)
-        is_small = row_count <= BROADCAST_ROWS.of(rows.sparkSession)
+        lookup, size = checkpoint_measured(
+            lookup, rows="count(*)", bytes=f"coalesce(sum({row_bytes(lookup.schema)}), 0)"
+        )
+        few_rows = size["rows"] <= BROADCAST_ROWS.of(spark)
+        is_small = few_rows and size["bytes"] <= BROADCAST_BYTES.of(spark)
     if is_small:
         return _join(rows, F.broadcast(lookup), on, how)
 
@@ -42,16 +49,49 @@ def join_lookup(
     # Exact copies cannot be told apart by content, so a row's salt is its input partition.
     salted = rows.selectExpr("*", f"spark_partition_id() % {salts} AS _salt")
     copies = lookup.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
-    return _join(salted, copies, [*on, "_salt"], how).drop("_salt")
+    # Without the hint, Spark might trust its own low estimate and broadcast the lookup after all.
+    return _join(salted, copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+def join_totals(
+    rows: DataFrame,
+    totals: DataFrame,
+    on: Sequence[str],
+    how: Literal["inner", "left", "left_semi"] = "inner",
+) -> DataFrame:
+    """Join rows to aggregates by their key, so that adaptive execution can split a hot key.
+
+    Spark splits a skewed partition only if both sides were shuffled for the join itself, and
+    aggregates lie partitioned by their key already. Joining on a hash of the key as well makes it
+    shuffle them again. Unlike ``join_lookup`` this runs no job of its own. Null keys match.
+    """
+    route = F.xxhash64(*on).alias("_route")
+    joined = _join(rows.select("*", route), totals.select("*", route), [*on, "_route"], how)
+    return joined.drop("_route")
 
 
 def _salts_per_key(rows: DataFrame, on: Sequence[str]) -> str:
     """An expression of the key: the number of shuffle partitions if it is hot, else 1."""
     key = f"xxhash64({', '.join(on)})"
     sample = rows.select(*on).sample(_SAMPLE_FRACTION, seed=0).selectExpr(f"{key} AS key")
-    hot = sample.freqItems(["key"], _HOT_SHARE).first()[0]
+    hot = _hot_keys(sample)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return f"IF({key} IN ({', '.join(map(str, hot))}), {partitions}, 1)" if hot else "1"
+    return f"IF({_among(key, hot)}, {partitions}, 1)" if hot else "1"
+
+
+def _hot_keys(sample: DataFrame) -> list[int]:
+    """The hot values of ``key``. A sketch proposes them, and their counts confirm them."""
+    proposed = sample.freqItems(["key"], _HOT_SHARE).first()[0]
+    if not proposed:
+        return []
+    own_group = F.expr(f"IF({_among('key', proposed)}, key, NULL) AS proposed")
+    counts = dict(sample.groupBy(own_group).count().collect())
+    least = max(_HOT_SHARE * sum(counts.values()), _HOT_SAMPLED_ROWS)
+    return sorted(key for key, count in counts.items() if key is not None and count >= least)
+
+
+def _among(key: str, values: Sequence[int]) -> str:
+    return f"{key} IN ({', '.join(map(str, values))})"
 
 
 def _join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:

@@ -1,7 +1,9 @@
-"""Decisions that depend on how large a frame is, taken without running it."""
+"""How large a frame is, and decisions that depend on it."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from cohortrank.functions.columns import quoted
 from cohortrank.limits import BROADCAST_BYTES
 
 _BYTES_WORTH_A_TASK = 400 * 1024
@@ -28,6 +30,29 @@ def spread_if_small(frame: DataFrame, by: str) -> DataFrame:
     return frame
 
 
+def row_bytes(schema: StructType, parent: str = "") -> str:
+    """An expression for the memory that a row's values take: eight bytes each, plus contents."""
+    sizes = (_value_bytes(parent + quoted(field.name), field.dataType) for field in schema)
+    return f"({' + '.join(['0L', *sizes])})"
+
+
+def _value_bytes(value: str, kind: DataType) -> str:
+    match kind:
+        case StringType() | BinaryType():
+            contents = f"octet_length({value})"
+        case StructType():
+            contents = row_bytes(kind, f"{value}.")
+        case ArrayType(elementType=element):
+            each = _value_bytes("item", element)
+            contents = f"aggregate({value}, 0L, (total, item) -> total + {each})"
+        case MapType(keyType=key, valueType=mapped):
+            keys = _value_bytes(f"map_keys({value})", ArrayType(key))
+            contents = f"{keys} + {_value_bytes(f'map_values({value})', ArrayType(mapped))}"
+        case _:
+            return "8"
+    return f"8 + coalesce({contents}, 0)"
+
+
 def _estimated_bytes(frame: DataFrame) -> int:
     """Spark's estimate, from the sizes of the files read. An unknown size counts as huge."""
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

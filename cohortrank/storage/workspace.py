@@ -22,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="cohortrank-")
     folder = folder.rstrip("/")
@@ -47,6 +47,13 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def work_table(frame: DataFrame, purpose: str) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: smaller, and later steps read only their columns."""
+    folder = new_folder(frame.sparkSession, purpose)
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def checkpoint_measured(frame: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint a frame and take aggregates over all its rows in the same pass."""
     # An Observation object would be plainer, but in Spark 4.1 using one makes the session
