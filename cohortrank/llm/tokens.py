@@ -8,12 +8,14 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from cohortrank.llm.batches import offsets_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_STRINGS_PER_CALL = 1024
+_WORDS_PER_STRING = 64
+_STRINGS_PER_CALL = 256
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -37,18 +39,30 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_words = _stops_at_word_ends(self._tokenizer)
+        self._token_bytes = _bytes_per_token(json.loads(definition))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets at which each text's ids start."""
-        if not self._by_words:
+        if self._token_bytes is None:
             return self._encode_each(texts)
-        words, first_words = _cut_after_words(texts)
-        words = words.dictionary_encode()
-        ids, offsets = self._encode_each(words.dictionary)
-        encoded = pa.ListArray.from_arrays(offsets.astype(np.int32), ids).take(words.indices)
+        data, text_offsets = _buffers(texts)
+        cuts = _word_ends(data)
+        cuts[text_offsets] = True
+        cuts = np.flatnonzero(cuts).astype(np.int32)
+        words = _strings(data, cuts).dictionary_encode()
+        encoded = self._encode_words(words.dictionary).take(words.indices)
+        first_words = np.searchsorted(cuts, text_offsets)
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[first_words]
 
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Each word's ids. A call costs more than a word, so many words make one string."""
+        data, offsets = _buffers(words)
+        must_cut = ~_word_ends(data)[offsets]
+        must_cut[::_WORDS_PER_STRING] = must_cut[-1] = True
+        ids, _ = self._encode_each(_strings(data, offsets[must_cut]))
+        first_ids = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+        return pa.ListArray.from_arrays(first_ids.astype(np.int32), ids)
+
     def _encode_each(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         parts, lengths = [np.empty(0, "<u4")], []
         for start in range(0, len(strings), _STRINGS_PER_CALL):
@@ -60,31 +74,46 @@ class Encoder:
         return np.concatenate(parts), offsets_of(lengths)
 
 
-def _stops_at_word_ends(tokenizer: Tokenizer) -> bool:
-    if tokenizer.normalizer is not None or tokenizer.pre_tokenizer is None:
-        return False
-    splitter = json.loads(tokenizer.pre_tokenizer.__getstate__())
-    plain = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
-    added = tokenizer.get_added_tokens_decoder().values()
-    return plain.items() <= splitter.items() and not any(
-        token.lstrip or token.rstrip or token.content.split() != [token.content] for token in added
+def _bytes_per_token(definition: dict) -> np.ndarray | None:
+    """The length of each id's text, or None unless the tokenizer is a plain byte-level BPE."""
+    model, added = definition["model"], definition["added_tokens"]
+    splitter = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
+    is_plain = (
+        definition["normalizer"] is None
+        and splitter.items() <= (definition["pre_tokenizer"] or {}).items()
+        and model.get("type") == "BPE"
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
+        and not any(token["lstrip"] or token["rstrip"] for token in added)
+        and all(token["content"].split() == [token["content"]] for token in added)
     )
-
-
-def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All texts as pieces that end with a word, and the index of each text's first piece."""
-    texts = texts.cast(pa.string())
-    _, offsets, contents = texts.buffers()
-    offsets = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(contents or b"", np.uint8)[offsets[0] : offsets[-1]]
-    offsets = offsets - offsets[0]
-
-    # A word surely ends in a visible ASCII character, or in one from U+00C0 to U+07FF.
-    cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:] = (data > 0x20) & (data < 0x7F)
-    cuts[2:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    cuts[:-1] &= (data == ord(" ")) | (data == ord("\n"))
-    cuts[offsets] = True
-    bounds = np.flatnonzero(cuts).astype(np.int32)
-    pieces = pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
-    return pieces, np.searchsorted(bounds, offsets)
+    if not is_plain:
+        return None
+    # The vocabulary spells each byte as one character.
+    by_id = {number: len(token) for token, number in model["vocab"].items()}
+    by_id |= {token["id"]: len(token["content"].encode()) for token in added}
+    lengths = np.zeros(max(by_id) + 1, np.int32)
+    lengths[list(by_id)] = list(by_id.values())
+    return lengths
+
+
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """For each place between two bytes of UTF-8, whether white space surely begins there."""
+    # The character before is visible ASCII, or one from U+00C0 to U+07FF.
+    ends = np.zeros(len(data) + 1, bool)
+    ends[1:] = (data > 0x20) & (data < 0x7F)
+    ends[2:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    ends[:-1] &= (data == ord(" ")) | (data == ord("\n"))
+    return ends
+
+
+def _buffers(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of the strings end to end, and their offsets."""
+    strings = strings.cast(pa.string())
+    _, offsets, contents = strings.buffers()
+    offsets = np.frombuffer(offsets, np.int32)[strings.offset :][: len(strings) + 1]
+    return np.frombuffer(contents or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def _strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
