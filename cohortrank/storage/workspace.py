@@ -33,7 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def unique_name() -> str:
     """A folder name that no other run uses, and that sorts by time."""
-    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:12]}"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -43,8 +43,16 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame once, into the shared folder, and cut its lineage."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    spark = frame.sparkSession
+    shared_folder(spark)
+    stored = frame.checkpoint()
+    plan = stored._jdf.queryExecution().analyzed()
+    if plan.stats().sizeInBytes() < 2**63:
+        return stored
+    # A checkpoint inherits its plan's size estimate, which every join multiplies. In a loop the
+    # number's digits would double with each pass, so an estimate that says nothing is dropped.
+    unsized = spark._jsparkSession.internalCreateDataFrame(plan.rdd(), plan.schema(), False)
+    return DataFrame(unsized, spark)
 
 
 def work_table(frame: DataFrame, purpose: str) -> DataFrame:
