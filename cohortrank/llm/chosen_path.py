@@ -1,9 +1,9 @@
 """Chosen-path trees, which bring similar sets together in small nodes.
 
-After Christiani, Pagh and Sivertsen, "Scalable and robust set similarity join" (2018). A tree's root
-splits the sets by one minwise token. A node that is still large picks further tokens by a hash of
-its own path and branches on them, so two sets stay together with a chance that depends only on their
-similarity. Independent trees are grown until the target recall is reached.
+After Christiani, Pagh and Sivertsen, "Scalable and robust set similarity join" (2018). A tree's
+root splits the sets by one minwise token. A node that is still large picks further tokens by a hash
+of its own path and branches on them, so two sets stay together with a chance that depends only on
+their similarity. Independent trees are grown until the target recall is reached.
 
 Close copies would never part. So in each large node the sets that resemble one member, the pivot,
 leave the tree as its crowd, together with a note of all others that could be similar to them.
@@ -17,6 +17,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 
 from cohortrank.functions.columns import named
+from cohortrank.limits import TASK_ROWS
 from cohortrank.operators.joins import join_totals
 from cohortrank.storage.workspace import checkpoint_measured
 
@@ -26,6 +27,10 @@ SKETCH_TOKENS = 128
 # The part of the allowed misses that the comparison of sketches may cause.
 _SKETCH_MISSES = 0.01
 
+# The deeper a node lies, the more alike its sets are and the less branching parts them. So with
+# each level a leaf may be larger by the size of the first, up to this many times that size.
+_LARGEST_LEAF_FACTOR = 4
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -33,7 +38,7 @@ class Similarity:
 
     A link right at that limit is found with a chance of ``recall``, however deep its nodes lie.
     Links above the limit or near the roots are found far more surely. Nodes of up to
-    ``leaf_size`` sets are compared exhaustively.
+    ``leaf_size`` sets, or deep ones of a few times as many, are compared exhaustively.
     """
 
     percent: int = 75
@@ -89,30 +94,40 @@ def grow_forest(sets: DataFrame, settings: Similarity) -> Forest:
     members = members.join(sets.select("doc_id", "sketch"), "doc_id")
 
     close = math.ceil(SKETCH_TOKENS * settings.percent / 100)
-    # Only large nodes have an agreement.
-    agreement = f"IF(size > {settings.leaf_size:d}, {_agreement('sketch', 'first.sketch')}, NULL)"
+    # Disagreement is a distance, so no set further out is plausibly similar to a close one.
+    in_reach = f"agreement >= {settings.plausible_agreement - (SKETCH_TOKENS - close)}"
     branching = f"agreement < {close}"
     children = ", ".join(_child(branch) for branch in range(settings.branches))
-    levels = []
+    levels, has_crowds = [], False
     while True:
-        sized = _beside_nodes(members, size="count(*)", first="min(struct(doc_id, sketch))")
-        placed = named(pivot="first.doc_id", agreement=agreement)
-        level, left = checkpoint_measured(
-            sized.select("node", "doc_id", "sketch", *placed), sets=f"count_if({branching})"
+        leaf_size = settings.leaf_size * min(len(levels) + 1, _LARGEST_LEAF_FACTOR)
+        level, counts = checkpoint_measured(
+            _against_pivots(members, leaf_size),
+            rows="count(*)",
+            crowded="count(agreement)",
+            branching=f"count_if({branching})",
         )
+        level = level.coalesce(counts["rows"] // TASK_ROWS.of(sets.sparkSession) + 1)
         levels.append(level)
-        if not left["sets"]:
+        has_crowds |= counts["crowded"] > 0
+        if not counts["branching"]:
             break
         members = level.where(branching)
         members = members.selectExpr("doc_id", "sketch", f"explode(array({children})) AS node")
 
     placed = reduce(DataFrame.unionByName, levels)
-    # Disagreement is a distance, so no set further out is plausibly similar to a close one.
-    reach = settings.plausible_agreement - (SKETCH_TOKENS - close)
-    crowds = placed.where(f"agreement >= {reach}")
+    crowds = placed.where(in_reach)
     crowds = crowds.selectExpr("pivot", "doc_id", "sketch", f"agreement >= {close} AS close")
     leaves = placed.where("agreement IS NULL").select("node", "doc_id", "sketch")
-    return Forest(leaves, None if crowds.isEmpty() else crowds)
+    return Forest(leaves, crowds if has_crowds else None)
+
+
+def _against_pivots(members: DataFrame, leaf_size: int) -> DataFrame:
+    """Add each node's ``pivot`` and, unless the node is a leaf, each member's ``agreement``."""
+    sized = _beside_nodes(members, size="count(*)", first="min(struct(doc_id, sketch))")
+    agreement = f"IF(size > {leaf_size:d}, {_agreement('sketch', 'first.sketch')}, NULL)"
+    placed = named(pivot="first.doc_id", agreement=agreement)
+    return sized.select("node", "doc_id", "sketch", *placed)
 
 
 def _beside_nodes(members: DataFrame, **aggregates: str) -> DataFrame:

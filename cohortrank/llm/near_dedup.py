@@ -25,7 +25,13 @@ from cohortrank.functions.columns import named
 from cohortrank.llm.batches import batches_of, rows_of, text_slices, utf8
 from cohortrank.llm.chosen_path import SKETCH_TOKENS, Similarity, grow_forest
 from cohortrank.llm.corpus import document_texts, filter_by_id
-from cohortrank.llm.shingles import linked_groups, minwise_tokens, shingle_sets, similar_sets
+from cohortrank.llm.shingles import (
+    linked_groups,
+    minwise_tokens,
+    shingle_sets,
+    similar_sets,
+    sketch_agreements,
+)
 from cohortrank.llm.words import mix
 from cohortrank.operators.components import connected_components
 from cohortrank.operators.joins import join_totals
@@ -190,8 +196,7 @@ def _plausible_groups(
         sketches = sketches.flatten().to_numpy().view(np.uint8).reshape(-1, SKETCH_TOKENS)
         bounds = pairwise(batch["members"].offsets.to_pylist())
         for node, own in zip(batch["node"].to_pylist(), (slice(*each) for each in bounds)):
-            agreeing = (sketches[own, None] == sketches[own]).view(np.uint64)
-            plausible = np.bitwise_count(agreeing).sum(axis=2, dtype=np.uint8) >= agreement
+            plausible = sketch_agreements(sketches[own]) >= agreement
             plausible &= labels[own, None] != labels[own]
             plausible &= (sides[own, None] | sides[own]) == _BOTH
             for group in linked_groups(plausible):

@@ -8,6 +8,7 @@ import numpy as np
 from cohortrank.llm.words import SPACED_LOWER, Words, ngram_hashes
 
 _SHINGLES_PER_BLOCK = 2048
+_SKETCHES_PER_BLOCK = 16
 
 
 def shingle_sets(texts: Sequence[bytes], size: int) -> Iterator[np.ndarray]:
@@ -33,6 +34,13 @@ def minwise_tokens(shingles: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
     return shingles[(multipliers[:, None] * shingles.astype(np.uint32)).argmin(axis=1)]
 
 
+def sketch_agreements(sketches: np.ndarray) -> np.ndarray:
+    """For every two rows of bytes, a multiple of eight wide, in how many places they agree."""
+    step = _SKETCHES_PER_BLOCK
+    equal = (sketches[at : at + step, None] == sketches for at in range(0, len(sketches), step))
+    return np.vstack([np.bitwise_count(some.view(np.uint64)).sum(2, np.uint16) for some in equal])
+
+
 def similar_sets(sets: Sequence[np.ndarray], percent: int) -> np.ndarray:
     """For every two sets, whether their intersection is at least that percentage of their union."""
     sizes = np.array([len(each) for each in sets])
@@ -52,6 +60,7 @@ def similar_sets(sets: Sequence[np.ndarray], percent: int) -> np.ndarray:
         holds = np.zeros((len(sets), width), np.float32)
         holds[owners[block], columns[block] - first] = 1
         common += holds @ holds.T
+    np.fill_diagonal(common, sizes)
     return 100 * common >= percent * (sizes[:, None] + sizes - common)
 
 

@@ -4,6 +4,7 @@ import random
 from collections.abc import Iterable
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -68,5 +69,12 @@ def read_rows(data_dir: str, name: str = "documents") -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    """What DuckDB gives for a statement over the documents of a data folder."""
+    with duckdb.connect() as connection:
+        connection.sql(f"CREATE VIEW documents AS FROM '{data_dir}/documents.parquet'")
+        return connection.sql(sql).fetchall()
+
+
 def _arrow(rows: Iterable[tuple], types: dict[str, pa.DataType]) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(types, row)) for row in rows], pa.schema(types))
