@@ -87,8 +87,10 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     tail = model.counts.where(F.col("count") < vocabulary.head_count)
     rare = scored.select("row", F.explode("rare").alias("key")).join(tail, "key").groupBy("row")
-    rare = rare.agg(*named(rare_known="count(*)", rare_logs=f"sum(log10(count + {SMOOTHING}D))"))
-    log_counts = "log_counts + coalesce(rare_logs, 0)"
+    # So far a rare word was scored as unseen. This is what its true count adds to that.
+    gain = f"sum(log10(count / {SMOOTHING}D + 1))"
+    rare = rare.agg(*named(rare_known="count(*)", rare_gain=gain))
+    log_counts = "log_counts + coalesce(rare_gain, 0)"
     log_total = math.log10(vocabulary.total + SMOOTHING * (vocabulary.distinct + 1))
     return scored.join(rare, "row", "left").select(
         "doc_id",
@@ -141,7 +143,8 @@ def _count_head(batch: pa.RecordBatch, vocabulary: Vocabulary) -> tuple[np.ndarr
     """The texts' units, and for each text the sums over its head tokens and the other keys."""
     keys, offsets = token_keys(batch["text"])
     units, places = vocabulary.look_up(keys)
-    is_rare, counts = places < 0, vocabulary.counts[places]
+    is_rare = places < 0
+    counts = np.where(is_rare, 0, vocabulary.counts[places])
 
     def per_text(values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, offsets[:-1])
@@ -151,8 +154,8 @@ def _count_head(batch: pa.RecordBatch, vocabulary: Vocabulary) -> tuple[np.ndarr
         {
             "doc_id": batch["doc_id"],
             "n_tokens": np.diff(offsets),
-            "n_known": per_text(~is_rare & (counts > 0)),
-            "log_counts": per_text(np.where(is_rare, 0, np.log10(counts + SMOOTHING))),
+            "n_known": per_text(counts > 0),
+            "log_counts": per_text(np.log10(counts + SMOOTHING)),
             "rare": pa.ListArray.from_arrays(rare_offsets, keys[is_rare]),
         }
     )
