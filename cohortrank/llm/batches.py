@@ -1,17 +1,61 @@
 """Working on Arrow batches inside a task, a bounded amount at a time."""
 
-from collections.abc import Iterable, Iterator, Sequence
+import ctypes
+import sys
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 # Arrays made from so much text stay in the processor's cache.
 CACHE_SIZED_BYTES = 512 * 1024
 
-# Enough text for work that gains from repeats within a slice.
-LARGE_SLICE_BYTES = 32 * 1024 * 1024
+_LARGE_SLICE_BYTES = 32 * 1024 * 1024
+
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
+
+def map_batches(
+    frame: DataFrame,
+    function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: pa.Schema | str,
+) -> DataFrame:
+    """``mapInArrow`` with a small footprint outside the executor's heap.
+
+    Spark reuses its Python workers, whose allocators would keep the peak of every earlier task.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+        if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+            c_library.malloc_trim(0)
+
+    prefer_small_batches(frame.sparkSession)
+    return frame.mapInArrow(run, schema if isinstance(schema, str) else from_arrow_schema(schema))
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Lower the session's Arrow batch size unless it has chosen one. Each batch has copies."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
+def large_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """Runs of ``text_slices`` with enough text for work that gains from many rows at once."""
+    run, size = [], 0
+    for some in text_slices(batches):
+        run.append(some)
+        size += some["text"].nbytes
+        if size >= _LARGE_SLICE_BYTES:
+            yield run
+            run, size = [], 0
+    if run:
+        yield run
 
 
 def text_slices(

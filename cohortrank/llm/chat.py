@@ -21,12 +21,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from cohortrank.functions.columns import named
-from cohortrank.llm.batches import batches_of, rows_of, text_slices
+from cohortrank.llm.batches import batches_of, map_batches, rows_of, text_slices
 from cohortrank.llm.corpus import typed_columns
-from cohortrank.llm.tokens import Encoder, read_tokenizer
+from cohortrank.llm.tokens import BYTES_PER_CALL, Encoder, read_tokenizer
 
 SYSTEM, ASSISTANT = "system", "assistant"
 
@@ -38,7 +37,6 @@ _ESCAPED = re.compile(r"\\|<(?=/?turn>|say>|\|)")
 _ESCAPE = re.compile(r"\\(.)")
 _TURN = re.compile(f"{OPEN}(.*?){SAY}(.*?){CLOSE}", re.DOTALL)
 
-_SLICE_BYTES = 8 * 1024 * 1024
 _LAST_TURN = 2**63 - 1
 
 _WINDOWS = pa.schema(
@@ -121,7 +119,7 @@ def format_conversations(
     segments = _with_carried_turns(rows, budget).repartition("conv_id", "segment")
     ordered = segments.sortWithinPartitions("conv_id", "segment", "turn", "role", "text")
     write = partial(_write_windows, budget=budget, tokenizer=read_tokenizer(tokenizer_path))
-    return ordered.mapInArrow(write, from_arrow_schema(_WINDOWS))
+    return map_batches(ordered, write, _WINDOWS)
 
 
 def audit_windows(windows: DataFrame) -> DataFrame:
@@ -132,7 +130,7 @@ def audit_windows(windows: DataFrame) -> DataFrame:
     """
     ordered = windows.repartition("conv_id").sortWithinPartitions("conv_id", "segment", "window")
     needed = ordered.select("conv_id", "text", "n_tokens", "context_turns", "loss_spans")
-    return needed.mapInArrow(_audit_partition, from_arrow_schema(_AUDITS))
+    return map_batches(needed, _audit_partition, _AUDITS)
 
 
 def choose_windows(
@@ -212,7 +210,7 @@ def _write_windows(
 
 
 def _counted_turns(batches: Iterator[pa.RecordBatch], encoder: Encoder) -> Iterator[tuple]:
-    for batch in text_slices(batches, _SLICE_BYTES):
+    for batch in text_slices(batches, BYTES_PER_CALL):
         keys = rows_of([batch.select(["conv_id", "segment"])])
         turns = list(rows_of([batch.select(["role", "text", "carried"])]))
         written = pa.array([_opening(role) + escape(text) + CLOSE for role, text, _ in turns])

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortrank.functions.columns import named
-from cohortrank.llm.batches import text_slices, utf8
+from cohortrank.llm.batches import map_batches, text_slices, utf8
 from cohortrank.llm.corpus import document_texts, filter_by_id, typed_columns
 from cohortrank.llm.words import ALPHANUMERIC, Words, ngram_hashes
 from cohortrank.operators.joins import join_totals
@@ -73,7 +73,7 @@ def benchmark_copies(
 
     suspects = filter_by_id(texts, pairs.select("doc_id").distinct(), "left_semi")
     both = suspects.join(pairs.join(items.withColumnRenamed("text", "item_text"), "item"), "doc_id")
-    aligned = both.mapInArrow(_align_pairs, "doc_id long, item_id long, words long, score long")
+    aligned = map_batches(both, _align_pairs, "doc_id long, item_id long, words long, score long")
     partial_copy = f"greatest({settings.min_words:d}, {settings.min_share} * words)"
     needed = f"{MATCH_POINTS} * least(words, {settings.sure_words:d}, {partial_copy})"
     copies = aligned.where(f"score >= {needed}").groupBy("doc_id", "item_id")
@@ -166,7 +166,7 @@ def _bit_set(seeds: DataFrame) -> Broadcast:
 def _ngrams(texts: DataFrame, size: int, wanted: Broadcast | None) -> DataFrame:
     """The distinct n-grams, as ``seed``, of each ``passage`` of each ``owner``'s text."""
     emit = partial(_emit_ngrams, size=size, wanted=wanted)
-    return texts.mapInArrow(emit, "owner long, passage long, seed long")
+    return map_batches(texts, emit, "owner long, passage long, seed long")
 
 
 def _emit_ngrams(

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortrank.functions.columns import named
-from cohortrank.llm.batches import offsets_of, text_slices, utf8
+from cohortrank.llm.batches import map_batches, offsets_of, text_slices, utf8
 from cohortrank.llm.corpus import document_texts, filter_documents
 from cohortrank.llm.words import SPACED
 from cohortrank.operators.joins import join_lookup, join_totals
@@ -50,7 +50,7 @@ def exact_duplicates(docs: DataFrame, block_bytes: int = 4096) -> DataFrame:
     # Sorted, so that a task that is run again numbers its rows as it did before.
     rows = document_texts(docs).sortWithinPartitions("doc_id", "text")
     rows = rows.withColumn("row", F.monotonically_increasing_id())
-    blocks = rows.mapInArrow(partial(_cut_blocks, block_bytes=block_bytes), _BLOCKS)
+    blocks = map_batches(rows, partial(_cut_blocks, block_bytes=block_bytes), _BLOCKS)
     named_blocks, widest = checkpoint_measured(_name_blocks(blocks), width="max(width)")
 
     levels = [checkpoint(_copy_names_of_twins(named_blocks))]

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortrank.functions.columns import named
-from cohortrank.llm.batches import text_slices, utf8
+from cohortrank.llm.batches import prefer_small_batches, text_slices, utf8
 from cohortrank.llm.corpus import document_texts, filter_documents, typed_columns
 from cohortrank.llm.words import ALPHANUMERIC
 
@@ -94,6 +94,7 @@ def drop_unidentified(
 def _judge(
     spark: SparkSession, dictionaries: dict[str, bytes], min_margin: float
 ) -> Callable[[Column], Column]:
+    prefer_small_batches(spark)
     shared = spark.sparkContext.broadcast(dictionaries)
 
     @F.arrow_udf("struct<lang: string, margin: double, rejected: boolean>")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortrank.functions.columns import named
-from cohortrank.llm.batches import LARGE_SLICE_BYTES, offsets_of, text_slices
+from cohortrank.llm.batches import large_slices, map_batches, offsets_of
 from cohortrank.llm.corpus import document_texts
 from cohortrank.llm.gru import Network, Trainer, log_likelihoods
 from cohortrank.llm.vocabulary import SMOOTHING, Vocabulary, count_tokens, summarise, token_keys
@@ -64,7 +64,7 @@ def train_language_model(
     for sixteenths, rate in PHASES:
         train = partial(_train_copy, network=network, vector=vector, rate=rate, head=head)
         own = texts.where(F.pmod(F.xxhash64("doc_id"), 16).isin(*sixteenths)).select("text")
-        copies = own.mapInArrow(train, "place long, weight float, tokens long")
+        copies = map_batches(own, train, "place long, weight float, tokens long")
         mean = "sum(CAST(weight AS DOUBLE) * tokens) / sum(tokens)"
         averaged = copies.groupBy("place").agg(*named(weight=mean)).toArrow().sort_by("place")
         if averaged.num_rows:
@@ -82,7 +82,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     vocabulary = Vocabulary(**model.head.value)
     score = partial(_score_slices, network=model.network, vector=model.vector, head=model.head)
-    scored = document_texts(docs).mapInArrow(score, _HEAD_SCORES)
+    scored = map_batches(document_texts(docs), score, _HEAD_SCORES)
     scored = work_table(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
 
     tail = model.counts.where(F.col("count") < vocabulary.head_count)
@@ -112,8 +112,8 @@ def _train_copy(
     head: Broadcast,
 ) -> Iterator[pa.RecordBatch]:
     vocabulary, trainer, tokens = Vocabulary(**head.value), Trainer(network, vector, rate), 0
-    for batch in text_slices(batches, LARGE_SLICE_BYTES):
-        keys = (token_keys(some["text"])[0] for some in text_slices([batch]))
+    for run in large_slices(batches):
+        keys = (token_keys(some["text"])[0] for some in run)
         units = np.concatenate([vocabulary.look_up(some)[0] for some in keys])
         trainer.learn(units)
         tokens += len(units)
@@ -130,8 +130,8 @@ def _score_slices(
     """The log10 of a token's probability is that of its count plus its share of ``unit_score``."""
     vocabulary = Vocabulary(**head.value)
     log_unit_counts = np.log(vocabulary.unit_counts)
-    for batch in text_slices(batches, LARGE_SLICE_BYTES):
-        units, parts = zip(*(_count_head(some, vocabulary) for some in text_slices([batch])))
+    for run in large_slices(batches):
+        units, parts = zip(*(_count_head(some, vocabulary) for some in run))
         units, counted = np.concatenate(units), pa.Table.from_batches(parts)
         offsets = offsets_of(counted["n_tokens"].to_numpy())
         of_units = log_likelihoods(network.views(vector), units, offsets)

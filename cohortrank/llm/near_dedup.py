@@ -19,10 +19,9 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from cohortrank.functions.columns import named
-from cohortrank.llm.batches import batches_of, rows_of, text_slices, utf8
+from cohortrank.llm.batches import batches_of, map_batches, rows_of, text_slices, utf8
 from cohortrank.llm.chosen_path import SKETCH_TOKENS, Similarity, grow_forest
 from cohortrank.llm.corpus import document_texts, filter_by_id
 from cohortrank.llm.shingles import (
@@ -63,7 +62,7 @@ def near_duplicates(docs: DataFrame, settings: Similarity = Similarity()) -> Dat
     id, which is kept. The copies of a repeated row get the same result.
     """
     texts = document_texts(docs)
-    profiles = texts.mapInArrow(partial(_profile, settings=settings), from_arrow_schema(_PROFILES))
+    profiles = map_batches(texts, partial(_profile, settings=settings), _PROFILES)
     profiles = work_table(profiles, "profiles")
     firsts = profiles.where("digest IS NOT NULL").groupBy("digest")
     firsts = firsts.agg(*named(first="min(struct(doc_id, sketch, roots))"))
@@ -152,7 +151,7 @@ def _confirmed_links(members: DataFrame, texts: DataFrame, settings: Similarity)
         *named(members="collect_list(struct(doc_id, sketch, label, side))")
     )
     compare = partial(_plausible_groups, agreement=settings.plausible_agreement)
-    found = nodes.mapInArrow(compare, from_arrow_schema(_GROUPS))
+    found = map_batches(nodes, compare, _GROUPS)
 
     # Many trees find much the same group, and its texts need to meet only once.
     found = found.groupBy("anchor").agg(*named(several="collect_set(ids)"))
@@ -164,7 +163,7 @@ def _confirmed_links(members: DataFrame, texts: DataFrame, settings: Similarity)
     needed = filter_by_id(texts, wanted.select("doc_id").distinct(), "left_semi").distinct()
     met = wanted.join(needed, "doc_id").select("meeting", "doc_id", F.col("text").cast("binary"))
     met = met.repartition("meeting").sortWithinPartitions("meeting")
-    return met.mapInArrow(partial(_confirm, settings=settings), from_arrow_schema(_LINKS))
+    return map_batches(met, partial(_confirm, settings=settings), _LINKS)
 
 
 def _profile(batches: Iterator[pa.RecordBatch], settings: Similarity) -> Iterator[pa.RecordBatch]:

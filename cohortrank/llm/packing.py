@@ -20,12 +20,11 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from cohortrank.functions.columns import named
-from cohortrank.llm.batches import LARGE_SLICE_BYTES, batches_of, text_slices
+from cohortrank.llm.batches import batches_of, map_batches, text_slices
 from cohortrank.llm.corpus import document_texts
-from cohortrank.llm.tokens import Encoder, read_tokenizer
+from cohortrank.llm.tokens import BYTES_PER_CALL, Encoder, read_tokenizer
 
 ID_BYTES = 4
 
@@ -76,7 +75,7 @@ def pack_documents(
     packed like any other. Sequence ids are unique but not consecutive.
     """
     pack = partial(_pack_partition, settings=settings, tokenizer=read_tokenizer(tokenizer_path))
-    return document_texts(docs).mapInArrow(pack, from_arrow_schema(_PIECES))
+    return map_batches(document_texts(docs), pack, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 1024, pad_id: int = 0) -> DataFrame:
@@ -157,7 +156,7 @@ def _pack_partition(
 
 def _tokenized(batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int) -> Iterator[Piece]:
     end = end_id.to_bytes(ID_BYTES, "little")
-    for batch in text_slices(batches, LARGE_SLICE_BYTES):
+    for batch in text_slices(batches, BYTES_PER_CALL):
         ids, offsets = encoder.encode(batch["text"])
         bounds = offsets.tolist()
         for doc_id, start, stop in zip(batch["doc_id"].to_pylist(), bounds, bounds[1:]):

@@ -19,10 +19,9 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from cohortrank.functions.columns import named
-from cohortrank.llm.batches import batches_of, offsets_of, text_slices, utf8
+from cohortrank.llm.batches import batches_of, map_batches, offsets_of, text_slices, utf8
 from cohortrank.llm.corpus import document_texts
 from cohortrank.llm.words import SPACE, SPACED, mix
 
@@ -113,10 +112,8 @@ def remove_repeated_passages(docs: DataFrame, settings: Chunking = Chunking()) -
     """
     # The version tells apart different texts under one id.
     rows = document_texts(docs).withColumn("version", F.hash("text"))
-    chunks = rows.mapInArrow(
-        partial(_digest_chunks, reach=settings.reach),
-        "digest long, doc_id long, version int, place int",
-    )
+    digest = partial(_digest_chunks, reach=settings.reach)
+    chunks = map_batches(rows, digest, "digest long, doc_id long, version int, place int")
     occurrence = "struct(doc_id, version, place)"
     firsts = chunks.groupBy("digest").agg(
         *named(first=f"min({occurrence})", repeated=f"min({occurrence}) != max({occurrence})")
@@ -125,9 +122,8 @@ def remove_repeated_passages(docs: DataFrame, settings: Chunking = Chunking()) -
         *named(firsts="collect_list(first.place * 2 + CAST(repeated AS INT))")
     )
     marked = rows.join(marks, F.expr("doc_id <=> owner AND version = owner_version"), "left")
-    return marked.select("doc_id", "text", "firsts").mapInArrow(
-        partial(_cut_out_copies, settings=settings), from_arrow_schema(_CLEANED)
-    )
+    cut = partial(_cut_out_copies, settings=settings)
+    return map_batches(marked.select("doc_id", "text", "firsts"), cut, _CLEANED)
 
 
 def _digest_chunks(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -14,8 +15,12 @@ from cohortrank.llm.batches import offsets_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
+# How much text to hand to an encoder at a time.
+BYTES_PER_CALL = 5 * 1024 * 1024
+
+_REMEMBERED_BYTES = 24 * 1024 * 1024
 _WORDS_PER_STRING = 64
-_STRINGS_PER_CALL = 256
+_STRINGS_PER_CALL = 64
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -30,7 +35,7 @@ class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated.
 
     No token of a plain byte-level BPE reaches from the end of a word into the white space after
-    it. With such a tokenizer the texts are cut there, and each distinct word is encoded once.
+    it. With such a tokenizer the texts are cut there, and words are remembered with their ids.
     """
 
     def __init__(self, definition: str) -> None:
@@ -40,6 +45,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = _bytes_per_token(json.loads(definition))
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets at which each text's ids start."""
@@ -50,10 +56,22 @@ class Encoder:
         cuts[text_offsets] = True
         cuts = np.flatnonzero(cuts).astype(np.int32)
         words = _strings(data, cuts).dictionary_encode()
-        encoded = self._encode_words(words.dictionary).take(words.indices)
+        encoded = self._look_up(words.dictionary).take(words.indices)
         first_words = np.searchsorted(cuts, text_offsets)
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[first_words]
 
+    def _look_up(self, distinct: pa.Array) -> pa.ListArray:
+        """Each word's ids. New words are remembered for as long as there is room."""
+        known = pc.is_in(self._words, distinct)
+        words, ids = self._words.filter(known), self._ids.filter(known)
+        new_words = distinct.filter(pc.invert(pc.is_in(distinct, words)))
+        new_ids = self._encode_words(new_words)
+        if self._words.nbytes + self._ids.nbytes < _REMEMBERED_BYTES:
+            self._words = pa.concat_arrays([self._words, new_words])
+            self._ids = pa.concat_arrays([self._ids, new_ids])
+        places = pc.index_in(distinct, pa.concat_arrays([words, new_words]))
+        return pa.concat_arrays([ids, new_ids]).take(places)
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Each word's ids. A call costs more than a word, so many words make one string."""
         data, offsets = _buffers(words)

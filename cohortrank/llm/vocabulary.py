@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortrank.functions.columns import named
-from cohortrank.llm.batches import LARGE_SLICE_BYTES, text_slices, utf8
+from cohortrank.llm.batches import large_slices, map_batches, utf8
 from cohortrank.llm.words import SPACED_LOWER, Words
 
 FAMILIES = 128
@@ -68,7 +68,7 @@ def token_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def count_tokens(texts: DataFrame) -> DataFrame:
     """The ``count`` of every token ``key`` in the texts."""
-    partial_counts = texts.select("text").mapInArrow(_count_slices, "key long, count long")
+    partial_counts = map_batches(texts.select("text"), _count_slices, "key long, count long")
     return partial_counts.groupBy("key").agg(*named(count="sum(count)"))
 
 
@@ -102,7 +102,7 @@ def summarise(counts: DataFrame, units: int, head_words: int) -> Vocabulary:
 
 
 def _count_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, LARGE_SLICE_BYTES):
-        keys = np.concatenate([token_keys(some["text"])[0] for some in text_slices([batch])])
+    for run in large_slices(batches):
+        keys = np.concatenate([token_keys(some["text"])[0] for some in run])
         keys, counts = np.unique(keys, return_counts=True)
         yield pa.record_batch({"key": keys, "count": counts})

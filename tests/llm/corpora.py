@@ -53,7 +53,7 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return table(spark, rows, doc_id=pa.int64(), text=pa.string())
 
 
-def write_table(folder: Path, name: str, rows: Iterable[tuple], **types: pa.DataType) -> str:
+def write_table(folder: Path, name: str, rows: Iterable[tuple], /, **types: pa.DataType) -> str:
     """Write rows as a table of a data folder, and return the folder."""
     pq.write_table(_arrow(rows, types), folder / f"{name}.parquet")
     return str(folder)
