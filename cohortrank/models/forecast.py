@@ -1,7 +1,6 @@
 """Forecasting a regular player's next season."""
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import DataFrame
 
 from cohortrank.functions import woba
@@ -15,14 +14,15 @@ _CAREER = "PARTITION BY playerid ORDER BY yearid"
 # The stretches of a player's past that the model looks at, in years.
 _STRETCHES = {"last": 1, "recent": 3, "career": "UNBOUNDED"}
 
-# An id with more seasons than this is not one person, and must not pull on the fit.
+# Experience beyond so many seasons adds nothing to the linear term of ageing.
 _LONGEST_CAREER = 25
 
 # A rate over this many chances is about half skill and half luck.
 _HALF_RELIABLE = 400
 
-# With fewer training cases than this, last year's rate is a safer forecast than any fit.
-_MIN_TRAINING_CASES = 30
+# The ridge penalty. Every input is scaled so that a coefficient of about 0.3 is plausible, and a
+# season is uncertain by about 0.03.
+_PENALTY = (0.03 / 0.3) ** 2
 
 
 def next_season_forecast(
@@ -33,27 +33,28 @@ def next_season_forecast(
 ) -> DataFrame:
     """Forecast every regular season that follows a regular season, from a given year on.
 
-    A linear model is fitted on such seasons before that year. Its inputs are the player's earlier
-    rates, each discounted by how few chances it rests on, and their years of experience.
+    A ridge regression of the change since last year is fitted on such seasons before that year.
+    Its inputs are the player's earlier rates, each discounted by how few chances it rests on, and
+    their years of experience. The fewer cases it has, the closer it stays to last year's rate.
     """
     is_training = f"yearid < {first_forecast_year:d}"
-    cases, seen = checkpoint_measured(
-        _cases(batting, weights, min_denominator), training=f"count_if({is_training})"
-    )
-    if seen["training"] >= _MIN_TRAINING_CASES:
-        cases = cases.withColumn("features", array_to_vector("inputs"))
-        learner = LinearRegression(
-            labelCol="actual_woba", predictionCol="predicted_woba", solver="normal", regParam=1e-5
-        )
-        cases = learner.fit(cases.where(is_training)).transform(cases)
-    else:
-        cases = cases.selectExpr("*", "previous_woba AS predicted_woba")
+    cases, inputs = _cases(batting, weights, min_denominator)
+    terms = [*inputs, "(actual_woba - previous_woba)"]
+    products = (total(f"IF({is_training}, {a} * {b}, 0)") for a in inputs for b in terms)
+    cases, sums = checkpoint_measured(cases, **{f"sum_{n}": sql for n, sql in enumerate(products)})
+    moments = np.array([value or 0.0 for value in sums.values()]).reshape(len(inputs), -1)
+    fitted = np.linalg.solve(moments[:, :-1] + _PENALTY * np.eye(len(inputs)), moments[:, -1])
+    change = " + ".join(f"{value}D * {name}" for value, name in zip(fitted.tolist(), inputs))
+    forecast = named(predicted_woba=f"previous_woba + {change}")
     return cases.where(f"NOT {is_training}").select(
-        "playerid", "yearid", "previous_woba", "actual_woba", "predicted_woba"
+        "playerid", "yearid", "previous_woba", "actual_woba", *forecast
     )
 
 
-def _cases(batting: DataFrame, weights: DataFrame, min_denominator: int) -> DataFrame:
+def _cases(
+    batting: DataFrame, weights: DataFrame, min_denominator: int
+) -> tuple[DataFrame, list[str]]:
+    """The seasons to learn from or to forecast, and the names of their input columns."""
     # A row that lacks a count has only half of its fraction, and says nothing about the player.
     is_sound = "points IS NOT NULL AND denominator IS NOT NULL"
     seasons = season_sums(
@@ -67,20 +68,23 @@ def _cases(batting: DataFrame, weights: DataFrame, min_denominator: int) -> Data
         "previous_woba": _sum_before(woba.WOBA, years=1),
         "previous_denominator": _sum_before("denominator", years=1),
     }
-    inputs = ["ln(experience)", f"least(experience, {_LONGEST_CAREER})"]
+    ageing = ["ln(experience) / 10", f"least(experience, {_LONGEST_CAREER}) / 50"]
+    inputs = ["1D", "previous_woba", *ageing]
     for stretch, years in _STRETCHES.items():
         history[f"{stretch}_points"] = _sum_before("sound_points", years)
         history[f"{stretch}_chances"] = _sum_before("sound_chances", years)
         # Beside its reliability, a discounted rate lets the fit choose the mean to regress to.
         padded = f"(abs({stretch}_chances) + {_HALF_RELIABLE})"
-        inputs += [f"{stretch}_points / {padded}", f"{stretch}_chances / {padded}"]
-    columns = named(actual_woba=woba.WOBA, inputs=f"array({', '.join(inputs)})")
-    return (
+        rate = f"{stretch}_points / {woba.POINTS_PER_UNIT} / {padded}"
+        inputs += [rate, f"{stretch}_chances / {padded}"]
+    columns = {f"input_{number}": sql for number, sql in enumerate(inputs)}
+    cases = (
         seasons.select("*", *named(**history))
         .where(f"denominator >= {min_denominator:d}")
         .where(f"previous_denominator >= {min_denominator:d}")
-        .select("playerid", "yearid", "previous_woba", *columns)
+        .select("playerid", "yearid", "previous_woba", *named(actual_woba=woba.WOBA, **columns))
     )
+    return cases, list(columns)
 
 
 def _sum_before(value: str, years: int | str) -> str:

@@ -1,29 +1,31 @@
 """k-means on standardized features, in a few passes over the data.
 
-The many starts that k-means needs to avoid a poor split are tried on a small weighted sample
-(Bachem, Lucic and Krause, "Practical coreset constructions for machine learning", 2017). Lloyd's
-iterations then run on all rows, each as one aggregation. MLlib's version would read everything
-dozens of times per start, and can end with too few groups where there are far outliers.
+The many starts that k-means needs to avoid a poor split are tried on a summary: every row joins the
+nearest of some drawn rows, and each of these cells is reduced to its size and mean (Bahmani et al.,
+"Scalable k-means++", 2012). Lloyd's iterations then run on all rows until they converge, each as
+one aggregation. MLlib's version would read everything dozens of times per start, and can end with
+too few groups where there are far outliers.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from cohortrank.functions.columns import double_array, named
 from cohortrank.functions.ratios import ratio
 from cohortrank.storage.workspace import checkpoint_measured
 
-_SAMPLE_SIZE = 2000
+_CELLS = 2000
 _STARTS = 12
-_MAX_SAMPLES = 5
-_MAX_PASSES = 40
+_ROWS_PER_PRODUCT = 1024
 
-# A sample has missed something if all rows cost this many times what it led to expect.
-_SURPRISE = 1.05
+# A summary may hide a better split if more than this share of the cost lies within its cells.
+_HIDDEN_SHARE = 0.2
 
-# The passes end once moving the centres would lower the cost by less than this share.
+# A split has converged once moving its centres would lower the cost by less than this share.
 _TOLERANCE = 5e-4
 
 
@@ -31,23 +33,41 @@ def k_means(frame: DataFrame, features: Sequence[str], identity: str, groups: in
     """Standardize the features, and add each row's ``cluster`` and its ``distance`` to the mean.
 
     Clusters count from 0. There are fewer than ``groups`` if there are fewer different rows.
-    Samples are drawn by a hash of ``identity``, so they do not depend on the partitioning.
+    Rows are drawn by a hash of ``identity``, so the result does not depend on the partitioning.
     """
     points, row_count = _standardized(frame, features)
     if row_count == 0:
         return points.selectExpr("*", "0 AS cluster", "0D AS distance")
 
-    split = _Split(points, features, np.zeros((1, len(features))))
-    for _ in range(_MAX_SAMPLES):
-        centres, expected_cost = _best_start(*split.sample(identity), groups)
-        split = _Split(points, features, centres)
-        if split.cost <= _SURPRISE * expected_cost:
+    split = _Split(points, features, np.zeros((groups, len(features))))
+    while True:
+        means, sizes, hidden_cost = split.summary(identity)
+        start = np.resize(_best_start(means, sizes, groups), split.means.shape)
+        proposed = _Split(points, features, start)
+        if proposed.cost >= (1 - _TOLERANCE) * split.cost:
             break
-    for _ in range(_MAX_PASSES):
-        if split.gain <= _TOLERANCE * split.cost:
+        split = proposed
+        if hidden_cost <= _HIDDEN_SHARE * split.cost:
             break
-        moved = _Split(points, features, split.means)
-        if not moved.sizes.all():
+    return _converged(split, _TOLERANCE)
+
+
+def refine(
+    points: DataFrame, features: Sequence[str], centres: np.ndarray, tolerance: float = _TOLERANCE
+) -> DataFrame:
+    """As :func:`k_means`, but from given centres and on the features as they are."""
+    return _converged(_Split(points, features, np.array(centres, float)), tolerance)
+
+
+def _converged(split: "_Split", tolerance: float) -> DataFrame:
+    """Move the centres to their means, and any that has no rows to the farthest row."""
+    points, features = split.points, split.features
+    while split.gain > tolerance * split.cost or not split.sizes.all():
+        centres = split.means.copy()
+        centres[split.sizes == 0] = split.farthest
+        moved = _Split(points, features, centres)
+        # Only rounding, or a lack of different rows, keeps a pass from lowering the cost.
+        if moved.cost >= split.cost:
             break
         split = moved
     distance = f"sqrt({_squared_distances(features, split.means)}[cluster]) AS distance"
@@ -58,7 +78,7 @@ class _Split:
     """All rows assigned to their nearest centre, and each cluster's size and mean: one pass."""
 
     def __init__(self, points: DataFrame, features: Sequence[str], centres: np.ndarray) -> None:
-        self.features = features
+        self.points, self.features = points, features
         measured = points.select("*", *named(costs=_squared_distances(features, centres)))
         self.rows = measured.selectExpr(
             *points.columns,
@@ -66,20 +86,47 @@ class _Split:
             "CAST(array_position(costs, array_min(costs)) - 1 AS INT) AS cluster",
         )
         self.sizes, self.means, self.cost = np.zeros(len(centres)), centres.copy(), 0.0
-        summary = named(size="count(*)", cost="sum(cost)", **{f: f"avg({f})" for f in features})
-        for cluster, size, cost, *mean in self.rows.groupBy("cluster").agg(*summary).collect():
-            self.sizes[cluster], self.means[cluster] = size, mean
-            self.cost += cost
+        clusters = self.rows.groupBy("cluster").agg(
+            *named(size="count(*)", cost="sum(cost)", reach="max(cost)"),
+            *named(mean=_each(features, "avg({})"), far=_each(features, "max_by({}, cost)")),
+        )
+        clusters = clusters.collect()
+        for each in clusters:
+            self.sizes[each.cluster], self.means[each.cluster] = each.size, each.mean
+            self.cost += each.cost
+        self.farthest = max(clusters, key=lambda each: each.reach).far
         self.gain = self.sizes @ ((self.means - centres) ** 2).sum(axis=1)
 
-    def sample(self, identity: str) -> tuple[np.ndarray, np.ndarray]:
-        """About ``_SAMPLE_SIZE`` points with weights, favouring far points and small clusters."""
+    def summary(self, identity: str) -> tuple[np.ndarray, np.ndarray, float]:
+        """The means and sizes of about ``_CELLS`` cells that hold all rows, and the cost in them.
+
+        Cells are centred on rows, drawn so as to favour far rows and small clusters.
+        """
         by_cost = ratio("cost", f"{self.cost}D")
-        by_cluster = f"1 / ({len(self.sizes)} * {double_array(self.sizes)}[cluster])"
-        chance = f"least({_SAMPLE_SIZE} * ({by_cost} + {by_cluster}) / 2, 1)"
+        by_cluster = f"1 / ({np.count_nonzero(self.sizes)} * {double_array(self.sizes)}[cluster])"
+        chance = f"{_CELLS} * ({by_cost} + {by_cluster}) / 2"
         drawn = self.rows.where(f"pmod(xxhash64({identity}), {2**53}) / {2**53} < {chance}")
-        rows = np.array(sorted(drawn.selectExpr(*self.features, f"1 / {chance}").collect()))
-        return rows[:, :-1], rows[:, -1]
+        centres = np.unique([self.farthest, *drawn.select(*self.features).collect()], axis=0)
+
+        points = self.points.select(*self.features)
+        schema = f"{points.schema.toDDL()}, cell BIGINT"
+        cells = points.mapInPandas(partial(_with_cells, centres=centres), schema).groupBy("cell")
+        spread = " + ".join(f"var_pop({name})" for name in self.features)
+        sums = named(mean=_each(self.features, "avg({})"), size="count(*)", spread=spread)
+        _, means, sizes, spreads = map(np.array, zip(*sorted(cells.agg(*sums).collect())))
+        return means, sizes, sizes @ spreads
+
+
+def _with_cells(batches: Iterator[pd.DataFrame], centres: np.ndarray) -> Iterator[pd.DataFrame]:
+    half_norms = (centres**2).sum(axis=1) / 2
+    for batch in batches:
+        for start in range(0, len(batch), _ROWS_PER_PRODUCT):
+            rows = batch[start : start + _ROWS_PER_PRODUCT]
+            yield rows.assign(cell=(half_norms - rows.to_numpy() @ centres.T).argmin(axis=1))
+
+
+def _each(features: Sequence[str], aggregate: str) -> str:
+    return f"array({', '.join(map(aggregate.format, features))})"
 
 
 def _standardized(frame: DataFrame, features: Sequence[str]) -> tuple[DataFrame, int]:
@@ -96,26 +143,24 @@ def _standardized(frame: DataFrame, features: Sequence[str]) -> tuple[DataFrame,
     return stored.select(*named(**columns)), measured["row_count"]
 
 
-def _best_start(sample: np.ndarray, weights: np.ndarray, groups: int) -> tuple[np.ndarray, float]:
-    """The best centres that several runs of weighted k-means++ find in a sample, and their cost."""
+def _best_start(cells: np.ndarray, weights: np.ndarray, groups: int) -> np.ndarray:
+    """The best centres that several runs of weighted k-means++ find for the cells."""
     chance = np.random.default_rng(0)
 
     def costs(centres: np.ndarray) -> np.ndarray:
-        return ((sample[:, None] - centres) ** 2).sum(axis=2)
+        return ((cells[:, None] - centres) ** 2).sum(axis=2)
 
     def run() -> tuple[np.ndarray, float]:
-        centres = chance.choice(sample, 1, p=weights / weights.sum())
+        centres, lowest = chance.choice(cells, 1, p=weights / weights.sum()), np.inf
         while len(centres) < groups and (pull := weights * costs(centres).min(axis=1)).any():
-            centres = np.vstack([centres, chance.choice(sample, p=pull / pull.sum())])
-        for _ in range(_MAX_PASSES):
-            nearest = costs(centres).argmin(axis=1)
+            centres = np.vstack([centres, chance.choice(cells, p=pull / pull.sum())])
+        while (cost := weights @ (each := costs(centres)).min(axis=1)) < lowest:
+            nearest, lowest = each.argmin(axis=1), cost
             shares = weights * (nearest == np.unique(nearest)[:, None])
-            previous, centres = centres, shares @ sample / shares.sum(axis=1, keepdims=True)
-            if np.array_equal(previous, centres):
-                break
-        return centres, weights @ costs(centres).min(axis=1)
+            centres = shares @ cells / shares.sum(axis=1, keepdims=True)
+        return centres, lowest
 
-    return min((run() for _ in range(_STARTS)), key=lambda found: found[1])
+    return min((run() for _ in range(_STARTS)), key=lambda found: found[1])[0]
 
 
 def _squared_distances(features: Sequence[str], centres: np.ndarray) -> str:
