@@ -6,9 +6,10 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortrank.functions.columns import quoted
 from cohortrank.limits import BROADCAST_BYTES, BROADCAST_ROWS
 from cohortrank.operators.sizes import fits_broadcast, row_bytes
-from cohortrank.storage.workspace import checkpoint_measured
+from cohortrank.storage.workspace import checkpoint, checkpoint_measured
 
 # A key is hot if it holds this share of a sample of the rows, and too many of them for that to be
 # chance. At most 1 / share keys can be.
@@ -16,6 +17,11 @@ _HOT_SHARE = 0.001
 _HOT_SAMPLED_ROWS = 20
 _SAMPLE_FRACTION = 0.05
 
+# A Bloom filter has at most so many cells of 64 bits, whatever the size of its lookup. With more
+# keys per cell than this it would let most rows through.
+_FILTER_CELLS = 1 << 20
+_FILTER_KEYS_PER_CELL = 32
+
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Mark a frame for broadcast if it is estimated within the limit; else Spark shuffles it."""
@@ -27,30 +33,31 @@ def join_lookup(
     lookup: DataFrame,
     on: Sequence[str],
     how: Literal["inner", "left", "left_semi", "left_anti"] = "inner",
+    *,
+    few_match: bool = False,
 ) -> DataFrame:
     """Join rows, many of which may share a key, to a lookup with one row per key.
 
     Null keys match each other. A lookup that is small in both rows and bytes is broadcast, so the
     rows do not move. Beyond the limits both sides are shuffled, and each hot key is salted over
-    all shuffle partitions.
+    all shuffle partitions. If only ``few_match``, a Bloom filter keeps most other rows out of that
+    shuffle, at the price of reading the rows twice.
     """
     spark = rows.sparkSession
-    is_small = fits_broadcast(lookup)
-    if not is_small:
-        lookup, size = checkpoint_measured(
-            lookup, rows="count(*)", bytes=f"coalesce(sum({row_bytes(lookup.schema)}), 0)"
-        )
-        few_rows = size["rows"] <= BROADCAST_ROWS.of(spark)
-        is_small = few_rows and size["bytes"] <= BROADCAST_BYTES.of(spark)
-    if is_small:
+    if fits_broadcast(lookup):
+        return _join(rows, F.broadcast(lookup), on, how)
+    lookup, size = checkpoint_measured(
+        lookup, rows="count(*)", bytes=f"coalesce(sum({row_bytes(lookup.schema)}), 0)"
+    )
+    if size["rows"] <= BROADCAST_ROWS.of(spark) and size["bytes"] <= BROADCAST_BYTES.of(spark):
         return _join(rows, F.broadcast(lookup), on, how)
+    if not few_match or size["rows"] > _FILTER_CELLS * _FILTER_KEYS_PER_CELL:
+        return _join_salted(rows, lookup, on, how)
 
-    salts = _salts_per_key(rows, on)
-    # Exact copies cannot be told apart by content, so a row's salt is its input partition.
-    salted = rows.selectExpr("*", f"spark_partition_id() % {salts} AS _salt")
-    copies = lookup.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
-    # Without the hint, Spark might trust its own low estimate and broadcast the lookup after all.
-    return _join(salted, copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    possible, impossible = _split_by_filter(rows, lookup, on)
+    joined = _join_salted(possible, lookup, on, how)
+    keeps_unmatched = how in ("left", "left_anti")
+    return joined.unionByName(impossible, allowMissingColumns=True) if keeps_unmatched else joined
 
 
 def join_totals(
@@ -70,11 +77,34 @@ def join_totals(
     return joined.drop("_route")
 
 
+def _split_by_filter(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in the lookup, and those whose key is surely not."""
+    key = _key_hash(on)
+    cell = f"shiftrightunsigned({key}, 12) % {_FILTER_CELLS} AS _cell"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({key}, {shift}) & 63))" for shift in (0, 6))
+    cells = lookup.groupBy(F.expr(cell)).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    probed = rows.selectExpr("*", cell).join(F.broadcast(cells), "_cell", "left")
+    may_match = F.expr(f"(({bits}) & ~coalesce(_bits, 0L)) = 0")
+    columns = [quoted(column) for column in rows.columns]
+    return probed.where(may_match).select(*columns), probed.where(~may_match).select(*columns)
+
+
+def _join_salted(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    salts = _salts_per_key(rows, on)
+    # Exact copies cannot be told apart by content, so a row's salt is its input partition.
+    salted = rows.selectExpr("*", f"spark_partition_id() % {salts} AS _salt")
+    copies = lookup.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
+    # Without the hint, Spark might trust its own low estimate and broadcast the lookup after all.
+    return _join(salted, copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
 def _salts_per_key(rows: DataFrame, on: Sequence[str]) -> str:
     """An expression of the key: the number of shuffle partitions if it is hot, else 1."""
-    key = f"xxhash64({', '.join(on)})"
+    key = _key_hash(on)
     sample = rows.select(*on).sample(_SAMPLE_FRACTION, seed=0).selectExpr(f"{key} AS key")
-    hot = _hot_keys(sample)
+    hot = _hot_keys(checkpoint(sample))
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return f"IF({_among(key, hot)}, {partitions}, 1)" if hot else "1"
 
@@ -90,6 +120,11 @@ def _hot_keys(sample: DataFrame) -> list[int]:
     return sorted(key for key, count in counts.items() if key is not None and count >= least)
 
 
+def _key_hash(on: Sequence[str]) -> str:
+    """A hash of the key that is the same on both sides, even if one has narrower integers."""
+    return f"xxhash64({', '.join(f'CAST({column} AS STRING)' for column in on)})"
+
+
 def _among(key: str, values: Sequence[int]) -> str:
     return f"{key} IN ({', '.join(map(str, values))})"
 

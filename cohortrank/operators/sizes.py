@@ -14,7 +14,7 @@ _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether the frame is estimated to be within the broadcast limit."""
-    return _estimated_bytes(frame) <= BROADCAST_BYTES.of(frame.sparkSession)
+    return estimated_bytes(frame) <= BROADCAST_BYTES.of(frame.sparkSession)
 
 
 def spread_if_small(frame: DataFrame, by: str) -> DataFrame:
@@ -23,7 +23,7 @@ def spread_if_small(frame: DataFrame, by: str) -> DataFrame:
     A few megabytes of Parquet hold hundreds of thousands of text lines, and one task reads them
     all. An input that is large enough to fill the cluster by itself is not moved.
     """
-    size, cores = _estimated_bytes(frame), frame.sparkSession.sparkContext.defaultParallelism
+    size, cores = estimated_bytes(frame), frame.sparkSession.sparkContext.defaultParallelism
     tasks = min(size // _BYTES_WORTH_A_TASK, cores)
     if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES:
         return frame.repartition(tasks, by)
@@ -53,6 +53,6 @@ def _value_bytes(value: str, kind: DataType) -> str:
     return f"8 + coalesce({contents}, 0)"
 
 
-def _estimated_bytes(frame: DataFrame) -> int:
+def estimated_bytes(frame: DataFrame) -> int:
     """Spark's estimate, from the sizes of the files read. An unknown size counts as huge."""
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
