@@ -4,10 +4,13 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortrank.jobs import catalog, loading, search, staged, stores
+from cohortrank.jobs.history import CareerHistory
+from cohortrank.jobs.weights import store_completed_weights
 from cohortrank.plans.quality import field_profiles
 from cohortrank.queries.index import QUERIES
 from cohortrank.rules import DOCUMENT_RULES, MAIN_RULES, PLAYER_CATEGORY_RULES, CandidateRules
@@ -16,6 +19,7 @@ from cohortrank.sources import schemas
 from cohortrank.sources.csv_files import read_csv
 from cohortrank.sources.deliveries import read_delivery
 from cohortrank.sources.tables import Records, read_table, read_tables
+from cohortrank.storage.reports import write_csv_report
 from cohortrank.storage.warehouse import DEFAULT_DATABASE, Warehouse
 from cohortrank.streaming import aggregates
 from cohortrank.streaming.ballots import CandidateStream
@@ -72,13 +76,23 @@ def search_delivery(spark: SparkSession, args: argparse.Namespace) -> None:
     search.search_delivery(delivery, weights, warehouse=_warehouse(spark, args), **_report(args))
 
 
+def search_exports(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Search CSV exports of data-frame tools, and report the types of their columns."""
+    warehouse = _warehouse(spark, args)
+    search.search_exports(_delivery(spark, args), warehouse=warehouse, **_report(args))
+
+
 def search_documents(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load CSV files as untyped documents, and search them in stored stages."""
+    loading.load_documents(_delivery(spark, args), _warehouse(spark, args))
+    search_loaded(spark, args)
+
+
+def search_loaded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Search the documents that `load --as-text` stored earlier."""
     warehouse = _warehouse(spark, args)
-    loading.load_documents(_delivery(spark, args), warehouse)
-    staged.search_documents(
-        staged.loaded_documents(warehouse), warehouse=warehouse, **_report(args)
-    )
+    records = staged.loaded_documents(warehouse, allow_unreadable_weights=args.skip_bad_weights)
+    staged.search_documents(records, warehouse=warehouse, **_report(args))
 
 
 def search_lines(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -91,10 +105,31 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load CSV files into typed tables and a quarantine, or unchanged into text tables."""
     delivery, warehouse = _delivery(spark, args), _warehouse(spark, args)
     if args.as_text:
-        _show(field_profiles(loading.load_documents(delivery, warehouse)))
+        account = field_profiles(loading.load_documents(delivery, warehouse))
     else:
         loading.load_typed(delivery, warehouse, strict=args.strict)
-        _show(loading.account_for_load(warehouse))
+        account = loading.account_for_load(warehouse)
+    account = warehouse.save("load_account", account)
+    _show(account)
+    path = args.account or f"{warehouse.folder}/load_account.csv"
+    _write_whole(account, path, order=account.columns[:2])
+    print(f"The whole account is in {path}")
+
+
+def complete_weights(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Derive weights for the seasons that lack them, and write all weights as CSV."""
+    batting, weights = read_tables(spark, args.data, "batting", "woba_weights")
+    completed = store_completed_weights(batting, weights, _warehouse(spark, args))
+    _write_whole(completed, args.output, order=["yearid"])
+
+
+def career_history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Revise the stored history of careers by a feed, or read the careers as of a day."""
+    history = CareerHistory(*read_tables(spark, args.data, "batting", "woba_weights"), args.folder)
+    if args.changes:
+        history.apply(spark.read.schema(schemas.BATTING_UPDATES).parquet(args.changes))
+    if args.as_of:
+        _deliver(history.as_of(args.as_of), args.output)
 
 
 def merge_corrections(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -123,11 +158,7 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query on a data folder."""
-    result = QUERIES[args.name](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        _show(result)
+    _deliver(QUERIES[args.name](spark, args.data), args.output)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> StoredStream:
@@ -173,6 +204,17 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.database, args.folder)
 
 
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        _show(result)
+
+
+def _write_whole(frame: DataFrame, path: str, order: Sequence[str]) -> None:
+    write_csv_report(frame, path, header={name: name for name in frame.columns}, order=order)
+
+
 def _show(frame: DataFrame) -> None:
     frame.show(100, truncate=False)
 
@@ -197,26 +239,48 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--database", required=True)
     _add_report(options)
 
-    for run, rules in ((search_delivery, "main"), (search_documents, "documents")):
+    for run in (search_delivery, search_exports):
         options = command(run)
         _add_inputs(options, *_INPUTS)
         _add_warehouse(options)
-        _add_report(options, rules)
+        _add_report(options)
+
+    for run, inputs in ((search_documents, _INPUTS), (search_loaded, ())):
+        options = command(run)
+        _add_inputs(options, *inputs)
+        _add_warehouse(options)
+        _add_report(options, "documents")
+        options.add_argument(
+            "--skip-bad-weights", action="store_true", help="leave out unreadable seasons"
+        )
 
     options = command(search_lines)
     options.add_argument("--lines", required=True, nargs="+", help="text files or folders")
     _add_inputs(options, "weights", "ballots")
-    options.add_argument("--output", required=True, help="a new folder")
+    options.add_argument("--output", required=True, help="the folder for both results")
     _add_limits(options)
     options.set_defaults(rules="main")
 
     options = command(load)
     _add_inputs(options, *_INPUTS)
     _add_warehouse(options)
+    options.add_argument("--account", help="the CSV file for the account; else in the folder")
     manner = options.add_mutually_exclusive_group()
     manner.add_argument("--strict", action="store_true", help="fail on a bad line")
     manner.add_argument("--as-text", action="store_true", help="store every value unchanged")
 
+    options = command(complete_weights)
+    options.add_argument("--data", required=True, help="folder of <table>.parquet")
+    _add_warehouse(options)
+    options.add_argument("--output", required=True, help="the CSV file to write or replace")
+
+    options = command(career_history)
+    options.add_argument("--data", required=True, help="folder with the opening tables")
+    options.add_argument("--folder", required=True, help="where the history is kept")
+    options.add_argument("--changes", help="a feed to apply, as Parquet")
+    options.add_argument("--as-of", type=date.fromisoformat, help="a day, such as 2025-08-31")
+    options.add_argument("--output", help="a new folder for that day's careers; else show some")
+
     options = command(merge_corrections)
     options.add_argument("--folder", required=True, help="where the table is kept")
     options.add_argument("--batting", help="Parquet rows to start the table from, the first time")

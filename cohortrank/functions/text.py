@@ -11,6 +11,7 @@ from cohortrank.functions.columns import literal
 # Nine digits always fit an int.
 INTEGER = r"-?[0-9]{1,9}+"
 DECIMAL = INTEGER + r"(?:\.[0-9]++)?"
+WHOLE = INTEGER + r"(?:\.0++)?"
 NUMBER_OF_ANY_LENGTH = r"-?[0-9]++(?:\.[0-9]++)?"
 
 ASCII_WHITE_SPACE = " \t\n\v\f\r"

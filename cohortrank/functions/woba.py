@@ -2,13 +2,15 @@
 
 Season weights have three decimals, so they are held as whole thousandths, or *points*. Every sum
 is then a whole number: it does not depend on row order or partitioning, partial sums merge
-without loss, and two rates can be compared as exact fractions.
+without loss, and two rates can be compared as exact fractions. The searches also take finer
+weights, whose further decimals are a second whole number with a sum of its own.
 """
 
 from cohortrank.functions.columns import total
 from cohortrank.functions.ratios import fraction_key, ratio
 
 POINTS_PER_UNIT = 1000
+FINE_PER_POINT = 10**6
 
 # The standard wOBA formula: the event that each weight is paid for, and the chances to earn one.
 EVENTS = {
@@ -32,10 +34,16 @@ _ROW_COUNTS = {
     **{count: f"coalesce({count}, 0L)" for count in OPTIONAL_COUNTS},
 }
 
+
+def weighted_events(weight: str) -> str:
+    """A batting row's events, each times an expression in which ``{}`` is the weight's name."""
+    terms = (f"{weight.format(n)} * ({event.format(**_ROW_COUNTS)})" for n, event in EVENTS.items())
+    return " + ".join(terms)
+
+
 # Over one batting row beside its season's weights in points.
-ROW_POINTS = " + ".join(
-    f"{weight} * ({event.format(**_ROW_COUNTS)})" for weight, event in EVENTS.items()
-)
+ROW_POINTS = weighted_events("{}")
+ROW_FINE = weighted_events("fine_{}")
 ROW_DENOMINATOR = CHANCES.format(**_ROW_COUNTS)
 ROW_IS_VOID = " OR ".join(f"{count} IS NULL" for count in REQUIRED_COUNTS)
 
@@ -46,6 +54,34 @@ WOBA = ratio("points", f"{POINTS_PER_UNIT}D * denominator")
 WOBA_OR_NULL = ratio("points", f"{POINTS_PER_UNIT}D * denominator", undefined="NULL")
 EXACT_RATE = fraction_key("points", "denominator")
 
+# A weight as whole points and a fine part, which together hold nine decimals.
+SPLIT_WEIGHTS = {
+    **{name: f"CAST(rint({name} * {POINTS_PER_UNIT}) AS BIGINT)" for name in EVENTS},
+    **{
+        f"fine_{name}": f"CAST(rint(({name} * {POINTS_PER_UNIT} - rint({name} * {POINTS_PER_UNIT}))"
+        f" * {FINE_PER_POINT}) AS BIGINT)"
+        for name in EVENTS
+    },
+}
+
+
+def fine_rate_sums(
+    points: str = ROW_POINTS, fine: str = ROW_FINE, denominator: str = ROW_DENOMINATOR
+) -> dict[str, str]:
+    """The aggregates ``points`` and ``denominator`` of rows beside their ``SPLIT_WEIGHTS``.
+
+    If there is a fine part, both are multiplied so that it becomes whole: the rate stays exact,
+    but only their ratio means anything. An id with billions of chances loses under one point.
+    """
+    points, fine, denominator = total(points), total(fine), total(denominator)
+    limit = 2**62 // FINE_PER_POINT
+    fits = f"abs({points}) < {limit} AND abs({denominator}) < {limit // POINTS_PER_UNIT}"
+    factor = f"IF({fine} != 0 AND {fits}, {FINE_PER_POINT}, 1)"
+    return {
+        "points": f"{points} * {factor} + {fine} DIV ({FINE_PER_POINT} DIV {factor})",
+        "denominator": f"{denominator} * {factor}",
+    }
+
 
 def in_points(weight: str) -> str:
     """A season constant as whole points. A fourth decimal is an error, not rounded away."""

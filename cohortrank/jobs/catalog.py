@@ -85,17 +85,18 @@ def _temporary_table(query: DataFrame, prefix: str) -> Iterator[str]:
 
 
 def _player_stats_query(rules: CandidateRules) -> str:
-    games = ", ".join(
-        f"{sql} AS {name}" for name, sql in game_totals(rules.position_scheme).items()
-    )
+    def listed(expressions: dict[str, str]) -> str:
+        return ", ".join(f"{sql} AS {name}" for name, sql in expressions.items())
+
+    games = listed(game_totals(rules.position_scheme))
     dated_by = "careers" if rules.last_season_from == "batting" else "positions"
     return f"""
         WITH weights AS (
-            SELECT yearid, {", ".join(f"{woba.in_points(name)} AS {name}" for name in woba.EVENTS)}
+            SELECT yearid, {listed(woba.SPLIT_WEIGHTS)}
             FROM IDENTIFIER(:woba)
         ), careers AS (
             SELECT playerid, max(yearid) AS max_yearid, {total("ab")} AS total_ab,
-                   {total(woba.ROW_POINTS)} AS points, {total(woba.ROW_DENOMINATOR)} AS denominator
+                   {listed(woba.fine_rate_sums())}
             FROM IDENTIFIER(:batting) JOIN weights USING (yearid)
             GROUP BY playerid
         ), positions AS (

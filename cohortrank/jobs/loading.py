@@ -1,6 +1,6 @@
 """Loading and validating inputs into named tables."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -9,12 +9,20 @@ from pyspark.sql.types import IntegralType
 from cohortrank.concurrency import run_together
 from cohortrank.functions.columns import literal, named, total
 from cohortrank.plans.quality import with_broken_rules
-from cohortrank.sources.deliveries import BAD_OUTCOMES, check_lines, header_names, text_documents
+from cohortrank.sources.deliveries import (
+    BAD_OUTCOMES,
+    check_lines,
+    find_headers,
+    header_names,
+    infer_export_types,
+    text_documents,
+)
 from cohortrank.sources.schemas import DATASETS
 from cohortrank.storage.warehouse import RoutedFiles, Warehouse
 
 QUARANTINE = "quarantine"
 SKIPPED = "skipped_lines"
+INFERRED_TYPES = "inferred_types"
 
 _ORIGIN = ("file_name", "line_no")
 _SET_ASIDE = ("dataset", *_ORIGIN, "line", "reason")
@@ -25,9 +33,10 @@ def load_documents(delivery: DataFrame, warehouse: Warehouse) -> dict[str, DataF
 
     The columns are those that the headers name. A dataset that was not delivered becomes empty.
     """
-    fields = {name: schema.names for name, schema in DATASETS.items()} | header_names(delivery)
+    headers = find_headers(delivery)
+    fields = {name: schema.names for name, schema in DATASETS.items()} | header_names(headers)
     return warehouse.save_all(
-        {name: text_documents(delivery, name, fields[name]) for name in DATASETS}
+        {name: text_documents(delivery, name, fields[name], headers) for name in DATASETS}
     )
 
 
@@ -44,6 +53,28 @@ def load_typed(
     file, number, text and reason. With ``strict`` a bad line fails the load instead, and the
     earlier tables stay.
     """
+    headers = find_headers(delivery)
+    _store_checked(partial(check_lines, delivery, headers=headers), warehouse, datasets, strict)
+
+
+def load_exports(delivery: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """As :func:`load_typed`, for exports of data-frame tools, and return their inferred types.
+
+    A line needs only a player and a whole year. Any other unreadable number becomes null. The
+    types are also stored as ``inferred_types``.
+    """
+    headers = find_headers(delivery)
+    check = partial(check_lines, delivery, headers=headers, lenient=True)
+    steps = [
+        partial(warehouse.save, INFERRED_TYPES, infer_export_types(delivery, headers)),
+        partial(_store_checked, check, warehouse, tuple(DATASETS), strict=False),
+    ]
+    return run_together(warehouse.spark, steps)[0]
+
+
+def _store_checked(
+    check: Callable[[str], DataFrame], warehouse: Warehouse, datasets: Sequence[str], strict: bool
+) -> None:
     failure = "raise_error(concat(outcome, ' in line ', line_no, ' of ', file_name))"
     routing = named(
         line="IF(outcome = 'loaded', NULL, line)",
@@ -55,7 +86,7 @@ def load_typed(
     )
 
     def write(name: str) -> RoutedFiles:
-        rows = check_lines(delivery, name).select("dataset", *_columns(name), *routing)
+        rows = check(name).select("dataset", *_columns(name), *routing)
         return warehouse.write_routed(rows, "destination")
 
     written = run_together(warehouse.spark, [partial(write, name) for name in datasets])

@@ -1,21 +1,24 @@
-"""The candidate search from files: clean CSV, raw deliveries and mixed text lines."""
+"""The candidate search from files: clean CSV, raw deliveries, exports and mixed text lines."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortrank.concurrency import run_together
 from cohortrank.functions.columns import literal
-from cohortrank.jobs.loading import load_typed
+from cohortrank.jobs.loading import load_exports, load_typed
 from cohortrank.plans.candidates import find_candidates
 from cohortrank.plans.lines import formatted_candidates, line_players
 from cohortrank.plans.players import POSITION, player_careers, player_stats
 from cohortrank.rules import MAIN_RULES, CandidateRules
 from cohortrank.sources.csv_files import read_csv, read_csv_records
-from cohortrank.sources.schemas import BALLOTS, WEIGHTS
-from cohortrank.sources.stat_lines import read_stat_lines, rejected_lines, tagged_records
+from cohortrank.sources.schemas import BALLOTS, DATASETS, WEIGHTS
+from cohortrank.sources.stat_lines import read_stat_lines, records_and_rejects
 from cohortrank.sources.tables import Records
+from cohortrank.sources.weights import choose_weights
+from cohortrank.storage.files import FileSystem
 from cohortrank.storage.reports import write_csv_report
 from cohortrank.storage.warehouse import Warehouse
 from cohortrank.storage.workspace import checkpoint_counted
@@ -88,6 +91,30 @@ def search_delivery(
     return publish_candidates(candidates, output, rules, single_file=single_file)
 
 
+def search_exports(
+    delivery: DataFrame,
+    *,
+    warehouse: Warehouse,
+    output: str,
+    rules: CandidateRules = MAIN_RULES,
+    single_file: bool = True,
+) -> DataFrame:
+    """Search four datasets as data-frame tools export them, weights included.
+
+    The warehouse gets the typed tables, ``inferred_types``, ``quarantine`` and ``skipped_lines``.
+    Weights are reissued in such exports, so a season takes its last readable line, by file name
+    and line number. A warning names the seasons with conflicting or only unreadable lines.
+    """
+    types = load_exports(delivery, warehouse).groupBy("dataset")
+    listed = F.sort_array(F.collect_list(F.concat_ws(" ", "column_name", "inferred_type")))
+    for dataset, columns in sorted(types.agg(listed).collect()):
+        log.info("Columns of %s: %s", dataset, ", ".join(columns))
+    lines, *facts = map(warehouse.table, DATASETS)
+    weights = choose_weights(lines, latest_by=["file_name", "line_no"], allow_unreadable=True)
+    candidates = find_candidates(player_careers(Records(weights, *facts), rules), rules)
+    return publish_candidates(candidates, output, rules, single_file=single_file)
+
+
 def search_text_lines(
     spark: SparkSession,
     *,
@@ -101,19 +128,25 @@ def search_text_lines(
     """Search mixed text lines, with weights and ballots from CSV, and return the candidates.
 
     ``<output>/candidates`` gets their formatted lines as text, and ``<output>/rejected`` the
-    unreadable input lines with their file and reason. Neither folder may exist yet.
+    unreadable input lines with their file and reason. Both are moved into place once both are
+    complete. Those of an earlier run stay in ``<output>``, under names that begin ``_replaced``.
     """
-    text = read_stat_lines(spark, lines)
+    records, rejected = records_and_rejects(read_stat_lines(spark, lines))
+    files = FileSystem(spark, output)
 
-    def set_rejects_aside() -> None:
-        rejected_lines(text).write.parquet(f"{output}/rejected")
+    def set_rejects_aside(folder: str) -> None:
+        rejected.write.parquet(f"{folder}/rejected")
 
-    def search() -> DataFrame:
+    def search(folder: str) -> DataFrame:
         voted = read_csv(spark, ballots, BALLOTS, multiline=multiline_notes)
-        seasons = read_csv(spark, weights, WEIGHTS)
-        players = line_players(tagged_records(text), voted, seasons, rules)
+        players = line_players(records, voted, read_csv(spark, weights, WEIGHTS), rules)
         candidates = formatted_candidates(players, rules)
-        candidates.select("line").write.text(f"{output}/candidates")
+        candidates.select("line").write.text(f"{folder}/candidates")
         return candidates
 
-    return run_together(spark, [search, set_rejects_aside])[0]
+    with files.staging_folder(beside=f"{output}/candidates") as staging:
+        steps = [partial(step, staging) for step in (search, set_rejects_aside)]
+        candidates, _ = run_together(spark, steps)
+        for name in ("rejected", "candidates"):
+            files.replace_folder(f"{staging}/{name}", f"{output}/{name}")
+    return candidates

@@ -9,23 +9,26 @@ from cohortrank.jobs.search import publish_candidates
 from cohortrank.plans import documents
 from cohortrank.plans.ballots import inducted_players
 from cohortrank.rules import DOCUMENT_RULES, CandidateRules
-from cohortrank.sources.schemas import column_name
-from cohortrank.sources.tables import Records, catalog_records
+from cohortrank.sources.schemas import DATASETS, column_name
+from cohortrank.sources.tables import Records
+from cohortrank.sources.weights import choose_weights
 from cohortrank.storage.warehouse import Warehouse
 
 
-def loaded_documents(warehouse: Warehouse) -> Records:
+def loaded_documents(warehouse: Warehouse, *, allow_unreadable_weights: bool = False) -> Records:
     """The tables of :func:`cohortrank.jobs.loading.load_documents` as inputs of the search.
 
     Columns get their usual names. Weights and ballot years become numbers; counts stay text.
-    A line of weights that is unreadable, or repeats another, is left out.
+    The load may be that of an earlier session. Conflicting lines of weights are an error, and so
+    is a season whose lines are all unreadable, unless it is allowed to go without weights.
     """
-    stored = catalog_records(warehouse.spark, warehouse.database)
+    stored = map(warehouse.reopen, DATASETS)
     text = Records(*(table.toDF(*map(column_name, table.columns)) for table in stored))
     year = named(yearid=number_or_null("yearid", INTEGER, "BIGINT"))
     weights = named(**{name: number_or_null(name, DECIMAL, "DOUBLE") for name in EVENTS})
+    lines = text.weights.select(*year, *weights)
     return text._replace(
-        weights=text.weights.select(*year, *weights).dropna().distinct(),
+        weights=choose_weights(lines, allow_unreadable=allow_unreadable_weights),
         ballots=text.ballots.select("playerid", *year, "inducted", "category"),
     )
 

@@ -1,33 +1,65 @@
 """Stored tables that are brought up to date step by step: batting, and career sums."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortrank.functions import woba
-from cohortrank.functions.columns import named
+from cohortrank.functions.columns import floor_to, named
+from cohortrank.operators.sizes import estimated_bytes
 from cohortrank.plans.careers import career_sums
 from cohortrank.plans.corrections import apply_changes, winning_changes
 from cohortrank.sources.schemas import BATTING, BATTING_UPDATES, STINT_KEY
-from cohortrank.storage.versioned import VersionedTable
-from cohortrank.storage.workspace import checkpoint_counted
+from cohortrank.storage.versioned import PartitionedTable, VersionedTable
+from cohortrank.storage.workspace import checkpoint, checkpoint_counted
 
 _INITIAL = "initial"
 
+_PART_BYTES = 256 * 1024 * 1024
+_TYPICAL_SEASONS = 150
+_MAX_BUCKETS = 4096
+
+
+class Layout(NamedTuple):
+    """Batting is stored in parts of so many ``seasons``, each split by a hash of the stint."""
+
+    seasons: int
+    buckets: int
+
+    @classmethod
+    def suiting(cls, batting: DataFrame) -> "Layout":
+        """A layout whose parts are files of a good size, or whole decades if those are smaller."""
+        per_season = estimated_bytes(batting) / _PART_BYTES / _TYPICAL_SEASONS
+        return cls(10, 1) if per_season < 0.1 else cls(1, min(math.ceil(per_season), _MAX_BUCKETS))
+
+    def part(self) -> Column:
+        """The name of a row's part."""
+        bucket = f"pmod(xxhash64(concat_ws(',', {', '.join(STINT_KEY)})), {self.buckets:d})"
+        return F.expr(f"concat({floor_to('yearid', self.seasons)}, '_', {bucket})")
+
 
 class BattingStore:
     """The batting table, with a ledger of the winning change of every corrected stint.
 
     The ledger is what lets a change that arrives in a later feed, but was issued earlier, lose.
+    A feed rewrites only the parts of the table that its news fall into.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         changes = StructType([field for field in BATTING_UPDATES if field.name != "received_at"])
-        self.rows = VersionedTable(spark, f"{folder}/batting", BATTING)
+        self.rows = PartitionedTable(spark, f"{folder}/batting", BATTING)
         self.ledger = VersionedTable(spark, f"{folder}/ledger", changes, STINT_KEY)
 
-    def initialize(self, batting: DataFrame) -> None:
-        """Store the first rows. Does nothing if that has been done."""
-        self.rows.replace(batting, _INITIAL)
+    def initialize(self, batting: DataFrame, layout: Layout | None = None) -> None:
+        """Store the first rows, in a layout that is then fixed. Does nothing a second time."""
+        if not self.rows.labels():
+            layout = layout or Layout.suiting(batting)
+            # The label keeps the layout on record.
+            label = f"{_INITIAL}-{layout.seasons}-{layout.buckets}"
+            self.rows.replace(batting, label, layout.part())
 
     def merge(self, changes: DataFrame) -> None:
         """Apply a feed of upserts and deletions. A feed with nothing new writes nothing.
@@ -38,9 +70,15 @@ class BattingStore:
         if not self.rows.labels():
             raise ValueError(f"no batting has been stored in {self.rows.folder} yet")
         self._record(changes)
-        latest = self.ledger.labels()[-1]
-        if latest not in self.rows.labels():
-            self.rows.replace(apply_changes(self.rows.read(), self.ledger.read()), latest)
+        (initial, *applied), recorded = self.rows.labels(), self.ledger.labels()
+        pending = recorded[recorded.index(applied[-1]) + 1 :] if applied else recorded
+        if pending:
+            part = Layout(*map(int, initial.split("-")[1:])).part()
+            news = self.ledger.upserted(pending)
+            touched = [name for (name,) in news.select(part).distinct().collect()]
+            winners = news if len(pending) == 1 else winning_changes(news)
+            merged = apply_changes(self.rows.read(touched), winners)
+            self.rows.replace(merged, pending[-1], part, emptied=touched)
 
     def read(self) -> DataFrame:
         """The table as of its last completed merge."""
@@ -51,7 +89,7 @@ class BattingStore:
         if entries == 0:
             self.ledger.upsert(winning_changes(changes), "changes-0")
             return
-        known = self.ledger.read()
+        known = checkpoint(self.ledger.read(among=changes.select(*STINT_KEY).distinct()))
         winners = winning_changes(known.unionByName(changes.select(*known.columns)))
         news, count = checkpoint_counted(
             winners.join(known.select("update_id"), "update_id", "anti")
@@ -82,11 +120,15 @@ class CareerStore:
         self.sums.replace(careers, _INITIAL)
 
     def add(self, delivery: str, batting: DataFrame, weights: DataFrame) -> None:
-        """Add a named delivery of batting rows, writing only its players. A name counts once."""
+        """Add a named delivery of batting rows, merging only its players. A name counts once."""
         if not self.sums.labels():
             raise ValueError(f"no careers have been stored in {self.sums.folder} yet")
+        label = f"delivery-{delivery}"
+        if label in self.sums.labels():
+            return
         added = career_sums(batting, weights).alias("added")
-        merged = added.join(self.sums.read().alias("stored"), "playerid", "left").selectExpr(
+        stored = self.sums.read(among=batting.select("playerid").distinct()).alias("stored")
+        merged = added.join(stored, "playerid", "left").selectExpr(
             "playerid",
             *(
                 f"added.{column} + coalesce(stored.{column}, 0) AS {column}"
@@ -95,7 +137,7 @@ class CareerStore:
             "greatest(added.max_yearid, stored.max_yearid) AS max_yearid",
             "woba_before",
         )
-        self.sums.upsert(merged, f"delivery-{delivery}")
+        self.sums.upsert(merged, label)
 
     def read(self) -> DataFrame:
         """Every stored career, with its first and its current rate."""

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from cohortrank.functions import woba
 from cohortrank.functions.columns import floor_to, named, total
 
+# The column with the run value of each weight's event.
+RUN_VALUES = {weight: f"run_{weight.removeprefix('w')}" for weight in woba.EVENTS}
+
 _INPUTS = {
-    f"run_{weight.removeprefix('w')}": event.format(
-        **{count: total(count) for count in woba.COUNTS}
-    )
+    RUN_VALUES[weight]: event.format(**{count: total(count) for count in woba.COUNTS})
     for weight, event in woba.EVENTS.items()
 }
 _VARIABLES = (*_INPUTS, "runs")

@@ -35,6 +35,11 @@ def weights_in_points(weights: DataFrame, **per_season: str) -> DataFrame:
     return broadcast_if_small(weights.select("yearid", *named(**points, **per_season)))
 
 
+def split_weights(weights: DataFrame, **per_season: str) -> DataFrame:
+    """As :func:`weights_in_points`, for weights of any precision and ``woba.fine_rate_sums``."""
+    return broadcast_if_small(weights.select("yearid", *named(**woba.SPLIT_WEIGHTS, **per_season)))
+
+
 def score_rows(batting: DataFrame, weights: DataFrame, **per_season: str) -> DataFrame:
     """The batting rows whose season has weights, with their ``points`` and ``denominator``.
 
@@ -49,6 +54,13 @@ def career_sums(batting: DataFrame, weights: DataFrame, *within: str) -> DataFra
     return score_rows(batting, weights).groupBy("playerid", *within).agg(*named(**CAREER_SUMS))
 
 
+def career_fractions(batting: DataFrame, weights: DataFrame, *within: str) -> DataFrame:
+    """As :func:`career_sums`, for weights of any precision, where only the rate is needed."""
+    rows = batting.join(split_weights(weights), "yearid")
+    sums = CAREER_SUMS | woba.fine_rate_sums()
+    return rows.groupBy("playerid", *within).agg(*named(**sums))
+
+
 def career_woba(batting: DataFrame, weights: DataFrame) -> DataFrame:
     """Each player's career wOBA with every season's own weights; 0 without a denominator."""
     return career_sums(batting, weights).selectExpr(

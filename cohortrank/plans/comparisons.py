@@ -8,13 +8,14 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from cohortrank.functions.columns import named
+from cohortrank.functions import woba
+from cohortrank.functions.columns import named, total
 from cohortrank.functions.ratios import fraction_key, percentage
 from cohortrank.operators.cohort import clears_bar, sets_bar
 from cohortrank.operators.joins import join_lookup
 from cohortrank.plans.ballots import inductions
 from cohortrank.plans.candidates import CANDIDATE_COLUMNS, above_bar, contenders, rank_by_woba
-from cohortrank.plans.careers import MERGED_CAREER_SUMS, career_sums, careers_against_average
+from cohortrank.plans.careers import CAREER_SUMS, MERGED_CAREER_SUMS, career_sums, score_rows
 from cohortrank.plans.corrections import new_rows, winning_changes
 from cohortrank.plans.players import POSITION, player_careers
 from cohortrank.plans.quality import with_broken_rules
@@ -110,10 +111,17 @@ def variant_disagreements(
 
 
 def era_adjusted_candidates(records: Records, rules: CandidateRules = MAIN_RULES) -> DataFrame:
-    """The candidates when careers are ranked by ``woba_plus``, so that no era is favoured."""
-    careers = careers_against_average(records.batting, records.weights).selectExpr(
-        "playerid", "points", "average_points AS denominator", "total_ab", "max_yearid"
-    )
+    """The candidates when careers are ranked by ``woba_plus``, so that no era is favoured.
+
+    Only the ranking changes. A season without a published average is left out of ``woba_plus``,
+    but its at-bats count, and it keeps a player active.
+    """
+    rows = score_rows(records.batting, records.weights, average=woba.in_points("woba"))
+    against_average = {
+        "points": total("IF(average > 0, points, 0)"),
+        "denominator": total("IF(average > 0, average * denominator, 0)"),
+    }
+    careers = rows.groupBy("playerid").agg(*named(**CAREER_SUMS | against_average))
     ranked = rank_by_woba(contenders(player_careers(records, rules, careers=careers), rules))
     woba_plus = named(woba_plus=percentage("points", "denominator"))
     return above_bar(ranked, rules).select("playerid", POSITION, *woba_plus, "percentage")
@@ -124,7 +132,8 @@ def candidate_changes_after_updates(
 ) -> DataFrame:
     """Who joins or leaves the candidate list, or changes score, once corrections are applied."""
     changed = changes.select(*STINT_KEY).distinct().selectExpr("*", "'old' AS counts_in")
-    stored = join_lookup(records.batting, changed, STINT_KEY, "left").fillna({"counts_in": "both"})
+    marked = join_lookup(records.batting, changed, STINT_KEY, "left", few_match=True)
+    stored = marked.fillna({"counts_in": "both"})
     added = new_rows(winning_changes(changes)).selectExpr("*", "'new' AS counts_in")
     rows = stored.unionByName(added, allowMissingColumns=True)
     return _candidate_changes(records._replace(batting=rows), rules)

@@ -11,11 +11,11 @@ _PRECEDENCE = ("issued_at", "update_id")
 _PAYLOAD = ("op", *(name for name in BATTING.names if name not in STINT_KEY))
 
 
-def winning_changes(changes: DataFrame, /, **aggregates: str) -> DataFrame:
-    """The latest change of every stint, deletions included, with any further aggregates."""
+def winning_changes(changes: DataFrame, /, *within: str, **aggregates: str) -> DataFrame:
+    """The latest change of every stint and ``within``, deletions too, and further aggregates."""
     winner = f"max(struct({', '.join(_PRECEDENCE + _PAYLOAD)}))"
-    winners = changes.groupBy(*STINT_KEY).agg(*named(winner=winner, **aggregates))
-    return winners.select(*STINT_KEY, "winner.*", *aggregates)
+    winners = changes.groupBy(*STINT_KEY, *within).agg(*named(winner=winner, **aggregates))
+    return winners.select(*STINT_KEY, *within, "winner.*", *aggregates)
 
 
 def new_rows(winners: DataFrame) -> DataFrame:
@@ -25,5 +25,6 @@ def new_rows(winners: DataFrame) -> DataFrame:
 
 def apply_changes(batting: DataFrame, winners: DataFrame) -> DataFrame:
     """Batting without all rows of the changed stints, and with the winners' rows in their place."""
-    untouched = join_lookup(batting, winners.select(*STINT_KEY), STINT_KEY, "left_anti")
+    changed = winners.select(*STINT_KEY)
+    untouched = join_lookup(batting, changed, STINT_KEY, "left_anti", few_match=True)
     return untouched.unionByName(new_rows(winners))

@@ -12,7 +12,7 @@ from cohortrank.functions.columns import literal, named, total, yes_no
 from cohortrank.functions.positions import most_games
 from cohortrank.functions.text import integer_or_zero, text_order
 from cohortrank.plans.candidates import above_bar, contenders, rank_by_woba
-from cohortrank.plans.careers import score_rows
+from cohortrank.plans.careers import split_weights
 from cohortrank.plans.players import POSITION
 from cohortrank.plans.positions import primary_position
 from cohortrank.rules import DOCUMENT_RULES, CandidateRules
@@ -44,14 +44,12 @@ def career_woba(documents: DataFrame, weights: DataFrame) -> DataFrame:
     ``career_woba`` is null without a denominator.
     """
     text_years = weights.selectExpr("CAST(yearid AS STRING) AS yearid", *woba.EVENTS)
-    rows = score_rows(
-        with_lenient_counts(documents, woba.COUNTS),
-        text_years,
-        year="CAST(yearid AS BIGINT)",
-        year_order=text_order("yearid"),
+    seasons = split_weights(
+        text_years, year="CAST(yearid AS BIGINT)", year_order=text_order("yearid")
     )
+    rows = with_lenient_counts(documents, woba.COUNTS).join(seasons, "yearid")
     last_year = "CAST(max_by(year, year_order) AS STRING)"
-    sums = named(retirement_year=last_year, total_ab=total("ab"), **woba.RATE_SUMS)
+    sums = named(retirement_year=last_year, total_ab=total("ab"), **woba.fine_rate_sums())
     rate = named(career_woba=woba.WOBA_OR_NULL)
     careers = rows.groupBy("playerid").agg(*sums)
     return careers.select("playerid", *rate, "retirement_year", "total_ab", *EXACT_SUMS)

@@ -10,7 +10,7 @@ from cohortrank.functions.columns import named, total
 from cohortrank.functions.positions import OUTFIELD_FIRST, game_totals, most_played
 from cohortrank.functions.ratios import fraction_text
 from cohortrank.plans.candidates import CANDIDATE_COLUMNS, above_bar, contenders, rank_by_woba
-from cohortrank.plans.careers import weights_in_points
+from cohortrank.plans.careers import split_weights
 from cohortrank.plans.players import POSITION, with_induction
 from cohortrank.rules import MAIN_RULES, CandidateRules
 
@@ -32,10 +32,9 @@ def line_players(
     }
     seasons = records.groupBy("playerid", "yearid").agg(*named(**counts, **games, **kinds))
 
-    rated = "FILTER (WHERE whr IS NOT NULL AND ab != 0)"
+    terms = (woba.ROW_POINTS, woba.ROW_FINE, woba.ROW_DENOMINATOR)
     sums = named(
-        points=f"coalesce(sum({woba.ROW_POINTS}) {rated}, 0)",
-        denominator=f"coalesce(sum({woba.ROW_DENOMINATOR}) {rated}, 0)",
+        **woba.fine_rate_sums(*(f"IF(whr IS NOT NULL AND ab != 0, {term}, 0)" for term in terms)),
         total_ab="sum(ab)",
         max_yearid="max(yearid) FILTER (WHERE has_batting)",
         has_both="bool_or(has_batting) AND bool_or(has_appearances)",
@@ -43,7 +42,7 @@ def line_players(
     )
     position = named(most_played_position=most_played(OUTFIELD_FIRST))
     careers = (
-        seasons.join(weights_in_points(weights), "yearid", "left")
+        seasons.join(split_weights(weights), "yearid", "left")
         .groupBy("playerid")
         .agg(*sums)
         .where("has_both")

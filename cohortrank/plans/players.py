@@ -8,7 +8,7 @@ from cohortrank.functions import woba
 from cohortrank.functions.columns import literal, named, total, yes_no
 from cohortrank.operators.joins import broadcast_if_small
 from cohortrank.plans.ballots import inductions
-from cohortrank.plans.careers import career_sums
+from cohortrank.plans.careers import career_fractions
 from cohortrank.plans.positions import primary_position
 from cohortrank.rules import MAIN_RULES, CandidateRules
 from cohortrank.sources.tables import Records
@@ -26,14 +26,14 @@ def player_careers(
     """The *players* frame, on which every search and ranking works.
 
     It has one row per player with both counted batting and appearances: the columns of
-    :func:`career_sums`, ``most_played_position`` and those of :func:`with_induction`. The three
-    inputs are each shuffled once, by player, and joined in that same partitioning.
+    :func:`career_fractions`, ``most_played_position`` and those of :func:`with_induction`. The
+    three inputs are each shuffled once, by player, and joined in that same partitioning.
 
     ``within`` names further key columns that all three inputs carry. ``careers`` stands in for
     the career sums where the caller has them already.
     """
     if careers is None:
-        careers = career_sums(records.batting, records.weights, *within)
+        careers = career_fractions(records.batting, records.weights, *within)
     # Inductions come first, so that a search can drop short careers ahead of the larger join.
     flagged = with_induction(careers, records.ballots, rules, within)
     return with_position(flagged, records.appearances, rules, within)

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from cohortrank.functions import woba
 from cohortrank.functions.columns import named, total, yes_no
 from cohortrank.functions.ratios import register_sql_functions
-from cohortrank.operators.joins import join_lookup
-from cohortrank.plans.ballots import flag_inductees
+from cohortrank.operators.joins import join_lookup, join_totals
+from cohortrank.plans.ballots import flag_inductees, inductions
 from cohortrank.plans.careers import score_rows
 from cohortrank.rules import MAIN_RULES
 from cohortrank.storage.workspace import checkpoint
@@ -129,15 +129,16 @@ def team_seasons(batting: DataFrame, ballots: DataFrame, weights: DataFrame) ->
     """
     spark = batting.sparkSession
     register_sql_functions(spark)
+    rosters = season_sums(batting, weights, "teamid")
     return spark.sql(
         f"""
         SELECT yearid, teamid,
                calculate_woba(sum(points), {woba.POINTS_PER_UNIT}D * sum(denominator)) AS woba,
                count(*) AS players,
-               count_if(is_inducted) AS inductees,
-               calculate_percentage(count_if(is_inducted), count(*)) AS percentage
+               count(induction_year) AS inductees,
+               calculate_percentage(count(induction_year), count(*)) AS percentage
         FROM {{rosters}}
         GROUP BY yearid, teamid
         """,
-        rosters=season_sums(flag_inductees(batting, ballots), weights, "teamid", "is_inducted"),
+        rosters=join_totals(rosters, inductions(ballots), ["playerid"], "left"),
     )

@@ -87,9 +87,10 @@ WITH {shared_sql.SCORED}, {shared_sql.positions()}, players AS (
     SELECT *, {shared_sql.exact("n", "par")} AS rate, {quotient("100000 * n", "par")} AS woba,
            {shared_sql.INDUCTED_FLAG} AS inducted
     FROM (
-        SELECT playerid, sum(n) AS n, sum(round(1000 * average)::BIGINT * d) AS par,
+        SELECT playerid, coalesce(sum(n) FILTER (average > 0), 0) AS n,
+               coalesce(sum(round(1000 * average)::BIGINT * d) FILTER (average > 0), 0) AS par,
                sum(ab) AS total_ab, max(yearid) AS max_yearid
-        FROM scored WHERE average > 0 AND wobascale > 0 GROUP BY playerid
+        FROM scored GROUP BY playerid
     ) JOIN positions USING (playerid)
 ), {shared_sql.search()}
 SELECT playerid, most_played_position, woba AS woba_plus, percentage FROM candidates

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortrank.jobs.loading import account_for_load, load_documents, load_typed
-from cohortrank.jobs.search import search_delivery
+from cohortrank.jobs.search import search_delivery, search_exports
 from cohortrank.jobs.staged import loaded_documents, search_documents
 from cohortrank.plans.quality import field_profiles
 from cohortrank.queries import documents, shared_sql
@@ -186,6 +186,50 @@ SELECT playerid, most_played_position, woba, percentage FROM candidates
 """
 
 
+def hall_candidates_inferred_csv(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """The candidate search over data-frame exports, with their own weights at full precision."""
+    return search_exports(
+        read_table(spark, data_dir, "export_lines"),
+        warehouse=warehouse or Warehouse(spark, "cohortrank_exports"),
+        output=output or new_report_path(spark),
+    )
+
+
+_EXPORTED_WEIGHTS = ", ".join(
+    f"(max(cell) FILTER (name = '{name}'))::DOUBLE AS {name}"
+    for name in "wbb whbp w1b w2b w3b whr".split()
+)
+
+HALL_CANDIDATES_INFERRED_CSV_SQL = f"""
+WITH csv_lines AS (FROM export_lines), {_CELLS}, loaded AS (
+    SELECT line_id, dataset, file_name, line_no, lower(field) AS name,
+           CASE WHEN name IN ('playerid', 'inducted') THEN nullif(cell, '')
+                WHEN dataset = 'woba' AND name != 'yearid' THEN if({_IS_DECIMAL}, cell, NULL)
+                ELSE nullif(regexp_extract(cell, '^(-?[0-9]{{1,9}})([.]0+)?$', 1), '') END AS value,
+           value AS cell
+    FROM cells WHERE well_shaped
+    QUALIFY bool_and(name NOT IN ('playerid', 'yearid') OR value IS NOT NULL)
+        OVER (PARTITION BY line_id)
+), woba_weights AS (
+    SELECT *, NULL AS woba, NULL AS wobascale
+    FROM (
+        SELECT file_name, line_no, (max(cell) FILTER (name = 'yearid'))::BIGINT AS yearid,
+               {_EXPORTED_WEIGHTS}
+        FROM loaded WHERE dataset = 'woba' GROUP BY line_id, file_name, line_no
+    )
+    WHERE COLUMNS(*) IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY yearid ORDER BY file_name DESC, line_no DESC) = 1
+), appeared AS {_APPEARANCES},
+{shared_sql.players(_BATTING, "appeared", _BALLOTS, decimals=5)}, {shared_sql.search()}
+SELECT playerid, most_played_position, woba, percentage FROM candidates
+"""
+
+
 def hall_candidates_csv_documents(
     spark: SparkSession,
     data_dir: str,

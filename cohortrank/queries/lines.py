@@ -7,7 +7,7 @@ from cohortrank.plans.lines import formatted_candidates, line_players
 from cohortrank.plans.players import player_stats
 from cohortrank.queries import shared_sql
 from cohortrank.queries.shared_sql import INDUCTED_FLAG, exact, is_integer, quotient
-from cohortrank.sources.stat_lines import rejected_lines, tagged_records
+from cohortrank.sources.stat_lines import records_and_rejects, tagged_records
 from cohortrank.sources.tables import read_table, read_tables
 from cohortrank.storage.warehouse import Warehouse
 
@@ -69,8 +69,9 @@ def lines_tagged_records(
 ) -> DataFrame:
     """The lines as typed batting and appearances records. Stores the rest as rejected_lines."""
     lines = spread_if_small(read_table(spark, data_dir, "stat_lines"), "line_id")
-    (warehouse or Warehouse(spark)).save("rejected_lines", rejected_lines(lines))
-    return tagged_records(lines)
+    records, rejected = records_and_rejects(lines)
+    (warehouse or Warehouse(spark)).save("rejected_lines", rejected)
+    return records
 
 
 LINES_TAGGED_RECORDS_SQL = f"WITH {ROUTED_LINES} SELECT * FROM records"

@@ -2,10 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortrank.models import duplicates, forecast, induction, leagues, profiles, run_weights
+from cohortrank.jobs.weights import store_completed_weights
+from cohortrank.models import (
+    duplicates,
+    forecast,
+    induction,
+    leagues,
+    profiles,
+    run_weights,
+    season_weights,
+    significance,
+    waiting,
+)
 from cohortrank.queries.candidates import HALL_CANDIDATES_SQL, hall_candidates
-from cohortrank.queries.shared_sql import INDUCTEES, SCORED, rates
+from cohortrank.queries.defaults import read_players
+from cohortrank.queries.shared_sql import INDUCTEES, SCORED, SEARCH, rates
 from cohortrank.sources.tables import read_records, read_table, read_tables
+from cohortrank.storage.warehouse import Warehouse
 
 
 def similar_inductees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +46,46 @@ def fit_run_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_weights.fit_run_weights(read_table(spark, data_dir, "batting"))
 
 
+def complete_season_weights(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Derive and store weights for the seasons that lack them, and rate every career again."""
+    batting, weights = read_tables(spark, data_dir, "batting", "woba_weights")
+    completed = store_completed_weights(batting, weights, warehouse or Warehouse(spark))
+    return season_weights.careers_with_derived_seasons(batting, completed)
+
+
+def candidate_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which candidates clear their bar by more than luck explains, given how many were tested."""
+    return significance.candidate_significance(read_records(spark, data_dir))
+
+
+def induction_waiting_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance of induction by years since the last season, above and below each bar."""
+    ballots = read_table(spark, data_dir, "halloffame")
+    return waiting.induction_waiting_times(read_players(spark, data_dir), ballots)
+
+
+INDUCTION_WAITING_TIMES_SQL = f"""
+WITH {SEARCH}, waits AS (
+    SELECT most_played_position, rate > bar AS above_bar,
+           greatest(coalesce(induction_year, (SELECT max(yearid) FROM halloffame)) - max_yearid, 0)
+               AS wait_years,
+           count(induction_year) AS inductees, count(*) - count(induction_year) AS still_waiting
+    FROM players JOIN (SELECT peers, bar FROM bars) ON peers = most_played_position
+    WHERE total_ab > 4000 GROUP BY ALL
+), risks AS (
+    SELECT *, (sum(inductees + still_waiting) OVER (
+        PARTITION BY most_played_position, above_bar ORDER BY wait_years DESC))::BIGINT AS at_risk
+    FROM waits
+)
+SELECT most_played_position, above_bar, wait_years, at_risk, inductees, still_waiting,
+       1 - product(1 - inductees / at_risk) OVER (
+           PARTITION BY most_played_position, above_bar ORDER BY wait_years) AS inducted_share
+FROM risks
+"""
+
+
 def league_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each league inflates wOBA, estimated from the players who batted in several."""
     return leagues.league_strength(*read_tables(spark, data_dir, "batting", "woba_weights"))

@@ -16,7 +16,7 @@ def quotient(top: str, bottom: str) -> str:
 
 def exact(top: str, bottom: str) -> str:
     """A quotient to 24 decimals, as a whole number, for comparing fractions."""
-    return f"coalesce((({top}) * 1000)::HUGEINT * {10**21} // nullif({bottom}, 0), 0)"
+    return f"coalesce((({top}) * 100000)::HUGEINT * {10**19} // nullif({bottom}, 0), 0)"
 
 
 def is_integer(text: str) -> str:
@@ -29,17 +29,17 @@ def lenient(text: str) -> str:
     return f"CASE WHEN {is_integer(text)} THEN {text}::BIGINT ELSE 0 END"
 
 
-def scored(batting: str = "batting") -> str:
+def scored(batting: str = "batting", decimals: int = 3) -> str:
     """``scored``: batting rows with weights, and their terms as they are and with nulls as 0."""
     return f"""
     scored AS (
         SELECT b.*, w.woba AS average, w.wobascale,
-               wbb::DECIMAL(9, 3) * (bb::BIGINT - coalesce(ibb, 0))
-                   + whbp::DECIMAL(9, 3) * coalesce(hbp, 0)::BIGINT
-                   + w1b::DECIMAL(9, 3) * (h::BIGINT - h2b - h3b - hr)
-                   + w2b::DECIMAL(9, 3) * h2b::BIGINT
-                   + w3b::DECIMAL(9, 3) * h3b::BIGINT
-                   + whr::DECIMAL(9, 3) * hr::BIGINT AS row_n,
+               wbb::DECIMAL(9, {decimals}) * (bb::BIGINT - coalesce(ibb, 0))
+                   + whbp::DECIMAL(9, {decimals}) * coalesce(hbp, 0)::BIGINT
+                   + w1b::DECIMAL(9, {decimals}) * (h::BIGINT - h2b - h3b - hr)
+                   + w2b::DECIMAL(9, {decimals}) * h2b::BIGINT
+                   + w3b::DECIMAL(9, {decimals}) * h3b::BIGINT
+                   + whr::DECIMAL(9, {decimals}) * hr::BIGINT AS row_n,
                ab::BIGINT + bb - coalesce(ibb, 0) + coalesce(hbp, 0) + coalesce(sf, 0) AS row_d,
                coalesce(row_n, 0) AS n,
                coalesce(row_d, 0) AS d
@@ -81,11 +81,14 @@ def positions(
 
 
 def players(
-    batting: str = "batting", appearances: str = "appearances", ballots: str = "halloffame"
+    batting: str = "batting",
+    appearances: str = "appearances",
+    ballots: str = "halloffame",
+    decimals: int = 3,
 ) -> str:
     """``players``: careers with their position and induction."""
     return f"""
-    {scored(batting)}, {positions(appearances)}, players AS (
+    {scored(batting, decimals)}, {positions(appearances)}, players AS (
         SELECT *, CASE WHEN induction_year IS NULL THEN 'N' ELSE 'Y' END AS inducted
         FROM ({rates("playerid")})
         JOIN positions USING (playerid)

@@ -9,6 +9,7 @@ from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortrank.jobs.history import CareerHistory
 from cohortrank.jobs.stores import BattingStore, CareerStore
 from cohortrank.queries import shared_sql
 from cohortrank.queries.lines import ROUTED_LINES
@@ -64,6 +65,46 @@ FROM careers LEFT JOIN early USING (playerid)
 """
 
 
+def career_revision_history(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Store every dated version of every career under the feed of corrections."""
+    batting, weights = read_tables(spark, data_dir, "batting", "woba_weights")
+    history = CareerHistory(batting, weights, folder or new_folder(spark, "history"))
+    history.apply(read_table(spark, data_dir, "batting_updates"))
+    return history.read()
+
+
+CAREER_REVISION_HISTORY_SQL = f"""
+WITH days AS (
+    SELECT playerid, DATE '-infinity' AS day FROM batting
+    UNION SELECT playerid, unnest([DATE '-infinity', issued_at::DATE]) FROM batting_updates
+), winners AS (
+    SELECT * FROM days JOIN batting_updates USING (playerid) WHERE issued_at::DATE <= day
+    QUALIFY row_number() OVER (
+        PARTITION BY day, playerid, yearid, stint, teamid ORDER BY issued_at DESC, update_id DESC
+    ) = 1
+), merged AS (
+    SELECT * FROM (FROM days JOIN batting USING (playerid)) b
+    WHERE NOT EXISTS (
+        SELECT 1 FROM winners w
+        WHERE w.day = b.day AND w.playerid = b.playerid AND w.yearid = b.yearid
+          AND w.stint IS NOT DISTINCT FROM b.stint AND w.teamid IS NOT DISTINCT FROM b.teamid
+    )
+    UNION ALL BY NAME
+    SELECT * FROM winners WHERE op != 'delete'
+), {shared_sql.scored("merged")}, versions AS (
+    SELECT *, (rate, total_ab, max_yearid) AS state
+    FROM days LEFT JOIN ({shared_sql.rates("playerid, day")}) USING (playerid, day)
+    QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY playerid ORDER BY day)
+)
+SELECT playerid, (row_number() OVER career - 1)::INT AS version_no,
+       nullif(day, DATE '-infinity') AS valid_from, lead(day) OVER career AS valid_to,
+       woba, total_ab, max_yearid
+FROM versions WINDOW career AS (PARTITION BY playerid ORDER BY day)
+"""
+
+
 def stream_career_woba(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Every player's career wOBA, kept current while batting files arrive."""
     return aggregates.career_woba_stream(

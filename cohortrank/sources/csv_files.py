@@ -3,7 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegralType, StringType, StructField, StructType
 
 from cohortrank.concurrency import run_together
 from cohortrank.sources.schemas import APPEARANCES, BALLOTS, BATTING, WEIGHTS, column_name
@@ -27,8 +27,9 @@ def read_csv(
     """Read a file, folder or glob of CSV files, matching the header's names to the schema.
 
     The columns may come in any order, as long as all files agree. Those that the schema lacks
-    are dropped, and a blank is null. A value that does not fit its type fails the job that reads
-    it. Set ``multiline`` if quoted text may hold line breaks; Spark then cannot split a file.
+    are dropped, and a blank is null. A whole number may be written as ``12.0``, as data-frame tools
+    do. A value that does not fit its type fails the job that reads it. Set ``multiline`` if quoted
+    text may hold line breaks; Spark then cannot split a file.
     Without a schema all columns are kept, and an extra pass over the files infers their types.
     """
     options = {**STRICT_CSV, "multiLine": multiline}
@@ -37,13 +38,26 @@ def read_csv(
     names = [column_name(field) for field in header]
     if schema is None:
         return as_found.toDF(*names)
-    types = {field.name: field.dataType for field in schema}
+    types = {
+        field.name: DoubleType() if isinstance(field.dataType, IntegralType) else field.dataType
+        for field in schema
+    }
     layout = [
         StructField(field, types.get(name, StringType()))
         for field, name in zip(header, names, strict=True)
     ]
     frame = spark.read.options(**options).schema(StructType(layout)).csv(path).toDF(*names)
-    return frame.selectExpr(*(name for name in schema.names if name in names))
+    return frame.selectExpr(*(_as_declared(field) for field in schema if field.name in names))
+
+
+def _as_declared(field: StructField) -> str:
+    """A column in its declared type. Whole numbers were read as doubles."""
+    name = field.name
+    if not isinstance(field.dataType, IntegralType):
+        return name
+    failure = f"raise_error(concat('{name} is not a whole number: ', {name}))"
+    whole = f"CAST({name} AS {field.dataType.simpleString()})"
+    return f"IF({name} != {whole} OR abs({name}) >= {2**53}, {failure}, {whole}) AS {name}"
 
 
 def read_csv_records(

@@ -2,14 +2,15 @@
 
 A delivery is a frame of ``dataset``, ``file_name``, ``line_no`` and ``line``, in which line 1 of
 each file is its header. Lines are parsed wherever they lie, beside a copy of their header, so no
-file is ever gathered in one place, however long it is.
+file is ever gathered in one place, however long it is. A job that reads a delivery more than once
+finds the headers first, with :func:`find_headers`, and hands them to each step.
 """
 
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DoubleType, NumericType
+from pyspark.sql.types import DoubleType, IntegralType, NumericType
 
 from cohortrank.concurrency import run_together
 from cohortrank.functions.columns import literal, named, once
@@ -17,6 +18,7 @@ from cohortrank.functions.text import (
     DECIMAL,
     INTEGER,
     NUMBER_OF_ANY_LENGTH,
+    WHOLE,
     blank_or_matching,
     csv_fields,
     matches,
@@ -24,14 +26,11 @@ from cohortrank.functions.text import (
 from cohortrank.operators.joins import join_lookup
 from cohortrank.operators.sizes import spread_if_small
 from cohortrank.sources.schemas import DATASETS, HEADER_ALIASES
-from cohortrank.storage.workspace import checkpoint
+from cohortrank.storage.workspace import work_table
 
 BAD_OUTCOMES = ("bad_shape", "bad_value")
 REQUIRED_COLUMNS = ("playerid", "yearid")
 
-# Headers with more different names than this are taken for files that lack their header.
-MAX_FIELD_NAMES = 10_000
-
 
 def read_delivery(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """Read each dataset's file, folder or glob of CSV files as a delivery."""
@@ -43,21 +42,33 @@ def read_delivery(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     return reduce(DataFrame.unionByName, tagged)
 
 
-def check_lines(delivery: DataFrame, dataset: str) -> DataFrame:
+def find_headers(delivery: DataFrame) -> DataFrame:
+    """Each file's header, stored, so that no later step has to search the lines for it."""
+    return work_table(_headers(delivery), "headers")
+
+
+def check_lines(
+    delivery: DataFrame, dataset: str, headers: DataFrame | None = None, *, lenient: bool = False
+) -> DataFrame:
     """Every line of a dataset with its ``outcome`` and, if it is loaded, its typed columns.
 
     The outcome is the first that fits of ``header``, ``skipped`` (empty, or the header again),
     ``bad_shape`` (another number of fields than the header), ``bad_value`` (no player or year, or
     a malformed number) and ``loaded``. Nothing is trimmed. A blank becomes null, and so does a
     column that the header does not name.
+
+    ``lenient`` suits the exports of data-frame tools: a whole number may be written as ``12.0``,
+    and a malformed number other than the year becomes null while its line is loaded.
     """
     schema = DATASETS[dataset]
     value = {name: f"_value_{index}" for index, name in enumerate(schema.names)}
-    numbers = [
-        (value[field.name], DECIMAL if isinstance(field.dataType, DoubleType) else INTEGER)
+    whole = WHOLE if lenient else INTEGER
+    patterns = {
+        field.name: DECIMAL if isinstance(field.dataType, DoubleType) else whole
         for field in schema
         if isinstance(field.dataType, NumericType)
-    ]
+    }
+    numbers = [(value[name], patterns[name]) for name in (["yearid"] if lenient else patterns)]
     filled = [f"{value[name]} != ''" for name in REQUIRED_COLUMNS if name in value]
     outcome = f"""
         CASE WHEN line_no = 1 THEN 'header'
@@ -65,13 +76,17 @@ def check_lines(delivery: DataFrame, dataset: str) -> DataFrame:
              WHEN size(fields) != size(header_fields) THEN 'bad_shape'
              WHEN {" AND ".join(filled)} AND {blank_or_matching(numbers)} THEN 'loaded'
              ELSE 'bad_value' END"""
-    typed = [
-        f"IF(outcome = 'loaded' AND {value[field.name]} != '',"
-        f" CAST({value[field.name]} AS {field.dataType.simpleString()}), NULL) AS {field.name}"
-        for field in schema
-    ]
+    typed = []
+    for field in schema:
+        text, is_usable = value[field.name], f"{value[field.name]} != ''"
+        if lenient and field.name in patterns:
+            is_usable = matches(text, patterns[field.name])
+        if lenient and isinstance(field.dataType, IntegralType):
+            text = f"substring_index({text}, '.', 1)"
+        converted = f"CAST({text} AS {field.dataType.simpleString()})"
+        typed.append(f"IF(outcome = 'loaded' AND {is_usable}, {converted}, NULL) AS {field.name}")
     return (
-        _with_values(delivery, dataset, schema.names, HEADER_ALIASES)
+        _with_values(delivery, headers, dataset, schema.names, HEADER_ALIASES)
         .select("*", *named(outcome=once(outcome)))
         .selectExpr("dataset", "file_name", "line_no", "line", "outcome", *typed)
     )
@@ -83,31 +98,37 @@ def typed_records(delivery: DataFrame, dataset: str) -> DataFrame:
     return loaded.select("file_name", "line_no", *DATASETS[dataset].names)
 
 
-def header_names(delivery: DataFrame) -> dict[str, list[str]]:
-    """The fields that each dataset's headers name. Spellings that differ only in case are one."""
+def header_names(headers: DataFrame) -> dict[str, list[str]]:
+    """The fields that each dataset's headers name. Spellings that differ only in case are one.
+
+    Every dataset has a year, so a first line that names none is data, and its file is refused.
+    """
+    years = ["yearid", *(alias for alias, name in HEADER_ALIASES.items() if name == "yearid")]
+    names_year = f"exists(header_fields, f -> lower(f) IN ({', '.join(map(literal, years))}))"
+    if headless := headers.where(f"NOT {names_year}").orderBy("file_name").first():
+        raise ValueError(f"{headless.file_name} does not start with a header")
     names = (
-        _headers(delivery)
-        .selectExpr("dataset", "posexplode(header_fields) AS (place, field)")
+        headers.selectExpr("dataset", "posexplode(header_fields) AS (place, field)")
         .selectExpr("*", "lower(field) AS name")
         .groupBy("dataset", "name")
         .agg(*named(place="min(place)", field="min(field)"))
         .orderBy("dataset", "place", "field")
-        .take(MAX_FIELD_NAMES + 1)
+        .collect()
     )
-    if len(names) > MAX_FIELD_NAMES:
-        raise ValueError(f"the headers name over {MAX_FIELD_NAMES} fields; do the files have one?")
     by_dataset: dict[str, list[str]] = {}
     for row in names:
         by_dataset.setdefault(row.dataset, []).append(row.field)
     return by_dataset
 
 
-def text_documents(delivery: DataFrame, dataset: str, fields: Sequence[str]) -> DataFrame:
+def text_documents(
+    delivery: DataFrame, dataset: str, fields: Sequence[str], headers: DataFrame | None = None
+) -> DataFrame:
     """Every non-empty line after the header as a row of unchanged text.
 
     A blank stays ``''``, a field that a short line lacks is null, and surplus fields are ignored.
     """
-    lines = _with_values(delivery, dataset, [field.lower() for field in fields], aliases={})
+    lines = _with_values(delivery, headers, dataset, [name.lower() for name in fields], aliases={})
     values = (f"_value_{index}" for index in range(len(fields)))
     return lines.where("line_no > 1 AND line != ''").selectExpr(*values).toDF(*fields)
 
@@ -118,19 +139,7 @@ def infer_schemas(delivery: DataFrame) -> DataFrame:
     A field is ``int`` or ``double`` if it has values and all of them are such numbers, else
     ``string``. ``non_numeric`` shows how many values stand in the way of a numeric type.
     """
-    # Most lines have the same shape once runs of up to nine digits are cut to "0" and other text
-    # to "x". Shapes are counted first, so that only the few different ones are taken apart.
-    shape = r"regexp_replace(array_join(fields, '\n'), '[0-9]{1,9}', '0')"
-    shape = rf"regexp_replace({shape}, '[^-.0\n][^\n]*', 'x')"
-    # The header stays in and counts 0, so that a file without data lists its fields too.
-    cells = (
-        _split_beside(delivery, _headers(delivery))
-        .where("line_no = 1 OR (line != header AND size(fields) = size(header_fields))")
-        .groupBy("file_name", "header", *named(shape=shape))
-        .agg(*named(lines="count_if(line_no > 1)"))
-        .select("*", *named(names=csv_fields("header")))
-        .selectExpr("*", r"posexplode(split(shape, '\n', -1)) AS (place, value)")
-    )
+    cells = _counted_shapes(delivery, _headers(delivery), r"array_join(fields, '\n')")
     is_number = matches("value", NUMBER_OF_ANY_LENGTH)
     counts = named(
         blank="sum(IF(value = '', lines, 0))",
@@ -149,26 +158,71 @@ def infer_schemas(delivery: DataFrame) -> DataFrame:
     )
 
 
+def infer_export_types(delivery: DataFrame, headers: DataFrame) -> DataFrame:
+    """Infer the type of each dataset's columns from all its files, as data-frame tools write them.
+
+    A blank or ``NA`` is ``missing``. A column is numeric if most of its other values are numbers,
+    and then ``int`` if most of those are ``whole``, with or without ``.0``, and else ``double``.
+    """
+    text = r"regexp_replace(array_join(fields, '\n'), '(?md)(?<=[0-9])[.]0+$|^NA$', '')"
+    is_whole, is_number = "value IN ('0', '-0')", matches("value", NUMBER_OF_ANY_LENGTH)
+    counts = named(
+        missing="sum(IF(value = '', lines, 0))",
+        whole=f"sum(IF({is_whole}, lines, 0))",
+        other_numbers=f"sum(IF({is_number} AND NOT {is_whole}, lines, 0))",
+        texts=f"sum(IF(value = '' OR {is_number}, 0, lines))",
+    )
+    inferred = """
+        CASE WHEN texts >= whole + other_numbers THEN 'string'
+             WHEN whole > other_numbers THEN 'int'
+             ELSE 'double' END AS inferred_type"""
+    column = named(column_name=_column_name("names[place]", HEADER_ALIASES))
+    columns = _counted_shapes(delivery, headers, text).groupBy("dataset", *column).agg(*counts)
+    return columns.selectExpr(*columns.columns[:2], inferred, *columns.columns[2:])
+
+
+def _counted_shapes(delivery: DataFrame, headers: DataFrame, text: str) -> DataFrame:
+    """How many ``lines`` of each file have each shape of ``value`` at each ``place``.
+
+    ``text`` is an expression for a line's fields with line feeds between them.
+    """
+    # Most lines have the same shape once runs of up to nine digits are cut to "0" and other text
+    # to "x". Shapes are counted first, so that only the few different ones are taken apart.
+    shape = f"regexp_replace({text}, '[0-9]{{1,9}}', '0')"
+    shape = rf"regexp_replace({shape}, '[^-.0\n][^\n]*', 'x')"
+    # The header stays in and counts 0, so that a file without data lists its fields too.
+    return (
+        _split_beside(delivery, headers)
+        .where("line_no = 1 OR (line != header AND size(fields) = size(header_fields))")
+        .groupBy("dataset", "file_name", "header", *named(shape=shape))
+        .agg(*named(lines="count_if(line_no > 1)"))
+        .select("*", *named(names=csv_fields("header")))
+        .selectExpr("*", r"posexplode(split(shape, '\n', -1)) AS (place, value)")
+    )
+
+
 def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text files, read in parallel blocks, as ``file_name``, ``line_no`` and ``line``.
 
-    A line's number is its place in its block plus the lines in the file's earlier blocks.
+    A line's number is its place in its block plus the lines in the file's earlier blocks. Only
+    the counts of the blocks are stored. The text stays where it is.
     """
-    lines = checkpoint(
-        spark.read.text(path).selectExpr(
-            "_metadata.file_path AS file_name",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS serial",
-            "value AS line",
-        )
+    scan = spark.read.text(path).selectExpr(
+        "_metadata.file_path AS file_name",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS serial",
+        "value AS line",
     )
+    # Planned once, so that every pass cuts the files alike even if the cluster grows in between.
+    pinned = spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema())
+    lines = DataFrame(pinned, spark)
     earlier = "sum(length) OVER (PARTITION BY file_name ORDER BY block) - length"
     shifts = (
         lines.groupBy("file_name", "block")
         .agg(*named(length="count(*)", first="min(serial)"))
         .selectExpr("file_name", "block", f"{earlier} - first + 1 AS shift")
     )
-    numbered = join_lookup(lines, shifts, ["file_name", "block"])
+    numbered = join_lookup(lines, work_table(shifts, "blocks"), ["file_name", "block"])
     return numbered.selectExpr("file_name", "serial + shift AS line_no", "line")
 
 
@@ -184,15 +238,25 @@ def _split_beside(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return joined.select("*", *named(fields=once(csv_fields("line"))))
 
 
+def _column_name(field: str, aliases: Mapping[str, str]) -> str:
+    renames = ", ".join(f"{literal(alias)}, {literal(name)}" for alias, name in aliases.items())
+    return f"decode(lower({field}), {renames}, lower({field}))" if renames else f"lower({field})"
+
+
 def _with_values(
-    delivery: DataFrame, dataset: str, names: Sequence[str], aliases: Mapping[str, str]
+    delivery: DataFrame,
+    headers: DataFrame | None,
+    dataset: str,
+    names: Sequence[str],
+    aliases: Mapping[str, str],
 ) -> DataFrame:
     """A dataset's lines with ``_value_<i>``, the text that their header calls ``names[i]``."""
-    lines = delivery.where(f"dataset = {literal(dataset)}")
-    renames = [f"{literal(alias)}, {literal(name)}" for alias, name in aliases.items()]
-    name = f"decode(lower(f), {', '.join(renames)}, lower(f))" if renames else "lower(f)"
+    is_own = f"dataset = {literal(dataset)}"
+    lines = delivery.where(is_own)
+    headers = _headers(lines) if headers is None else headers.where(is_own)
+    name = _column_name("f", aliases)
     wanted = f"array({', '.join(literal(each) for each in names)})"
     place = f"CAST(array_position(transform(header_fields, f -> {name}), wanted) - 1 AS INT)"
-    headers = _headers(lines).selectExpr("*", f"transform({wanted}, wanted -> {place}) AS places")
+    headers = headers.selectExpr("*", f"transform({wanted}, wanted -> {place}) AS places")
     values = [f"get(fields, get(places, {index})) AS _value_{index}" for index in range(len(names))]
     return _split_beside(lines, headers).selectExpr("*", *values)

@@ -70,6 +70,7 @@ TABLES = {
     "appearances_docs": as_text(APPEARANCES),
     "batting_updates": BATTING_UPDATES,
     "csv_lines": CSV_LINES,
+    "export_lines": CSV_LINES,
     "stat_lines": STAT_LINES,
 }
 

@@ -1,12 +1,14 @@
 """Mixed text lines: batting and appearances records, told apart by their number of fields.
 
-Everything here works row by row, on batch and streaming frames alike.
+Lines are routed row by row, in batch and streaming frames alike.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortrank.functions.columns import named, once
 from cohortrank.functions.text import INTEGER, matches, strip_white_space
+from cohortrank.storage.workspace import work_table
 
 HEADER_PREFIX = "playerID"
 
@@ -61,25 +63,30 @@ def route_lines(lines: DataFrame) -> DataFrame:
 
 def tagged_records(lines: DataFrame) -> DataFrame:
     """The accepted lines as typed records, with the three outfield spots summed into ``g_of``."""
-    origin = [column for column in lines.columns if column != "line"]
-    return (
-        route_lines(lines)
-        .where(f"route IN {tuple(LAYOUTS)}")
-        .selectExpr(
-            *origin,
-            "route AS record_type",
-            *RECORD_COLUMNS["batting"],
-            *("g_c", "g_p", "g_1b", "g_2b", "g_3b", "g_ss"),
-            "g_lf + g_cf + g_rf AS g_of",
-            "g_dh",
-        )
-    )
+    return _records(route_lines(lines), lines.columns)
+
 
+def records_and_rejects(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The :func:`tagged_records`, and the other lines but headers with their ``reason``.
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The lines that are neither a header nor a record, unchanged, with the ``reason``."""
-    rejected = route_lines(lines).where(f"route NOT IN {('header', *LAYOUTS)}")
-    return rejected.selectExpr(*lines.columns, "route AS reason")
+    The text is read and matched once, now. Only that of the rejected lines is stored.
+    """
+    routed = route_lines(lines).where("route != 'header'")
+    text = F.expr(f"IF(route IN {tuple(LAYOUTS)}, NULL, line)")
+    routed = work_table(routed.withColumn("line", text), "routed-lines")
+    rejected = routed.where("line IS NOT NULL").selectExpr(*lines.columns, "route AS reason")
+    return _records(routed, lines.columns), rejected
+
+
+def _records(routed: DataFrame, line_columns: list[str]) -> DataFrame:
+    return routed.where(f"route IN {tuple(LAYOUTS)}").selectExpr(
+        *(column for column in line_columns if column != "line"),
+        "route AS record_type",
+        *RECORD_COLUMNS["batting"],
+        *("g_c", "g_p", "g_1b", "g_2b", "g_3b", "g_ss"),
+        "g_lf + g_cf + g_rf AS g_of",
+        "g_dh",
+    )
 
 
 def _pattern(layout: list[str]) -> str:

@@ -50,6 +50,11 @@ class FileSystem:
         with closing(self._fs.create(self._path(path), False)) as stream:
             stream.write(text.encode())
 
+    def read_text(self, path: str) -> str:
+        """The contents of a small file."""
+        with closing(self._fs.open(self._path(path))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
     def concatenate(self, pieces: Sequence[str], path: str) -> None:
         """Make a new file out of the pieces, which may be used up.
 
@@ -76,6 +81,14 @@ class FileSystem:
             self._path(source), self._path(target), self._array(rename, [rename.OVERWRITE])
         )
 
+    def replace_folder(self, source: str, target: str) -> None:
+        """Rename a finished folder to its final name. An earlier one is kept beside it."""
+        parent, _, name = self.absolute(target).rpartition("/")
+        moves = [(target, f"{parent}/_replaced-{name}-{unique_name()}")] * self.exists(target)
+        for old, new in [*moves, (source, target)]:
+            if not self._fs.rename(self._path(old), self._path(new)):
+                raise OSError(f"could not rename {old} to {new}")
+
     @contextmanager
     def staging_folder(self, beside: str) -> Iterator[str]:
         """A new folder next to a path, which is removed again on leaving the block."""

@@ -1,39 +1,45 @@
-"""Parquet tables that change in whole, repeatable steps."""
+"""Parquet tables that change in whole, repeatable steps.
 
-import re
-from collections.abc import Sequence
-from typing import NamedTuple
+Each step carries a label, such as a batch number or a delivery's name. A label is applied only
+once, so a step can safely be repeated after a stop.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from cohortrank.storage.files import FileSystem
-from cohortrank.storage.workspace import unique_name
+from cohortrank.operators.joins import join_lookup
+from cohortrank.storage.commits import COMMIT_COLUMN, Commit, CommitLog
 
-_COMMIT = "commit"
-_LABEL = re.compile(r"[\w-]+", re.ASCII)
+# A commit holds the whole table or changes to it. Each "+" after "delta" is one round of merging.
+_FULL, _DELTA, _MERGED = "full", "delta", "+"
 
 
-class _Commit(NamedTuple):
-    number: str
-    kind: str
-    label: str
-    attempt: str
+class _Table:
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType) -> None:
+        self.spark = spark
+        self.folder = folder
+        self.schema = schema
+        self._log = CommitLog(spark, folder)
 
-    def __str__(self) -> str:
-        return ".".join(self)
+    def labels(self) -> list[str]:
+        """The labels committed so far, oldest first."""
+        return self._log.labels()
 
+    def _rows(self, paths: Collection[str]) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
-class VersionedTable:
-    """A table kept as one folder of Parquet files for each commit.
 
-    A commit counts once its empty marker file exists, so a write that stops midway changes
-    nothing. Each commit carries a label, such as a batch number or a delivery's name, and a label
-    is applied only once, so a step can safely be repeated after a stop.
+class VersionedTable(_Table):
+    """A table that takes upserts by key or, without a key, appends.
 
     An upsert writes just the changed rows, and readers take the newest row of each key. Every
-    ``compact_every`` upserts the table is rewritten whole. There must be one writer at a time.
+    ``compact_every`` upserts the table is rewritten whole. Appends are merged ``compact_every`` at
+    a time, and so are the merged ones, so their folders grow only with the logarithm of the steps.
     """
 
     def __init__(
@@ -44,37 +50,42 @@ class VersionedTable:
         key: Sequence[str] = (),
         compact_every: int = 32,
     ) -> None:
-        self.spark = spark
-        self.folder = folder
-        self.schema = schema
+        super().__init__(spark, folder, schema)
         self.key = list(key)
         self.compact_every = compact_every
-        self._files = FileSystem(spark, folder)
-        self._markers = f"{folder}/_commits"
 
-    def labels(self) -> list[str]:
-        """The labels committed so far, oldest first."""
-        return list(dict.fromkeys(commit.label for commit in self._commits()))
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The table as of its latest commit.
 
-    def read(self) -> DataFrame:
-        """The table as of its latest commit."""
-        paths = [self._path(commit) for commit in self._live()]
-        if not paths:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        if len(paths) == 1 or not self.key:
-            return self.spark.read.schema(self.schema).parquet(*paths)
-        schema = StructType([*self.schema, StructField(_COMMIT, StringType())])
-        rows = self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths)
+        ``among`` holds distinct values of some key columns. Other rows are dropped as they are
+        read, so only the wanted ones are shuffled to find their newest version.
+        """
+        paths = [self._log.path(commit) for commit in self._live()]
+        has_versions = self.key and len(paths) > 1
+        if has_versions:
+            schema = StructType([*self.schema, StructField(COMMIT_COLUMN, StringType())])
+            rows = self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths)
+        else:
+            rows = self._rows(paths)
+        if among is not None:
+            rows = join_lookup(rows, among, among.columns, "left_semi", few_match=True)
+        if not has_versions:
+            return rows
         values = [name for name in self.schema.names if name not in self.key]
-        newest = F.max(F.struct(_COMMIT, *values)).alias("newest")
+        newest = F.max(F.struct(COMMIT_COLUMN, *values)).alias("newest")
         merged = rows.groupBy(*self.key).agg(newest).select(*self.key, "newest.*")
         return merged.select(*self.schema.names)
 
+    def upserted(self, labels: Collection[str]) -> DataFrame:
+        """The rows that were upserted under the given labels."""
+        own = (each for each in self._log.commits() if each.kind == _DELTA and each.label in labels)
+        return self._rows([self._log.path(commit) for commit in own])
+
     def replace(self, frame: DataFrame, label: str) -> bool:
         """Make the frame the whole table. Returns False if the label was applied before."""
         if label in self.labels():
             return False
-        self._commit(frame, "full", label)
+        self._commit(frame, _FULL, label)
         return True
 
     def upsert(self, frame: DataFrame, label: str) -> bool:
@@ -84,32 +95,69 @@ class VersionedTable:
         """
         if label in self.labels():
             return False
-        self._commit(frame, "delta", label)
-        if self.key and len(self._live()) > self.compact_every:
-            self._commit(self.read(), "full", label)
+        self._commit(frame, _DELTA, label)
+        if not self.key:
+            self._merge_appends(_DELTA, label)
+        elif len(self._live()) > self.compact_every:
+            self._commit(self.read(), _FULL, label)
         return True
 
     def obsolete_folders(self) -> list[str]:
-        """The folders before the last whole copy. Removing them loses neither rows nor labels."""
-        commits, live = self._commits(), self._live()
-        paths = (self._path(commit) for commit in commits if commit < live[0])
-        return [path for path in paths if self._files.exists(path)]
+        """The folders that later ones stand for. Removing them loses neither rows nor labels."""
+        live = set(self._live())
+        paths = (self._log.path(commit) for commit in self._log.commits() if commit not in live)
+        return [path for path in paths if self._log.files.exists(path)]
+
+    def _merge_appends(self, kind: str, label: str) -> None:
+        paths = [self._log.path(commit) for commit in self._live() if commit.kind == kind]
+        if len(paths) >= max(self.compact_every, 2):
+            self._commit(self._rows(paths).hint("rebalance"), kind + _MERGED, label)
+            self._merge_appends(kind + _MERGED, label)
+
+    def _live(self) -> list[Commit]:
+        """The commits that no later one stands for."""
+        live: list[Commit] = []
+        for commit in self._log.commits():
+            if commit.kind == _FULL:
+                live = []
+            elif commit.kind != _DELTA:
+                live = [earlier for earlier in live if earlier.kind + _MERGED != commit.kind]
+            live.append(commit)
+        return live
 
-    def _commits(self) -> list[_Commit]:
-        return [_Commit(*name.split(".")) for name in self._files.names(self._markers)]
+    def _commit(self, frame: DataFrame, kind: str, label: str) -> None:
+        self._log.commit(kind, label, frame.selectExpr(*self.schema.names).write.parquet)
 
-    def _live(self) -> list[_Commit]:
-        """The last whole copy and the changes after it."""
-        commits = self._commits()
-        copies = [index for index, commit in enumerate(commits) if commit.kind == "full"]
-        return commits[max(copies, default=0) :]
 
-    def _path(self, commit: _Commit) -> str:
-        return f"{self.folder}/{_COMMIT}={commit}"
+class PartitionedTable(_Table):
+    """A table in named parts, of which a step rewrites only some."""
 
-    def _commit(self, frame: DataFrame, kind: str, label: str) -> None:
-        if not _LABEL.fullmatch(label):
-            raise ValueError(f"a label consists of letters, digits, '_' and '-': {label!r}")
-        commit = _Commit(f"{len(self._commits()):010d}", kind, label, unique_name())
-        frame.selectExpr(*self.schema.names).write.parquet(self._path(commit))
-        self._files.write_text(f"{self._markers}/{commit}", "")
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The latest rows of the given parts, or of all."""
+        latest = {
+            name.removeprefix("part="): f"{folder}/{name}"
+            for folder in map(self._log.path, self._log.commits())
+            for name in self._log.files.names(folder)
+            if name.startswith("part=")
+        }
+        wanted = latest.keys() if parts is None else latest.keys() & set(parts)
+        return self._rows([latest[part] for part in sorted(wanted)])
+
+    def replace(
+        self, frame: DataFrame, label: str, part: Column, emptied: Collection[str] = ()
+    ) -> bool:
+        """Replace every ``part`` that the frame has rows for, and empty the other ones listed.
+
+        Returns False if the label was applied before.
+        """
+
+        def write(folder: str) -> None:
+            rows = frame.select(*self.schema.names, part.alias("part")).hint("rebalance", "part")
+            rows.write.partitionBy("part").parquet(folder)
+            for name in emptied:
+                self._log.files.make_folder(f"{folder}/part={name}")
+
+        if label in self.labels():
+            return False
+        self._log.commit("parts", label, write)
+        return True

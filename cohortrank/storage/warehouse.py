@@ -1,5 +1,6 @@
 """Named catalog tables that a rerun replaces."""
 
+import json
 from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -45,6 +46,17 @@ class Warehouse:
         """Read a stored table."""
         return self.spark.table(self._qualified(name))
 
+    def reopen(self, name: str) -> DataFrame:
+        """Read a table that :meth:`save` stored, even if the catalog has since forgotten it."""
+        if not self.spark.catalog.tableExists(self._qualified(name)):
+            files, folder = FileSystem(self.spark, self.folder), f"{self.folder}/{name}"
+            versions = (f"{folder}/{version}" for version in reversed(files.names(folder)))
+            latest = next((path for path in versions if files.exists(f"{path}/_SUCCESS")), None)
+            if latest is None:
+                raise FileNotFoundError(f"no table {name} has been stored in {self.folder}")
+            self.register(name, latest, self.spark.read.parquet(latest).schema)
+        return self.table(name)
+
     def save(self, name: str, frame: DataFrame) -> DataFrame:
         """Store a frame in place of any earlier table of that name, and read it back."""
         location = f"{self.folder}/{name}/{unique_name()}"
@@ -81,13 +93,30 @@ class Warehouse:
         self.register(name, location, StructType([routed.rows.schema[each] for each in columns]))
 
     def register(self, name: str, location: str, schema: StructType) -> None:
-        """Give existing Parquet files a table name, without copying them."""
+        """Give existing Parquet files a table name, without copying them.
+
+        With unchanged columns the name moves in one step. Otherwise the table is created anew,
+        and the earlier one is put back if that fails.
+        """
         catalog, table = self.spark.catalog, self._qualified(name)
-        if catalog.tableExists(table):
-            if catalog.getTable(table).tableType != "EXTERNAL":
-                raise ValueError(f"{table} is not an external table; replacing it would destroy it")
-            self.spark.sql(f"DROP TABLE {table}")
-        catalog.createTable(table, self._absolute(location), "parquet", schema)
+        location = self._absolute(location)
+        if not catalog.tableExists(table):
+            catalog.createTable(table, location, "parquet", schema)
+            return
+        earlier = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").collect()[0][0])
+        if earlier["type"] != "EXTERNAL":
+            raise ValueError(f"{table} is not an external table; replacing it would destroy it")
+        earlier_schema = self.table(name).schema
+        if earlier_schema.simpleString() == schema.simpleString():
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {literal(location)}")
+            catalog.refreshTable(table)
+            return
+        self.spark.sql(f"DROP TABLE {table}")
+        try:
+            catalog.createTable(table, location, "parquet", schema)
+        except BaseException:
+            catalog.createTable(table, earlier["location"], "parquet", earlier_schema)
+            raise
 
     def _absolute(self, path: str) -> str:
         # The catalog would resolve a relative path against its own folder, unlike Spark's writers.
