@@ -37,6 +37,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
         "batting_updates": _updates(chance, batting),
         "csv_lines": _numbered(_csv_lines(chance, datasets)),
         "stat_lines": _numbered(_stat_lines(chance, batting, appearances)),
+        "export_lines": _numbered(_csv_lines(chance, _as_exported(chance, datasets))),
     }
 
 
@@ -167,6 +168,21 @@ def _csv_lines(chance: random.Random, datasets: dict[str, list[dict]]) -> list[d
     return chance.sample(result, len(result))
 
 
+def _as_exported(chance: random.Random, datasets: dict[str, list[dict]]) -> dict[str, list[dict]]:
+    """The datasets with some whole numbers as 12.0, and weights reissued with five decimals."""
+
+    def exported(value):
+        if isinstance(value, float):
+            return f"{value + chance.randrange(100) / 1e5:.5f}"
+        return f"{value}{chance.choice(['', '.0', '.00'])}" if isinstance(value, int) else value
+
+    reissued = datasets | {"woba": datasets["woba"] + datasets["woba"][::3]}
+    return {
+        dataset: [{name: exported(value) for name, value in row.items()} for row in rows]
+        for dataset, rows in reissued.items()
+    }
+
+
 def _stat_lines(chance: random.Random, batting: list[dict], appearances: list[dict]) -> list[dict]:
     batted = "playerid yearid ab h h2b h3b hr".split()
     fielded = "playerid yearid g_all g_batting g_defense".split() + APPEARANCES.names[8:19]

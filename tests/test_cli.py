@@ -66,6 +66,41 @@ def test_load_and_then_search_the_catalog(inputs, tmp_path, capsys):
     assert (tmp_path / "out.csv").read_text().splitlines() == REPORT
 
 
+def test_documents_loaded_by_an_earlier_session_are_searched_without_their_files(inputs, tmp_path):
+    run("load", "--as-text", **inputs, database="earlier", folder=tmp_path / "tables")
+    for path in inputs.values():
+        Path(path).write_text("")
+    run("search-loaded", database="later", folder=tmp_path / "tables", output=tmp_path / "out.csv")
+    assert REPORT[1] in (tmp_path / "out.csv").read_text().splitlines()
+
+
+def test_load_accounts_for_every_one_of_many_files(inputs, tmp_path):
+    (tmp_path / "many").mkdir()
+    for number in range(101):
+        shutil.copy(inputs["batting"], tmp_path / "many" / f"{number}.csv")
+    account = tmp_path / "account.csv"
+    run("load", **inputs | {"batting": tmp_path / "many"}, folder=tmp_path / "t", account=account)
+    assert account.read_text().count(",batting,24,0,0,0,") == 101
+
+
+def test_search_exports(inputs, tmp_path, caplog):
+    run("search-exports", **inputs, folder=tmp_path / "tables", output=tmp_path / "out.csv")
+    assert (tmp_path / "out.csv").read_text().splitlines() == REPORT
+    assert "Columns of batting: ab int," in caplog.text
+
+
+def test_complete_weights_names_the_seasons_that_stay_without(hand_dir, tmp_path, caplog):
+    run("complete-weights", data=hand_dir, folder=tmp_path / "tables", output=tmp_path / "w.csv")
+    assert (tmp_path / "w.csv").read_text().count("published") == 3
+    assert "No weights could be derived for 2020" in caplog.text
+
+
+def test_career_history(hand_dir, tmp_path, capsys):
+    changes = f"{hand_dir}/batting_updates.parquet"
+    run("career-history", data=hand_dir, folder=tmp_path, changes=changes, as_of="2025-08-01")
+    assert "two_seasons" in capsys.readouterr().out
+
+
 def test_search_lines(spark, inputs, tmp_path):
     catcher = "2000,0,0,0,0,9,0,0,0,0,0,0,0,0,0,,,,,,"
     careers = {"sets_bar": 1000, "abc": 1756}

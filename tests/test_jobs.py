@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from cohortrank.jobs.catalog import register_data_folder, search_catalog
 from cohortrank.jobs.loading import load_documents, load_typed, validate_batting
 from cohortrank.jobs.search import search_csv, search_text_lines
-from cohortrank.jobs.stores import BattingStore, CareerStore
+from cohortrank.jobs.stores import BattingStore, CareerStore, Layout
 from cohortrank.queries import candidates, careers, deliveries, documents, lines, updates
 from cohortrank.rules import DOCUMENT_RULES, MAIN_RULES, PLAYER_CATEGORY_RULES
 from cohortrank.sources.tables import read_table, read_tables
@@ -31,7 +31,7 @@ class Stopped(Exception):
     """Stands for a run being killed."""
 
 
-def stop(*_):
+def stop(*_, **__):
     raise Stopped
 
 
@@ -99,6 +99,7 @@ def test_text_search_writes_lines_and_sets_rejects_aside(spark, odd_dir, tmp_pat
         path.write_bytes("".join(f"{line}\n" for line in half).encode())
     inputs, output = csv_inputs(odd_dir, tmp_path), tmp_path / "output"
     sides = {name: inputs[name] for name in ("weights", "ballots")}
+    search_text_lines(spark, lines=str(paths[0]), **sides, output=str(output))
     search_text_lines(spark, lines=list(map(str, paths)), **sides, output=str(output))
 
     written = [
@@ -174,6 +175,12 @@ def test_documents_keep_blank_and_missing_apart_and_are_not_doubled(spark, wareh
     assert_rows(stored, [("2000", ""), ("2001", None), (" x ", "1"), ("2002", "1,5")])
 
 
+def test_a_file_that_lacks_its_header_is_named(spark, warehouse):
+    files = delivered("woba", "good.csv", ["Season,wBB"]) + delivered("woba", "cut.csv", ["2000,1"])
+    with pytest.raises(ValueError, match="cut.csv does not start with a header"):
+        load_documents(table(spark, "csv_lines", files), warehouse)
+
+
 def test_every_batting_row_is_stored_as_valid_or_quarantined(spark, odd_dir, warehouse):
     batting = read_table(spark, odd_dir, "batting")
     quarantined = validate_batting(batting, warehouse)
@@ -198,6 +205,21 @@ def test_corrections_may_come_in_any_feeds_and_any_number_of_times(spark, odd_di
     assert sorted(batting_store.read().inputFiles()) == files
 
 
+def test_a_feed_of_one_change_rewrites_one_part(spark, hand_dir, tmp_path):
+    def deletion(update_id: int, playerid: str, yearid: int):
+        key = {"playerid": playerid, "yearid": yearid}
+        return table(spark, "batting_updates", [{"update_id": update_id, "op": "delete", **key}])
+
+    store, batting = BattingStore(spark, str(tmp_path)), read_table(spark, hand_dir, "batting")
+    store.initialize(batting, Layout(seasons=1, buckets=3))
+    before = set(store.read().inputFiles())
+    BattingStore(spark, str(tmp_path)).merge(deletion(1, "plain", 2000))
+    after = set(store.read().inputFiles())
+    assert (len(before), len(before - after), len(after - before)) == (6, 1, 1)
+    store.merge(deletion(2, "too_recent", 2017))
+    assert_rows(store.read(), batting.where("playerid != 'plain' AND yearid != 2017"))
+
+
 def test_a_stopped_merge_leaves_the_old_table_and_a_rerun_completes_it(
     spark, odd_dir, batting_store, tmp_path, monkeypatch
 ):

@@ -1,13 +1,16 @@
 """The models against brute force, exact solutions and held-out data."""
 
+import math
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from cohortrank.models import forecast, induction, leagues, profiles, run_weights
 from cohortrank.queries import careers, models, seasons
+from cohortrank.queries.shared_sql import SEARCH
 from cohortrank.sources.tables import read_records, read_tables
-from tests.builders import stint, table
+from tests.builders import season_weights, stint, table
 from tests.comparison import assert_matches_sql, assert_rows, sql_rows
 
 PROFILES = """
@@ -221,3 +224,38 @@ def test_a_league_in_which_everyone_hits_twice_as_well_has_twice_the_factor(spar
     [weights] = read_tables(spark, hand_dir, "woba_weights")
     found = leagues.league_strength(table(spark, "batting", rows), weights, iterations=2)
     assert_rows(found, [("hard", 2, 2000, 2 / 3), ("easy", 2, 2000, 4 / 3)])
+
+
+def test_forecast_changes_gradually_with_the_number_of_training_cases(spark):
+    weights = table(spark, "woba_weights", map(season_weights, (2000, 2001, 2016, 2017)))
+
+    def predicted(cases: int) -> float:
+        rows = [stint("star", year, 500, 200) for year in (2016, 2017)]
+        for n in range(cases):
+            rows += [stint(f"p{n}", 2000, 500, 120 + n * 7 % 40), stint(f"p{n}", 2001, 500, 140)]
+        [row] = forecast.next_season_forecast(table(spark, "batting", rows), weights).collect()
+        return row.predicted_woba
+
+    untrained, fewer, more = map(predicted, (0, 29, 30))
+    assert untrained == 0.4
+    assert fewer < 0.35 and more == pytest.approx(fewer, abs=0.003)
+
+
+def test_significance_is_the_corrected_normal_test(spark, data_dir):
+    squares = """
+        wbb^2 * (bb::BIGINT - coalesce(ibb, 0)) + whbp^2 * coalesce(hbp, 0) + w2b^2 * h2b
+        + w1b^2 * (h::BIGINT - h2b - h3b - hr) + w3b^2 * h3b + whr^2 * hr"""
+    sums = f"""
+        WITH {SEARCH} SELECT playerid, most_played_position, c.woba, threshold, d, sum({squares})
+        FROM candidates c JOIN batting USING (playerid) JOIN woba_weights USING (yearid)
+        GROUP BY ALL"""
+    tests = []
+    for *listed, rate, bar, chances, squared in sql_rows(sums, data_dir):
+        variance = (squared / chances - rate**2) / chances if chances > 0 else 0
+        error = math.sqrt(max(variance, 0))
+        tail = math.erfc((rate - bar) / error / math.sqrt(2)) / 2 if error else 1.0
+        tests.append((*listed, rate, bar, error, max(tail, 1e-12)))
+    tests.sort(key=lambda test: test[-1])
+    bounds = [len(tests) * test[-1] / place for place, test in enumerate(tests, start=1)]
+    expected = [(*test, min(bounds[at:]), min(bounds[at:]) <= 0.05) for at, test in enumerate(tests)]
+    assert_rows(models.candidate_significance(spark, data_dir), expected)

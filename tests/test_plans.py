@@ -4,9 +4,10 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from cohortrank.plans import documents
-from cohortrank.plans.ballots import inducted_players
+from cohortrank.plans import comparisons, documents
+from cohortrank.plans.ballots import flag_inductees, inducted_players
 from cohortrank.plans.careers import Rate, career_custom_rates, career_woba
 from cohortrank.plans.players import player_careers
 from cohortrank.plans.positions import appearance_totals
@@ -31,6 +32,10 @@ def count_nodes(plan: str, node: str) -> int:
     return len(re.findall(rf"^\(\d+\) {node}\b", plan, re.MULTILINE))
 
 
+def shuffled_columns(plan: str) -> list[str]:
+    return re.findall(r"^\(\d+\) Exchange\nInput .*", plan, re.MULTILINE)
+
+
 def test_callers_supply_rates_as_sql_or_as_functions(spark):
     batting = table(spark, "batting", [stint("a", 1900, 10, 4), stint("a", 1901, 6, None)])
     rates = [Rate("outs", "ab - h", "int"), Rate("root", lambda h, ab: np.sqrt(ab) + h, "float")]
@@ -76,10 +81,30 @@ def test_weights_beyond_the_limit_are_not_broadcast(spark, tiny_dir, as_large_da
 def test_a_salted_join_still_reads_only_the_columns_it_needs(
     spark, tiny_dir, as_large_data, plan_of
 ):
-    plan = plan_of(seasons.team_season_sql_functions(spark, tiny_dir))
+    flagged = flag_inductees(*read_tables(spark, tiny_dir, "batting", "halloffame"))
+    plan = plan_of(flagged.select("teamid", "is_inducted"))
     assert "_salt" in plan and "rbi" not in plan
 
 
+def test_team_seasons_shuffle_batting_only_as_sums(
+    spark, tiny_dir, as_large_data, plan_of, monkeypatch
+):
+    # The weights have one row per season however large the records are.
+    monkeypatch.setattr("cohortrank.plans.careers.broadcast_if_small", F.broadcast)
+    plan = plan_of(seasons.team_season_sql_functions(spark, tiny_dir))
+    assert shuffled_columns(plan) and not any("h2b" in each for each in shuffled_columns(plan))
+
+
+def test_a_large_feed_shuffles_only_the_batting_that_it_may_change(
+    spark, tiny_dir, as_large_data, plan_of, monkeypatch
+):
+    monkeypatch.setattr(comparisons, "_candidate_changes", lambda records, rules: records.batting)
+    plan = plan_of(candidates.candidate_changes_after_updates(spark, tiny_dir))
+    tree, raw = plan.partition("\n\n")[0], [c for c in shuffled_columns(plan) if " h2b#" in c]
+    assert len(raw) == 1 and "_salt" in raw[0]
+    assert re.search(r"Exchange.*\n.*Project.*\n.*Filter.*\n.*BroadcastHashJoin", tree)
+
+
 def test_the_shortlist_is_cut_before_it_is_shuffled(spark, tiny_dir, as_large_data, plan_of):
     assert "10, Partial" in plan_of(candidates.top_unballoted_candidates(spark, tiny_dir))
 

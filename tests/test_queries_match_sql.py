@@ -19,6 +19,8 @@ UNSTATED = [
     "approx_distinct_players",
     "approx_percentage_beaten",
     "approx_position_quantiles",
+    "candidate_significance",
+    "complete_season_weights",
     "fit_run_weights",
     "hitter_archetypes",
     "induction_probability",

@@ -2,6 +2,7 @@
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from cohortrank.sources.csv_files import read_csv
 from cohortrank.sources.deliveries import check_lines, infer_schemas, read_delivery
@@ -33,6 +34,16 @@ def test_csv_types_are_inferred_where_no_schema_is_given(spark, tmp_path):
     assert_rows(found, [("a", 1, 2.0), ("b", None, 2.5)])
 
 
+def test_csv_counts_may_be_written_with_a_point_but_must_be_whole(spark, tmp_path):
+    path = tmp_path / "ballots.csv"
+    path.write_text("yearID,votes\n2000.0,12.0\n2001,\n")
+    assert read_csv(spark, str(path), BALLOTS).dtypes == [("yearid", "bigint"), ("votes", "int")]
+    assert_rows(read_csv(spark, str(path), BALLOTS), [(2000, 12), (2001, None)])
+    path.write_text("yearID,votes\n2000,12.5\n")
+    with pytest.raises(PySparkException, match="votes is not a whole number: 12.5"):
+        read_csv(spark, str(path), BALLOTS).collect()
+
+
 def test_the_year_of_the_weights_may_be_called_season(spark, tmp_path):
     (tmp_path / "woba.csv").write_text("Season,wBB,R/PA\n2000,.7,0.1\n")
     weights = read_csv(spark, str(tmp_path / "woba.csv"), WEIGHTS)

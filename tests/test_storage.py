@@ -1,16 +1,17 @@
 """Reports, named tables, versioned tables and the shared work folder."""
 
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import DEFAULT, Mock
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
+from cohortrank.operators.sizes import estimated_bytes
 from cohortrank.storage.files import FileSystem
 from cohortrank.storage.reports import write_csv_report
 from cohortrank.storage.versioned import VersionedTable
-from cohortrank.storage.workspace import checkpoint_measured, new_folder, shared_folder
+from cohortrank.storage.workspace import checkpoint, checkpoint_measured, new_folder, shared_folder
 from tests.builders import frame, session_settings
 from tests.comparison import assert_rows
 
@@ -52,6 +53,13 @@ def test_a_checkpoint_measures_its_rows_on_the_way(spark):
     assert stored.count() == 10
 
 
+def test_size_estimates_stay_finite_in_a_loop_of_joins(spark):
+    rows = spark.range(0, 100, numPartitions=1)
+    for _ in range(5):
+        rows = checkpoint(rows.join(rows.selectExpr("id + 0 AS id"), "id"))
+    assert estimated_bytes(rows) < 2**63 and rows.count() == 100
+
+
 def test_a_report_of_many_parts_becomes_one_ordered_file(spark, tmp_path):
     path = tmp_path / "new folder" / "report.csv"
     rows = spark.range(500).selectExpr("499 - id AS place")
@@ -115,6 +123,18 @@ def test_a_named_table_is_replaced_only_by_a_complete_one(spark, warehouse):
     assert_rows(first, [("old", 1)])
 
 
+def test_a_failure_while_the_name_moves_leaves_the_earlier_table(spark, warehouse, monkeypatch):
+    warehouse.save("pairs", frame(spark, PAIRS, [("old", 1)]))
+    create = Mock(wraps=spark.catalog.createTable, side_effect=[OSError("lost"), DEFAULT])
+    monkeypatch.setattr(spark.catalog, "createTable", create)
+    with pytest.raises(OSError, match="lost"):
+        warehouse.save("pairs", spark.range(2))
+    assert_rows(warehouse.table("pairs"), [("old", 1)])
+    warehouse.save("pairs", frame(spark, PAIRS, [("new", 2)]))
+    assert_rows(warehouse.table("pairs"), [("new", 2)])
+    assert create.call_count == 2
+
+
 def test_a_table_whose_files_the_catalog_owns_is_not_replaced(spark, warehouse):
     spark.range(3).write.saveAsTable(f"{warehouse.database}.precious")
     with pytest.raises(ValueError, match="not an external table"):
@@ -147,6 +167,30 @@ def test_upserts_keep_the_newest_row_of_each_key_across_compactions(spark, tmp_p
     assert table.labels() == [f"step-{step}" for step in range(6)]
 
 
+def test_a_hundred_appends_take_few_folders_and_no_listings(spark, tmp_path, monkeypatch):
+    table = versioned(spark, tmp_path, compact_every=8)
+    listings = Mock(wraps=FileSystem.names)
+    for step in range(100):
+        row = spark.range(0, 1, numPartitions=1).selectExpr("'a' AS key", f"{step} AS value")
+        table.upsert(row, f"batch-{step}")
+        monkeypatch.setattr(FileSystem, "names", lambda *given: listings(*given))
+    assert listings.call_count == 0
+    reopened = versioned(spark, tmp_path)
+    assert_rows(reopened.read(), [("a", step) for step in range(100)])
+    assert len({file.rpartition("/")[0] for file in reopened.read().inputFiles()}) == 1 + 4 + 4
+    assert not reopened.upsert(row, "batch-3")
+
+
+def test_only_the_wanted_keys_are_merged(spark, tmp_path):
+    table = versioned(spark, tmp_path, key=["key"])
+    table.replace(frame(spark, PAIRS, [("a", 1), ("b", 1), (None, 1)]), "first")
+    table.upsert(frame(spark, PAIRS, [("a", 2), ("b", 2)]), "second")
+    wanted = table.read(among=frame(spark, "key string", [("a",), (None,)]))
+    plan = wanted._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("LeftSemi")
+    assert_rows(wanted, [("a", 2), (None, 1)])
+
+
 def test_a_label_is_applied_once(spark, tmp_path):
     table, rows = versioned(spark, tmp_path), frame(spark, PAIRS, [("a", 1)])
     assert [table.upsert(rows, label) for label in ("one", "two", "one")] == [True, True, False]
