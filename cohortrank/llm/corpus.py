@@ -45,9 +45,11 @@ def filter_by_id(
     docs: DataFrame, ids: DataFrame, how: Literal["left_semi", "left_anti"]
 ) -> DataFrame:
     """The documents whose ``doc_id`` is, or is not, in ``ids``. Texts move only for a long list."""
-    return filter_documents(
-        docs, lambda rows: join_lookup(rows, ids.select("doc_id"), ["doc_id"], how)
-    )
+
+    def choose(rows: DataFrame) -> DataFrame:
+        return join_lookup(rows, ids.select("doc_id"), ["doc_id"], how, few_match=True)
+
+    return filter_documents(docs, choose)
 
 
 def _hide_others(frame: DataFrame, *names: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cohortrank.functions.columns import named
 from cohortrank.llm.batches import map_batches, offsets_of, text_slices, utf8
-from cohortrank.llm.corpus import document_texts, filter_documents
+from cohortrank.llm.corpus import document_texts, filter_by_id, filter_documents
 from cohortrank.llm.words import SPACED
 from cohortrank.operators.joins import join_lookup, join_totals
 from cohortrank.storage.workspace import checkpoint, checkpoint_measured
@@ -66,21 +66,17 @@ def exact_duplicates(docs: DataFrame, block_bytes: int = 4096) -> DataFrame:
 
 def drop_exact_duplicates(docs: DataFrame, block_bytes: int = 4096) -> DataFrame:
     """The rows that ``exact_duplicates`` keeps, with all their columns."""
-    verdicts = exact_duplicates(docs, block_bytes).groupBy("doc_id")
-    verdicts = verdicts.agg(
-        *named(dropped="count_if(NOT kept)", kept="collect_list(IF(kept, text_sha256, NULL))")
-    )
-    losers, ids = checkpoint_measured(
-        verdicts.where("dropped > 0"), shared="count_if(size(kept) > 0)"
-    )
+    groups = exact_duplicates(docs, block_bytes)
+    ids = groups.groupBy("doc_id").agg(*named(all_kept="every(kept)", some_kept="any(kept)"))
+    losers, counts = checkpoint_measured(ids.where("NOT all_kept"), shared="count_if(some_kept)")
 
     def choose(rows: DataFrame) -> DataFrame:
-        untouched = join_lookup(rows, losers.select("doc_id"), ["doc_id"], "left_anti")
-        if not ids["shared"]:
+        untouched = filter_by_id(rows, losers, "left_anti")
+        if not counts["shared"]:
             return untouched
         # Where a kept and a dropped row share an id, their texts must tell them apart.
         key = ["doc_id", "text_sha256"]
-        kept = losers.selectExpr("doc_id", "explode(kept) AS text_sha256")
+        kept = filter_by_id(groups.where("kept").select(*key), losers, "left_semi")
         digested = rows.select("*", *named(text_sha256=_TEXT_SHA256))
         survivors = join_lookup(digested, kept, key, "left_semi").dropDuplicates(key)
         return untouched.unionByName(survivors.drop("text_sha256"))

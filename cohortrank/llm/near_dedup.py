@@ -6,7 +6,8 @@ brought together once, to confirm its links on the full sets. A group yields one
 never all its pairs.
 
 A crowd of close copies is first linked to its pivot. Only the members that this leaves outside the
-pivot's component are then compared with the others, in tiles of a bounded size.
+pivot's component are then compared with the others, in tiles of a bounded size. That step costs the
+product of the two numbers, spread evenly over the cluster.
 """
 
 from collections.abc import Iterator
@@ -124,7 +125,7 @@ def _outsiders_against_crowds(crowds: DataFrame, labels: DataFrame) -> DataFrame
         ("label != crowd AND NOT close", 1, _LEFT),
         ("label = crowd AND close", 1, _RIGHT),
     )
-    offered = (f"struct({when} AS taken, {job} AS job, {side} AS side)" for when, job, side in roles)
+    offered = ("struct({} AS taken, {} AS job, {} AS side)".format(*role) for role in roles)
     cast = members.selectExpr("*", f"inline(array({', '.join(offered)}))").where("taken")
     return cast.selectExpr("doc_id", "sketch", "xxhash64(crowd, job) AS job", "label", "side")
 

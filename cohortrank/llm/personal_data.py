@@ -126,7 +126,8 @@ def _describe_mention(value: Column, start: Column, before: Column, after: Colum
         return F.regexp_extract_all(F.lower(context), F.lit(r"\p{L}+"), 0)
 
     def pattern(name: str, first: Column, second: Column) -> Column:
-        return F.when(first.isNotNull() & second.isNotNull(), F.xxhash64(F.lit(name), first, second))
+        is_complete = first.isNotNull() & second.isNotNull()
+        return F.when(is_complete, F.xxhash64(F.lit(name), first, second))
 
     def patterns(left: Column, right: Column) -> Column:
         leading = pattern("leading", F.get(left, 1), F.get(left, 0))

@@ -1,7 +1,7 @@
 """The operators with their production settings, as ``function(spark, data_dir)``.
 
-The data folder holds ``documents``, ``benchmark`` and ``conversations`` as Parquet. Where SQL can
-state a result, a ``*_SQL`` constant does so in DuckDB's dialect.
+The data folder holds ``documents`` and ``benchmark`` as Parquet. Where SQL can state a result, a
+``*_SQL`` constant does so in DuckDB's dialect.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -101,8 +101,10 @@ WITH RECURSIVE split AS (
         '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), shingles AS (
-    SELECT DISTINCT doc_id, unnest([array_to_string(words[i:i + 4], ' ')
-                                    FOR i IN generate_series(1, greatest(len(words) - 4, 1))]) shingle
+    SELECT DISTINCT doc_id, unnest([
+        array_to_string(words[i:i + 4], ' ')
+        FOR i IN generate_series(1, greatest(len(words) - 4, 1))
+    ]) AS shingle
     FROM split WHERE len(words) > 0
 ), sizes AS (
     SELECT doc_id, count(shingle) AS size FROM split LEFT JOIN shingles USING (doc_id) GROUP BY ALL

@@ -25,7 +25,7 @@ from cohortrank.operators.joins import join_lookup
 
 @dataclass(frozen=True)
 class SecretRule:
-    """A match of ``pattern`` is a secret if its ``group`` has at least ``min_length`` characters."""
+    """A match of ``pattern`` is a secret if its ``group`` is at least ``min_length`` long."""
 
     kind: str
     pattern: str
@@ -77,7 +77,8 @@ def find_secrets(
         if index is None:
             index = build_index(docs, set().union(*(each.trigrams() for each in indexed.values())))
         candidates = search_index(index, list(indexed.values()))
-        rows = join_lookup(rows.withColumn("block", F.expr(BLOCK)), candidates, ["block"], "left")
+        rows = rows.withColumn("block", F.expr(BLOCK))
+        rows = join_lookup(rows, candidates, ["block"], "left", few_match=True)
 
     def verified(rank: int, rule: SecretRule) -> Column:
         spans = find_spans(F.col("text"), rule.kind, rank, rule.pattern, rule.is_valid)

@@ -110,18 +110,20 @@ def remove_repeated_passages(docs: DataFrame, settings: Chunking = Chunking()) -
     the ``removed_spans`` of the original, in code points. A null text becomes empty, a null id
     comes first, and the copies of a repeated row count as one document.
     """
-    # The version tells apart different texts under one id.
-    rows = document_texts(docs).withColumn("version", F.hash("text"))
+    # A row without an id gets a negative one from its text. The version tells apart different
+    # texts under one id.
+    key = named(owner="coalesce(doc_id, xxhash64(text) | shiftleft(1L, 63))", version="hash(text)")
+    rows = document_texts(docs).select("*", *key)
     digest = partial(_digest_chunks, reach=settings.reach)
-    chunks = map_batches(rows, digest, "digest long, doc_id long, version int, place int")
-    occurrence = "struct(doc_id, version, place)"
+    chunks = map_batches(rows, digest, "digest long, owner long, version int, place int")
+    occurrence = "struct(owner, version, place)"
     firsts = chunks.groupBy("digest").agg(
         *named(first=f"min({occurrence})", repeated=f"min({occurrence}) != max({occurrence})")
     )
-    marks = firsts.groupBy(*named(owner="first.doc_id", owner_version="first.version")).agg(
+    marks = firsts.groupBy(*named(owner="first.owner", version="first.version")).agg(
         *named(firsts="collect_list(first.place * 2 + CAST(repeated AS INT))")
     )
-    marked = rows.join(marks, F.expr("doc_id <=> owner AND version = owner_version"), "left")
+    marked = rows.join(marks, ["owner", "version"], "left")
     cut = partial(_cut_out_copies, settings=settings)
     return map_batches(marked.select("doc_id", "text", "firsts"), cut, _CLEANED)
 
@@ -133,7 +135,7 @@ def _digest_chunks(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa
         yield pa.record_batch(
             {
                 "digest": chunks.digests(),
-                "doc_id": batch["doc_id"].take(owner),
+                "owner": batch["owner"].take(owner),
                 "version": batch["version"].take(owner),
                 "place": (np.arange(len(owner)) - chunks.offsets[owner]).astype(np.int32),
             }

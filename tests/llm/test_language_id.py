@@ -32,7 +32,8 @@ def is_held_out(doc_id: int) -> bool:
 def test_held_out_documents_are_recognised_without_their_labels(spark, small_dir, tmp_path):
     given = read_rows(small_dir)
     truth = {row["doc_id"]: row["lang"] for row in given}
-    rows = [(r["doc_id"], r["text"], "zz" if is_held_out(r["doc_id"]) else r["lang"]) for r in given]
+    labels = {doc_id: "zz" if is_held_out(doc_id) else lang for doc_id, lang in truth.items()}
+    rows = [(row["doc_id"], row["text"], labels[row["doc_id"]]) for row in given]
     found = predicted_languages(spark, write_table(tmp_path, "documents", rows, **TYPES)).collect()
     assert len(found) == len(given) and "zz" not in {row.lang_pred for row in found}
     assert all(row.held_out == is_held_out(row.doc_id) and 0 <= row.score <= 1 for row in found)

@@ -82,7 +82,8 @@ def test_counts_are_exact_and_the_network_beats_them_on_held_out_text(spark, sma
     assert_rows([(row.doc_id, *row[2:6]) for row in found], expected)
     unseen = [row for row in found if row.held_out]
     assert {row.doc_id for row in unseen} == held_out
-    assert sum(row.score - row.base_score for row in unseen) > 0.15 * sum(r.n_tokens for r in unseen)
+    gain = sum(row.score - row.base_score for row in unseen)
+    assert gain > 0.15 * sum(row.n_tokens for row in unseen)
 
 
 def test_word_order_is_learned(spark):
@@ -96,7 +97,8 @@ def test_word_order_is_learned(spark):
 
 def test_odd_rows_with_most_words_outside_the_head(spark, without_broadcasts):
     training = [(n, prose(200, n)) for n in range(30)] + [(None, None), *[(31, "É é A a")] * 2]
-    rows = [*training, (40, ""), (41, " \n"), (42, prose(30_000, 42)), (43, "x" * 99 + " un\xa0seen")]
+    rows = [*training, (40, ""), (41, " \n"), (42, prose(30_000, 42))]
+    rows += [(43, "x" * 99 + " un\xa0seen")]
     model = train_language_model(documents(spark, training), head_words=50)
     found = score_documents(documents(spark, rows), model).collect()
     assert_rows([row[:5] for row in found], counted_scores([text for _, text in training], rows))

@@ -46,7 +46,8 @@ def test_the_limit_chains_and_odd_rows(spark):
 
     long = prose(60_000, 3)
     rows = [(1, first(45, 1)), (2, first(60, 1)), (3, first(80, 1))]
-    rows += [(4, first(74, 2)), (5, first(99, 2)), (6, long), (7, edited(long, range(0, 60_000, 99)))]
+    rows += [(4, first(74, 2)), (5, first(99, 2))]
+    rows += [(6, long), (7, edited(long, range(0, 60_000, 99)))]
     rows += [(8, None), (9, ""), (10, " \n"), (11, "Few words"), (12, "few\tWORDS "), (13, "few")]
     rows += [(None, "few words"), (14, "é"), (14, "é"), (15, "É")]
     assert_rows(

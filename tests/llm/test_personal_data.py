@@ -14,14 +14,15 @@ def digits(text: str) -> list[int]:
     return [int(each) for each in re.findall("[0-9]", text)]
 
 
-def passes_luhn(numbers: list[int]) -> bool:
-    return sum(sum(divmod(n * (1 + at % 2), 10)) for at, n in enumerate(numbers[::-1])) % 10 == 0
+def is_card(text: str) -> bool:
+    terms = [sum(divmod(n * (1 + at % 2), 10)) for at, n in enumerate(digits(text)[::-1])]
+    return 14 <= len(terms) <= 19 and sum(terms) % 10 == 0
 
 
 RULES = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda m: max(map(int, m.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda m: 14 <= len(digits(m)) <= 19 and passes_luhn(digits(m))),
+    "card": (r"[0-9]([ -]?[0-9])+", is_card),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 10 <= len(digits(m)) <= 15),
 }
 FRAGMENTS = [

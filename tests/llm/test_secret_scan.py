@@ -14,7 +14,9 @@ from cohortrank.llm.trigram_index import EVERYTHING, Query, build_index, search_
 from tests.comparison import assert_rows
 from tests.llm.corpora import documents, write_documents
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+)
 RULES = {
     "assign": (ASSIGNMENT, lambda match: len(match[2]) >= 6),
     "access": ("AKIA[A-Z0-9]+", lambda match: len(match[0]) >= 20),
@@ -68,7 +70,8 @@ def test_only_the_hexadecimal_rule_needs_a_full_scan():
 
 
 def test_postings_are_intersected_within_a_document(spark):
-    docs = documents(spark, [(0, "a TOKEN"), (1, "toke"), (2, "oken"), (63, "tok oke ken"), (64, "")])
+    rows = [(0, "a TOKEN"), (1, "toke"), (2, "oken"), (63, "tok oke ken"), (64, "")]
+    docs = documents(spark, rows)
     assert_rows(search_index(build_index(docs), [trigram_query("token")]), [(0, [1 - 2**63])])
 
 
