@@ -26,7 +26,7 @@ from cohortrank.functions.text import (
 from cohortrank.operators.joins import join_lookup
 from cohortrank.operators.sizes import spread_if_small
 from cohortrank.sources.schemas import DATASETS, HEADER_ALIASES
-from cohortrank.storage.workspace import work_table
+from cohortrank.storage.workspace import checkpoint
 
 BAD_OUTCOMES = ("bad_shape", "bad_value")
 REQUIRED_COLUMNS = ("playerid", "yearid")
@@ -44,7 +44,7 @@ def read_delivery(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
 
 def find_headers(delivery: DataFrame) -> DataFrame:
     """Each file's header, stored, so that no later step has to search the lines for it."""
-    return work_table(_headers(delivery), "headers")
+    return checkpoint(_headers(delivery))
 
 
 def check_lines(
@@ -222,7 +222,7 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         .agg(*named(length="count(*)", first="min(serial)"))
         .selectExpr("file_name", "block", f"{earlier} - first + 1 AS shift")
     )
-    numbered = join_lookup(lines, work_table(shifts, "blocks"), ["file_name", "block"])
+    numbered = join_lookup(lines, shifts, ["file_name", "block"])
     return numbered.selectExpr("file_name", "serial + shift AS line_no", "line")
 
 

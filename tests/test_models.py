@@ -257,5 +257,6 @@ def test_significance_is_the_corrected_normal_test(spark, data_dir):
         tests.append((*listed, rate, bar, error, max(tail, 1e-12)))
     tests.sort(key=lambda test: test[-1])
     bounds = [len(tests) * test[-1] / place for place, test in enumerate(tests, start=1)]
-    expected = [(*test, min(bounds[at:]), min(bounds[at:]) <= 0.05) for at, test in enumerate(tests)]
+    q_values = [min(bounds[at:]) for at in range(len(tests))]
+    expected = [(*test, q, q <= 0.05) for test, q in zip(tests, q_values)]
     assert_rows(models.candidate_significance(spark, data_dir), expected)

@@ -14,7 +14,7 @@ STATEMENTS = {
 }
 STATED = [name for name, sql in STATEMENTS.items() if sql]
 
-# These are checked against brute force or held-out data in test_estimates and test_models.
+# These are checked against brute force or held-out data in other modules.
 UNSTATED = [
     "approx_distinct_players",
     "approx_percentage_beaten",

@@ -34,7 +34,8 @@ def test_funnel(spark, hand_dir):
 
 
 def test_near_misses(spark, extended):
-    others = [("too_short", 2000, 3000, 1200), ("tied", 2000, 4000, 1200), ("both", 2017, 4000, 1600)]
+    others = [("too_short", 2000, 3000, 1200), ("tied", 2000, 4000, 1200)]
+    others += [("both", 2017, 4000, 1600)]
     assert_rows(
         candidates.near_miss_players(spark, extended([stint(*each) for each in others])),
         [

@@ -79,7 +79,11 @@ def test_exports_take_each_seasons_last_readable_weights(spark, warehouse, tmp_p
     )
     assert_rows(
         warehouse.table("inferred_types").where("dataset = 'appearances'").drop("dataset"),
-        [("playerid", "string", 1, 0, 0, 3), ("yearid", "int", 0, 3, 1, 0), ("g_c", "int", 0, 4, 0, 0)],
+        [
+            ("playerid", "string", 1, 0, 0, 3),
+            ("yearid", "int", 0, 3, 1, 0),
+            ("g_c", "int", 0, 4, 0, 0),
+        ],
     )
 
 
