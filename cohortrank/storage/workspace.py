@@ -12,9 +12,12 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortrank.functions.columns import named
+from cohortrank.limits import TASK_ROWS
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_FILES_PER_TASK = 256
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -76,3 +79,15 @@ def checkpoint_counted(frame: DataFrame) -> tuple[DataFrame, int]:
     """Checkpoint a frame and count its rows in the same pass."""
     stored, measured = checkpoint_measured(frame, row_count="count(*)")
     return stored, measured["row_count"]
+
+
+def checkpoint_compact(frame: DataFrame) -> DataFrame:
+    """Checkpoint a frame that may be far smaller than its source, for reading ``in_few_tasks``."""
+    return in_few_tasks(*checkpoint_counted(frame))
+
+
+def in_few_tasks(stored: DataFrame, row_count: int) -> DataFrame:
+    """Read a checkpoint with as many tasks as its rows need. Spark would take one per file."""
+    spark = stored.sparkSession
+    files = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return stored.coalesce(max(row_count // TASK_ROWS.of(spark), files // _FILES_PER_TASK) + 1)
