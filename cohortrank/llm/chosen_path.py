@@ -17,9 +17,8 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 
 from cohortrank.functions.columns import named
-from cohortrank.limits import TASK_ROWS
 from cohortrank.operators.joins import join_totals
-from cohortrank.storage.workspace import checkpoint_measured
+from cohortrank.storage.workspace import checkpoint_measured, in_few_tasks
 
 # A sketch has one byte of each of so many minwise tokens, eight to a long.
 SKETCH_TOKENS = 128
@@ -107,7 +106,7 @@ def grow_forest(sets: DataFrame, settings: Similarity) -> Forest:
             crowded="count(agreement)",
             branching=f"count_if({branching})",
         )
-        level = level.coalesce(counts["rows"] // TASK_ROWS.of(sets.sparkSession) + 1)
+        level = in_few_tasks(level, counts["rows"])
         levels.append(level)
         has_crowds |= counts["crowded"] > 0
         if not counts["branching"]:

@@ -6,8 +6,8 @@ brought together once, to confirm its links on the full sets. A group yields one
 never all its pairs.
 
 A crowd of close copies is first linked to its pivot. Only the members that this leaves outside the
-pivot's component are then compared with the others, in tiles of a bounded size. That step costs the
-product of the two numbers, spread evenly over the cluster.
+pivot's component are then compared with the others, in tiles of a bounded size. That step costs
+the product of the two numbers, spread evenly over the cluster.
 """
 
 from collections.abc import Iterator
@@ -35,7 +35,7 @@ from cohortrank.llm.shingles import (
 from cohortrank.llm.words import mix
 from cohortrank.operators.components import connected_components
 from cohortrank.operators.joins import join_totals
-from cohortrank.storage.workspace import checkpoint, work_table
+from cohortrank.storage.workspace import checkpoint_compact, work_table
 
 # Two members of a node are compared if their sides together make both.
 _LEFT, _RIGHT, _BOTH = 1, 2, 3
@@ -91,7 +91,7 @@ def _components(sets: DataFrame, texts: DataFrame, settings: Similarity) -> Data
         return _labels(_confirmed_links(leaves, texts, settings))
 
     crowds = forest.crowds.groupBy("pivot", "doc_id", "sketch").agg(*named(close="any(close)"))
-    crowds = checkpoint(crowds)
+    crowds = checkpoint_compact(crowds)
     sides = named(job="pivot", label="doc_id", side=f"IF(doc_id = pivot, {_LEFT}, {_RIGHT})")
     stars = _tiles(crowds.where("close").select("doc_id", "sketch", *sides), settings.leaf_size)
     labels = _labels(_confirmed_links(leaves.unionByName(stars), texts, settings))
@@ -103,10 +103,10 @@ def _components(sets: DataFrame, texts: DataFrame, settings: Similarity) -> Data
 
 def _labels(links: DataFrame) -> DataFrame:
     """Label each linked ``doc_id`` with the smallest of its component."""
-    nodes = checkpoint(connected_components(links))
+    nodes = checkpoint_compact(connected_components(links))
     smallest = nodes.groupBy("component").agg(*named(label="min(node)"))
     labelled = join_totals(nodes, smallest, ["component"])
-    return checkpoint(labelled.selectExpr("node AS doc_id", "label"))
+    return checkpoint_compact(labelled.selectExpr("node AS doc_id", "label"))
 
 
 def _outsiders_against_crowds(crowds: DataFrame, labels: DataFrame) -> DataFrame:
@@ -119,6 +119,7 @@ def _outsiders_against_crowds(crowds: DataFrame, labels: DataFrame) -> DataFrame
     members = join_totals(crowds.join(labels, "doc_id", "left"), of_pivots, ["pivot"], "left")
     merged = named(crowd="coalesce(crowd, pivot)", label="coalesce(label, doc_id)")
     members = members.groupBy("doc_id", "sketch", *merged).agg(*named(close="any(close)"))
+    members = checkpoint_compact(members)
     roles = (
         ("label != crowd AND close", 0, _LEFT),
         ("true", 0, _RIGHT),
@@ -159,7 +160,8 @@ def _confirmed_links(members: DataFrame, texts: DataFrame, settings: Similarity)
     merged = "sort_array(array_distinct(flatten(several)))"
     fits = f"size({merged}) <= {2 * settings.leaf_size:d}"
     groups = found.selectExpr(f"explode(IF({fits}, array({merged}), several)) AS ids")
-    wanted = checkpoint(groups.selectExpr("xxhash64(ids) AS meeting", "explode(ids) AS doc_id"))
+    wanted = groups.selectExpr("xxhash64(ids) AS meeting", "explode(ids) AS doc_id")
+    wanted = checkpoint_compact(wanted)
 
     needed = filter_by_id(texts, wanted.select("doc_id").distinct(), "left_semi").distinct()
     met = wanted.join(needed, "doc_id").select("meeting", "doc_id", F.col("text").cast("binary"))
