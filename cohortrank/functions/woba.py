@@ -68,12 +68,16 @@ SPLIT_WEIGHTS = {
 def fine_rate_sums(
     points: str = ROW_POINTS, fine: str = ROW_FINE, denominator: str = ROW_DENOMINATOR
 ) -> dict[str, str]:
-    """The aggregates ``points`` and ``denominator`` of rows beside their ``SPLIT_WEIGHTS``.
+    """The :func:`fine_fraction` of rows beside their ``SPLIT_WEIGHTS``, as two aggregates."""
+    return fine_fraction(total(points), total(fine), total(denominator))
+
+
+def fine_fraction(points: str, fine: str, denominator: str) -> dict[str, str]:
+    """The ``points`` and ``denominator`` of a rate, from its three sums.
 
     If there is a fine part, both are multiplied so that it becomes whole: the rate stays exact,
     but only their ratio means anything. An id with billions of chances loses under one point.
     """
-    points, fine, denominator = total(points), total(fine), total(denominator)
     limit = 2**62 // FINE_PER_POINT
     fits = f"abs({points}) < {limit} AND abs({denominator}) < {limit // POINTS_PER_UNIT}"
     factor = f"IF({fine} != 0 AND {fits}, {FINE_PER_POINT}, 1)"

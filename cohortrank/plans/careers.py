@@ -56,9 +56,11 @@ def career_sums(batting: DataFrame, weights: DataFrame, *within: str) -> DataFra
 
 def career_fractions(batting: DataFrame, weights: DataFrame, *within: str) -> DataFrame:
     """As :func:`career_sums`, for weights of any precision, where only the rate is needed."""
-    rows = batting.join(split_weights(weights), "yearid")
-    sums = CAREER_SUMS | woba.fine_rate_sums()
-    return rows.groupBy("playerid", *within).agg(*named(**sums))
+    terms = named(points=woba.ROW_POINTS, fine=woba.ROW_FINE, denominator=woba.ROW_DENOMINATOR)
+    rows = batting.join(split_weights(weights), "yearid").select("*", *terms)
+    sums = rows.groupBy("playerid", *within).agg(*named(**CAREER_SUMS, fine=total("fine")))
+    fraction = named(**woba.fine_fraction("points", "fine", "denominator"))
+    return sums.select("playerid", *within, *fraction, "total_ab", "max_yearid")
 
 
 def career_woba(batting: DataFrame, weights: DataFrame) -> DataFrame:
