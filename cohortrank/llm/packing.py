@@ -72,10 +72,12 @@ def pack_documents(
     Returns a row per piece: ``doc_id``, its ``start`` and ``length`` among the ``doc_tokens`` of
     the document, its ``sequence_id`` and ``offset`` there, and its ``ids`` as little-endian 32-bit
     integers. An empty or null text is the end id alone. Repeated rows and rows without an id are
-    packed like any other. Sequence ids are unique but not consecutive.
+    packed like any other. Sequence ids are unique but not consecutive. The places depend on the
+    partitioning, but not on the order in which a task receives its rows.
     """
     pack = partial(_pack_partition, settings=settings, tokenizer=read_tokenizer(tokenizer_path))
-    return map_batches(document_texts(docs), pack, _PIECES)
+    # Sorted, so that a task that is run again fills the sequences that others have partly read.
+    return map_batches(document_texts(docs).sortWithinPartitions("doc_id", "text"), pack, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 1024, pad_id: int = 0) -> DataFrame:

@@ -110,3 +110,13 @@ def test_pieces_of_a_data_folder_are_gapless_and_carry_checksums(spark, tiny_dir
 
 def test_no_documents_give_no_pieces(spark):
     assert pack_documents(documents(spark, [])).collect() == []
+
+
+def test_a_task_packs_alike_in_whatever_order_its_rows_arrive(spark):
+    rows = [(number // 2, "word " * (37 * number % 400)) for number in range(40)]
+
+    def packed(arriving):
+        docs = spark.createDataFrame(arriving, "doc_id long, text string").coalesce(1)
+        return sorted(pack_documents(docs).collect())
+
+    assert packed(rows) == packed(rows[::-1])
