@@ -2,8 +2,8 @@
 
 Season weights have three decimals, so they are held as whole thousandths, or *points*. Every sum
 is then a whole number: it does not depend on row order or partitioning, partial sums merge
-without loss, and two rates can be compared as exact fractions. The searches also take finer
-weights, whose further decimals are a second whole number with a sum of its own.
+without loss, and two rates can be compared as exact fractions. The searches and the plain rate
+reports also take finer weights, whose further decimals are a second whole number with its own sum.
 """
 
 from cohortrank.functions.columns import total
@@ -54,6 +54,10 @@ WOBA = ratio("points", f"{POINTS_PER_UNIT}D * denominator")
 WOBA_OR_NULL = ratio("points", f"{POINTS_PER_UNIT}D * denominator", undefined="NULL")
 EXACT_RATE = fraction_key("points", "denominator")
 
+# Over `points`, `fine` and `denominator`. The points with their fine part are for publishing only.
+FINE_SUMS = {**RATE_SUMS, "fine": total("fine")}
+POINTS_WITH_FINE = f"points + fine / {FINE_PER_POINT}D"
+
 # A weight as whole points and a fine part, which together hold nine decimals.
 SPLIT_WEIGHTS = {
     **{name: f"CAST(rint({name} * {POINTS_PER_UNIT}) AS BIGINT)" for name in EVENTS},

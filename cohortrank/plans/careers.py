@@ -54,18 +54,37 @@ def career_sums(batting: DataFrame, weights: DataFrame, *within: str) -> DataFra
     return score_rows(batting, weights).groupBy("playerid", *within).agg(*named(**CAREER_SUMS))
 
 
-def career_fractions(batting: DataFrame, weights: DataFrame, *within: str) -> DataFrame:
-    """As :func:`career_sums`, for weights of any precision, where only the rate is needed."""
+def score_rows_finely(batting: DataFrame, weights: DataFrame) -> DataFrame:
+    """As :func:`score_rows`, for weights of any precision. ``fine`` holds the further decimals."""
     terms = named(points=woba.ROW_POINTS, fine=woba.ROW_FINE, denominator=woba.ROW_DENOMINATOR)
-    rows = batting.join(split_weights(weights), "yearid").select("*", *terms)
-    sums = rows.groupBy("playerid", *within).agg(*named(**CAREER_SUMS, fine=total("fine")))
+    return batting.join(split_weights(weights), "yearid").select("*", *terms)
+
+
+def fine_career_sums(batting: DataFrame, weights: DataFrame, *within: str) -> DataFrame:
+    """As :func:`career_sums`, with the sum of ``fine``. These sums can be merged as well."""
+    careers = score_rows_finely(batting, weights).groupBy("playerid", *within)
+    return careers.agg(*named(**CAREER_SUMS | woba.FINE_SUMS))
+
+
+def as_fractions(sums: DataFrame, *within: str) -> DataFrame:
+    """Fine career sums with the exact rate as ``points`` over ``denominator``, for ranking."""
     fraction = named(**woba.fine_fraction("points", "fine", "denominator"))
     return sums.select("playerid", *within, *fraction, "total_ab", "max_yearid")
 
 
+def with_fractional_points(scored: DataFrame) -> DataFrame:
+    """Take the ``fine`` part into ``points``, once all sums are made, for publishing."""
+    return scored.withColumn("points", F.expr(woba.POINTS_WITH_FINE)).drop("fine")
+
+
+def career_fractions(batting: DataFrame, weights: DataFrame, *within: str) -> DataFrame:
+    """As :func:`career_sums`, for weights of any precision, where only the rate is needed."""
+    return as_fractions(fine_career_sums(batting, weights, *within), *within)
+
+
 def career_woba(batting: DataFrame, weights: DataFrame) -> DataFrame:
     """Each player's career wOBA with every season's own weights; 0 without a denominator."""
-    return career_sums(batting, weights).selectExpr(
+    return with_fractional_points(fine_career_sums(batting, weights)).selectExpr(
         "playerid",
         f"{woba.NUMERATOR} AS numerator",
         "denominator",
@@ -78,7 +97,8 @@ def career_woba(batting: DataFrame, weights: DataFrame) -> DataFrame:
 def batting_weighted_rows(batting: DataFrame, weights: DataFrame) -> DataFrame:
     """The two wOBA terms of each batting row; a term is null if it lacks a required count."""
     terms = named(woba_numerator=woba.NUMERATOR, woba_denominator="denominator")
-    return score_rows(batting, weights).select("playerid", "yearid", "ab", *terms)
+    rows = with_fractional_points(score_rows_finely(batting, weights))
+    return rows.select("playerid", "yearid", "ab", *terms)
 
 
 def careers_against_average(batting: DataFrame, weights: DataFrame) -> DataFrame:

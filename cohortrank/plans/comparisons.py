@@ -15,7 +15,14 @@ from cohortrank.operators.cohort import clears_bar, sets_bar
 from cohortrank.operators.joins import join_lookup
 from cohortrank.plans.ballots import inductions
 from cohortrank.plans.candidates import CANDIDATE_COLUMNS, above_bar, contenders, rank_by_woba
-from cohortrank.plans.careers import CAREER_SUMS, MERGED_CAREER_SUMS, career_sums, score_rows
+from cohortrank.plans.careers import (
+    CAREER_SUMS,
+    MERGED_CAREER_SUMS,
+    as_fractions,
+    career_sums,
+    fine_career_sums,
+    score_rows,
+)
 from cohortrank.plans.corrections import new_rows, winning_changes
 from cohortrank.plans.players import POSITION, player_careers
 from cohortrank.plans.quality import with_broken_rules
@@ -59,16 +66,27 @@ def candidate_backtest(
     rules: CandidateRules = MAIN_RULES,
     waiting_years: int = 5,
 ) -> DataFrame:
-    """The candidates by what was known in earlier years, and when each was inducted after all."""
+    """The candidates by what was known in earlier years, and when each was inducted after all.
 
-    def known(table: DataFrame) -> DataFrame:
+    Each row is summed once, under the first of the years that knows it. Only those sums are then
+    copied to the later years.
+    """
+    first_known = ", ".join(f"IF(yearid <= {y:d}, {y:d}, NULL)" for y in sorted(as_of_years))
+
+    def dated(table: DataFrame) -> DataFrame:
         early = table.where(f"yearid <= {max(as_of_years):d}")
-        return _each(early, "as_of", as_of_years).where("yearid <= as_of")
+        return early.select("*", *named(since=f"coalesce({first_known})"))
 
-    then = Records(
-        records.weights, known(records.ballots), known(records.batting), known(records.appearances)
-    )
-    players = player_careers(then, rules, within=["as_of"])
+    def known(table: DataFrame) -> DataFrame:
+        return _each(table, "as_of", as_of_years).where("since <= as_of")
+
+    periods = known(fine_career_sums(dated(records.batting), records.weights, "since"))
+    sums = periods.groupBy("playerid", "as_of").agg(*named(**MERGED_CAREER_SUMS | woba.FINE_SUMS))
+    games = {column: total(column) for each in rules.position_scheme.values() for column in each}
+    played = dated(records.appearances).groupBy("playerid", "since")
+    played = played.agg(*named(yearid="max(yearid)", **games))
+    then = Records(records.weights, known(dated(records.ballots)), records.batting, known(played))
+    players = player_careers(then, rules, within=["as_of"], careers=as_fractions(sums, "as_of"))
     field = contenders(players, rules, retired=f"max_yearid < as_of - {waiting_years:d}")
     found = above_bar(rank_by_woba(field, "as_of"), rules)
     later = _each(records.ballots, "as_of", as_of_years).where("yearid > as_of")

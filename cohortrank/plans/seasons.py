@@ -11,7 +11,7 @@ from cohortrank.functions.columns import named, total, yes_no
 from cohortrank.functions.ratios import register_sql_functions
 from cohortrank.operators.joins import join_lookup, join_totals
 from cohortrank.plans.ballots import flag_inductees, inductions
-from cohortrank.plans.careers import score_rows
+from cohortrank.plans.careers import score_rows, score_rows_finely, with_fractional_points
 from cohortrank.rules import MAIN_RULES
 from cohortrank.storage.workspace import checkpoint
 
@@ -29,7 +29,9 @@ def season_sums(batting: DataFrame, weights: DataFrame, *within: str, **more: st
 
 def season_woba(batting: DataFrame, weights: DataFrame) -> DataFrame:
     """Each player's season lines, whose numerators and denominators add up to the career's."""
-    return season_sums(batting, weights).selectExpr(
+    sums = named(stints="count(*)", total_ab=total("ab"), **woba.FINE_SUMS)
+    lines = score_rows_finely(batting, weights).groupBy("playerid", "yearid").agg(*sums)
+    return with_fractional_points(lines).selectExpr(
         *("playerid", "yearid", "stints", "total_ab"),
         f"{woba.NUMERATOR} AS numerator",
         "denominator",
@@ -112,12 +114,15 @@ def season_leaders(
 
 def league_season_totals(batting: DataFrame, weights: DataFrame) -> DataFrame:
     """Players and observed wOBA by season and league, by season, and over everything."""
+    # A rollup copies its input once for each grain, so the stints are merged first.
+    stints = score_rows_finely(batting, weights)
+    lines = stints.groupBy("playerid", "yearid", "lgid").agg(*named(**woba.FINE_SUMS))
     sums = named(
         grain="element_at(array('league', 'season', 'all'), 1 + grouping(yearid) + grouping(lgid))",
         players="count(DISTINCT playerid)",
-        **woba.RATE_SUMS,
+        **woba.FINE_SUMS,
     )
-    totals = score_rows(batting, weights).rollup("yearid", "lgid").agg(*sums)
+    totals = with_fractional_points(lines.rollup("yearid", "lgid").agg(*sums))
     rate = named(woba=woba.WOBA)
     return totals.select("grain", "yearid", "lgid", "players", "denominator", *rate)
 

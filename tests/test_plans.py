@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from cohortrank.plans import comparisons, documents
 from cohortrank.plans.ballots import flag_inductees, inducted_players
-from cohortrank.plans.careers import Rate, career_custom_rates, career_woba
+from cohortrank.plans.careers import Rate, batting_weighted_rows, career_custom_rates, career_woba
 from cohortrank.plans.players import player_careers
 from cohortrank.plans.positions import appearance_totals
+from cohortrank.plans.seasons import league_season_totals, season_woba
 from cohortrank.queries import candidates, deliveries, lines, seasons
 from cohortrank.sources.tables import read_records, read_tables
 from cohortrank.storage.workspace import shared_folder
-from tests.builders import ballot, frame, session_settings, stint, table
+from tests.builders import ballot, frame, season_weights, session_settings, stint, table
 from tests.comparison import assert_rows
 
 
@@ -95,6 +96,27 @@ def test_team_seasons_shuffle_batting_only_as_sums(
     assert shuffled_columns(plan) and not any("h2b" in each for each in shuffled_columns(plan))
 
 
+@pytest.mark.parametrize("weight", [0.875, 0.87654])
+def test_the_rate_reports_use_weights_at_their_full_precision(spark, weight):
+    stints = [stint("a", 1900, 10, 4, lgid="L"), stint("a", 1900, 10, None, lgid="L")]
+    batting = table(spark, "batting", stints)
+    weights = table(spark, "woba_weights", [season_weights(1900, w1b=weight)])
+    earned, rate = 4 * weight, 4 * weight / 20
+    assert_rows(career_woba(batting, weights), [("a", earned, 20, rate, 20, 1900)])
+    assert_rows(season_woba(batting, weights), [("a", 1900, 2, 20, earned, 20, rate)])
+    assert_rows(
+        batting_weighted_rows(batting, weights),
+        [("a", 1900, 10, earned, 10), ("a", 1900, 10, None, 10)],
+    )
+    grains = [("league", 1900, "L"), ("season", 1900, None), ("all", None, None)]
+    assert_rows(league_season_totals(batting, weights), [(*key, 1, 20, rate) for key in grains])
+
+
+def test_league_totals_copy_only_summed_rows(spark, tiny_dir, plan_of):
+    tree = plan_of(seasons.league_season_totals(spark, tiny_dir)).partition("\n\n")[0]
+    assert "HashAggregate" in tree.partition("Expand")[2]
+
+
 def test_a_large_feed_shuffles_only_the_batting_that_it_may_change(
     spark, tiny_dir, as_large_data, plan_of, monkeypatch
 ):
