@@ -1,9 +1,10 @@
 """Finding benchmark items in training documents, also where they were edited or reworded.
 
-The search is seed and extend. Short word n-grams that few items share are the seeds. A join on them
-pairs passages with items, and seeds that are rare in the corpus too count most. Each pair with
-enough evidence is scored by local alignment (Smith and Waterman, 1981), which forgives replaced,
-inserted and missing words. Words are compared without case and ASCII punctuation.
+The search is seed and extend. Short word n-grams that few items share are the seeds. An n-gram may
+skip one word, so a copy keeps seeds even where every third word is replaced, inserted or missing. A
+join on them pairs passages with items, and seeds that are rare in the corpus too count most. Each
+pair with enough evidence is scored by local alignment (Smith and Waterman, 1981), which forgives
+such edits. Words are compared without case and ASCII punctuation.
 
 The benchmark may be of any size: tasks receive only a bit set of its seeds, whose size is bounded.
 """
@@ -29,7 +30,15 @@ from cohortrank.storage.workspace import checkpoint, work_table
 # An aligned word scores this much. A replaced, inserted or missing word costs 1.
 MATCH_POINTS = 2
 
-_PASSAGE_WORDS = 256
+# A passage is two blocks, and one starts at every block. So a border never parts the seeds of a
+# copy of up to a block's length.
+_BLOCK_WORDS = 128
+
+_SEED_GAPS = (0, 1)
+
+# A document travels once for so many items, since it may hold a whole benchmark.
+_ITEMS_PER_BUNDLE = 512
+
 _FILTER_BITS_PER_SEED = 512
 _MAX_FILTER_BITS = 1 << 28
 
@@ -72,7 +81,7 @@ def benchmark_copies(
     pairs = checkpoint(_seeded_pairs(texts, seeds, settings))
 
     suspects = filter_by_id(texts, pairs.select("doc_id").distinct(), "left_semi")
-    both = suspects.join(pairs.join(items.withColumnRenamed("text", "item_text"), "item"), "doc_id")
+    both = suspects.join(_bundles(pairs, items), "doc_id")
     aligned = map_batches(both, _align_pairs, "doc_id long, item_id long, words long, score long")
     partial_copy = f"greatest({settings.min_words:d}, {settings.min_share} * words)"
     needed = f"{MATCH_POINTS} * least(words, {settings.sure_words:d}, {partial_copy})"
@@ -146,6 +155,7 @@ def _seeded_pairs(texts: DataFrame, seeds: DataFrame, settings: Matching) -> Dat
         "seed", *named(evidence=f"IF({is_rare}, {_RARE_EVIDENCE}, {_COMMON_EVIDENCE})")
     )
     shared = join_totals(hits, seeds.join(weights, "seed"), ["seed"])
+    shared = shared.select("*", *named(passage="explode(sequence(greatest(block - 1, 0), block))"))
     passages = shared.groupBy("owner", "passage", "item", "item_seeds")
     passages = passages.agg(*named(evidence="sum(evidence)", seeds="count(*)"))
     promising = passages.where(f"evidence >= {_ENOUGH_EVIDENCE} OR seeds >= item_seeds")
@@ -153,6 +163,14 @@ def _seeded_pairs(texts: DataFrame, seeds: DataFrame, settings: Matching) -> Dat
     return pairs.agg(*named(passages="sort_array(collect_list(passage))"))
 
 
+def _bundles(pairs: DataFrame, items: DataFrame) -> DataFrame:
+    """Rows of a ``doc_id`` and a bounded list of the ``items`` to align with it."""
+    place = "row_number() OVER (PARTITION BY doc_id ORDER BY item)"
+    numbered = pairs.select("*", *named(bundle=f"({place} - 1) DIV {_ITEMS_PER_BUNDLE}"))
+    bundles = numbered.join(items, "item").groupBy("doc_id", "bundle")
+    return bundles.agg(*named(items="collect_list(struct(item_id, text, passages))"))
+
+
 def _bit_set(seeds: DataFrame) -> Broadcast:
     """A bit for each seed. The fuller the set is, the more other n-grams reach the join."""
     bits = min(_FILTER_BITS_PER_SEED << seeds.count().bit_length(), _MAX_FILTER_BITS)
@@ -164,9 +182,9 @@ def _bit_set(seeds: DataFrame) -> Broadcast:
 
 
 def _ngrams(texts: DataFrame, size: int, wanted: Broadcast | None) -> DataFrame:
-    """The distinct n-grams, as ``seed``, of each ``passage`` of each ``owner``'s text."""
+    """The distinct n-grams, as ``seed``, of each ``block`` of each ``owner``'s text."""
     emit = partial(_emit_ngrams, size=size, wanted=wanted)
-    return map_batches(texts, emit, "owner long, passage long, seed long")
+    return map_batches(texts, emit, "owner long, block long, seed long")
 
 
 def _emit_ngrams(
@@ -174,19 +192,21 @@ def _emit_ngrams(
 ) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         words = _split(batch["text"])
-        grams = ngram_hashes(words.hashes(), size).view(np.int64)
-        places = np.arange(len(grams))
-        if wanted is not None:
-            cells = wanted.value[(grams >> 6) & (len(wanted.value) - 1)]
-            places = np.flatnonzero((cells >> (grams & 63)) & 1)
-        text = np.searchsorted(words.offsets, places, "right") - 1
-        found = pa.table(
-            {
+        hashes, tables = words.hashes(), []
+        for gap in _SEED_GAPS:
+            grams = ngram_hashes(hashes, size, gap).view(np.int64)
+            places = np.arange(len(grams))
+            if wanted is not None:
+                cells = wanted.value[(grams >> 6) & (len(wanted.value) - 1)]
+                places = np.flatnonzero((cells >> (grams & 63)) & 1)
+            text = np.searchsorted(words.offsets, places, "right") - 1
+            columns = {
                 "owner": batch["owner"].take(text),
-                "passage": (places - words.offsets[text]) // _PASSAGE_WORDS,
+                "block": (places - words.offsets[text]) // _BLOCK_WORDS,
                 "seed": grams[places],
             }
-        ).filter(places + size <= words.offsets[text + 1])
+            tables.append(pa.table(columns).filter(places + size + gap <= words.offsets[text + 1]))
+        found = pa.concat_tables(tables)
         yield from found.group_by(found.column_names, use_threads=False).aggregate([]).to_batches()
 
 
@@ -196,14 +216,16 @@ def _align_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return np.split(words.hashes(), words.offsets[1:-1])
 
     for batch in text_slices(batches):
-        items = word_hashes(batch["item_text"])
-        pairs = zip(items, word_hashes(batch["text"]), batch["passages"].to_pylist())
+        item_ids, item_texts, places = batch["items"].flatten().flatten()
+        owners = np.repeat(np.arange(batch.num_rows), batch["items"].value_lengths().to_numpy())
+        items, texts = word_hashes(item_texts), word_hashes(batch["text"])
+        pairs = zip(items, (texts[owner] for owner in owners), places.to_pylist())
         scores = [
             max(alignment_score(item, text[part]) for part in _stretches(passages, 2 * len(item)))
             for item, text, passages in pairs
         ]
         lengths = [len(item) for item in items]
-        columns = [batch["doc_id"], batch["item_id"], pa.array(lengths), pa.array(scores)]
+        columns = [batch["doc_id"].take(owners), item_ids, pa.array(lengths), pa.array(scores)]
         yield pa.record_batch(columns, names=["doc_id", "item_id", "words", "score"])
 
 
@@ -211,10 +233,10 @@ def _stretches(passages: list[int], margin: int) -> list[slice]:
     """The words of the sorted passages with a margin on both sides, merged where they touch."""
     merged: list[slice] = []
     for passage in passages:
-        start = max(passage * _PASSAGE_WORDS - margin, 0)
+        start = max(passage * _BLOCK_WORDS - margin, 0)
         if merged and start <= merged[-1].stop:
             start = merged.pop().start
-        merged.append(slice(start, (passage + 1) * _PASSAGE_WORDS + margin))
+        merged.append(slice(start, (passage + 2) * _BLOCK_WORDS + margin))
     return merged
 
 

@@ -61,13 +61,14 @@ class Words:
         return hashes
 
 
-def ngram_hashes(words: np.ndarray, size: int) -> np.ndarray:
-    """A hash of every run of ``size`` consecutive word hashes."""
-    count = max(len(words) - size + 1, 0)
+def ngram_hashes(words: np.ndarray, size: int, gap: int = 0) -> np.ndarray:
+    """A hash of every run of ``size`` word hashes, which skips ``gap`` words before its last."""
+    count = max(len(words) - size - gap + 1, 0)
     hashes = words[:count].copy()
     for place in range(1, size):
+        start = place + gap if place == size - 1 else place
         hashes *= _GOLDEN
-        hashes += words[place : place + count]
+        hashes += words[start : start + count]
     return mix(hashes)
 
 

@@ -70,6 +70,31 @@ def test_seeds_lose_no_pair_that_aligning_all_pairs_finds(spark):
     assert_rows(found.drop("similarity"), expected)
 
 
+def test_a_copy_without_three_words_in_a_row_is_found(spark):
+    own = ITEM.split()
+    rows = [
+        planted(1, edited(ITEM, range(2, 40, 3))),
+        planted(2, " ".join(word for at, word in enumerate(own) if at % 3 != 2)),
+        planted(3, " well ".join(" ".join(own[at : at + 2]) for at in range(0, 40, 2))),
+    ]
+    found = benchmark_copies(documents(spark, rows), benchmark(spark, [(9, ITEM)]))
+    assert_rows(found.select("doc_id", "score"), [(1, 41), (2, 41), (3, 61)])
+
+
+def test_a_short_and_widely_copied_item_is_found_at_every_place(spark):
+    item = prose(4, "short")
+    rows = [planted(before, item, before) for before in range(1, 530)]
+    found = benchmark_copies(documents(spark, rows), benchmark(spark, [(9, item)]))
+    assert_rows(found.select("doc_id", "similarity"), [(doc_id, 1.0) for doc_id, _ in rows])
+
+
+def test_a_document_that_holds_a_whole_benchmark_matches_every_item(spark):
+    items = [(n, prose(20, ("item", n))) for n in range(1100)]
+    rows = [(1, "\n".join(text for _, text in items)), planted(2, items[7][1])]
+    found = contamination(documents(spark, rows), benchmark(spark, items))
+    assert_rows(found, [(1, True, 1100, 0, 1.0), (2, True, 1, 7, 1.0)])
+
+
 def test_odd_rows(spark):
     short = " ".join(words(4, "short"))
     items = [(2, ITEM), (1, ITEM), (3, None), (4, ""), (5, "two words"), (None, short)]
