@@ -1,9 +1,8 @@
 """The weighted on-base average (wOBA).
 
-Season weights have three decimals, so they are held as whole thousandths, or *points*. Every sum
-is then a whole number: it does not depend on row order or partitioning, partial sums merge
-without loss, and two rates can be compared as exact fractions. The searches and the plain rate
-reports also take finer weights, whose further decimals are a second whole number with its own sum.
+Season weights are held as whole thousandths, or *points*, and their next six decimals as a second
+whole number, the *fine* part. Every sum is then a whole number: it does not depend on row order or
+partitioning, partial sums merge without loss, and two rates can be compared as exact fractions.
 """
 
 from cohortrank.functions.columns import total
@@ -48,25 +47,27 @@ ROW_DENOMINATOR = CHANCES.format(**_ROW_COUNTS)
 ROW_IS_VOID = " OR ".join(f"{count} IS NULL" for count in REQUIRED_COUNTS)
 
 # Over the columns `points` and `denominator`.
-RATE_SUMS = {"points": total("points"), "denominator": total("denominator")}
 NUMERATOR = f"(points / {POINTS_PER_UNIT}D)"
 WOBA = ratio("points", f"{POINTS_PER_UNIT}D * denominator")
 WOBA_OR_NULL = ratio("points", f"{POINTS_PER_UNIT}D * denominator", undefined="NULL")
 EXACT_RATE = fraction_key("points", "denominator")
 
 # Over `points`, `fine` and `denominator`. The points with their fine part are for publishing only.
-FINE_SUMS = {**RATE_SUMS, "fine": total("fine")}
+RATE_SUMS = {name: total(name) for name in ("points", "fine", "denominator")}
 POINTS_WITH_FINE = f"points + fine / {FINE_PER_POINT}D"
 
-# A weight as whole points and a fine part, which together hold nine decimals.
-SPLIT_WEIGHTS = {
-    **{name: f"CAST(rint({name} * {POINTS_PER_UNIT}) AS BIGINT)" for name in EVENTS},
-    **{
-        f"fine_{name}": f"CAST(rint(({name} * {POINTS_PER_UNIT} - rint({name} * {POINTS_PER_UNIT}))"
-        f" * {FINE_PER_POINT}) AS BIGINT)"
-        for name in EVENTS
-    },
-}
+
+def split_constants(**constants: str) -> dict[str, str]:
+    """Each season constant as whole points and ``fine_<name>``, together nine decimals."""
+    parts = {}
+    for name, value in constants.items():
+        scaled = f"{value} * {POINTS_PER_UNIT}"
+        rest = f"({scaled} - rint({scaled})) * {FINE_PER_POINT}"
+        parts |= {name: f"bigint(rint({scaled}))", f"fine_{name}": f"bigint(rint({rest}))"}
+    return parts
+
+
+SPLIT_WEIGHTS = split_constants(**{name: name for name in EVENTS})
 
 
 def fine_rate_sums(
@@ -76,23 +77,24 @@ def fine_rate_sums(
     return fine_fraction(total(points), total(fine), total(denominator))
 
 
-def fine_fraction(points: str, fine: str, denominator: str) -> dict[str, str]:
-    """The ``points`` and ``denominator`` of a rate, from its three sums.
+def fine_fraction(
+    points: str, fine: str, denominator: str, fine_denominator: str = "0"
+) -> dict[str, str]:
+    """The ``points`` and ``denominator`` of a rate, from their whole and fine sums.
 
     If there is a fine part, both are multiplied so that it becomes whole: the rate stays exact,
     but only their ratio means anything. An id with billions of chances loses under one point.
     """
     limit = 2**62 // FINE_PER_POINT
     fits = f"abs({points}) < {limit} AND abs({denominator}) < {limit // POINTS_PER_UNIT}"
-    factor = f"IF({fine} != 0 AND {fits}, {FINE_PER_POINT}, 1)"
+    factor = f"IF(({fine} != 0 OR {fine_denominator} != 0) AND {fits}, {FINE_PER_POINT}, 1)"
+    unit = f"({FINE_PER_POINT} DIV {factor})"
     return {
-        "points": f"{points} * {factor} + {fine} DIV ({FINE_PER_POINT} DIV {factor})",
-        "denominator": f"{denominator} * {factor}",
+        "points": f"{points} * {factor} + {fine} DIV {unit}",
+        "denominator": f"{denominator} * {factor} + {fine_denominator} DIV {unit}",
     }
 
 
-def in_points(weight: str) -> str:
-    """A season constant as whole points. A fourth decimal is an error, not rounded away."""
-    scaled = f"{weight} * {POINTS_PER_UNIT}"
-    failure = f"raise_error(concat('{weight} has more than three decimals: ', {weight}))"
-    return f"IF(abs({scaled} - rint({scaled})) > 1e-6, {failure}, CAST(rint({scaled}) AS BIGINT))"
+def in_points(constant: str) -> str:
+    """A season constant in points, as a double. It is exactly whole for three decimals."""
+    return f"round({constant} * {POINTS_PER_UNIT}D, 6)"

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortrank.functions import woba
-from cohortrank.functions.columns import floor_to, named
+from cohortrank.functions.columns import floor_to
 from cohortrank.operators.sizes import estimated_bytes
-from cohortrank.plans.careers import career_sums
+from cohortrank.plans.careers import career_sums, with_rates
 from cohortrank.plans.corrections import apply_changes, winning_changes
 from cohortrank.sources.schemas import BATTING, BATTING_UPDATES, STINT_KEY
 from cohortrank.storage.versioned import PartitionedTable, VersionedTable
@@ -106,7 +106,7 @@ class CareerStore:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         schema = StructType.fromDDL(
-            "playerid STRING, points BIGINT, denominator BIGINT, total_ab BIGINT,"
+            "playerid STRING, points BIGINT, fine BIGINT, denominator BIGINT, total_ab BIGINT,"
             " max_yearid BIGINT, woba_before DOUBLE"
         )
         self.sums = VersionedTable(spark, folder, schema, ["playerid"])
@@ -116,8 +116,8 @@ class CareerStore:
 
         Does nothing if that has been done.
         """
-        careers = career_sums(batting, weights).select("*", *named(woba_before=woba.WOBA))
-        self.sums.replace(careers, _INITIAL)
+        careers = with_rates(career_sums(batting, weights)).drop("rate")
+        self.sums.replace(careers.withColumnRenamed("woba", "woba_before"), _INITIAL)
 
     def add(self, delivery: str, batting: DataFrame, weights: DataFrame) -> None:
         """Add a named delivery of batting rows, merging only its players. A name counts once."""
@@ -132,7 +132,7 @@ class CareerStore:
             "playerid",
             *(
                 f"added.{column} + coalesce(stored.{column}, 0) AS {column}"
-                for column in ("points", "denominator", "total_ab")
+                for column in (*woba.RATE_SUMS, "total_ab")
             ),
             "greatest(added.max_yearid, stored.max_yearid) AS max_yearid",
             "woba_before",
@@ -141,6 +141,6 @@ class CareerStore:
 
     def read(self) -> DataFrame:
         """Every stored career, with its first and its current rate."""
-        return self.sums.read().selectExpr(
-            "playerid", "woba_before", f"{woba.WOBA} AS woba", "total_ab", "max_yearid"
-        )
+        # Stores of an earlier version have no fine part.
+        careers = with_rates(self.sums.read().fillna({"fine": 0}))
+        return careers.select("playerid", "woba_before", "woba", "total_ab", "max_yearid")

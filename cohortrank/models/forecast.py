@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 
 from cohortrank.functions import woba
 from cohortrank.functions.columns import named, total
+from cohortrank.plans.careers import with_fractional_points
 from cohortrank.plans.seasons import season_sums
 from cohortrank.rules import MAIN_RULES, UNIDENTIFIED_PLAYER
 from cohortrank.storage.workspace import checkpoint_measured
@@ -60,7 +61,7 @@ def _cases(
     seasons = season_sums(
         batting.where(f"playerid != '{UNIDENTIFIED_PLAYER}'"),
         weights,
-        sound_points=total(f"IF({is_sound}, points, 0)"),
+        sound_points=total(f"IF({is_sound}, {woba.POINTS_WITH_FINE}, 0)"),
         sound_chances=total(f"IF({is_sound}, denominator, 0)"),
     )
     history = {
@@ -79,7 +80,8 @@ def _cases(
         inputs += [rate, f"{stretch}_chances / {padded}"]
     columns = {f"input_{number}": sql for number, sql in enumerate(inputs)}
     cases = (
-        seasons.select("*", *named(**history))
+        with_fractional_points(seasons)
+        .select("*", *named(**history))
         .where(f"denominator >= {min_denominator:d}")
         .where(f"previous_denominator >= {min_denominator:d}")
         .select("playerid", "yearid", "previous_woba", *named(actual_woba=woba.WOBA, **columns))

@@ -9,7 +9,7 @@ from cohortrank.functions import woba
 from cohortrank.functions.columns import literal, named, total, yes_no
 from cohortrank.functions.ratios import ratio
 from cohortrank.plans.candidates import at_searched_positions, is_retired
-from cohortrank.plans.careers import CAREER_SUMS, score_rows
+from cohortrank.plans.careers import CAREER_SUMS, as_fractions, score_rows
 from cohortrank.plans.players import POSITION, player_careers
 from cohortrank.rules import MAIN_RULES, CandidateRules
 from cohortrank.sources.tables import Records
@@ -44,17 +44,18 @@ def induction_probability(
 
 def _examples(records: Records, rules: CandidateRules, hold_out_every: int) -> DataFrame:
     counts = ("h", "hr", "r")
+    surplus = total(f"{woba.POINTS_WITH_FINE} - average * denominator")
     sums = named(
         **CAREER_SUMS,
         **{count: total(count) for count in counts},
-        points_above_average=total("points - average * denominator"),
+        above_average=ratio(surplus, total("denominator")),
     )
     rows = score_rows(records.batting, records.weights, average=woba.in_points("woba"))
-    careers = rows.groupBy("playerid").agg(*sums)
+    careers = as_fractions(rows.groupBy("playerid").agg(*sums))
     players = at_searched_positions(player_careers(records, rules, careers=careers), rules)
     inputs = [
         woba.WOBA,
-        ratio("points_above_average", "denominator"),
+        "above_average",
         "ln(total_ab)",
         *(ratio(count, "total_ab") for count in counts),
         "max_yearid",

@@ -14,7 +14,7 @@ from cohortrank.functions import woba
 from cohortrank.functions.columns import double_array, literal, named
 from cohortrank.limits import TASK_ROWS
 from cohortrank.operators.joins import join_lookup
-from cohortrank.plans.careers import score_rows
+from cohortrank.plans.careers import score_rows, with_fractional_points
 from cohortrank.rules import UNIDENTIFIED_PLAYER
 from cohortrank.storage.workspace import checkpoint, checkpoint_counted, checkpoint_measured
 
@@ -27,13 +27,11 @@ def league_strength(
     Up to ``few_leagues`` factors are kept as a vector between iterations; more stay a table.
     """
     known = batting.where(f"lgid IS NOT NULL AND playerid != '{UNIDENTIFIED_PLAYER}'")
-    cells = checkpoint(
-        score_rows(known, weights)
-        .groupBy("playerid", "lgid")
-        .agg(*named(**woba.RATE_SUMS))
-        .where("points > 0 AND denominator > 0")
+    sums = score_rows(known, weights).groupBy("playerid", "lgid").agg(*named(**woba.RATE_SUMS))
+    cells = checkpoint(with_fractional_points(sums).where("points > 0 AND denominator > 0"))
+    totals = cells.groupBy("lgid").agg(
+        *named(players="count(*)", points="sum(points)", denominator="sum(denominator)")
     )
-    totals = cells.groupBy("lgid").agg(*named(players="count(*)", **woba.RATE_SUMS))
     leagues = totals.take(few_leagues + 1)
     if 0 < len(leagues) <= few_leagues:
         fitted = totals.selectExpr("*", f"{_fit_vector(cells, leagues, iterations)} AS factor")

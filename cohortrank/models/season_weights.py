@@ -38,7 +38,7 @@ def complete_weights(batting: DataFrame, weights: DataFrame) -> DataFrame:
 def careers_with_derived_seasons(batting: DataFrame, completed: DataFrame) -> DataFrame:
     """Each career under published and derived weights, beside its rate under the published alone.
 
-    Published seasons are summed in whole points, and derived ones unrounded.
+    Published seasons are summed in points, and derived ones unrounded.
     """
     is_published = f"origin = '{PUBLISHED}'"
     points = {f"{w}_points": f"IF({is_published}, {woba.in_points(w)}, NULL)" for w in woba.EVENTS}

@@ -10,13 +10,16 @@ from cohortrank.functions import woba
 from cohortrank.functions.columns import named, total
 from cohortrank.operators.ordered import Running, with_running
 from cohortrank.plans.candidates import above_bar_with_threshold, contenders, rank_by_woba
-from cohortrank.plans.careers import CAREER_SUMS, score_rows
+from cohortrank.plans.careers import CAREER_SUMS, as_fractions, score_rows
 from cohortrank.plans.players import POSITION, player_careers
 from cohortrank.rules import MAIN_RULES, CandidateRules
 from cohortrank.sources.tables import Records
 
 _SMALLEST_P_VALUE = 1e-12
 
+# Rounding may leave this share of the mean square as variance where there is none.
+_NEGLIGIBLE_VARIANCE = 1e-14
+
 
 def candidate_significance(
     records: Records, rules: CandidateRules = MAIN_RULES, false_discovery_rate: float = 0.05
@@ -27,16 +30,17 @@ def candidate_significance(
     as certain. A career without variance cannot be tested and gets a ``p_value`` of 1. The
     ``q_value`` is that of Benjamini and Hochberg, over all positions together.
     """
-    sums = named(**CAREER_SUMS, squares=total(woba.weighted_events("double({0}) * {0}")))
+    squared_weight = f"pow({{0}} + fine_{{0}} / {woba.FINE_PER_POINT}D, 2)"
+    sums = named(**CAREER_SUMS, squares=total(woba.weighted_events(squared_weight)))
+    spread = f"(squares * denominator - pow({woba.POINTS_WITH_FINE}, 2))"
+    varies = f"denominator > 0 AND {spread} > {_NEGLIGIBLE_VARIANCE} * abs(squares) * denominator"
+    error = f"sqrt({spread} / pow(denominator, 3)) / {woba.POINTS_PER_UNIT}"
     careers = score_rows(records.batting, records.weights).groupBy("playerid").agg(*sums)
+    careers = as_fractions(careers.select("*", *named(std_error=f"IF({varies}, {error}, 0)")))
     ranked = rank_by_woba(contenders(player_careers(records, rules, careers=careers), rules))
 
-    # Two products of whole numbers, so that a career without variance gives exactly 0.
-    spread = "(squares * denominator - double(points) * points)"
-    error = f"sqrt({spread} / pow(denominator, 3)) / {woba.POINTS_PER_UNIT}"
-    std_error = named(std_error=f"IF(denominator > 0 AND {spread} > 0, {error}, 0)")
     found = above_bar_with_threshold(ranked, rules)
-    found = found.select("playerid", POSITION, "woba", "threshold", *std_error)
+    found = found.select("playerid", POSITION, "woba", "threshold", "std_error")
     tail = F.pandas_udf(_normal_tail, "double")(F.expr("try_divide(woba - threshold, std_error)"))
     p_value = F.when(F.col("std_error") > 0, F.greatest(tail, F.lit(_SMALLEST_P_VALUE)))
     tested = _with_q_values(found.withColumn("p_value", p_value.otherwise(1.0)))

@@ -14,7 +14,7 @@ from pyspark.sql.types import NumericType
 
 from cohortrank.functions import woba
 from cohortrank.functions.columns import named, quoted, total
-from cohortrank.functions.ratios import ratio
+from cohortrank.functions.ratios import fraction_key, ratio
 from cohortrank.operators.joins import broadcast_if_small
 from cohortrank.sources.schemas import STINT_KEY
 
@@ -30,46 +30,37 @@ _NEGLIGIBLE_RUNS = 1e-9
 
 
 def weights_in_points(weights: DataFrame, **per_season: str) -> DataFrame:
-    """Each season's six weights in points, and any further expressions, ready to be joined."""
-    points = {name: woba.in_points(name) for name in woba.EVENTS}
-    return broadcast_if_small(weights.select("yearid", *named(**points, **per_season)))
-
-
-def split_weights(weights: DataFrame, **per_season: str) -> DataFrame:
-    """As :func:`weights_in_points`, for weights of any precision and ``woba.fine_rate_sums``."""
+    """Each season's ``woba.SPLIT_WEIGHTS``, and any further expressions, ready to be joined."""
     return broadcast_if_small(weights.select("yearid", *named(**woba.SPLIT_WEIGHTS, **per_season)))
 
 
 def score_rows(batting: DataFrame, weights: DataFrame, **per_season: str) -> DataFrame:
-    """The batting rows whose season has weights, with their ``points`` and ``denominator``.
+    """The batting rows whose season has weights, with ``points``, ``fine`` and ``denominator``.
 
     ``per_season`` are further columns to compute from the weights and carry along.
     """
-    terms = named(points=woba.ROW_POINTS, denominator=woba.ROW_DENOMINATOR)
+    terms = named(points=woba.ROW_POINTS, fine=woba.ROW_FINE, denominator=woba.ROW_DENOMINATOR)
     return batting.join(weights_in_points(weights, **per_season), "yearid").select("*", *terms)
 
 
 def career_sums(batting: DataFrame, weights: DataFrame, *within: str) -> DataFrame:
-    """``points``, ``denominator``, ``total_ab`` and ``max_yearid`` by player and ``within``."""
+    """The ``CAREER_SUMS`` by player and ``within``. They can be merged without loss."""
     return score_rows(batting, weights).groupBy("playerid", *within).agg(*named(**CAREER_SUMS))
 
 
-def score_rows_finely(batting: DataFrame, weights: DataFrame) -> DataFrame:
-    """As :func:`score_rows`, for weights of any precision. ``fine`` holds the further decimals."""
-    terms = named(points=woba.ROW_POINTS, fine=woba.ROW_FINE, denominator=woba.ROW_DENOMINATOR)
-    return batting.join(split_weights(weights), "yearid").select("*", *terms)
+def as_fractions(sums: DataFrame) -> DataFrame:
+    """Sums with the exact rate as ``points`` over ``denominator``, both scaled, for ranking."""
+    fraction = named(**woba.fine_fraction(*woba.RATE_SUMS))
+    return sums.select(*(name for name in sums.columns if name not in woba.RATE_SUMS), *fraction)
 
 
-def fine_career_sums(batting: DataFrame, weights: DataFrame, *within: str) -> DataFrame:
-    """As :func:`career_sums`, with the sum of ``fine``. These sums can be merged as well."""
-    careers = score_rows_finely(batting, weights).groupBy("playerid", *within)
-    return careers.agg(*named(**CAREER_SUMS | woba.FINE_SUMS))
-
-
-def as_fractions(sums: DataFrame, *within: str) -> DataFrame:
-    """Fine career sums with the exact rate as ``points`` over ``denominator``, for ranking."""
-    fraction = named(**woba.fine_fraction("points", "fine", "denominator"))
-    return sums.select("playerid", *within, *fraction, "total_ab", "max_yearid")
+def with_rates(sums: DataFrame) -> DataFrame:
+    """Add the ``woba`` of each row's sums, and a ``rate`` that sorts as the exact fraction does."""
+    top, bottom = woba.fine_fraction(*woba.RATE_SUMS).values()
+    rates = named(
+        woba=ratio("top", f"{woba.POINTS_PER_UNIT}D * bottom"), rate=fraction_key("top", "bottom")
+    )
+    return sums.select("*", *named(top=top, bottom=bottom)).select(*sums.columns, *rates)
 
 
 def with_fractional_points(scored: DataFrame) -> DataFrame:
@@ -78,13 +69,13 @@ def with_fractional_points(scored: DataFrame) -> DataFrame:
 
 
 def career_fractions(batting: DataFrame, weights: DataFrame, *within: str) -> DataFrame:
-    """As :func:`career_sums`, for weights of any precision, where only the rate is needed."""
-    return as_fractions(fine_career_sums(batting, weights, *within), *within)
+    """As :func:`career_sums`, where only the rate of ``points`` to ``denominator`` is needed."""
+    return as_fractions(career_sums(batting, weights, *within))
 
 
 def career_woba(batting: DataFrame, weights: DataFrame) -> DataFrame:
     """Each player's career wOBA with every season's own weights; 0 without a denominator."""
-    return with_fractional_points(fine_career_sums(batting, weights)).selectExpr(
+    return with_fractional_points(career_sums(batting, weights)).selectExpr(
         "playerid",
         f"{woba.NUMERATOR} AS numerator",
         "denominator",
@@ -97,7 +88,7 @@ def career_woba(batting: DataFrame, weights: DataFrame) -> DataFrame:
 def batting_weighted_rows(batting: DataFrame, weights: DataFrame) -> DataFrame:
     """The two wOBA terms of each batting row; a term is null if it lacks a required count."""
     terms = named(woba_numerator=woba.NUMERATOR, woba_denominator="denominator")
-    rows = with_fractional_points(score_rows_finely(batting, weights))
+    rows = with_fractional_points(score_rows(batting, weights))
     return rows.select("playerid", "yearid", "ab", *terms)
 
 
@@ -113,9 +104,10 @@ def careers_against_average(batting: DataFrame, weights: DataFrame) -> DataFrame
     sums = named(
         **CAREER_SUMS,
         average_points=f"sum({average_points})",
-        runs=f"sum((coalesce(points, 0) - {average_points}) / scale)",
+        runs=f"sum((coalesce({woba.POINTS_WITH_FINE}, 0) - {average_points}) / scale)",
     )
-    return score_rows(batting, published, **constants).groupBy("playerid").agg(*sums)
+    rows = score_rows(batting, published, **constants)
+    return with_fractional_points(rows.groupBy("playerid").agg(*sums))
 
 
 def era_adjusted_careers(batting: DataFrame, weights: DataFrame) -> DataFrame:

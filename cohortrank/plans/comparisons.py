@@ -19,8 +19,8 @@ from cohortrank.plans.careers import (
     CAREER_SUMS,
     MERGED_CAREER_SUMS,
     as_fractions,
+    career_fractions,
     career_sums,
-    fine_career_sums,
     score_rows,
 )
 from cohortrank.plans.corrections import new_rows, winning_changes
@@ -80,13 +80,13 @@ def candidate_backtest(
     def known(table: DataFrame) -> DataFrame:
         return _each(table, "as_of", as_of_years).where("since <= as_of")
 
-    periods = known(fine_career_sums(dated(records.batting), records.weights, "since"))
-    sums = periods.groupBy("playerid", "as_of").agg(*named(**MERGED_CAREER_SUMS | woba.FINE_SUMS))
+    periods = known(career_sums(dated(records.batting), records.weights, "since"))
+    sums = periods.groupBy("playerid", "as_of").agg(*named(**MERGED_CAREER_SUMS))
     games = {column: total(column) for each in rules.position_scheme.values() for column in each}
     played = dated(records.appearances).groupBy("playerid", "since")
     played = played.agg(*named(yearid="max(yearid)", **games))
     then = Records(records.weights, known(dated(records.ballots)), records.batting, known(played))
-    players = player_careers(then, rules, within=["as_of"], careers=as_fractions(sums, "as_of"))
+    players = player_careers(then, rules, within=["as_of"], careers=as_fractions(sums))
     field = contenders(players, rules, retired=f"max_yearid < as_of - {waiting_years:d}")
     found = above_bar(rank_by_woba(field, "as_of"), rules)
     later = _each(records.ballots, "as_of", as_of_years).where("yearid > as_of")
@@ -100,7 +100,7 @@ def variant_disagreements(
     variant: CandidateRules = PLAYER_CATEGORY_RULES,
 ) -> DataFrame:
     """The players whom two rule sets list differently, with the first ``difference`` that shows."""
-    careers = checkpoint(career_sums(records.batting, records.weights))
+    careers = checkpoint(career_fractions(records.batting, records.weights))
 
     def field(side: str, rules: CandidateRules) -> DataFrame:
         players = player_careers(records, rules, careers=careers)
@@ -134,11 +134,9 @@ def era_adjusted_candidates(records: Records, rules: CandidateRules = MAIN_RULES
     Only the ranking changes. A season without a published average is left out of ``woba_plus``,
     but its at-bats count, and it keeps a player active.
     """
-    rows = score_rows(records.batting, records.weights, average=woba.in_points("woba"))
-    against_average = {
-        "points": total("IF(average > 0, points, 0)"),
-        "denominator": total("IF(average > 0, average * denominator, 0)"),
-    }
+    rows = score_rows(records.batting, records.weights, **woba.split_constants(average="woba"))
+    terms = ("points", "fine", "average * denominator", "fine_average * denominator")
+    against_average = woba.fine_fraction(*(total(f"IF(average > 0, {t}, 0)") for t in terms))
     careers = rows.groupBy("playerid").agg(*named(**CAREER_SUMS | against_average))
     ranked = rank_by_woba(contenders(player_careers(records, rules, careers=careers), rules))
     woba_plus = named(woba_plus=percentage("points", "denominator"))
@@ -176,7 +174,7 @@ def _candidate_changes(records: Records, rules: CandidateRules) -> DataFrame:
         .groupBy("playerid", "side")
         .agg(*named(**MERGED_CAREER_SUMS))
     )
-    field = contenders(player_careers(records, rules, careers=careers), rules)
+    field = contenders(player_careers(records, rules, careers=as_fractions(careers)), rules)
     outcome = """
         CASE WHEN old IS NULL THEN 'added'
              WHEN new IS NULL THEN 'removed'

@@ -12,7 +12,7 @@ from cohortrank.functions.columns import literal, named, total, yes_no
 from cohortrank.functions.positions import most_games
 from cohortrank.functions.text import integer_or_zero, text_order
 from cohortrank.plans.candidates import above_bar, contenders, rank_by_woba
-from cohortrank.plans.careers import split_weights
+from cohortrank.plans.careers import weights_in_points
 from cohortrank.plans.players import POSITION
 from cohortrank.plans.positions import primary_position
 from cohortrank.rules import DOCUMENT_RULES, CandidateRules
@@ -44,7 +44,7 @@ def career_woba(documents: DataFrame, weights: DataFrame) -> DataFrame:
     ``career_woba`` is null without a denominator.
     """
     text_years = weights.selectExpr("CAST(yearid AS STRING) AS yearid", *woba.EVENTS)
-    seasons = split_weights(
+    seasons = weights_in_points(
         text_years, year="CAST(yearid AS BIGINT)", year_order=text_order("yearid")
     )
     rows = with_lenient_counts(documents, woba.COUNTS).join(seasons, "yearid")

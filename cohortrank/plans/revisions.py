@@ -10,11 +10,18 @@ from pyspark.sql import DataFrame
 from cohortrank.functions import woba
 from cohortrank.functions.columns import named, total
 from cohortrank.operators.joins import join_lookup
-from cohortrank.plans.careers import weights_in_points
+from cohortrank.plans.careers import weights_in_points, with_rates
 from cohortrank.plans.corrections import winning_changes
 from cohortrank.sources.schemas import STINT_KEY
 
-_SUMS = ("points", "denominator", "total_ab", "counted")
+# What a batting row adds to each sum.
+_SUMS = {
+    "points": woba.ROW_POINTS,
+    "fine": woba.ROW_FINE,
+    "denominator": woba.ROW_DENOMINATOR,
+    "total_ab": "ab",
+    "counted": "1",
+}
 
 # The opening state has a null day, which sorts first.
 _BY_DAY = "OVER (PARTITION BY playerid ORDER BY day)"
@@ -40,14 +47,15 @@ def career_versions(batting: DataFrame, changes: DataFrame, weights: DataFrame)
         "playerid", "day", *named(**running, spells=f"flatten(collect_list(spells) {_BY_DAY})")
     )
     lasting = "filter(spells, each -> coalesce(day < each.until, true))"
-    figures = f"{woba.EXACT_RATE} AS rate, total_ab, array_max({lasting}.yearid) AS max_yearid"
-    states = states.select("*", *named(state=f"IF(counted > 0, struct({figures}), NULL)"))
+    figures = f"rate, total_ab, array_max({lasting}.yearid) AS max_yearid"
+    state = named(state=f"IF(counted > 0, struct({figures}), NULL)")
+    states = with_rates(states).select("*", *state)
     is_new = f"day IS NULL OR NOT state <=> lag(state) {_BY_DAY}"
     versions = named(
         version_no=f"row_number() {_BY_DAY} - 1",
         valid_from="day",
         valid_to=f"lead(day) {_BY_DAY}",
-        woba=f"IF(counted > 0, {woba.WOBA}, NULL)",
+        woba="IF(counted > 0, woba, NULL)",
         total_ab="state.total_ab",
         max_yearid="state.max_yearid",
     )
@@ -72,7 +80,7 @@ def _differences(batting: DataFrame, changes: DataFrame, weights: DataFrame) ->
 
 def _shares(rows: DataFrame, weights: DataFrame, exists: str) -> DataFrame:
     """Each row's part in the career sums; nothing if it does not exist or has no weights."""
-    terms = zip(_SUMS, (woba.ROW_POINTS, woba.ROW_DENOMINATOR, "ab", "1"), strict=True)
-    shares = {n: f"IF({exists} AND whr IS NOT NULL, coalesce({sql}, 0L), 0L)" for n, sql in terms}
+    counts = f"{exists} AND whr IS NOT NULL"
+    shares = {name: f"IF({counts}, coalesce({sql}, 0L), 0L)" for name, sql in _SUMS.items()}
     weighted = rows.join(weights_in_points(weights), "yearid", "left")
     return weighted.select(*STINT_KEY, "day", *named(**shares))

@@ -11,7 +11,7 @@ from cohortrank.functions.columns import named, total, yes_no
 from cohortrank.functions.ratios import register_sql_functions
 from cohortrank.operators.joins import join_lookup, join_totals
 from cohortrank.plans.ballots import flag_inductees, inductions
-from cohortrank.plans.careers import score_rows, score_rows_finely, with_fractional_points
+from cohortrank.plans.careers import score_rows, with_fractional_points, with_rates
 from cohortrank.rules import MAIN_RULES
 from cohortrank.storage.workspace import checkpoint
 
@@ -19,7 +19,7 @@ _CAREER = "PARTITION BY playerid ORDER BY yearid"
 
 
 def season_sums(batting: DataFrame, weights: DataFrame, *within: str, **more: str) -> DataFrame:
-    """``stints``, ``total_ab``, ``points`` and ``denominator`` by player, season and ``within``.
+    """``stints``, ``total_ab`` and the ``woba.RATE_SUMS`` by player, season and ``within``.
 
     ``more`` are further aggregates of the scored rows.
     """
@@ -29,9 +29,7 @@ def season_sums(batting: DataFrame, weights: DataFrame, *within: str, **more: st
 
 def season_woba(batting: DataFrame, weights: DataFrame) -> DataFrame:
     """Each player's season lines, whose numerators and denominators add up to the career's."""
-    sums = named(stints="count(*)", total_ab=total("ab"), **woba.FINE_SUMS)
-    lines = score_rows_finely(batting, weights).groupBy("playerid", "yearid").agg(*sums)
-    return with_fractional_points(lines).selectExpr(
+    return with_fractional_points(season_sums(batting, weights)).selectExpr(
         *("playerid", "yearid", "stints", "total_ab"),
         f"{woba.NUMERATOR} AS numerator",
         "denominator",
@@ -44,20 +42,18 @@ def peak_stretches(
 ) -> DataFrame:
     """Each player's best stretch of calendar years by wOBA; of equal ones, the earliest."""
     stretch = f"OVER ({_CAREER} RANGE BETWEEN CURRENT ROW AND {years - 1:d} FOLLOWING)"
-    best_first = f"PARTITION BY playerid ORDER BY {woba.EXACT_RATE} DESC, start_year"
+    stretches = season_sums(batting, weights).selectExpr(
+        "playerid",
+        "yearid AS start_year",
+        f"count(*) {stretch} AS seasons",
+        *(f"sum({name}) {stretch} AS {name}" for name in woba.RATE_SUMS),
+    )
+    best_first = "PARTITION BY playerid ORDER BY rate DESC, start_year"
     return (
-        season_sums(batting, weights)
-        .selectExpr(
-            "playerid",
-            "yearid AS start_year",
-            f"count(*) {stretch} AS seasons",
-            f"sum(points) {stretch} AS points",
-            f"sum(denominator) {stretch} AS denominator",
-        )
-        .where(f"denominator >= {min_denominator:d}")
+        with_rates(stretches.where(f"denominator >= {min_denominator:d}"))
         .selectExpr("*", f"row_number() OVER ({best_first}) AS place")
         .where("place = 1")
-        .select("playerid", "start_year", "seasons", "denominator", *named(peak_woba=woba.WOBA))
+        .select("playerid", "start_year", "seasons", "denominator", *named(peak_woba="woba"))
     )
 
 
@@ -72,10 +68,9 @@ def career_trajectory(
         "yearid",
         f"row_number() {so_far} AS season_no",
         f"sum(total_ab) {so_far} AS career_ab",
-        f"sum(points) {so_far} AS points",
-        f"sum(denominator) {so_far} AS denominator",
+        *(f"sum({name}) {so_far} AS {name}" for name in woba.RATE_SUMS),
     )
-    return running.selectExpr(
+    return with_fractional_points(running).selectExpr(
         *("playerid", "yearid", "season_no", "career_ab"),
         f"{woba.WOBA} AS career_woba",
         f"{above} AND count_if({above}) {so_far} = 1 AS passed_minimum",
@@ -95,10 +90,9 @@ def season_leaders(
     partition before it shuffles. Their holders are then looked up, so that a huge tie is never
     gathered in one task.
     """
+    regulars = season_sums(batting, weights).where(f"denominator >= {min_denominator:d}")
     qualified = checkpoint(
-        season_sums(batting, weights)
-        .where(f"denominator >= {min_denominator:d}")
-        .select("yearid", "playerid", "denominator", *named(woba=woba.WOBA, rate=woba.EXACT_RATE))
+        with_rates(regulars).select("yearid", "playerid", "denominator", "woba", "rate")
     )
     best_first = "OVER (PARTITION BY yearid ORDER BY rate DESC)"
     leading_rates = (
@@ -115,12 +109,12 @@ def season_leaders(
 def league_season_totals(batting: DataFrame, weights: DataFrame) -> DataFrame:
     """Players and observed wOBA by season and league, by season, and over everything."""
     # A rollup copies its input once for each grain, so the stints are merged first.
-    stints = score_rows_finely(batting, weights)
-    lines = stints.groupBy("playerid", "yearid", "lgid").agg(*named(**woba.FINE_SUMS))
+    stints = score_rows(batting, weights)
+    lines = stints.groupBy("playerid", "yearid", "lgid").agg(*named(**woba.RATE_SUMS))
     sums = named(
         grain="element_at(array('league', 'season', 'all'), 1 + grouping(yearid) + grouping(lgid))",
         players="count(DISTINCT playerid)",
-        **woba.FINE_SUMS,
+        **woba.RATE_SUMS,
     )
     totals = with_fractional_points(lines.rollup("yearid", "lgid").agg(*sums))
     rate = named(woba=woba.WOBA)
@@ -138,7 +132,8 @@ def team_seasons(batting: DataFrame, ballots: DataFrame, weights: DataFrame) ->
     return spark.sql(
         f"""
         SELECT yearid, teamid,
-               calculate_woba(sum(points), {woba.POINTS_PER_UNIT}D * sum(denominator)) AS woba,
+               calculate_woba(sum(points) + sum(fine) / {woba.FINE_PER_POINT}D,
+                              {woba.POINTS_PER_UNIT}D * sum(denominator)) AS woba,
                count(*) AS players,
                count(induction_year) AS inductees,
                calculate_percentage(count(induction_year), count(*)) AS percentage

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from cohortrank.functions import woba
 from cohortrank.functions.columns import named
 from cohortrank.functions.positions import SUMMED_OUTFIELD, PositionScheme, most_games
-from cohortrank.plans.careers import CAREER_SUMS, score_rows
+from cohortrank.plans.careers import CAREER_SUMS, score_rows, with_fractional_points
 from cohortrank.plans.corrections import winning_changes
 from cohortrank.plans.players import POSITION
 from cohortrank.plans.positions import primary_position
@@ -25,7 +25,7 @@ def career_woba_stream(batting: DataFrame, weights: DataFrame, folder: str) -> U
     """Keep every player's career wOBA current. The weights are fixed."""
     sums = named(**CAREER_SUMS, batting_rows="count(*)")
     careers = score_rows(batting, weights).groupBy("playerid").agg(*sums)
-    rates = careers.select(
+    rates = with_fractional_points(careers).select(
         "playerid", *named(woba=woba.WOBA), "total_ab", "max_yearid", "batting_rows"
     )
     return UpsertStream(rates, folder, ["playerid"])

@@ -13,7 +13,7 @@ from cohortrank.plans.candidates import (
     is_retired,
     rank_by_woba,
 )
-from cohortrank.plans.careers import career_sums
+from cohortrank.plans.careers import career_fractions
 from cohortrank.plans.players import POSITION, with_induction, with_position
 from cohortrank.rules import MAIN_RULES, CandidateRules
 from cohortrank.sources.tables import Records
@@ -53,7 +53,7 @@ class CandidateStream(StoredStream):
 
     @cached_property
     def _retired_players(self) -> DataFrame:
-        careers = career_sums(self._records.batting, self._records.weights)
+        careers = career_fractions(self._records.batting, self._records.weights)
         players = with_position(careers, self._records.appearances, self._rules)
         searched = at_searched_positions(players, self._rules)
         return checkpoint(searched.where(is_retired(self._rules)))

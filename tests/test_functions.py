@@ -9,7 +9,6 @@ from fractions import Fraction
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.errors import PySparkException
 
 from cohortrank.functions import ratios, text, woba
 from cohortrank.functions.columns import floor_to, literal
@@ -65,11 +64,13 @@ def test_sql_functions_guard_against_a_divisor_of_zero(spark):
     assert tuple(row) == (0.25, 0.0, 25.0, 0.0)
 
 
-def test_weights_become_whole_points_or_fail(spark):
-    weights = [(0.693,), (1.005,), (None,)]
-    assert evaluate(spark, "wbb double", weights, woba.in_points("wbb")) == [693, 1005, None]
-    with pytest.raises(PySparkException, match="more than three decimals"):
-        evaluate(spark, "wbb double", [(0.6935,)], woba.in_points("wbb"))
+def test_weights_become_whole_points_and_keep_their_further_decimals(spark):
+    weights = [(0.693,), (1.005,), (None,), (0.69325,)]
+    points = evaluate(spark, "wbb double", weights, woba.in_points("wbb"))
+    assert points == [693, 1005, None, 693.25]
+    whole, fine = woba.split_constants(wbb="wbb").values()
+    assert evaluate(spark, "wbb double", weights, whole) == [693, 1005, None, 693]
+    assert evaluate(spark, "wbb double", weights, fine) == [0, 0, None, 250_000]
 
 
 def test_only_plain_integers_are_read(spark):
