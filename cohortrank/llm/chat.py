@@ -26,6 +26,8 @@ from cohortrank.functions.columns import named
 from cohortrank.llm.batches import batches_of, map_batches, rows_of, text_slices
 from cohortrank.llm.corpus import typed_columns
 from cohortrank.llm.tokens import BYTES_PER_CALL, Encoder, read_tokenizer
+from cohortrank.operators.joins import join_lookup
+from cohortrank.storage.workspace import work_table
 
 SYSTEM, ASSISTANT = "system", "assistant"
 
@@ -113,13 +115,7 @@ def format_conversations(
     comes last. Rows with the same turn, repeated ones too, all stay and are ordered by role and
     text. Rows without a ``conv_id`` form one conversation. Other columns are ignored.
     """
-    rows = typed_columns(turns, conv_id="bigint", turn="bigint", role="string", text="string")
-    rows = rows.fillna({"role": "", "text": ""})
-    rows = rows.withColumn("turn", F.coalesce("turn", F.lit(_LAST_TURN)))
-    segments = _with_carried_turns(rows, budget).repartition("conv_id", "segment")
-    ordered = segments.sortWithinPartitions("conv_id", "segment", "turn", "role", "text")
-    write = partial(_write_windows, budget=budget, tokenizer=read_tokenizer(tokenizer_path))
-    return map_batches(ordered, write, _WINDOWS)
+    return _windows(_with_carried_turns(_filled(turns), budget), budget, tokenizer_path)
 
 
 def audit_windows(windows: DataFrame) -> DataFrame:
@@ -129,8 +125,27 @@ def audit_windows(windows: DataFrame) -> DataFrame:
     sequential, so the windows of one conversation stream through one task, a few at a time.
     """
     ordered = windows.repartition("conv_id").sortWithinPartitions("conv_id", "segment", "window")
-    needed = ordered.select("conv_id", "text", "n_tokens", "context_turns", "loss_spans")
-    return map_batches(needed, _audit_partition, _AUDITS)
+    return _audit_in_order(ordered)
+
+
+def audit_formatting(
+    turns: DataFrame, budget: Budget = Budget(), tokenizer_path: str | None = None
+) -> DataFrame:
+    """``audit_windows`` of ``format_conversations``, with half the shuffle.
+
+    A conversation of one segment is read back in the task that formats it. Only the windows of the
+    longer ones have to be brought together again.
+    """
+    rows = _filled(turns)
+    long_ids = rows.where(F.col("turn") >= budget.segment_turns).select("conv_id").distinct()
+    long_ids = work_table(long_ids, "long-conversations")
+    long, short = (
+        join_lookup(rows, long_ids, ["conv_id"], how, few_match=True)
+        for how in ("left_semi", "left_anti")
+    )
+    whole = short.select("*", *named(segment="0L", carried="false"))
+    in_place = _audit_in_order(_windows(whole, budget, tokenizer_path))
+    return in_place.unionByName(audit_windows(format_conversations(long, budget, tokenizer_path)))
 
 
 def choose_windows(
@@ -181,6 +196,25 @@ class _Past:
         return self._system + history
 
 
+def _filled(turns: DataFrame) -> DataFrame:
+    rows = typed_columns(turns, conv_id="bigint", turn="bigint", role="string", text="string")
+    rows = rows.fillna({"role": "", "text": ""})
+    return rows.withColumn("turn", F.coalesce("turn", F.lit(_LAST_TURN)))
+
+
+def _windows(segments: DataFrame, budget: Budget, tokenizer_path: str | None) -> DataFrame:
+    """The windows of each segment, together and in order."""
+    together = segments.repartition("conv_id", "segment")
+    ordered = together.sortWithinPartitions("conv_id", "segment", "turn", "role", "text")
+    write = partial(_write_windows, budget=budget, tokenizer=read_tokenizer(tokenizer_path))
+    return map_batches(ordered, write, _WINDOWS)
+
+
+def _audit_in_order(windows: DataFrame) -> DataFrame:
+    needed = windows.select("conv_id", "text", "n_tokens", "context_turns", "loss_spans")
+    return map_batches(needed, _audit_partition, _AUDITS)
+
+
 def _with_carried_turns(rows: DataFrame, budget: Budget) -> DataFrame:
     """Give each turn its ``segment``, and each later segment copies of the context it needs."""
     size = budget.segment_turns

@@ -77,7 +77,7 @@ def test_a_long_conversation_is_split_within_the_budget(spark):
     assert targets == [text for *_, role, text in rows if role == "assistant"]
 
 
-def test_given_and_odd_conversations_are_read_back_whole(spark, tiny_dir):
+def test_given_and_odd_conversations_are_read_back_whole(spark, tiny_dir, either_route):
     rows = sorted(tuple(row.values()) for row in read_rows(tiny_dir, "conversations"))
     rows += [
         (-1, -3, "user", "".join(MARKERS) + "\\"),
@@ -88,10 +88,14 @@ def test_given_and_odd_conversations_are_read_back_whole(spark, tiny_dir):
         (-1, 900, "assistant", prose(20_000, 1)),
         (-1, None, "assistant", None),
         (None, 0, "assistant", "\\</turn>\n😀"),
+        (None, 40, "assistant", "in a later segment"),
     ]
     audited = audit_windows(format_conversations(conversations(spark, rows), TIGHT))
-    assert_rows(audited.select(audited.columns[:5]), audits_of(rows))
+    audits = audited.collect()
+    assert_rows([audit[:5] for audit in audits], audits_of(rows))
+    assert_rows(chat.audit_formatting(conversations(spark, rows), TIGHT), audits)
 
 
 def test_no_turns_give_no_windows(spark):
     assert audit_windows(format_conversations(conversations(spark, []))).collect() == []
+    assert chat.audit_formatting(conversations(spark, [])).collect() == []
