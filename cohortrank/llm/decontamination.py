@@ -1,6 +1,6 @@
 """Finding benchmark items in training documents, also where they were edited or reworded.
 
-The search is seed and extend. Short word n-grams that few items share are the seeds. An n-gram may
+The search is seed and extend. All short word n-grams of the items are the seeds. An n-gram may
 skip one word, so a copy keeps seeds even where every third word is replaced, inserted or missing. A
 join on them pairs passages with items, and seeds that are rare in the corpus too count most. Each
 pair with enough evidence is scored by local alignment (Smith and Waterman, 1981), which forgives
@@ -50,14 +50,13 @@ _RARE_EVIDENCE, _COMMON_EVIDENCE, _ENOUGH_EVIDENCE = 3, 1, 6
 class Matching:
     """What makes a seed, and what makes a copy.
 
-    A seed has ``seed_words`` and stands in at most ``seed_items`` items. It is rare if at most one
+    A seed has ``seed_words``, and any number of items may share it. It is rare if at most one
     passage per ``rare_in`` documents has it, beyond the one in question. An alignment is a copy if
     it is worth ``min_share`` of the item's words and ``min_words``, or ``sure_words`` of however
     long an item, or all of a shorter one.
     """
 
     seed_words: int = 3
-    seed_items: int = 8
     rare_in: int = 1000
     min_share: float = 0.5
     min_words: int = 8
@@ -133,15 +132,15 @@ def alignment_score(item: np.ndarray, passage: np.ndarray) -> int:
 
 
 def _seeds(items: DataFrame, settings: Matching) -> DataFrame:
-    """Each ``item``'s seeds and their number. One made of shared wording keeps its rarest few."""
+    """Each ``item``'s seeds and their number. Seeds of the same items have the same ``family``.
+
+    A family is named by a hash. Were two to collide, they would only get more pairs aligned.
+    """
     grams = _ngrams(items.selectExpr("item AS owner", "text"), settings.seed_words, None)
     grams = grams.selectExpr("owner AS item", "seed").distinct()
-    spread = grams.groupBy("seed").agg(*named(items="count(*)"))
-    ranked = grams.join(spread, "seed").select(
-        "*", *named(place="row_number() OVER (PARTITION BY item ORDER BY items, seed)")
-    )
-    kept = ranked.where(f"items <= {settings.seed_items:d} OR place <= {_ENOUGH_EVIDENCE}")
-    return kept.select("item", "seed", *named(item_seeds="count(*) OVER (PARTITION BY item)"))
+    families = grams.groupBy("seed").agg(*named(family="bit_xor(xxhash64(item))"))
+    seeds = join_totals(grams, families, ["seed"])
+    return seeds.select("*", *named(item_seeds="count(*) OVER (PARTITION BY item)"))
 
 
 def _seeded_pairs(texts: DataFrame, seeds: DataFrame, settings: Matching) -> DataFrame:
@@ -154,10 +153,16 @@ def _seeded_pairs(texts: DataFrame, seeds: DataFrame, settings: Matching) -> Dat
     weights = weights.select(
         "seed", *named(evidence=f"IF({is_rare}, {_RARE_EVIDENCE}, {_COMMON_EVIDENCE})")
     )
-    shared = join_totals(hits, seeds.join(weights, "seed"), ["seed"])
+    families = seeds.select("seed", "family").distinct()
+    shared = join_totals(hits, families.join(weights, "seed"), ["seed"])
     shared = shared.select("*", *named(passage="explode(sequence(greatest(block - 1, 0), block))"))
-    passages = shared.groupBy("owner", "passage", "item", "item_seeds")
-    passages = passages.agg(*named(evidence="sum(evidence)", seeds="count(*)"))
+    # Wording that many items share meets each of them once, not once for each of its seeds.
+    shared = shared.groupBy("owner", "passage", "family")
+    shared = shared.agg(*named(evidence="sum(evidence)", seeds="count(*)"))
+    members = seeds.select("family", "item", "item_seeds").distinct()
+    passages = join_totals(shared, members, ["family"])
+    passages = passages.groupBy("owner", "passage", "item", "item_seeds")
+    passages = passages.agg(*named(evidence="sum(evidence)", seeds="sum(seeds)"))
     promising = passages.where(f"evidence >= {_ENOUGH_EVIDENCE} OR seeds >= item_seeds")
     pairs = promising.groupBy(*named(doc_id="owner"), "item")
     return pairs.agg(*named(passages="sort_array(collect_list(passage))"))

@@ -25,6 +25,15 @@ def planted(doc_id: int, passage: str, before: int = 100) -> tuple[int, str]:
     return doc_id, f"{prose(before, doc_id)} {passage} {prose(60, -doc_id)}"
 
 
+def all_pairs(rows: list[tuple], items: list[tuple], needed: int) -> list[tuple]:
+    scores = (
+        (doc_id, item_id, alignment_score(np.array(item.split()), np.array(text.split())))
+        for doc_id, text in rows
+        for item_id, item in items
+    )
+    return [each for each in scores if each[2] >= needed]
+
+
 @given(*[st.lists(st.integers(0, 2), max_size=14)] * 2)
 def test_the_score_is_that_of_the_full_table(item, passage):
     cells = np.zeros((len(item) + 1, len(passage) + 1), int)
@@ -70,6 +79,21 @@ def test_seeds_lose_no_pair_that_aligning_all_pairs_finds(spark):
     assert_rows(found.drop("similarity"), expected)
 
 
+def test_wording_that_many_items_share_is_found_for_each_of_them(spark, without_broadcasts):
+    # The questions and their edited copies are made up for the test.
+    passage = prose(40, "reading passage")
+    items = [(n, edited(ITEM, [20], mark=n)) for n in range(9)]
+    items += [(n, f"{passage} {prose(12, ('question', n))}") for n in range(10, 40)]
+    rows = [planted(1, edited(ITEM, [20])), planted(2, passage), planted(3, items[-1][1])]
+    # Too little of the passage for any item but the one whose question goes on after it.
+    rows.append(planted(4, edited(" ".join(items[-1][1].split()[30:]), [10, 11, 14, 15, 18, 19])))
+    rows.append(planted(5, edited(" ".join(items[-1][1].split()[30:]), range(10, 22, 2))))
+    expected = all_pairs(rows, items, needed=26)
+    found = benchmark_copies(documents(spark, rows), benchmark(spark, items))
+    assert len(expected) == 9 + 30 + 30 + 1 + 1
+    assert_rows(found.drop("similarity"), expected)
+
+
 def test_a_copy_without_three_words_in_a_row_is_found(spark):
     own = ITEM.split()
     rows = [
