@@ -2,9 +2,9 @@
 
 The search is seed and extend. All short word n-grams of the items are the seeds. An n-gram may
 skip one word, so a copy keeps seeds even where every third word is replaced, inserted or missing. A
-join on them pairs passages with items, and seeds that are rare in the corpus too count most. Each
-pair with enough evidence is scored by local alignment (Smith and Waterman, 1981), which forgives
-such edits. Words are compared without case and ASCII punctuation.
+join on them pairs passages with items. Each pair that shares a seed, however common it is among the
+items or in the corpus, is scored by local alignment (Smith and Waterman, 1981), which forgives such
+edits. Words are compared without case and ASCII punctuation.
 
 The benchmark may be of any size: tasks receive only a bit set of its seeds, whose size is bounded.
 """
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortrank.functions.columns import named
-from cohortrank.llm.batches import map_batches, text_slices, utf8
+from cohortrank.llm.batches import map_batches, offsets_of, text_slices, utf8
 from cohortrank.llm.corpus import document_texts, filter_by_id, typed_columns
 from cohortrank.llm.words import ALPHANUMERIC, Words, ngram_hashes
 from cohortrank.operators.joins import join_totals
@@ -30,8 +30,7 @@ from cohortrank.storage.workspace import checkpoint, work_table
 # An aligned word scores this much. A replaced, inserted or missing word costs 1.
 MATCH_POINTS = 2
 
-# A passage is two blocks, and one starts at every block. So a border never parts the seeds of a
-# copy of up to a block's length.
+# A seed's place in a text is kept as a block of so many words.
 _BLOCK_WORDS = 128
 
 _SEED_GAPS = (0, 1)
@@ -42,26 +41,25 @@ _ITEMS_PER_BUNDLE = 512
 _FILTER_BITS_PER_SEED = 512
 _MAX_FILTER_BITS = 1 << 28
 
-# A passage and an item are aligned if they share two rare seeds, six common ones or a mix.
-_RARE_EVIDENCE, _COMMON_EVIDENCE, _ENOUGH_EVIDENCE = 3, 1, 6
-
 
 @dataclass(frozen=True)
 class Matching:
     """What makes a seed, and what makes a copy.
 
-    A seed has ``seed_words``, and any number of items may share it. It is rare if at most one
-    passage per ``rare_in`` documents has it, beyond the one in question. An alignment is a copy if
-    it is worth ``min_share`` of the item's words and ``min_words``, or ``sure_words`` of however
-    long an item, or all of a shorter one.
+    A seed has ``seed_words``. An alignment is a copy if it is worth ``min_share`` of the item's
+    words and ``min_words``, or ``sure_words`` of however long an item, or all of a shorter one.
     """
 
     seed_words: int = 3
-    rare_in: int = 1000
     min_share: float = 0.5
     min_words: int = 8
     sure_words: int = 13
 
+    def needed_score(self, words: int) -> float:
+        """The lowest score of a copy of an item with so many words."""
+        partial_copy = max(self.min_words, round(self.min_share * words, 9))
+        return MATCH_POINTS * min(words, self.sure_words, partial_copy)
+
 
 def benchmark_copies(
     docs: DataFrame, benchmark: DataFrame, settings: Matching = Matching()
@@ -81,12 +79,10 @@ def benchmark_copies(
 
     suspects = filter_by_id(texts, pairs.select("doc_id").distinct(), "left_semi")
     both = suspects.join(_bundles(pairs, items), "doc_id")
-    aligned = map_batches(both, _align_pairs, "doc_id long, item_id long, words long, score long")
-    partial_copy = f"greatest({settings.min_words:d}, {settings.min_share} * words)"
-    needed = f"{MATCH_POINTS} * least(words, {settings.sure_words:d}, {partial_copy})"
-    copies = aligned.where(f"score >= {needed}").groupBy("doc_id", "item_id")
+    align = partial(_align_pairs, settings=settings)
+    copies = map_batches(both, align, "doc_id long, item_id long, words long, score long")
     best = named(score="max(score)", similarity=f"max(score / ({MATCH_POINTS} * words))")
-    return copies.agg(*best)
+    return copies.groupBy("doc_id", "item_id").agg(*best)
 
 
 def contamination(
@@ -131,41 +127,34 @@ def alignment_score(item: np.ndarray, passage: np.ndarray) -> int:
     return best
 
 
+def score_bound(item: np.ndarray, passage: np.ndarray) -> int:
+    """A cheap upper bound of ``alignment_score``: the item's words match in any order."""
+    known = np.sort(item)
+    matches = np.searchsorted(known, passage, "right") > np.searchsorted(known, passage)
+    sums = offsets_of(np.where(matches, MATCH_POINTS, -1))
+    return int((sums - np.minimum.accumulate(sums)).max())
+
+
 def _seeds(items: DataFrame, settings: Matching) -> DataFrame:
-    """Each ``item``'s seeds and their number. Seeds of the same items have the same ``family``.
+    """Each ``item``'s seeds. Seeds of the same items have the same ``family``.
 
     A family is named by a hash. Were two to collide, they would only get more pairs aligned.
     """
     grams = _ngrams(items.selectExpr("item AS owner", "text"), settings.seed_words, None)
     grams = grams.selectExpr("owner AS item", "seed").distinct()
     families = grams.groupBy("seed").agg(*named(family="bit_xor(xxhash64(item))"))
-    seeds = join_totals(grams, families, ["seed"])
-    return seeds.select("*", *named(item_seeds="count(*) OVER (PARTITION BY item)"))
+    return join_totals(grams, families, ["seed"])
 
 
 def _seeded_pairs(texts: DataFrame, seeds: DataFrame, settings: Matching) -> DataFrame:
-    """Each ``doc_id`` and ``item`` worth aligning, with the ``passages`` in which to look."""
-    hits = work_table(
-        _ngrams(texts.toDF("owner", "text"), settings.seed_words, _bit_set(seeds)), "hits"
-    )
-    is_rare = f"count - 1 <= {texts.count() / settings.rare_in}"
-    weights = hits.groupBy("seed").count()
-    weights = weights.select(
-        "seed", *named(evidence=f"IF({is_rare}, {_RARE_EVIDENCE}, {_COMMON_EVIDENCE})")
-    )
-    families = seeds.select("seed", "family").distinct()
-    shared = join_totals(hits, families.join(weights, "seed"), ["seed"])
-    shared = shared.select("*", *named(passage="explode(sequence(greatest(block - 1, 0), block))"))
+    """Each ``doc_id`` and ``item`` that share seeds, with the ``blocks`` in which those start."""
+    hits = _ngrams(texts.toDF("owner", "text"), settings.seed_words, _bit_set(seeds))
+    shared = join_totals(hits, seeds.select("seed", "family").distinct(), ["seed"])
     # Wording that many items share meets each of them once, not once for each of its seeds.
-    shared = shared.groupBy("owner", "passage", "family")
-    shared = shared.agg(*named(evidence="sum(evidence)", seeds="count(*)"))
-    members = seeds.select("family", "item", "item_seeds").distinct()
-    passages = join_totals(shared, members, ["family"])
-    passages = passages.groupBy("owner", "passage", "item", "item_seeds")
-    passages = passages.agg(*named(evidence="sum(evidence)", seeds="sum(seeds)"))
-    promising = passages.where(f"evidence >= {_ENOUGH_EVIDENCE} OR seeds >= item_seeds")
-    pairs = promising.groupBy(*named(doc_id="owner"), "item")
-    return pairs.agg(*named(passages="sort_array(collect_list(passage))"))
+    shared = shared.groupBy("owner", "family").agg(*named(blocks="collect_set(block)"))
+    members = join_totals(shared, seeds.select("family", "item").distinct(), ["family"])
+    pairs = members.groupBy(*named(doc_id="owner"), "item")
+    return pairs.agg(*named(blocks="sort_array(array_distinct(flatten(collect_list(blocks))))"))
 
 
 def _bundles(pairs: DataFrame, items: DataFrame) -> DataFrame:
@@ -173,7 +162,7 @@ def _bundles(pairs: DataFrame, items: DataFrame) -> DataFrame:
     place = "row_number() OVER (PARTITION BY doc_id ORDER BY item)"
     numbered = pairs.select("*", *named(bundle=f"({place} - 1) DIV {_ITEMS_PER_BUNDLE}"))
     bundles = numbered.join(items, "item").groupBy("doc_id", "bundle")
-    return bundles.agg(*named(items="collect_list(struct(item_id, text, passages))"))
+    return bundles.agg(*named(items="collect_list(struct(item_id, text, blocks))"))
 
 
 def _bit_set(seeds: DataFrame) -> Broadcast:
@@ -215,7 +204,7 @@ def _emit_ngrams(
         yield from found.group_by(found.column_names, use_threads=False).aggregate([]).to_batches()
 
 
-def _align_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _align_pairs(batches: Iterator[pa.RecordBatch], settings: Matching) -> Iterator[pa.RecordBatch]:
     def word_hashes(texts: pa.Array) -> list[np.ndarray]:
         words = _split(texts)
         return np.split(words.hashes(), words.offsets[1:-1])
@@ -224,24 +213,31 @@ def _align_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         item_ids, item_texts, places = batch["items"].flatten().flatten()
         owners = np.repeat(np.arange(batch.num_rows), batch["items"].value_lengths().to_numpy())
         items, texts = word_hashes(item_texts), word_hashes(batch["text"])
-        pairs = zip(items, (texts[owner] for owner in owners), places.to_pylist())
-        scores = [
-            max(alignment_score(item, text[part]) for part in _stretches(passages, 2 * len(item)))
-            for item, text, passages in pairs
-        ]
         lengths = [len(item) for item in items]
+        needed = [settings.needed_score(length) for length in lengths]
+        pairs = zip(items, (texts[owner] for owner in owners), places.to_pylist(), needed)
+        scores = np.array([_copy_score(*pair) for pair in pairs], np.int64)
         columns = [batch["doc_id"].take(owners), item_ids, pa.array(lengths), pa.array(scores)]
-        yield pa.record_batch(columns, names=["doc_id", "item_id", "words", "score"])
+        aligned = pa.record_batch(columns, names=["doc_id", "item_id", "words", "score"])
+        yield aligned.filter(scores >= needed)
+
+
+def _copy_score(item: np.ndarray, text: np.ndarray, blocks: list[int], needed: float) -> int:
+    """The best score around the blocks if it reaches ``needed``, and else some lower number."""
+    # Each word of the item pays for MATCH_POINTS inserted ones, so no alignment reaches further.
+    passages = (text[part] for part in _stretches(blocks, (1 + MATCH_POINTS) * len(item)))
+    possible = (passage for passage in passages if score_bound(item, passage) >= needed)
+    return max((alignment_score(item, passage) for passage in possible), default=0)
 
 
-def _stretches(passages: list[int], margin: int) -> list[slice]:
-    """The words of the sorted passages with a margin on both sides, merged where they touch."""
+def _stretches(blocks: list[int], margin: int) -> list[slice]:
+    """The words of the sorted blocks with a margin on both sides, merged where they touch."""
     merged: list[slice] = []
-    for passage in passages:
-        start = max(passage * _BLOCK_WORDS - margin, 0)
+    for block in blocks:
+        start = max(block * _BLOCK_WORDS - margin, 0)
         if merged and start <= merged[-1].stop:
             start = merged.pop().start
-        merged.append(slice(start, (passage + 2) * _BLOCK_WORDS + margin))
+        merged.append(slice(start, (block + 1) * _BLOCK_WORDS + margin))
     return merged
 
 

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -10,6 +11,7 @@ from cohortrank.llm.decontamination import (
     benchmark_copies,
     contamination,
     drop_contaminated,
+    score_bound,
 )
 from tests.comparison import assert_rows
 from tests.llm.corpora import documents, edited, prose, table, words
@@ -43,6 +45,12 @@ def test_the_score_is_that_of_the_full_table(item, passage):
     assert alignment_score(np.array(item), np.array(passage)) == cells.max()
 
 
+@given(*[st.lists(st.integers(0, 6), max_size=14)] * 2)
+def test_the_bound_is_never_below_the_score(item, passage):
+    pair = np.array(item), np.array(passage)
+    assert score_bound(*pair) >= alignment_score(*pair)
+
+
 def test_edited_copies_are_found_and_clean_documents_left_alone(spark, without_broadcasts):
     own = ITEM.split()
     copies = [
@@ -105,6 +113,27 @@ def test_a_copy_without_three_words_in_a_row_is_found(spark):
     assert_rows(found.select("doc_id", "score"), [(1, 41), (2, 41), (3, 61)])
 
 
+@pytest.mark.parametrize("copies", [1, 500])
+def test_a_densely_edited_copy_is_found_however_often_it_occurs(spark, copies):
+    # The item and its edited copies are made up for the test.
+    item = prose(17, "short item")
+    rows = [planted(n, edited(item, range(2, 17, 3)), before=n) for n in range(1, copies + 1)]
+    found = benchmark_copies(documents(spark, rows), benchmark(spark, [(9, item)]))
+    assert_rows(found.select("doc_id", "score"), [(doc_id, 19) for doc_id, _ in rows])
+
+
+def test_one_seed_is_enough_and_is_extended_over_the_whole_copy(spark):
+    # Made-up copies, stretched by filler so that only three words at one end stay together.
+    own = [f"w{at}" for at in range(400)]
+    gaps = [" ", " ", *[" so ", " and so ", " and so ", " and so "] * 99, " so "]
+    rows = [
+        planted(doc_id, "".join(map("".join, zip(own, [*between, ""]))))
+        for doc_id, between in [(1, gaps), (2, gaps[::-1])]
+    ]
+    found = benchmark_copies(documents(spark, rows), benchmark(spark, [(9, " ".join(own))]))
+    assert_rows(found.select("doc_id", "score"), [(1, 106), (2, 106)])
+
+
 def test_a_short_and_widely_copied_item_is_found_at_every_place(spark):
     item = prose(4, "short")
     rows = [planted(before, item, before) for before in range(1, 530)]
