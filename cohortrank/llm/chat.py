@@ -3,7 +3,8 @@
 Prefix sums of the turns' tokens choose where each window ends. A later window repeats the system
 turn and a little history as context, and masks them, so every assistant turn is a target once.
 
-A long conversation is cut into segments by turn number, which are formatted in different tasks.
+A long conversation is cut into segments, which are formatted in different tasks. They go by the
+rank of the turn numbers, so gaps between those change nothing.
 """
 
 import hashlib
@@ -26,7 +27,8 @@ from cohortrank.functions.columns import named
 from cohortrank.llm.batches import batches_of, map_batches, rows_of, text_slices
 from cohortrank.llm.corpus import typed_columns
 from cohortrank.llm.tokens import BYTES_PER_CALL, Encoder, read_tokenizer
-from cohortrank.operators.joins import join_lookup
+from cohortrank.operators.joins import join_lookup, join_totals
+from cohortrank.operators.ordered import Running, with_running
 from cohortrank.storage.workspace import work_table
 
 SYSTEM, ASSISTANT = "system", "assistant"
@@ -68,7 +70,7 @@ _AUDITS = pa.schema(
 class Budget:
     """A window has ``max_tokens``. It repeats up to ``history_turns`` within ``history_tokens``.
 
-    No window reaches across a multiple of ``segment_turns``.
+    A segment has ``segment_turns`` different turn numbers, and a new window starts with each one.
     """
 
     max_tokens: int = 2048
@@ -115,7 +117,8 @@ def format_conversations(
     comes last. Rows with the same turn, repeated ones too, all stay and are ordered by role and
     text. Rows without a ``conv_id`` form one conversation. Other columns are ignored.
     """
-    return _windows(_with_carried_turns(_filled(turns), budget), budget, tokenizer_path)
+    short, long = _segments(turns, budget)
+    return _windows(short.unionByName(long), budget, tokenizer_path)
 
 
 def audit_windows(windows: DataFrame) -> DataFrame:
@@ -136,16 +139,8 @@ def audit_formatting(
     A conversation of one segment is read back in the task that formats it. Only the windows of the
     longer ones have to be brought together again.
     """
-    rows = _filled(turns)
-    long_ids = rows.where(F.col("turn") >= budget.segment_turns).select("conv_id").distinct()
-    long_ids = work_table(long_ids, "long-conversations")
-    long, short = (
-        join_lookup(rows, long_ids, ["conv_id"], how, few_match=True)
-        for how in ("left_semi", "left_anti")
-    )
-    whole = short.select("*", *named(segment="0L", carried="false"))
-    in_place = _audit_in_order(_windows(whole, budget, tokenizer_path))
-    return in_place.unionByName(audit_windows(format_conversations(long, budget, tokenizer_path)))
+    short, long = (_windows(part, budget, tokenizer_path) for part in _segments(turns, budget))
+    return _audit_in_order(short).unionByName(audit_windows(long))
 
 
 def choose_windows(
@@ -154,7 +149,7 @@ def choose_windows(
     """The context and the new turns of each window of one segment."""
     past = _Past(budget)
     # Only where turn numbers repeat does a segment have more than one such run.
-    for run in batched(turns, 2 * budget.segment_turns + 1):
+    for run in batched(turns, 2 * max(budget.segment_turns, budget.history_turns) + 1):
         past.remember(turn for turn in run if turn.carried)
         own = [turn for turn in run if not turn.carried]
         sums = list(accumulate((turn.tokens for turn in own), initial=0))
@@ -202,6 +197,19 @@ def _filled(turns: DataFrame) -> DataFrame:
     return rows.withColumn("turn", F.coalesce("turn", F.lit(_LAST_TURN)))
 
 
+def _segments(turns: DataFrame, budget: Budget) -> tuple[DataFrame, DataFrame]:
+    """The turns with their ``segment``: those of the short conversations, and of the long ones."""
+    rows = _filled(turns)
+    long_ids = rows.groupBy("conv_id").count().where(F.col("count") > budget.segment_turns)
+    long_ids = work_table(long_ids.select("conv_id"), "long-conversations")
+    long, short = (
+        join_lookup(rows, long_ids, ["conv_id"], how, few_match=True)
+        for how in ("left_semi", "left_anti")
+    )
+    whole = short.select("*", *named(segment="0L", carried="false"))
+    return whole, _with_carried_turns(long, budget)
+
+
 def _windows(segments: DataFrame, budget: Budget, tokenizer_path: str | None) -> DataFrame:
     """The windows of each segment, together and in order."""
     together = segments.repartition("conv_id", "segment")
@@ -217,20 +225,39 @@ def _audit_in_order(windows: DataFrame) -> DataFrame:
 
 def _with_carried_turns(rows: DataFrame, budget: Budget) -> DataFrame:
     """Give each turn its ``segment``, and each later segment copies of the context it needs."""
-    size = budget.segment_turns
-    own = rows.select("*", *named(segment=f"greatest(turn, 0) DIV {size:d}"))
-    is_history = f"turn % {size:d} >= {size - budget.history_turns:d}"
-    ahead = own.select("*", *named(carried=f"explode(IF({is_history}, array(0, 1), array(0)))"))
-    ahead = ahead.select(*rows.columns, *named(segment="segment + carried", carried="carried = 1"))
-
-    systems = own.where(F.col("role") == SYSTEM).groupBy(*named(owner="conv_id"))
-    systems = systems.agg(*named(first="min(struct(turn, role, text, segment))"))
-    later = own.where("segment > 0").select("conv_id", "segment").distinct()
-    retained = later.join(systems, F.expr("conv_id <=> owner AND segment > first.segment"))
+    ranked = _ranked_numbers(rows, budget.segment_turns)
+    starts = ranked.where("is_start AND segment > 0")
+    places = join_totals(ranked, _history_needs(starts, budget), ["conv_id", "spoken"], "left")
+    key = ["conv_id", "turn"]
+    own = join_lookup(rows, places.select(*key, "segment", "needed_in"), key)
+    repeats = f"IF(role = '{SYSTEM}' OR needed_in IS NULL, array(), needed_in)"
+    ahead = own.select("*", *named(target=f"explode(concat(array(segment), {repeats}))"))
+    ahead = ahead.select(*rows.columns, *named(segment="target", carried="target > segment"))
+
+    systems = rows.where(F.col("role") == SYSTEM).groupBy(*named(owner="conv_id"))
+    systems = systems.agg(*named(first="min(struct(turn, role, text))"))
+    retained = starts.join(systems, F.expr("conv_id <=> owner AND turn > first.turn"))
     copied = ["conv_id", "first.turn", "first.role", "first.text", "segment", "true AS carried"]
     return ahead.unionByName(retained.selectExpr(*copied))
 
 
+def _ranked_numbers(rows: DataFrame, size: int) -> DataFrame:
+    """Each turn number's ``segment``, and how many so far were ``spoken``, not by the system."""
+    numbers = rows.groupBy("conv_id", "turn").agg(*named(speaks=f"max(int(role != '{SYSTEM}'))"))
+    counts = {"place": Running("sum", "1"), "spoken": Running("sum", "speaks")}
+    segments = named(segment=f"(place - 1) DIV {size:d}", is_start=f"(place - 1) % {size:d} = 0")
+    return with_running(numbers, ["conv_id"], ["turn"], **counts).select("*", *segments)
+
+
+def _history_needs(starts: DataFrame, budget: Budget) -> DataFrame:
+    """The ``spoken`` ranks just before the segments' starts, and where each is ``needed_in``."""
+    latest = "spoken - speaks"
+    too_old = f"greatest({latest} - {budget.history_turns:d}, 0)"
+    ranks = f"explode(array_remove(sequence({too_old}, {latest}), {too_old}))"
+    needs = starts.select("conv_id", "segment", *named(spoken=ranks))
+    return needs.groupBy("conv_id", "spoken").agg(*named(needed_in="collect_list(segment)"))
+
+
 def _write_windows(
     batches: Iterator[pa.RecordBatch], budget: Budget, tokenizer: str
 ) -> Iterator[pa.RecordBatch]:

@@ -77,6 +77,32 @@ def test_a_long_conversation_is_split_within_the_budget(spark):
     assert targets == [text for *_, role, text in rows if role == "assistant"]
 
 
+def test_gaps_between_turn_numbers_change_no_window(spark, either_route):
+    # One made-up conversation, numbered in steps of 1, 10 and 1,000, and its first five turns.
+    turns = [("system", "Be brief.")]
+    turns += [(("assistant", "user")[n % 2], prose(1 + n % 3, n)) for n in range(1, 50)]
+    rows = [(step, n * step, *turn) for step in (1, 10, 1000) for n, turn in enumerate(turns)]
+    rows += [(0, n * 1000, *turn) for n, turn in enumerate(turns[:5])]
+    formatted = format_conversations(conversations(spark, rows), TIGHT)
+    windows = defaultdict(list)
+    for conv_id, *window in sorted(formatted.collect()):
+        windows[conv_id].append(window)
+    assert windows[1] == windows[10] == windows[1000]
+    assert len(windows[0]) == 1
+    audits = chat.audit_formatting(conversations(spark, rows), TIGHT)
+    assert_rows(audits, audit_windows(formatted).collect())
+
+
+def test_history_reaches_back_over_system_turns_and_several_segments(spark):
+    # A made-up conversation without an id.
+    roles = {"s": "system", "u": "user", "a": "assistant"}
+    names = "s1 u1 a1 u2 s2 s3 a2".split()
+    rows = [(None, 7 * n, roles[name[0]], name) for n, name in enumerate(names)]
+    budget = Budget(history_turns=3, segment_turns=2)
+    last = format_conversations(conversations(spark, rows), budget).orderBy("segment").collect()[-1]
+    assert [text for _, text in chat.parse_turns(last.text)] == ["s1", "u1", "a1", "u2", "a2"]
+
+
 def test_given_and_odd_conversations_are_read_back_whole(spark, tiny_dir, either_route):
     rows = sorted(tuple(row.values()) for row in read_rows(tiny_dir, "conversations"))
     rows += [
