@@ -5,8 +5,10 @@ root splits the sets by one minwise token. A node that is still large picks furt
 of its own path and branches on them, so two sets stay together with a chance that depends only on
 their similarity. Independent trees are grown until the target recall is reached.
 
-Close copies would never part. So in each large node the sets that resemble one member, the pivot,
-leave the tree as its crowd, together with a note of all others that could be similar to them.
+Sets that are much alike would be copied at every level and hardly part. So a large node of such
+sets does not branch, and neither does one at the last level. All their members are handed back as
+crowded, once for all trees, to be compared exactly. A set is thus placed a bounded number of times,
+however many others resemble it.
 """
 
 import math
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame
 
 from cohortrank.functions.columns import named
 from cohortrank.operators.joins import join_totals
-from cohortrank.storage.workspace import checkpoint_measured, in_few_tasks
+from cohortrank.storage.workspace import checkpoint_compact, checkpoint_measured, in_few_tasks
 
 # A sketch has one byte of each of so many minwise tokens, eight to a long.
 SKETCH_TOKENS = 128
@@ -27,8 +29,11 @@ SKETCH_TOKENS = 128
 _SKETCH_MISSES = 0.01
 
 # The deeper a node lies, the more alike its sets are and the less branching parts them. So with
-# each level a leaf may be larger by the size of the first, up to this many times that size.
-_LARGEST_LEAF_FACTOR = 4
+# each of these levels a leaf may be larger by the size of the first.
+_LEVELS = 4
+
+# So many pairs of a large node's members decide whether it branches. No link depends on that.
+_SAMPLED_PAIRS = 4
 
 
 @dataclass(frozen=True)
@@ -70,17 +75,23 @@ class Similarity:
         chances = (math.comb(size, n) * share**n * (1 - share) ** (size - n) for n in range(size))
         return sum(below <= (1 - self.recall) * _SKETCH_MISSES for below in accumulate(chances))
 
+    @property
+    def crowd_agreement(self) -> int:
+        """From this agreement on, a node's large children would hold half as many rows as it."""
+        common_share = math.sqrt(0.5 / self.branches)
+        return math.ceil(SKETCH_TOKENS * common_share / (2 - common_share))
+
 
 @dataclass(frozen=True)
 class Forest:
     """Where the sets ended up. Both frames have ``doc_id`` and ``sketch``.
 
-    ``leaves`` also has the ``node``. ``crowds`` has the ``pivot``, and whether the set is ``close``
-    to it or only within reach of those that are. It is None if no node was large.
+    ``leaves`` also has the ``node``. ``crowded`` has one row for each set in a large node that did
+    not branch. It is None if there was no such node.
     """
 
     leaves: DataFrame
-    crowds: DataFrame | None
+    crowded: DataFrame | None
 
 
 def grow_forest(sets: DataFrame, settings: Similarity) -> Forest:
@@ -89,52 +100,52 @@ def grow_forest(sets: DataFrame, settings: Similarity) -> Forest:
     Nodes are sized by partial aggregation, and adaptive execution splits the join on a large one.
     """
     roots = sets.selectExpr("doc_id", "explode(roots) AS node")
-    members = _beside_nodes(roots, size="count(*)").select("doc_id", "node")
-    members = members.join(sets.select("doc_id", "sketch"), "doc_id")
-
-    close = math.ceil(SKETCH_TOKENS * settings.percent / 100)
-    # Disagreement is a distance, so no set further out is plausibly similar to a close one.
-    in_reach = f"agreement >= {settings.plausible_agreement - (SKETCH_TOKENS - close)}"
-    branching = f"agreement < {close}"
-    children = ", ".join(_child(branch) for branch in range(settings.branches))
-    levels, has_crowds = [], False
-    while True:
-        leaf_size = settings.leaf_size * min(len(levels) + 1, _LARGEST_LEAF_FACTOR)
-        level, counts = checkpoint_measured(
-            _against_pivots(members, leaf_size),
-            rows="count(*)",
-            crowded="count(agreement)",
-            branching=f"count_if({branching})",
-        )
-        level = in_few_tasks(level, counts["rows"])
-        levels.append(level)
-        has_crowds |= counts["crowded"] > 0
-        if not counts["branching"]:
+    members = _with_sizes(roots).join(sets.select("doc_id", "sketch"), "doc_id")
+
+    children = f"explode(array({', '.join(map(_child, range(settings.branches)))})) AS node"
+    leaves, crowds = [], []
+    for depth in range(1, _LEVELS + 1):
+        is_large = f"size > {settings.leaf_size * depth:d}"
+        level, _, large_rows = _store(members, is_large)
+        leaves.append(level.where(f"NOT {is_large}").select("node", "doc_id", "sketch"))
+        if not large_rows:
             break
-        members = level.where(branching)
-        members = members.selectExpr("doc_id", "sketch", f"explode(array({children})) AS node")
+        stays = "true" if depth == _LEVELS else f"likeness >= {settings.crowd_agreement}"
+        nodes, large_nodes, staying = _store(_likeness(level.where(is_large)), stays)
+        large = join_totals(level.where(is_large), nodes, ["node"])
+        if staying:
+            crowds.append(large.where(stays).select("doc_id", "sketch"))
+        if staying == large_nodes:
+            break
+        branched = large.where(f"NOT {stays}").selectExpr("doc_id", "sketch", children)
+        members = _with_sizes(checkpoint_compact(branched))
 
-    placed = reduce(DataFrame.unionByName, levels)
-    crowds = placed.where(in_reach)
-    crowds = crowds.selectExpr("pivot", "doc_id", "sketch", f"agreement >= {close} AS close")
-    leaves = placed.where("agreement IS NULL").select("node", "doc_id", "sketch")
-    return Forest(leaves, crowds if has_crowds else None)
+    placed = reduce(DataFrame.unionByName, leaves)
+    if not crowds:
+        return Forest(placed, None)
+    return Forest(placed, checkpoint_compact(reduce(DataFrame.unionByName, crowds).distinct()))
 
 
-def _against_pivots(members: DataFrame, leaf_size: int) -> DataFrame:
-    """Add each node's ``pivot`` and, unless the node is a leaf, each member's ``agreement``."""
-    sized = _beside_nodes(members, size="count(*)", first="min(struct(doc_id, sketch))")
-    agreement = f"IF(size > {leaf_size:d}, {_agreement('sketch', 'first.sketch')}, NULL)"
-    placed = named(pivot="first.doc_id", agreement=agreement)
-    return sized.select("node", "doc_id", "sketch", *placed)
+def _store(frame: DataFrame, condition: str) -> tuple[DataFrame, int, int]:
+    """Checkpoint a frame, counting all its rows and those that meet the condition."""
+    stored, counts = checkpoint_measured(frame, rows="count(*)", met=f"count_if({condition})")
+    return in_few_tasks(stored, counts["rows"]), counts["rows"], counts["met"]
 
 
-def _beside_nodes(members: DataFrame, **aggregates: str) -> DataFrame:
-    """The members of nodes with a ``size`` above 1, beside their node's aggregates."""
-    nodes = members.groupBy("node").agg(*named(**aggregates)).where("size > 1")
+def _with_sizes(members: DataFrame) -> DataFrame:
+    """The members of nodes with a ``size`` above 1, beside that size."""
+    nodes = members.groupBy("node").agg(*named(size="count(*)")).where("size > 1")
     return join_totals(members, nodes, ["node"])
 
 
+def _likeness(members: DataFrame) -> DataFrame:
+    """Each node's ``likeness``: the mean agreement of a few pairs of its members."""
+    draws = (f"xxhash64(node, sketch, {pair})" for pair in range(_SAMPLED_PAIRS))
+    pairs = (_agreement(f"min_by(sketch, {draw})", f"max_by(sketch, {draw})") for draw in draws)
+    likeness = named(likeness=f"({' + '.join(pairs)}) / {_SAMPLED_PAIRS}")
+    return members.groupBy("node").agg(*likeness)
+
+
 def _agreement(sketch: str, other: str) -> str:
     """In how many bytes two sketches agree."""
     any_bit = " | ".join(f"shiftrightunsigned(differing, {shift})" for shift in range(8))

@@ -5,9 +5,10 @@ only sketches. In each small node all sketches are compared, and the texts of a
 brought together once, to confirm its links on the full sets. A group yields one link per member,
 never all its pairs.
 
-A crowd of close copies is first linked to its pivot. Only the members that this leaves outside the
-pivot's component are then compared with the others, in tiles of a bounded size. That step costs
-the product of the two numbers, spread evenly over the cluster.
+Sets that the trees cannot part are grouped again by ``prefix_filter``, which loses no link. A group
+that is still large, a crowd, is first linked to its pivot. Only the members that this leaves
+outside the pivot's component are then compared with the others, in tiles of a bounded size. That
+step costs the product of the two numbers, spread evenly over the cluster.
 """
 
 from collections.abc import Iterator
@@ -25,6 +26,7 @@ from cohortrank.functions.columns import named
 from cohortrank.llm.batches import batches_of, map_batches, rows_of, text_slices, utf8
 from cohortrank.llm.chosen_path import SKETCH_TOKENS, Similarity, grow_forest
 from cohortrank.llm.corpus import document_texts, filter_by_id
+from cohortrank.llm.prefix_filter import prefix_nodes
 from cohortrank.llm.shingles import (
     linked_groups,
     minwise_tokens,
@@ -87,16 +89,20 @@ def _components(sets: DataFrame, texts: DataFrame, settings: Similarity) -> Data
     """The ``label`` of every ``doc_id`` that has a link."""
     forest = grow_forest(sets, settings)
     leaves = forest.leaves.select("*", *named(label="doc_id", side=str(_BOTH)))
-    if forest.crowds is None:
+    if forest.crowded is None:
         return _labels(_confirmed_links(leaves, texts, settings))
 
-    crowds = forest.crowds.groupBy("pivot", "doc_id", "sketch").agg(*named(close="any(close)"))
-    crowds = checkpoint_compact(crowds)
+    nodes = checkpoint_compact(prefix_nodes(_texts_of(forest.crowded, texts), settings))
+    is_crowd = f"size > {settings.leaf_size:d}"
+    crowds = nodes.where(is_crowd).groupBy("pivot", "doc_id").agg(*named(close="any(close)"))
+    crowds = checkpoint_compact(crowds.join(forest.crowded, "doc_id"))
     sides = named(job="pivot", label="doc_id", side=f"IF(doc_id = pivot, {_LEFT}, {_RIGHT})")
-    stars = _tiles(crowds.where("close").select("doc_id", "sketch", *sides), settings.leaf_size)
+    stars = _tiles(crowds.select("doc_id", "sketch", *sides), settings.leaf_size)
     labels = _labels(_confirmed_links(leaves.unionByName(stars), texts, settings))
 
     open_pairs = _tiles(_outsiders_against_crowds(crowds, labels), settings.leaf_size)
+    small = _unsettled_nodes(nodes.where(f"NOT {is_crowd}"), labels)
+    open_pairs = open_pairs.unionByName(small.join(forest.crowded, "doc_id"))
     known = labels.selectExpr("doc_id AS source", "label AS target")
     return _labels(_confirmed_links(open_pairs, texts, settings).unionByName(known))
 
@@ -109,17 +115,26 @@ def _labels(links: DataFrame) -> DataFrame:
     return checkpoint_compact(labelled.selectExpr("node AS doc_id", "label"))
 
 
+def _unsettled_nodes(nodes: DataFrame, labels: DataFrame) -> DataFrame:
+    """The members of the small nodes that span several components. Equal nodes become one."""
+    members = nodes.join(labels, "doc_id", "left")
+    member = "struct(coalesce(label, doc_id) AS label, doc_id)"
+    groups = members.groupBy("node").agg(*named(members=f"sort_array(collect_set({member}))"))
+    groups = groups.where("members[0].label != element_at(members, -1).label")
+    columns = ("xxhash64(members) AS node", "inline(members)", f"{_BOTH} AS side")
+    return groups.select("members").distinct().selectExpr(*columns)
+
+
 def _outsiders_against_crowds(crowds: DataFrame, labels: DataFrame) -> DataFrame:
-    """The comparisons that are left once the crowds of one component are merged.
+    """The comparisons that are left in each crowd once its pivot's component is known.
 
     Every close member must meet every other member, unless both are in that component already. So
     one job has the close outsiders against all, and one the other outsiders against close insiders.
     """
     of_pivots = labels.selectExpr("doc_id AS pivot", "label AS crowd")
     members = join_totals(crowds.join(labels, "doc_id", "left"), of_pivots, ["pivot"], "left")
-    merged = named(crowd="coalesce(crowd, pivot)", label="coalesce(label, doc_id)")
-    members = members.groupBy("doc_id", "sketch", *merged).agg(*named(close="any(close)"))
-    members = checkpoint_compact(members)
+    components = named(crowd="coalesce(crowd, pivot)", label="coalesce(label, doc_id)")
+    members = checkpoint_compact(members.select("pivot", "doc_id", "sketch", "close", *components))
     roles = (
         ("label != crowd AND close", 0, _LEFT),
         ("true", 0, _RIGHT),
@@ -128,7 +143,7 @@ def _outsiders_against_crowds(crowds: DataFrame, labels: DataFrame) -> DataFrame
     )
     offered = ("struct({} AS taken, {} AS job, {} AS side)".format(*role) for role in roles)
     cast = members.selectExpr("*", f"inline(array({', '.join(offered)}))").where("taken")
-    return cast.selectExpr("doc_id", "sketch", "xxhash64(crowd, job) AS job", "label", "side")
+    return cast.selectExpr("doc_id", "sketch", "xxhash64(pivot, job) AS job", "label", "side")
 
 
 def _tiles(members: DataFrame, size: int) -> DataFrame:
@@ -163,12 +178,17 @@ def _confirmed_links(members: DataFrame, texts: DataFrame, settings: Similarity)
     wanted = groups.selectExpr("xxhash64(ids) AS meeting", "explode(ids) AS doc_id")
     wanted = checkpoint_compact(wanted)
 
-    needed = filter_by_id(texts, wanted.select("doc_id").distinct(), "left_semi").distinct()
+    needed = _texts_of(wanted, texts)
     met = wanted.join(needed, "doc_id").select("meeting", "doc_id", F.col("text").cast("binary"))
     met = met.repartition("meeting").sortWithinPartitions("meeting")
     return map_batches(met, partial(_confirm, settings=settings), _LINKS)
 
 
+def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """The distinct rows of ``texts`` whose ``doc_id`` is among the members."""
+    return filter_by_id(texts, members.select("doc_id").distinct(), "left_semi").distinct()
+
+
 def _profile(batches: Iterator[pa.RecordBatch], settings: Similarity) -> Iterator[pa.RecordBatch]:
     salts = mix(np.arange(1, SKETCH_TOKENS + settings.trees + 1, dtype=np.uint64))
     multipliers = salts.astype(np.uint32) | 1

@@ -1,14 +1,18 @@
 """The chosen-path join against comparing all documents that share a shingle."""
 
 import random
+from collections import defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from cohortrank.llm import near_dedup
 from cohortrank.llm.chosen_path import Similarity
 from cohortrank.llm.near_dedup import near_duplicates
+from cohortrank.llm.prefix_filter import prefix_nodes
 from cohortrank.llm.queries import NEAR_DUPLICATE_GROUPS_SQL, near_duplicate_groups
 from cohortrank.llm.shingles import minwise_tokens, similar_sets
 from tests.comparison import assert_rows
@@ -68,3 +72,44 @@ def test_crowds_far_larger_than_a_leaf_lose_no_link(spark, tmp_path, without_bro
     expected = sql_rows(NEAR_DUPLICATE_GROUPS_SQL, write_documents(tmp_path, rows))
     assert 110 < sum(kept for *_, kept in expected) < 200
     assert_rows(near_duplicates(documents(spark, rows), Similarity(leaf_size=25)), expected)
+
+
+def test_texts_of_one_template_are_not_compared_all_with_all(spark, tmp_path, monkeypatch):
+    compared, confirmed_links = [], near_dedup._confirmed_links
+
+    def counting(members, *arguments):
+        compared.append(members.count())
+        return confirmed_links(members, *arguments)
+
+    monkeypatch.setattr(near_dedup, "_confirmed_links", counting)
+    texts = [f"{prose(100, 'template')} {prose(25, n)}" for n in range(400)]
+    texts += [edited(text, [112, 120]) for text in texts[::20]]
+    rows, similarity = list(enumerate(texts)), Similarity(leaf_size=25)
+    expected = sql_rows(NEAR_DUPLICATE_GROUPS_SQL, write_documents(tmp_path, rows))
+    assert sum(kept for *_, kept in expected) == 400
+    assert_rows(near_duplicates(documents(spark, rows), similarity), expected)
+    assert sum(compared) < 2 * len(rows)
+
+
+def test_nodes_that_are_large_at_the_last_level_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(Similarity, "crowd_agreement", 1000)
+    rows = [(n, f"{prose(2000, 1)} ending{n}") for n in range(30)]
+    found = near_duplicates(documents(spark, rows), Similarity(leaf_size=2))
+    assert_rows(found, [(n, 1997, 0, n == 0) for n in range(30)])
+
+
+@pytest.mark.parametrize("percent", [50, 75])
+def test_every_similar_pair_shares_a_prefix_node_in_which_one_is_close(spark, percent):
+    chance = random.Random(percent)
+    sets = [set(chance.sample("abcdefghijklmn", chance.randint(0, 12))) for _ in range(300)]
+    texts = documents(spark, enumerate(map(" ".join, sets))).select("doc_id", "text")
+    places = defaultdict(dict)
+    for row in prefix_nodes(texts, Similarity(percent, shingle_words=1)).collect():
+        places[row.doc_id][row.node] = row.close
+    links = [
+        (places[m], places[n])
+        for (m, a), (n, b) in combinations(enumerate(sets), 2)
+        if a and 100 * len(a & b) >= percent * len(a | b)
+    ]
+    assert len(links) > 300
+    assert all(any(a[node] or b[node] for node in a.keys() & b.keys()) for a, b in links)
