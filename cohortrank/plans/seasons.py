@@ -108,19 +108,38 @@ def season_leaders(
 
 def league_season_totals(batting: DataFrame, weights: DataFrame) -> DataFrame:
     """Players and observed wOBA by season and league, by season, and over everything."""
-    # A rollup copies its input once for each grain, so the stints are merged first.
+    # A rollup copies its input once for each grain, so it gets only sums by season and league.
     stints = score_rows(batting, weights)
-    lines = stints.groupBy("playerid", "yearid", "lgid").agg(*named(**woba.RATE_SUMS))
+    leagues = stints.groupBy("yearid", "lgid").agg(*named(**woba.RATE_SUMS))
+    leagues = leagues.unionByName(_player_counts(stints), allowMissingColumns=True)
+    grain = "1 + grouping(yearid) + grouping(lgid)"
+    players = ", ".join(map(total, ("in_league", "new_in_season", "debuts")))
     sums = named(
-        grain="element_at(array('league', 'season', 'all'), 1 + grouping(yearid) + grouping(lgid))",
-        players="count(DISTINCT playerid)",
+        grain=f"element_at(array('league', 'season', 'all'), {grain})",
+        players=f"element_at(array({players}), {grain})",
         **woba.RATE_SUMS,
     )
-    totals = with_fractional_points(lines.rollup("yearid", "lgid").agg(*sums))
+    totals = with_fractional_points(leagues.rollup("yearid", "lgid").agg(*sums))
     rate = named(woba=woba.WOBA)
     return totals.select("grain", "yearid", "lgid", "players", "denominator", *rate)
 
 
+def _player_counts(stints: DataFrame) -> DataFrame:
+    """Counts by season and league that add up to the distinct players of each grain.
+
+    A player counts ``in_league`` wherever they batted, as ``new_in_season`` in one league of each
+    season, and among the ``debuts`` only once.
+    """
+    lines = stints.where("playerid IS NOT NULL").select("playerid", "yearid", "lgid").distinct()
+    ordered = lines.selectExpr("*", f"lag(yearid) OVER ({_CAREER}, lgid) AS previous")
+    counts = named(
+        in_league="count(*)",
+        new_in_season="count_if(previous IS DISTINCT FROM yearid)",
+        debuts="count_if(previous IS NULL)",
+    )
+    return ordered.groupBy("yearid", "lgid").agg(*counts)
+
+
 def team_seasons(batting: DataFrame, ballots: DataFrame, weights: DataFrame) -> DataFrame:
     """Each team's wOBA and share of inductees by season, through the registered SQL functions.
 

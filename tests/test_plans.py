@@ -117,6 +117,22 @@ def test_league_totals_copy_only_summed_rows(spark, tiny_dir, plan_of):
     assert "HashAggregate" in tree.partition("Expand")[2]
 
 
+def test_league_totals_count_players_without_copying_them_for_each_grain(spark, plan_of):
+    played = [("a", 1900, "L"), ("a", 1900, "L"), ("a", 1900, None), ("a", 1901, "L")]
+    played += [("b", 1899, "L"), ("b", 1901, "L"), ("b", 1901, "NA"), ("c", 1899, "L")]
+    played += [(None, 1900, "L"), (None, 1902, "L")]
+    batting = table(spark, "batting", [stint(p, year, 10, 4, lgid=lg) for p, year, lg in played])
+    weights = [season_weights(year, w1b=0.5) for year in (1900, 1901, 1902)]
+    totals = league_season_totals(batting, table(spark, "woba_weights", weights))
+    counts = [("league", 1900, "L", 1, 30), ("league", 1900, None, 1, 10)]
+    counts += [("league", 1901, "L", 2, 20), ("league", 1901, "NA", 1, 10)]
+    counts += [("league", 1902, "L", 0, 10), ("season", 1902, None, 0, 10)]
+    counts += [("season", 1900, None, 1, 40), ("season", 1901, None, 2, 30)]
+    assert_rows(totals, [(*each, 0.2) for each in [*counts, ("all", None, None, 2, 80)]])
+    copied = re.findall(r"^\(\d+\) Expand.*\nInput .*", plan_of(totals), re.MULTILINE)
+    assert copied and not any("playerid" in columns for columns in copied)
+
+
 def test_a_large_feed_shuffles_only_the_batting_that_it_may_change(
     spark, tiny_dir, as_large_data, plan_of, monkeypatch
 ):
