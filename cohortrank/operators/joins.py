batting_repeated_keys: shuffle whole rows only if they may repeat

Symptom: Finding repeated stints shuffled 164 MB for 27 MB of batting.
Evidence: All 22 columns of 1.88 million rows were shuffled (126 MB), and then every key again (37 MB), to report 13,911 stints.
Fix: Count key hashes first, and let the bounded Bloom filter pass only possible repeats to the unchanged exact comparison. The filter is skipped where it would keep most rows; the count is then an extra cost.
Effect: at 1 GB of input CPU 237 -> 214 s, shuffle 1.76 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.33 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 503 -> 202 MB; at 6 GB of input CPU 1151 -> 611 s, shuffle 10.63 -> 1.44 GB, spill 6.58 -> 0.00 GB, read 1.59 -> 2.00 GB, longest task 33 -> 11 s, peak JVM execution memory of a task 1476 -> 571 MB; with hot keys, at 1 GB of input CPU 232 -> 271 s, shuffle 1.72 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.32 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 503 -> 168 MB.

@@ -77,6 +77,19 @@ def join_totals(
     return joined.drop("_route")
 
 
+def possible_matches(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Every row whose key is in the lookup, and some others, picked without shuffling the rows.
+
+    Only a Bloom filter of bounded size is broadcast, never the lookup. The larger the lookup, the
+    more other rows pass, so an exact join or grouping has to follow. Null keys match. The lookup
+    is read twice.
+    """
+    if lookup.count() > _FILTER_CELLS * _FILTER_KEYS_PER_CELL:
+        return rows
+    possible, _ = _split_by_filter(rows, lookup, on)
+    return possible
+
+
 def _split_by_filter(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from cohortrank.functions import woba
 from cohortrank.functions.columns import literal, named, quoted, total, yes_no
 from cohortrank.functions.text import INTEGER, blank_or_matching, matches
-from cohortrank.operators.joins import broadcast_if_small
+from cohortrank.operators.joins import broadcast_if_small, possible_matches
 from cohortrank.plans.ballots import IS_INDUCTION
 from cohortrank.plans.documents import with_lenient_counts
 from cohortrank.sources.schemas import STINT_KEY
 from cohortrank.sources.tables import Records
+from cohortrank.storage.workspace import checkpoint_measured
 
 # What the wOBA formula assumes, as the conditions that break it. An unknown result breaks nothing.
 BATTING_RULES = {
@@ -45,7 +46,7 @@ def repeated_keys(batting: DataFrame) -> DataFrame:
     """The stints filed more than once: their rows, versions, and at-bats added by exact copies."""
     # Spark hashes and compares one struct much faster than eighteen separate keys.
     values = ", ".join(quoted(column) for column in batting.columns if column not in STINT_KEY)
-    rows = batting.select(*STINT_KEY, *named(version=f"struct({values})"))
+    rows = _possible_repeats(batting).select(*STINT_KEY, *named(version=f"struct({values})"))
     versions = rows.groupBy(*rows.columns).agg(*named(copies="count(*)"))
     measures = named(
         row_count="sum(copies)", versions="count(*)", surplus_ab=total("(copies - 1) * version.ab")
@@ -53,6 +54,21 @@ def repeated_keys(batting: DataFrame) -> DataFrame:
     return versions.groupBy(*STINT_KEY).agg(*measures).where("row_count > 1")
 
 
+def _possible_repeats(batting: DataFrame) -> DataFrame:
+    """Every row that shares its key with another, and some others. Only key hashes are shuffled."""
+    hashed = batting.withColumn("_key", F.xxhash64(*STINT_KEY))
+    counts = hashed.groupBy("_key").agg(*named(filed="count(*)"))
+    # Of the keys filed once only the number is needed, so they are summed under a null key.
+    repeated, found = checkpoint_measured(
+        counts.groupBy(*named(_key="IF(filed > 1, _key, NULL)")).agg(*named(filed="sum(filed)")),
+        mostly_once="sum(IF(_key IS NULL, filed, 0)) > sum(filed) / 2",
+    )
+    # A filter that keeps most rows would take more memory than it saves.
+    if not found["mostly_once"]:
+        return batting
+    return possible_matches(hashed, repeated, ["_key"]).drop("_key")
+
+
 def season_coverage(batting: DataFrame, weights: DataFrame) -> DataFrame:
     """By season, what career rates leave out or assume: no weights, defaults and voided rows."""
     counts = {

@@ -11,6 +11,7 @@ from cohortrank.plans.ballots import flag_inductees, inducted_players
 from cohortrank.plans.careers import Rate, batting_weighted_rows, career_custom_rates, career_woba
 from cohortrank.plans.players import player_careers
 from cohortrank.plans.positions import appearance_totals
+from cohortrank.plans.quality import repeated_keys
 from cohortrank.plans.seasons import league_season_totals, season_woba
 from cohortrank.queries import candidates, deliveries, lines, seasons
 from cohortrank.sources.tables import read_records, read_tables
@@ -37,6 +38,20 @@ def shuffled_columns(plan: str) -> list[str]:
     return re.findall(r"^\(\d+\) Exchange\nInput .*", plan, re.MULTILINE)
 
 
+def rows_shuffled_with(rows, column: str) -> int:
+    """Run a frame, and count the rows written by those of its shuffles that carry the column."""
+    rows.collect()
+    written, nodes = 0, [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif node.nodeName() == "Exchange" and column in node.schema().fieldNames():
+            written += node.metrics().apply("shuffleRecordsWritten").value()
+        nodes += map(node.children().apply, range(node.children().size()))
+    return written
+
+
 def test_callers_supply_rates_as_sql_or_as_functions(spark):
     batting = table(spark, "batting", [stint("a", 1900, 10, 4), stint("a", 1901, 6, None)])
     rates = [Rate("outs", "ab - h", "int"), Rate("root", lambda h, ab: np.sqrt(ab) + h, "float")]
@@ -133,6 +148,36 @@ def test_league_totals_count_players_without_copying_them_for_each_grain(spark,
     assert copied and not any("playerid" in columns for columns in copied)
 
 
+def test_stints_filed_once_are_not_shuffled_whole(spark, either_route):
+    stints = [stint(f"p{number}", 1900, 10, 4) for number in range(2000)]
+    found = repeated_keys(table(spark, "batting", [*stints, stints[0], stint("p1", 1900, 10, 5)]))
+    assert_rows(found, [("p0", 1900, None, None, 2, 1, 10), ("p1", 1900, None, None, 2, 2, 0)])
+    assert 0 < rows_shuffled_with(found, "version") < 20
+
+
+def test_batting_that_was_loaded_twice_is_not_filtered(spark, plan_of):
+    found = repeated_keys(table(spark, "batting", [stint("a", 1900, 10, 4)] * 2))
+    assert "Broadcast" not in plan_of(found)
+    assert_rows(found, [("a", 1900, None, None, 2, 1, 10)])
+
+
+@pytest.mark.parametrize(("cells", "filtered"), [(1 << 20, True), (16, True), (1, False)])
+def test_repeated_keys_are_exact_for_nulls_and_equal_hashes_however_full_the_filter(
+    spark, monkeypatch, plan_of, cells, filtered
+):
+    monkeypatch.setattr("cohortrank.operators.joins._FILTER_CELLS", cells)
+    copied = [stint(f"p{number}", 1900, 7, 1) for number in range(300)] * 3
+    blank = [{}, {}, {"ab": 5}, {"ab": 5}, {"h": 5}]
+    single = [stint(f"p{number}", 1901, 7, 1) for number in range(1000)]
+    # Spark's hashes skip nulls, so these two different keys have the same one.
+    single += [{"playerid": "a"}, {"teamid": "a"}]
+    assert_rows(repeated_keys(table(spark, "batting", single)), [])
+    found = repeated_keys(table(spark, "batting", [*copied, *blank, *single]))
+    expected = [(f"p{number}", 1900, None, None, 3, 1, 14) for number in range(300)]
+    assert_rows(found, [*expected, (None, None, None, None, 5, 3, 5)])
+    assert ("Broadcast" in plan_of(found)) == filtered
+
+
 def test_a_large_feed_shuffles_only_the_batting_that_it_may_change(
     spark, tiny_dir, as_large_data, plan_of, monkeypatch
 ):
