@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from cohortrank.functions import woba
 from cohortrank.functions.columns import named, total, yes_no
 from cohortrank.functions.ratios import register_sql_functions
-from cohortrank.operators.joins import join_lookup, join_totals
+from cohortrank.operators.joins import join_lookup, join_totals, possible_matches
 from cohortrank.plans.ballots import flag_inductees, inductions
 from cohortrank.plans.careers import score_rows, with_fractional_points, with_rates
 from cohortrank.rules import MAIN_RULES
@@ -147,17 +147,33 @@ def team_seasons(batting: DataFrame, ballots: DataFrame, weights: DataFrame) ->
     """
     spark = batting.sparkSession
     register_sql_functions(spark)
-    rosters = season_sums(batting, weights, "teamid")
     return spark.sql(
         f"""
         SELECT yearid, teamid,
-               calculate_woba(sum(points) + sum(fine) / {woba.FINE_PER_POINT}D,
-                              {woba.POINTS_PER_UNIT}D * sum(denominator)) AS woba,
-               count(*) AS players,
+               calculate_woba({total("points")} + {total("fine")} / {woba.FINE_PER_POINT}D,
+                              {woba.POINTS_PER_UNIT}D * {total("denominator")}) AS woba,
+               coalesce(sum(roster_size), 0) AS players,
                count(induction_year) AS inductees,
-               calculate_percentage(count(induction_year), count(*)) AS percentage
-        FROM {{rosters}}
+               calculate_percentage(count(induction_year), sum(roster_size)) AS percentage
+        FROM {{parts}}
         GROUP BY yearid, teamid
         """,
-        rosters=join_totals(rosters, inductions(ballots), ["playerid"], "left"),
+        parts=_team_season_parts(batting, ballots, weights),
     )
+
+
+def _team_season_parts(batting: DataFrame, ballots: DataFrame, weights: DataFrame) -> DataFrame:
+    """What a team season adds up: a row per stint, one per inductee and one with ``roster_size``.
+
+    They are found apart so that the stints are summed by team where they are read, the rosters are
+    shuffled without sums, and only possible inductees are joined to the inductions.
+    """
+    team = ["yearid", "teamid"]
+    stints = score_rows(batting, weights).select(*team, *woba.RATE_SUMS)
+    rosters = season_sums(batting, weights, "teamid")
+    sizes = rosters.groupBy(*team).agg(*named(roster_size="count(*)"))
+    inducted = inductions(ballots)
+    possible = season_sums(possible_matches(batting, inducted, ["playerid"]), weights, "teamid")
+    inductees = join_totals(possible, inducted, ["playerid"]).select(*team, "induction_year")
+    players = sizes.unionByName(inductees, allowMissingColumns=True)
+    return stints.unionByName(players, allowMissingColumns=True)

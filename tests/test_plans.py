@@ -12,7 +12,7 @@ from cohortrank.plans.careers import Rate, batting_weighted_rows, career_custom_
 from cohortrank.plans.players import player_careers
 from cohortrank.plans.positions import appearance_totals
 from cohortrank.plans.quality import repeated_keys
-from cohortrank.plans.seasons import league_season_totals, season_woba
+from cohortrank.plans.seasons import league_season_totals, season_woba, team_seasons
 from cohortrank.queries import candidates, deliveries, lines, seasons
 from cohortrank.sources.tables import read_records, read_tables
 from cohortrank.storage.workspace import shared_folder
@@ -111,6 +111,32 @@ def test_team_seasons_shuffle_batting_only_as_sums(
     assert shuffled_columns(plan) and not any("h2b" in each for each in shuffled_columns(plan))
 
 
+def test_team_seasons_shuffle_sums_by_team_and_join_only_possible_inductees(spark):
+    stints = [stint(f"p{number}", 1900, 10, 4, teamid="T") for number in range(2000)]
+    ballots = table(spark, "halloffame", [ballot("p0", "Y"), ballot("p1", "N")])
+    weights = table(spark, "woba_weights", [season_weights(1900)])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        teams = team_seasons(table(spark, "batting", stints).coalesce(4), ballots, weights)
+        assert_rows(teams, [(1900, "T", 0.4, 2000, 1, 0.05)])
+        assert 0 < rows_shuffled_with(teams, "sum") < 20
+        assert 0 < rows_shuffled_with(teams, "_route") < 20
+
+
+def test_team_seasons_keep_null_keys_and_count_a_repeated_player_once(spark, either_route):
+    played = [("a", 1900, "T")] * 2 + [("b", 1900, "T"), ("c", 1900, "T"), (None, 1900, "T")]
+    played += [("a", 1900, None), ("a", 1899, "T"), ("a", None, "T")]
+    stints = [stint(player, year, 10, 4, teamid=team) for player, year, team in played]
+    batting = table(spark, "batting", [*stints, stint("b", 1900, None, None, teamid="V")])
+    won = [ballot("a", "Y"), ballot("a", "Y"), ballot(None, "Y"), ballot("z", "Y")]
+    ballots = table(spark, "halloffame", [*won, ballot("b", "y"), ballot("c", "Y", yearid=None)])
+    weights = table(spark, "woba_weights", [season_weights(1900)])
+    teams = [(1900, "T", 0.4, 4, 2, 50.0), (1900, None, 0.4, 1, 1, 100.0)]
+    teams += [(1900, "V", 0.0, 1, 0, 0.0)]
+    assert_rows(team_seasons(batting, ballots, weights), teams)
+    without_ballots = team_seasons(batting, table(spark, "halloffame", []), weights)
+    assert_rows(without_ballots, [(*team[:4], 0, 0.0) for team in teams])
+
+
 @pytest.mark.parametrize("weight", [0.875, 0.87654])
 def test_the_rate_reports_use_weights_at_their_full_precision(spark, weight):
     stints = [stint("a", 1900, 10, 4, lgid="L"), stint("a", 1900, 10, None, lgid="L")]
