player_documents: add the weights after the shuffle by player

Symptom: Building the player documents shuffled 108 MB for 28 MB of input.
Evidence: The six weights were joined to 1.57 million player seasons before these were gathered by player, which made that shuffle 71 MB.
Fix: Shuffle the bare season sums by player, over the session's shuffle partitions, and look the weights up afterwards. Batting is still summed by season first, so a hot player stays small.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 434 -> 411 s, shuffle 1.14 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 211 -> 201 MB; at 6 GB of input CPU 1342 -> 1178 s, shuffle 6.84 -> 4.54 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 1.80 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 351 -> 365 s, shuffle 0.96 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.29 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 177 -> 168 MB.

@@ -80,12 +80,16 @@ def player_documents(batting: DataFrame, ballots: DataFrame, weights: DataFrame)
     """One nested document per batter: their seasons with each season's weights, and their ballots.
 
     Batting is summed by season and equal ballots are counted before anything is collected, so the
-    lists that are gathered grow with the calendar and not with the number of rows.
+    lists that are gathered grow with the calendar and not with the number of rows. The sums are
+    shuffled by player before the weights are looked up, which would more than double their size.
     """
+    # Without a count, Spark would merge partitions by their size before the weights are added.
+    partitions = int(batting.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lookup = weights.selectExpr("yearid", f"struct({', '.join(woba.EVENTS)}) AS weights")
     seasons = (
         batting.groupBy("playerid", "yearid")
         .agg(*named(ab=total("ab"), h=total("h"), hr=total("hr")))
+        .repartition(partitions, "playerid")
         .join(broadcast_if_small(lookup), "yearid", "left")
         .groupBy("playerid")
         .agg(*named(seasons="sort_array(collect_list(struct(yearid, ab, h, hr, weights)))"))

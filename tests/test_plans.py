@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cohortrank.plans import comparisons, documents
 from cohortrank.plans.ballots import flag_inductees, inducted_players
 from cohortrank.plans.careers import Rate, batting_weighted_rows, career_custom_rates, career_woba
-from cohortrank.plans.players import player_careers
+from cohortrank.plans.players import player_careers, player_documents
 from cohortrank.plans.positions import appearance_totals
 from cohortrank.plans.quality import repeated_keys
 from cohortrank.plans.seasons import league_season_totals, season_woba, team_seasons
@@ -204,6 +204,29 @@ def test_repeated_keys_are_exact_for_nulls_and_equal_hashes_however_full_the_fil
     assert ("Broadcast" in plan_of(found)) == filtered
 
 
+def test_player_documents_get_their_weights_after_the_last_shuffle(spark, tiny_dir, plan_of):
+    tables = read_tables(spark, tiny_dir, "batting", "halloffame", "woba_weights")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        tree = plan_of(player_documents(*tables)).partition("\n\n")[0]
+    later_steps, lookup, _ = tree.partition("BroadcastHashJoin")
+    assert lookup and "Exchange" not in later_steps
+
+
+def test_player_documents_keep_null_keys_and_repeated_rows(spark, either_route):
+    stints = [stint("a", 1900, 10, 4)] * 2 + [stint("a", 1899, None, None), stint("a", None, 1, 1)]
+    batting = table(spark, "batting", [*stints, stint(None, 1900, 3, 1), stint("b", 1901, 2, 1)])
+    stood = [ballot("a", "Y")] * 2 + [ballot("a", None), ballot(None, "Y"), ballot("z", "Y")]
+    weights = [season_weights(1900), season_weights(None), *[season_weights(1901)] * 2]
+    found = player_documents(
+        batting, table(spark, "halloffame", stood), table(spark, "woba_weights", weights)
+    )
+    six = (0.5, 0.5, 1.0, 2.0, 3.0, 4.0)
+    years = [(None, 1, 1, 0, None), (1899, 0, 0, 0, None), (1900, 20, 8, 0, six)]
+    ballots = [(2010, None, "Player"), (2010, "Y", "Player"), (2010, "Y", "Player")]
+    others = [(None, [(1900, 3, 1, 0, six)], []), ("b", [(1901, 2, 1, 0, six)] * 2, [])]
+    assert_rows(found, [("a", years, ballots), *others])
+
+
 def test_a_large_feed_shuffles_only_the_batting_that_it_may_change(
     spark, tiny_dir, as_large_data, plan_of, monkeypatch
 ):
